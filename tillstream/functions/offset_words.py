@@ -1,0 +1,21 @@
+"""Sets of offsets as 64-bit words: one row stands for up to 64 neighbouring offsets.
+
+Offsets are nearly dense, so this form is shuffled and stored at a fraction of the cost of the
+keys, and copies of a key vanish in the map-side aggregation.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+WORD_SHIFT = 6
+WORD_SIZE = 1 << WORD_SHIFT
+
+
+def offset_word() -> Column:
+    """The number of the word that holds ``src_offset``."""
+    return F.shiftright("src_offset", WORD_SHIFT)
+
+
+def offset_bit() -> Column:
+    """The bit of ``src_offset`` within its word."""
+    return F.expr(f"shiftleft(1L, int(src_offset & {WORD_SIZE - 1}))")

@@ -1,0 +1,73 @@
+"""Fill the serving tables from scratch: from the topic's backlog, or all the way from a workbook."""
+
+from pyspark.sql import DataFrame
+
+from tillstream.clustering.assign import tally, with_prediction
+from tillstream.clustering.model import decayed_step
+from tillstream.clustering.saved import CURRENT, save_models
+from tillstream.operators.encoding import index_from_place, place_in_turn, record_payloads
+from tillstream.operators.parsing import distinct_messages
+from tillstream.operators.routing import home_market
+from tillstream.runtime import cached, concurrently
+from tillstream.schemas import KEY
+from tillstream.sources.folder_table import Versions
+from tillstream.sources.sales_files import export_workbook, read_export
+from tillstream.sources.serving import ServingTables
+from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.streaming.processor import ProcessorSettings, routed_lines
+
+
+def rebuild_from_backlog(
+    topic: Topic,
+    tables: ServingTables,
+    model_path: str,
+    settings: ProcessorSettings = ProcessorSettings(),
+) -> None:
+    """Process all that the topic holds as batch 0 with a fresh model, and replace the tables."""
+    _rebuild(distinct_messages(topic.read()), tables, model_path, settings)
+
+
+def load_workbook(
+    workbook: DataFrame,
+    tables: ServingTables,
+    path: str,
+    settings: ProcessorSettings = ProcessorSettings(),
+) -> DataFrame:
+    """Carry a workbook through sales files and a message log into the serving tables.
+
+    The files, the log and the model are kept as new versions under ``path``. Returns the stored
+    rows, each with the ``row_id`` that it has in the files.
+    """
+    spark = tables.spark
+    export_workbook(workbook, f"{path}/sales_files")
+    payloads = record_payloads(read_export(spark, f"{path}/sales_files"))
+    log = FolderTopic(spark, str(Versions(spark, f"{path}/messages").following()))
+    partitions = log.partition_count()
+    log.publish(place_in_turn(payloads, "row_id", partitions))
+    _rebuild(log.read().select(*KEY, "msg_value"), tables, f"{path}/models", settings)
+    return tables.read().withColumn("row_id", index_from_place(partitions))
+
+
+def _rebuild(
+    messages: DataFrame, tables: ServingTables, model_path: str, settings: ProcessorSettings
+) -> None:
+    spark, clustering = tables.spark, settings.clustering
+
+    def cluster_and_store(lines: DataFrame) -> None:
+        seeded = clustering.seeded_model()
+        [tallies] = tally(home_market(lines, settings.home_country), [seeded], clustering.features)
+        model = decayed_step(seeded, tallies, clustering.decay)
+        home = with_prediction(lines.where("destination = 'home'"), model, clustering.features)
+        concurrently(
+            spark,
+            lambda: tables.home.replace(home),
+            lambda: save_models(spark, {CURRENT: model}, model_path),
+        )
+
+    with cached(routed_lines(messages, 0, settings.home_country)) as lines:
+        concurrently(
+            spark,
+            lambda: cluster_and_store(lines),
+            lambda: tables.other.replace(lines.where("destination = 'other'")),
+            lambda: tables.rejects.replace(lines.where("destination = 'rejects'")),
+        )

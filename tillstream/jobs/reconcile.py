@@ -1,0 +1,76 @@
+"""Compare the topic with the serving tables, message by message, and list what needs repair."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.functions.csv_fields import utf8_text
+from tillstream.operators.offsets import highest_offsets, with_unread
+from tillstream.operators.parsing import parse_messages
+from tillstream.operators.routing import with_destination
+from tillstream.schemas import (
+    HOME_COUNTRY,
+    KEY,
+    LINE_COLUMNS,
+    MESSAGE_KEY,
+    SALE_COLUMNS,
+    TEXT,
+    schema_of,
+)
+from tillstream.sources.folder_table import FolderTable
+
+FINDINGS = schema_of(MESSAGE_KEY, expected=TEXT, found=TEXT, status=TEXT)
+REPAIR_LIST = schema_of(FINDINGS, payload=TEXT)
+
+_FOUND = """CASE
+    WHEN in_home IS NOT NULL AND in_other IS NOT NULL THEN 'both'
+    WHEN in_home IS NOT NULL THEN 'home'
+    WHEN in_other IS NOT NULL THEN 'other'
+    ELSE 'none' END"""
+_STATUS = f"""CASE
+    WHEN is_unread THEN 'unread'
+    WHEN found = 'none' AND expected = 'none' THEN 'skipped'
+    WHEN found = 'none' THEN 'missing'
+    WHEN found <> expected THEN 'misplaced'
+    WHEN in_home <=> struct({", ".join(SALE_COLUMNS)}) THEN 'ok'
+    WHEN in_other <=> struct({", ".join(LINE_COLUMNS)}) THEN 'ok'
+    ELSE 'changed' END"""
+
+
+def reconcile(
+    deliveries: DataFrame,
+    home: DataFrame,
+    other: DataFrame,
+    path: str,
+    home_country: str = HOME_COUNTRY,
+) -> DataFrame:
+    """For each message: where it is ``expected``, where it is ``found``, and its ``status``.
+
+    Missing, misplaced and changed messages are written to ``repair_list`` under ``path``, with
+    their payload, and the rest to ``in_order``. One shuffle by message key serves both the removal
+    of redeliveries and the two joins.
+    """
+    spark = deliveries.sparkSession
+    highest = highest_offsets(home.select(*KEY).union(other.select(*KEY)))
+    messages = deliveries.select(*KEY, "msg_value").dropDuplicates(KEY)
+    lines = parse_messages(messages.withColumn("payload", F.col("msg_value")))
+    compared = (
+        with_destination(lines, home_country)
+        .join(home.select(*KEY, F.struct(*SALE_COLUMNS).alias("in_home")), KEY, "left")
+        .join(other.select(*KEY, F.struct(*LINE_COLUMNS).alias("in_other")), KEY, "left")
+    )
+    needs_repair = F.col("status").isin("missing", "misplaced", "changed")
+    findings = (
+        with_unread(compared, highest)
+        .withColumn("expected", F.expr("if(destination IN ('home', 'other'), destination, 'none')"))
+        .withColumn("found", F.expr(_FOUND))
+        .withColumn("status", F.expr(_STATUS))
+        .select(
+            *FINDINGS.names,
+            F.when(needs_repair, utf8_text(F.col("payload"))).alias("payload"),
+            F.when(needs_repair, "repair_list").otherwise("in_order").alias("list"),
+        )
+    )
+    repairs = FolderTable(spark, f"{path}/repair_list", REPAIR_LIST)
+    in_order = FolderTable(spark, f"{path}/in_order", FINDINGS)
+    FolderTable.write_split(findings, "list", {"repair_list": repairs, "in_order": in_order})
+    return in_order.read().union(repairs.read().drop("payload"))
