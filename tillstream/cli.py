@@ -1,0 +1,283 @@
+"""The command line: ``python -m tillstream <command>``, or the same through ``spark-submit``."""
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillstream import schemas
+from tillstream.clustering.model import Model, OnlineSettings
+from tillstream.clustering.saved import CURRENT, load_model, read_saved_models
+from tillstream.jobs import maintenance
+from tillstream.jobs.publish import publish_file_lines, publish_stored_lines
+from tillstream.jobs.rebuild import load_workbook, rebuild_from_backlog
+from tillstream.jobs.reconcile import reconcile
+from tillstream.plans.catalog import named_queries
+from tillstream.sources.database import Database
+from tillstream.sources.sales_files import export_workbook, read_file_lines
+from tillstream.sources.serving import WRITE_MODES, ServingTables
+from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
+from tillstream.streaming.feeds import LiveFeed, ReplayFeed
+from tillstream.streaming.processor import ProcessorSettings, process_stream
+
+PASSWORD_VARIABLE = "TILLSTREAM_JDBC_PASSWORD"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the session that Spark's launcher provides."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("tillstream").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"tillstream {options.command}").getOrCreate()
+    options.run(spark, options)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillstream")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *groups: Callable, **paths: str) -> ArgumentParser:
+        summary = inspect.getdoc(run)
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(run=run)
+        for path, meaning in paths.items():
+            subparser.add_argument(f"--{path}", required=True, help=meaning)
+        for add_group in groups:
+            add_group(subparser)
+        return subparser
+
+    workbook = "Parquet table of the workbook's rows"
+    pending = "Parquet table of typed lines in batches"
+    quarantine = "folder for the lines that can't be stored"
+    topic, tables, processing = _topic_options, _table_options, _processing_options
+
+    command("export", _export, workbook=workbook, output="folder of the exports")
+    command("publish", _publish, topic, files="a sales file, or a folder or pattern of them")
+    command("republish", _republish, topic, tables, _home_option)
+    command("process", _process, topic, tables, processing, _stream_options)
+    command("rebuild", _rebuild, topic, tables, processing, models="folder to save the model in")
+    command("load-workbook", _load_workbook, tables, processing, workbook=workbook, work="folder")
+    command("load-tables", _load_tables, tables, home="Parquet table", other="Parquet table")
+    command("scan", _scan, tables, _output_option)
+    command(
+        "append", _append, tables, _home_option, _mode_option, pending=pending, quarantine=quarantine
+    )
+    command(
+        "upsert", _upsert, tables, _home_option, _model_options, pending=pending, intake=quarantine
+    )
+    command("reconcile", _reconcile, topic, tables, _home_option, output="folder for the findings")
+    command("repair", _repair, topic, tables, _home_option, _model_options)
+    command("relabel", _relabel, tables, _model_options)
+    query = command("query", _query, _output_option, data="folder of the shop's Parquet tables")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    return parser
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the workbook as indexed CSV files, and print the folder that holds them."""
+    print(export_workbook(_read(spark, options.workbook, schemas.WORKBOOK_ROWS), options.output))
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish every line of the sales files, less their headers, as a message."""
+    publish_file_lines(read_file_lines(spark, options.files), _topic(spark, options))
+
+
+def _republish(spark: SparkSession, options: Namespace) -> None:
+    """Publish the stored lines again, to replay history that has left the topic."""
+    stored = _tables(spark, options).read()
+    publish_stored_lines(stored, _topic(spark, options), options.home_country)
+
+
+def _process(spark: SparkSession, options: Namespace) -> None:
+    """Stream the topic into the serving tables, clustering the home lines on the way."""
+    topic = _topic(spark, options)
+    if options.replay:
+        feed = ReplayFeed.by_interval(topic.read(), options.seconds)
+    else:
+        feed = LiveFeed(topic.stream(), None if options.once else options.seconds)
+    process_stream(
+        feed,
+        _tables(spark, options),
+        options.state,
+        _settings(options, options.mode),
+        start_model=_model(spark, options) if options.models else None,
+        late_redeliveries=isinstance(topic, FolderTopic) and not options.replay,
+    )
+
+
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Replace the serving tables by the whole topic, processed as one batch."""
+    tables = _tables(spark, options)
+    rebuild_from_backlog(_topic(spark, options), tables, options.models, _settings(options))
+
+
+def _load_workbook(spark: SparkSession, options: Namespace) -> None:
+    """Run all stages: workbook to sales files to messages to the serving tables."""
+    workbook = _read(spark, options.workbook, schemas.WORKBOOK_ROWS)
+    load_workbook(workbook, _tables(spark, options), options.work, _settings(options))
+
+
+def _load_tables(spark: SparkSession, options: Namespace) -> None:
+    """Replace the content of the serving tables by two Parquet tables."""
+    tables = _tables(spark, options)
+    tables.home.replace(_read(spark, options.home, schemas.HOME_LINES))
+    tables.other.replace(_read(spark, options.other, schemas.OTHER_LINES))
+
+
+def _scan(spark: SparkSession, options: Namespace) -> None:
+    """Read both serving tables as one data set."""
+    _deliver(_tables(spark, options).read(), options)
+
+
+def _append(spark: SparkSession, options: Namespace) -> None:
+    """Write the pending lines of the other markets to their table, batch by batch."""
+    pending = _read(spark, options.pending, schemas.PENDING_LINES)
+    batches = maintenance.other_market_batches(pending, options.quarantine, options.home_country)
+    maintenance.load_batches(batches, _tables(spark, options).other, options.mode)
+
+
+def _upsert(spark: SparkSession, options: Namespace) -> None:
+    """Merge replayed and corrected lines into both serving tables by message key."""
+    pending = _read(spark, options.pending, schemas.PENDING_LINES)
+    tables, model = _tables(spark, options), _model(spark, options)
+    maintenance.merge_corrections(pending, tables, model, options.intake, options.home_country)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Compare the topic with the serving tables, write a repair list and show the counts."""
+    tables, deliveries = _tables(spark, options), _topic(spark, options).read()
+    home, other = tables.home.read(), tables.other.read()
+    findings = reconcile(deliveries, home, other, options.output, options.home_country)
+    findings.groupBy("status").count().show()
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Move misrouted home lines out of the other table, and show what became of them."""
+    tables, model = _tables(spark, options), _model(spark, options)
+    deliveries = _topic(spark, options).read()
+    repaired = maintenance.repair_misrouted(deliveries, tables, model, options.home_country)
+    repaired.groupBy("outcome").count().show()
+
+
+def _relabel(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the home table with the labels of one saved model."""
+    maintenance.relabel(_tables(spark, options).home, _model(spark, options))
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query over a folder of the shop's tables, which stay unchanged."""
+    _deliver(named_queries()[options.name](spark, options.data), options)
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("topic")
+    place = group.add_mutually_exclusive_group(required=True)
+    place.add_argument("--brokers", help="Kafka bootstrap servers")
+    place.add_argument("--topic-folder", help="Parquet envelopes, in place of brokers")
+    group.add_argument("--topic", default=schemas.TOPIC_NAME, help="the topic's name")
+    group.add_argument("--partitions", type=int, help="number of partitions to publish to")
+    group.add_argument(
+        "--topic-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's source or sink, such as maxOffsetsPerTrigger",
+    )
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("serving tables")
+    group.add_argument("--tables", required=True, help="their folder; with JDBC, of rejects only")
+    group.add_argument("--jdbc-url", help="keep the serving tables in this database")
+    group.add_argument("--jdbc-class", help="the connector's class, if loaded with --packages")
+    group.add_argument("--jdbc-user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    group.add_argument("--connections", type=int, default=Database.connections)
+    group.add_argument("--home-table", default="home_lines", help="its name in the database")
+    group.add_argument("--other-table", default="other_lines", help="its name in the database")
+
+
+def _home_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--home-country", default=schemas.HOME_COUNTRY)
+
+
+def _mode_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--mode", choices=WRITE_MODES, default="append")
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
+
+
+def _model_options(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--models", required=required, help="table of saved models")
+    parser.add_argument("--model-name", default=CURRENT)
+
+
+def _processing_options(parser: ArgumentParser) -> None:
+    _home_option(parser)
+    group = parser.add_argument_group("clustering")
+    group.add_argument("--k", type=int, default=OnlineSettings.k, help="number of clusters")
+    group.add_argument("--decay", type=float, default=OnlineSettings.decay, help="per batch")
+    group.add_argument("--seed", type=int, default=OnlineSettings.seed, help="of the first centres")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    _mode_option(parser)
+    _model_options(parser, required=False)
+    group = parser.add_argument_group("stream")
+    group.add_argument("--state", required=True, help="folder of progress and model versions")
+    group.add_argument("--seconds", type=int, default=schemas.BATCH_SECONDS, help="per batch")
+    schedule = group.add_mutually_exclusive_group()
+    schedule.add_argument("--once", action="store_true", help="work off what is there and stop")
+    schedule.add_argument("--replay", action="store_true", help="batch by send time and stop")
+
+
+def _topic(spark: SparkSession, options: Namespace) -> Topic:
+    details = options.topic, dict(options.topic_option), options.partitions
+    if options.brokers:
+        return KafkaTopic(spark, options.brokers, *details)
+    return FolderTopic(spark, options.topic_folder, *details)
+
+
+def _tables(spark: SparkSession, options: Namespace) -> ServingTables:
+    if not options.jdbc_url:
+        return ServingTables.in_folder(spark, options.tables)
+    database = Database(
+        options.jdbc_url,
+        options.jdbc_user,
+        os.environ.get(PASSWORD_VARIABLE),
+        options.jdbc_class,
+        options.connections,
+    )
+    return ServingTables.in_database(
+        spark, database, options.tables, options.home_table, options.other_table
+    )
+
+
+def _settings(options: Namespace, mode: str = "append") -> ProcessorSettings:
+    clustering = OnlineSettings(options.k, options.decay, options.seed)
+    return ProcessorSettings(options.home_country, clustering, mode)
+
+
+def _model(spark: SparkSession, options: Namespace) -> Model:
+    model = load_model(read_saved_models(spark, options.models), options.model_name)
+    if not model:
+        raise SystemExit(f"{options.models} holds no model named {options.model_name!r}")
+    return model
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()

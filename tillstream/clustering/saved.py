@@ -10,7 +10,7 @@ from tillstream.clustering.assign import count_points, tally
 from tillstream.clustering.model import Cluster, Model, OnlineSettings, decayed_step
 from tillstream.runtime import collect_bounded, small_frame
 from tillstream.schemas import INT, SAVED_MODELS, TEXT, schema_of
-from tillstream.sources.folder_table import FolderTable
+from tillstream.sources.folder_table import FolderTable, Versions
 
 CURRENT = "current"
 MAX_CENTERS = 10_000
@@ -38,6 +38,13 @@ def model_table(spark: SparkSession, path: str) -> FolderTable:
     return FolderTable(spark, path, SAVED_MODELS)
 
 
+def read_saved_models(spark: SparkSession, path: str) -> DataFrame:
+    """The models at ``path``, which is a table that `save_models` wrote or plain Parquet."""
+    if Versions(spark, path).exist():
+        return model_table(spark, path).read()
+    return spark.read.schema(SAVED_MODELS).parquet(path)
+
+
 def save_models(spark: SparkSession, models: Mapping[str, Model], path: str) -> None:
     """Write ``models`` as the next version of the table at ``path``."""
     rows = [

@@ -1,6 +1,6 @@
 """Tables of invoice lines in a relational database, written and read in parallel over JDBC."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -49,27 +49,38 @@ _DIALECTS = {"derby": _DERBY, "mariadb": _MARIADB, "mysql": _MARIADB}
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, its connection ``properties`` and the most connections to open at once."""
+    """How to reach a database, and the most connections to open to it at once.
+
+    ``jdbc_class`` is needed for a connector that isn't on the class path when the JVM starts.
+    """
 
     url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
+    jdbc_class: str | None = None
     connections: int = 8
 
     @property
     def dialect(self) -> Dialect:
         return _DIALECTS.get(self.url.split(":")[1], Dialect())
 
+    @property
+    def properties(self) -> dict[str, str]:
+        """The connection's settings under the names of Spark's JDBC options."""
+        settings = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
+        return {name: value for name, value in settings.items() if value}
+
 
 def session_database(spark: SparkSession) -> Database | None:
-    """The database that ``spark.tillstream.jdbc.url``, ``.user`` and ``.password`` name.
+    """The database of ``spark.tillstream.jdbc.url``, ``.user``, ``.password`` and ``.class``.
 
-    Without them, a session in one process gets a fresh embedded database. Separate executors
+    Without a URL, a session in one process gets a fresh embedded database. Separate executors
     couldn't open that one, so a cluster gets ``None``.
     """
-    names = ("url", "user", "password")
-    settings = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in names}
-    if url := settings.pop("url"):
-        return Database(url, {name: value for name, value in settings.items() if value})
+    names = ("url", "user", "password", "class")
+    url, *details = (spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in names)
+    if url:
+        return Database(url, *details)
     if runs_in_one_process(spark):
         folder = run_folder(spark, "database").removeprefix("file:")
         return Database(f"jdbc:derby:/{folder.lstrip('/')};create=true")
@@ -209,12 +220,16 @@ class DatabaseTable:
                 raise
 
     def _connect(self) -> closing:
-        jvm = self.spark._jvm
+        jvm, database = self.spark._jvm, self._database
         properties = getattr(jvm, "java.util.Properties")()
-        for name, value in self._database.properties.items():
+        for name, value in database.properties.items():
             properties.setProperty(name, value)
-        manager = getattr(jvm, "java.sql.DriverManager")
-        return closing(manager.getConnection(self._database.url, properties))
+        if database.jdbc_class:
+            loader = getattr(jvm, "java.lang.Thread").currentThread().getContextClassLoader()
+            connect = loader.loadClass(database.jdbc_class).newInstance().connect
+        else:
+            connect = getattr(jvm, "java.sql.DriverManager").getConnection
+        return closing(connect(database.url, properties))
 
 
 def create_statement(name: str, schema: StructType, dialect: Dialect) -> str:

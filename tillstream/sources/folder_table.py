@@ -1,5 +1,6 @@
 """Parquet tables in a folder, whose writes are atomic and safe to repeat."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillstream.sources.paths import SharedPath
 
 BatchLabel = int | str
 
+_VERSION = re.compile(r"v[0-9]{8}")
 _WHOLE_TABLE = "all"
 _LINK = "adopted.txt"
 
@@ -33,9 +35,13 @@ class Versions:
         """The free name that makes a finished draft the current version."""
         return self._path(self._highest() + 1)
 
+    def exist(self) -> bool:
+        """Whether the folder holds a version."""
+        return any(map(_VERSION.fullmatch, self.folder.names()))
+
     def _highest(self) -> int:
         names = self.folder.names()
-        if foreign := [name for name in names if not (name[0] == "v" and name[1:].isdigit())]:
+        if foreign := [name for name in names if not _VERSION.fullmatch(name)]:
             raise ValueError(f"{self.folder} holds {foreign[0]}, which is not a version folder")
         return max((int(name[1:]) for name in names), default=0)
 
