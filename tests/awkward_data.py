@@ -242,11 +242,12 @@ def uniform() -> Tables:
 DATA_SETS = {"dirty": dirty, "uniform": uniform, "empty": dict}
 
 
-def write_tables(tables: Tables, folder: Path) -> str:
-    """Write every table, empty if it isn't given, as a folder of three Parquet files."""
+def write_tables(tables: Tables, folder: Path, files: int = 3) -> str:
+    """Add Parquet files to the folder of every table; without rows if the table isn't given."""
     for name, schema in TABLE_SCHEMAS.items():
-        (folder / f"{name}.parquet").mkdir(parents=True)
-        for part in range(3):
-            rows = pa.Table.from_pylist(tables.get(name, [])[part::3], to_arrow_schema(schema))
-            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        for part in range(files):
+            rows = pa.Table.from_pylist(tables.get(name, [])[part::files], to_arrow_schema(schema))
+            pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)

@@ -5,7 +5,7 @@ a tally shuffles one row per centre and task, however the points are skewed.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,13 @@ from tillstream.schemas import FEATURES
 # A table of points may stand for several lines per row; see `count_points`.
 COPIES = "copies"
 
-_NO_CLUSTER = "CAST(NULL AS STRUCT<squared_distance: DOUBLE, cluster_no: INT>)"
+# Over an array ``distances``: the 0-based place of the least, and of the first on a tie.
+NEAREST_PLACE = "int(array_position(distances, array_min(distances)) - 1)"
 
 
 def has_features(features: Sequence[str] = FEATURES) -> Column:
     """Whether all features are finite numbers. Only such a line is a point."""
-    return F.expr(" AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in features))
+    return F.expr(_all_finite(features))
 
 
 def feature_vector(features: Sequence[str] = FEATURES) -> Column:
@@ -47,13 +48,16 @@ def with_prediction(
 
     Both are null for a line that is no point, and for every line if the model is empty.
     """
-    located, axes = with_axes(lines, features)
-    nearest = F.when(has_features(axes), F.expr(_nearest_of_model(model, axes)))
+    located, axes = with_axes(lines.drop("prediction"), features)
+    distances = f"if({_all_finite(axes)}, {_distances_to(model, axes)}, NULL) AS distances"
     return (
-        located.drop("prediction")
-        .withColumn("nearest", nearest)
-        .selectExpr("*", "nearest.cluster_no AS prediction", "nearest.squared_distance")
-        .drop("nearest", *axes)
+        located.selectExpr("*", distances)
+        .selectExpr(
+            "*",
+            f"get({_numbers_of(model)}, {NEAREST_PLACE}) AS prediction",
+            "array_min(distances) AS squared_distance",
+        )
+        .drop("distances", *axes)
     )
 
 
@@ -61,15 +65,17 @@ def with_nearest_of_each(
     points: DataFrame, models: Sequence[Model], features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Each point once per model, with ``model_no``, ``cluster_no`` and ``squared_distance``."""
-    located, axes = with_axes(points.where(has_features(features)), features)
-    if models:
-        nearest = f"array({', '.join(_nearest_of_model(model, axes) for model in models)})"
-    else:
-        nearest = f"array_repeat({_NO_CLUSTER}, 0)"
+    located, axes = with_axes(points.where(_all_finite(features)), features)
+    distances = _array_of("ARRAY<DOUBLE>", (_distances_to(model, axes) for model in models))
+    numbers = _array_of("ARRAY<INT>", map(_numbers_of, models))
     return (
-        located.selectExpr("*", f"posexplode({nearest}) AS (model_no, nearest)")
-        .selectExpr("*", "nearest.*")
-        .drop("nearest", *axes)
+        located.selectExpr("*", f"posexplode({distances}) AS (model_no, distances)")
+        .selectExpr(
+            "*",
+            f"get({numbers}[model_no], {NEAREST_PLACE}) AS cluster_no",
+            "array_min(distances) AS squared_distance",
+        )
+        .drop("distances", *axes)
     )
 
 
@@ -103,9 +109,12 @@ def tally(
 
 
 def with_axes(lines: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add the features as doubles, cast once for all centres, and name the added columns."""
+    """Add the features as doubles, cast once for all centres, and name the added columns.
+
+    NaN stands for null there, which spares every distance its null checks.
+    """
     axes = [f"axis_{number}" for number in range(len(features))]
-    casts = (f"double(`{name}`) AS {axis}" for name, axis in zip(features, axes))
+    casts = (f"coalesce(double(`{f}`), double('nan')) AS {axis}" for f, axis in zip(features, axes))
     return lines.selectExpr("*", *casts), axes
 
 
@@ -119,19 +128,27 @@ def squared_distance_sql(axes: Sequence[str], center: Sequence[str]) -> str:
     return " + ".join(f"({x} - {c}) * ({x} - {c})" for x, c in zip(axes, center, strict=True))
 
 
-def nearest_sql(axes: Sequence[str], centers: dict[int, Sequence[str]]) -> str:
-    """SQL for the struct of the least ``squared_distance`` and, on a tie, lowest ``cluster_no``.
+def distances_sql(axes: Sequence[str], centers: Iterable[Sequence[str]]) -> str:
+    """SQL for the array of a point's squared distances to ``centers``.
 
     It is text because it is rebuilt for every batch and pass: one string reaches the JVM in one
     call, where column objects would take hundreds.
     """
-    candidates = (
-        f"struct({squared_distance_sql(axes, center)} AS squared_distance, {number} AS cluster_no)"
-        for number, center in centers.items()
-    )
-    return f"array_min(array({', '.join(candidates)}))"
+    return _array_of("DOUBLE", (squared_distance_sql(axes, center) for center in centers))
+
+
+def _distances_to(model: Model, axes: Sequence[str]) -> str:
+    return distances_sql(axes, ([constant(x) for x in cluster.center] for cluster in model))
+
+
+def _numbers_of(model: Model) -> str:
+    return _array_of("INT", (str(cluster.number) for cluster in model))
+
+
+def _array_of(kind: str, elements: Iterable[str]) -> str:
+    listed = ", ".join(elements)
+    return f"array({listed})" if listed else f"CAST(array() AS ARRAY<{kind}>)"
 
 
-def _nearest_of_model(model: Model, axes: Sequence[str]) -> str:
-    centers = {cluster.number: [constant(x) for x in cluster.center] for cluster in model}
-    return nearest_sql(axes, centers) if model else _NO_CLUSTER
+def _all_finite(columns: Sequence[str]) -> str:
+    return " AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in columns)

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillstream.clustering.assign import constant, has_features, nearest_sql, with_axes
+from tillstream.clustering.assign import (
+    NEAREST_PLACE,
+    constant,
+    distances_sql,
+    has_features,
+    with_axes,
+)
 from tillstream.clustering.model import DYING_SHARE, SPLIT_NUDGE, OnlineSettings
 from tillstream.operators.joins import join_lookup
 from tillstream.schemas import DOUBLE, INT, LONG, TEXT, schema_of
@@ -81,8 +87,8 @@ def _tallies(
     located, axes = with_axes(lines, settings.features)
     numbers = range(settings.k)
     known = models.selectExpr(f"`{group}`", "clusters.center AS centers")
-    centers = {n: [f"centers[{n}][{i}]" for i in range(len(axes))] for n in numbers}
-    nearest = F.when(has_features(axes), F.expr(f"{nearest_sql(axes, centers)}.cluster_no"))
+    centers = [[f"centers[{n}][{i}]" for i in range(len(axes))] for n in numbers]
+    distances = F.when(has_features(axes), F.expr(distances_sql(axes, centers)))
 
     def tally_of(number: int) -> str:
         sums = ", ".join(f"sum(if(cluster_no = {number}, {axis}, 0D))" for axis in axes)
@@ -91,7 +97,8 @@ def _tallies(
     return (
         join_lookup(located.select(group, *axes), known, group)
         .withColumn("centers", F.expr(f"coalesce(centers, {seeded}.center)"))
-        .withColumn("cluster_no", nearest)
+        .withColumn("distances", distances)
+        .withColumn("cluster_no", F.expr(NEAREST_PLACE))
         .groupBy(group)
         .agg(F.expr(f"array({', '.join(map(tally_of, numbers))}) AS tallies"))
     )

@@ -15,9 +15,10 @@ _NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _LOCAL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _ROW_INDEX = r"\A[0-9]{1,18}\z"
 
-# A double keeps any 15 significant digits, and 17 identify it.
+# No two decimals of this many significant digits are the same double.
 _SAFE_DIGITS = 15
-_MAX_DIGITS = 17
+# Before Java 19 a cast may spell a double too long. Jackson, which ships with Spark, doesn't.
+_SHORTEST_SPELLING = "com.fasterxml.jackson.core.io.NumberOutput", "toString"
 
 
 def is_finite(number: Column) -> Column:
@@ -65,7 +66,7 @@ def number_text(number: Column) -> Column:
     """The shortest decimal that identifies a double, with a fraction digit and no exponent.
 
     NaN gives null and the infinities ``inf`` and ``-inf``. Prices and ids take the two cheap
-    branches; only very long, large or small numbers need the search for their digits.
+    branches; only very long, large or small numbers take the slow one.
     """
     text = number.cast("string")
     size = F.abs(number)
@@ -77,22 +78,23 @@ def number_text(number: Column) -> Column:
         .when(size == math.inf, F.concat(sign, F.lit("inf")))
         .when(is_short, text)
         .when(is_whole, F.concat(number.try_cast("bigint").cast("string"), F.lit(".0")))
-        .otherwise(F.concat(sign, F.get(F.transform(_exact_forms(size), _without_exponent), 0)))
+        .otherwise(F.concat(sign, F.transform(F.array(_shortest(size)), _without_exponent)[0]))
     )
 
 
-def _exact_forms(size: Column) -> Column:
-    """The scientific notations of a positive double that read back as it, shortest first."""
-    formats = F.lit([f"%.{decimals}e" for decimals in range(_MAX_DIGITS)])
-    forms = F.transform(formats, lambda pattern: F.printf(pattern, size))
-    return F.filter(forms, lambda form: form.cast("double") == size)
+def _shortest(size: Column) -> Column:
+    """A positive double in its fewest digits, perhaps with an exponent. Java uses at least two."""
+    one_digit = F.format_string("%.0E", size)
+    spelled = F.java_method(*map(F.lit, _SHORTEST_SPELLING), size, F.lit(True))
+    return F.when(one_digit.cast("double") == size, one_digit).otherwise(spelled)
 
 
-def _without_exponent(scientific: Column) -> Column:
-    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."), F.lit(""))
-    point = F.substring_index(scientific, "e", -1).cast("int") + 1
+def _without_exponent(text: Column) -> Column:
+    digits = F.replace(F.substring_index(text, "E", 1), F.lit("."), F.lit(""))
+    point = F.substring_index(text, "E", -1).try_cast("int") + 1
     return (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        F.when(~text.contains("E"), text)
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .when(point >= F.length(digits), F.concat(F.rpad(digits, point, "0"), F.lit(".0")))
         .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
     )

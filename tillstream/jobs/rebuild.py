@@ -1,8 +1,10 @@
 """Fill the serving tables from scratch: from the topic's backlog, or all the way from a workbook."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tillstream.clustering.assign import tally, with_prediction
+from tillstream.clustering.assign import tally
 from tillstream.clustering.model import decayed_step
 from tillstream.clustering.saved import CURRENT, save_models
 from tillstream.operators.encoding import index_from_place, place_in_turn, record_payloads
@@ -14,7 +16,7 @@ from tillstream.sources.folder_table import Versions
 from tillstream.sources.sales_files import export_workbook, read_export
 from tillstream.sources.serving import ServingTables
 from tillstream.sources.topics import FolderTopic, Topic
-from tillstream.streaming.processor import ProcessorSettings, routed_lines
+from tillstream.streaming.processor import ProcessorSettings, routed_lines, split_for_serving
 
 
 def rebuild_from_backlog(
@@ -52,22 +54,15 @@ def _rebuild(
     messages: DataFrame, tables: ServingTables, model_path: str, settings: ProcessorSettings
 ) -> None:
     spark, clustering = tables.spark, settings.clustering
-
-    def cluster_and_store(lines: DataFrame) -> None:
-        seeded = clustering.seeded_model()
+    seeded = clustering.seeded_model()
+    with cached(routed_lines(messages, 0, settings.home_country)) as lines:
         [tallies] = tally(home_market(lines, settings.home_country), [seeded], clustering.features)
         model = decayed_step(seeded, tallies, clustering.decay)
-        home = with_prediction(lines.where("destination = 'home'"), model, clustering.features)
-        concurrently(
-            spark,
-            lambda: tables.home.replace(home),
-            lambda: save_models(spark, {CURRENT: model}, model_path),
-        )
-
-    with cached(routed_lines(messages, 0, settings.home_country)) as lines:
+        home, other, rejects = split_for_serving(lines, model, settings)
         concurrently(
             spark,
-            lambda: cluster_and_store(lines),
-            lambda: tables.other.replace(lines.where("destination = 'other'")),
-            lambda: tables.rejects.replace(lines.where("destination = 'rejects'")),
+            partial(tables.home.replace, home),
+            partial(tables.other.replace, other),
+            partial(tables.rejects.replace, rejects),
+            partial(save_models, spark, {CURRENT: model}, model_path),
         )

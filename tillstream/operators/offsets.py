@@ -9,24 +9,15 @@ from tillstream.functions.offset_words import WORD_SHIFT, WORD_SIZE, offset_bit,
 from tillstream.operators.joins import join_lookup
 
 # Open runs are joined within ever wider blocks of offsets, and last across the whole partition.
-_BLOCK_SHIFTS = (16, 32)
-
-# The runs of one word: from its start or a stored offset to the next stored offset or its end.
-_WORD_EDGES = f"""
-    filter(
-        sequence(-1, {WORD_SIZE}),
-        edge -> edge IN (-1, {WORD_SIZE}) OR (shiftright(stored_bits, edge) & 1) = 1)
-"""
-_WORD_RUNS = f"""
-    inline(zip_with(
-        slice(edges, 1, size(edges) - 1),
-        slice(edges, 2, size(edges) - 1),
-        (low, high) -> named_struct(
-            'after', if(low >= 0, position + low, NULL),
-            'before', if(high < {WORD_SIZE}, position + high, NULL),
-            'held', bigint(if(high - low = 1, 0, bit_count(shiftleft(
-                shiftrightunsigned(topic_bits, low + 1), {WORD_SIZE} - (high - low - 1))))))))
-"""
+_BLOCK_SHIFTS = (13, 28)
+
+# A run of absent offsets follows bit ``low`` of a word, which is -1 at the word's start. It has
+# ``size`` bits, as many as there are zeros at the low end of the ``rest`` of the stored bits.
+_LAST_BIT = WORD_SIZE - 1
+_STARTS_RUN = "low = -1 OR (shiftrightunsigned(stored_bits, low) & 3) = 1"
+_REST = f"if(low = {_LAST_BIT}, 0L, shiftrightunsigned(stored_bits, low + 1))"
+_SIZE = f"least(nvl(bit_count(~rest & try_subtract(rest, 1L)), {_LAST_BIT}), {_LAST_BIT} - low)"
+_HELD_BITS = f"shiftleft(shiftrightunsigned(topic_bits, low + 1), {WORD_SIZE} - size)"
 
 
 def highest_offsets(stored: DataFrame) -> DataFrame:
@@ -79,9 +70,20 @@ def _runs_within_words(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy("src_partition", "word")
         .agg(*(F.zeroifnull(F.bit_or(name)).alias(name) for name in ("stored_bits", "topic_bits")))
     )
-    return words.withColumns(
-        {"position": F.shiftleft("word", WORD_SHIFT), "edges": F.expr(_WORD_EDGES)}
-    ).selectExpr("src_partition", "position", _WORD_RUNS)
+    return (
+        words.withColumn("position", F.shiftleft("word", WORD_SHIFT))
+        .selectExpr("*", f"explode(sequence(-1, {_LAST_BIT})) AS low")
+        .where(_STARTS_RUN)
+        .selectExpr("*", f"{_REST} AS rest")
+        .selectExpr("*", f"{_SIZE} AS size")
+        .selectExpr(
+            "src_partition",
+            "position",
+            "if(low = -1, NULL, position + low) AS after",
+            "if(rest = 0, NULL, position + (low + 1 + size)) AS before",
+            f"if(size = 0, 0L, bit_count({_HELD_BITS})) AS held",
+        )
+    )
 
 
 def _join_runs(open_runs: DataFrame, block: Column) -> DataFrame:

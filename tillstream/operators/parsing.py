@@ -57,7 +57,7 @@ def distinct_messages(deliveries: DataFrame, *carried: str) -> DataFrame:
 
 def split_messages(messages: DataFrame) -> DataFrame:
     """Replace ``msg_value`` by ``fields``, its CSV fields, which is null if they can't be told."""
-    return messages.withColumn("fields", _message_fields()).drop("msg_value")
+    return _with_fields(messages, _message_record()).drop("msg_value")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def parse_file_lines(file_lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        file_lines.withColumn("fields", _computed_once(split_record(record)))
+        _with_fields(file_lines, record)
         .select("*", status.alias("status"), row_id.alias("row_id"), *_typed_columns())
         .drop("fields")
     )
@@ -113,6 +113,10 @@ def without_headers(file_lines: DataFrame) -> DataFrame:
     return file_lines.where("line_no <> 0")
 
 
+def _with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    return rows.withColumn("record", record).withColumn("fields", _record_fields()).drop("record")
+
+
 def _computed_once(value: Column) -> Column:
     """Emit ``value`` through a one-row generator.
 
@@ -122,14 +126,19 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+# These expressions are built once, since every micro-batch asks for them.
+@cache
+def _message_record() -> Column:
+    return without_line_feeds(utf8_text(F.col("msg_value")))
+
+
 @cache
-def _message_fields() -> Column:
-    return _computed_once(split_record(without_line_feeds(utf8_text(F.col("msg_value")))))
+def _record_fields() -> Column:
+    return _computed_once(split_record(F.col("record")))
 
 
 @cache
 def _typed_columns() -> tuple[Column, ...]:
-    """The typed columns over ``fields``; built once, since every micro-batch asks for them."""
     columns = []
     for name, position in FIELD_POSITIONS.items():
         text = field_at(F.col("fields"), position)

@@ -25,6 +25,8 @@ class Dialect:
     """How one kind of database spells the types and statements that differ."""
 
     local_time_type: str = "TIMESTAMP"
+    time_from_text: str = "CAST({} AS TIMESTAMP)"
+    time_as_text: str = "CAST({} AS CHAR(29))"
     text_type: str = "VARCHAR({})"
     units_per_code_point: int = 1
     staged_text_type: str = "TEXT"
@@ -34,11 +36,15 @@ class Dialect:
 
 _MARIADB = Dialect(
     local_time_type="DATETIME(6)",
+    time_from_text="CAST({} AS DATETIME(6))",
     text_type="VARCHAR({}) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
     staged_text_type="TEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
 )
-# Derby measures text in UTF-16 units, and takes a null from Spark only into a CLOB column.
+# Derby measures text in UTF-16 units, and takes a null from Spark only into a CLOB column. Its
+# casts of a time go through the JVM's zone, which skips an hour in spring; these functions don't.
 _DERBY = Dialect(
+    time_from_text="TIMESTAMP({})",
+    time_as_text="CHAR(DATE({0})) || ' ' || CHAR(TIME({0})) || SUBSTR(CHAR({0}), 20)",
     units_per_code_point=2,
     staged_text_type="CLOB",
     staged_text="CAST({} AS VARCHAR(32672))",
@@ -110,7 +116,7 @@ class DatabaseTable:
         """All rows, fetched in key ranges of about equal size over parallel connections."""
         times = [column.name for column in self.schema if _is_local_time(column)]
         columns = ", ".join(
-            f"CAST({name} AS CHAR(29)) AS {name}" if name in times else name
+            f"{self._dialect.time_as_text.format(name)} AS {name}" if name in times else name
             for name in self.schema.names
         )
         extents = self._query(
@@ -130,8 +136,12 @@ class DatabaseTable:
         """Whether the table has no rows."""
         return self._query(f"SELECT MIN(src_partition) FROM {self.name}") == [(None,)]
 
-    def append(self, rows: DataFrame, batch: BatchLabel | None = None) -> None:
-        """Add the rows whose key is new. The key alone makes a repeated ``batch`` harmless."""
+    def append(self, rows: DataFrame, batch: BatchLabel) -> None:
+        """Add a batch. Here the key alone makes a repeat harmless, so the label isn't kept."""
+        self.insert_new(rows)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose message key isn't stored yet."""
         is_stored = f"EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key()})"
         with self._staged(rows, self.schema) as stage:
             self._execute(*self._lock(), f"{self._insert_from(stage)} WHERE NOT {is_stored}")
@@ -175,11 +185,11 @@ class DatabaseTable:
     def _staging_forms(self, column: StructField) -> tuple[str, str, str]:
         """A column as the staging table declares it, as Spark sends it and as it is copied out."""
         name, dialect = column.name, self._dialect
-        if name in _NOT_NULL or not (_is_text(column) or _is_local_time(column)):
+        if not (_is_text(column) or _is_local_time(column)):
             return _declaration(column, dialect), name, name
         received = dialect.staged_text.format(name)
         if _is_local_time(column):
-            received = f"CAST({received} AS {dialect.local_time_type})"
+            received = dialect.time_from_text.format(received)
         return f"{name} {dialect.staged_text_type}", f"string({name}) AS {name}", received
 
     def _lock(self) -> list[str]:

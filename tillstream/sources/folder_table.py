@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -89,6 +90,10 @@ class FolderTable:
         if not target.exists():
             self._write_draft(rows).rename(target)
 
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose message key isn't stored yet."""
+        self.append(rows.join(self.read().select(*KEY), KEY, "left_anti"), uuid4().hex)
+
     def replace(self, rows: DataFrame, batch: BatchLabel = _WHOLE_TABLE) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
         self._publish_version(self._write_draft(rows), batch)

@@ -75,11 +75,8 @@ def both_markets(home: DataFrame, other: DataFrame) -> DataFrame:
     return home.union(other)
 
 
-def write_batch(table: Table, rows: DataFrame, batch: BatchLabel, mode: str) -> None:
-    """Add a batch to ``table`` in ``append`` mode, or replace its content in ``overwrite`` mode."""
-    if mode == "append":
-        table.append(rows, batch)
-    elif mode == "overwrite":
-        table.replace(rows)
-    else:
+def checked_mode(mode: str) -> str:
+    """``append`` adds each batch to a table; ``overwrite`` makes it the table's whole content."""
+    if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    return mode
