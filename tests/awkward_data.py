@@ -162,7 +162,7 @@ class _Maker:
         body = [self.record(index) for index in range(200)]
         files = {
             3: enumerate([header, *body]),
-            4: zip(range(0, 10**6, 1000), ["﻿" + CSV_HEADER + "\r\n", *body]),
+            4: zip(range(0, 10**6, 1000), [f"\N{BYTE ORDER MARK}{CSV_HEADER}\r\n", *body]),
             5: enumerate([header, body[1], body[0], *body[2:]]),
             6: enumerate([header.lower(), *body[:50]]),
             7: enumerate(body[:50], start=1),

@@ -1,11 +1,19 @@
 """The commands, chained as an operator would run them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillstream.cli import main
 from tillstream.clustering.saved import load_model, read_saved_models
-from tillstream.plans import analytics_sql, processing_sql, serving_sql
+from tillstream.plans import (
+    analytics_sql,
+    messages_sql,
+    online_models_sql,
+    processing_sql,
+    serving_sql,
+    streams_sql,
+)
 from tillstream.sources.database import session_database
 from tillstream.sources.serving import ServingTables
 from tillstream.sources.shop_data import table_path
@@ -25,11 +33,11 @@ def run(command: str, **options) -> None:
 
 def test_workbook_reaches_the_tables_stage_by_stage_and_in_one_go(spark, data, tmp_path, capsys):
     workbook, topic = table_path(data, "workbook_rows"), tmp_path / "topic"
-    clustering = {"k": 3, "decay": 0.5, "seed": 2, "home_country": "United Kingdom"}
+    shared = {"k": 3, "decay": 0.5, "seed": 2, "home_country": "United Kingdom"}
     run("export", workbook=workbook, output=tmp_path / "files")
     run("publish", files=capsys.readouterr().out.strip(), topic_folder=topic)
-    run("process --once", topic_folder=topic, tables=tmp_path / "a", state=tmp_path / "s", **clustering)
-    run("load-workbook", workbook=workbook, tables=tmp_path / "b", work=tmp_path / "w", **clustering)
+    run("process --once", topic_folder=topic, tables=tmp_path / "a", state=tmp_path / "s", **shared)
+    run("load-workbook", workbook=workbook, tables=tmp_path / "b", work=tmp_path / "w", **shared)
 
     staged, direct = (ServingTables.in_folder(spark, str(tmp_path / name)).read() for name in "ab")
     sale = ["target", "invoice_no", "stock_code", "description", "quantity", "unit_price"]
@@ -48,7 +56,8 @@ def test_replay_into_a_database_and_scan_it(spark, data, tmp_path):
     run("rebuild", topic_folder=topic, models=tmp_path / "models", **tables)
     run("relabel", models=tmp_path / "models", **tables)
     run("scan", output=tmp_path / "rebuilt", **tables)
-    streamed, rebuilt = (spark.read.parquet(str(tmp_path / name)) for name in ("streamed", "rebuilt"))
+    streamed = spark.read.parquet(str(tmp_path / "streamed"))
+    rebuilt = spark.read.parquet(str(tmp_path / "rebuilt"))
     assert_same_rows(streamed, run_sql(processing_sql.STREAMED_TABLES, data))
     assert_same_rows(rebuilt, run_sql(processing_sql.REBUILT_TABLES, data))
 
@@ -65,7 +74,8 @@ def test_maintenance_commands_work_on_loaded_tables(spark, data, tmp_path, capsy
     assert_same_rows(tables.other.read(), run_sql(serving_sql.APPENDED_OTHER_LINES, data))
     run("load-tables", home=home, other=other, tables=folder)
     run("upsert", pending=pending, intake=tmp_path / "intake", models=models, tables=folder)
-    assert_same_rows(tables.read(), run_sql(serving_sql.UPSERTED_TABLES, data).drop_columns("outcome"))
+    upserted = run_sql(serving_sql.UPSERTED_TABLES, data)
+    assert_same_rows(tables.read(), upserted.drop_columns("outcome"))
     run("repair", topic_folder=topic, models=models, tables=folder)
     run("reconcile", topic_folder=topic, output=tmp_path / "findings", tables=folder)
     assert "unread" in capsys.readouterr().out
@@ -79,3 +89,28 @@ def test_named_query_is_written_to_a_new_folder(spark, data, tmp_path):
     run("query market_summary", data=data, output=tmp_path / "out")
     result = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(result, run_sql(analytics_sql.MARKET_SUMMARY, data))
+
+
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        ("archive --once", messages_sql.DECODED_ENVELOPES),
+        ("score --once", streams_sql.SCORED_HOME_LINES),
+        ("keep first-sends --once", streams_sql.FIRST_SENDS),
+        ("ledger --once", streams_sql.MESSAGE_LEDGER),
+        ("fan-out --replay", streams_sql.ROUTED_LINES),
+        ("train customers --once", online_models_sql.ONLINE_CUSTOMER_SEGMENTS),
+    ],
+    ids=["archive", "score", "keep", "ledger", "fan-out", "train"],
+)
+def test_stream_commands_fill_their_output_once(spark, data, tmp_path, command, statement):
+    if command.startswith(("fan-out", "train")):
+        inputs = {"pending": table_path(data, "pending_lines")}
+    else:
+        inputs = {"topic_folder": table_path(data, "topic_messages")}
+    if command.startswith("score"):
+        inputs["models"] = table_path(data, "saved_models")
+    for _ in range(2):
+        run(command, output=tmp_path / "out", state=tmp_path / "state", **inputs)
+    written = sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("*.parquet"))
+    assert written == run_sql(statement, data).num_rows

@@ -57,7 +57,7 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
             if row[feature] is not None:
                 values[row["batch_no"], feature].append(float(row[feature]))
     rows = sorted(feature_quantiles_approx(spark, data_dir).collect())
-    assert [row[:3] for row in rows] == [(*key, pct) for key in sorted(values) for pct in PERCENTILES]
+    assert [row[:3] for row in rows] == [(*key, p) for key in sorted(values) for p in PERCENTILES]
     for row in rows:
         ordered = sorted(values[row.batch_no, row.feature])
         first, last = bisect_left(ordered, row.estimate) + 1, bisect_right(ordered, row.estimate)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import rows_of, run_sql, table_rows
-from tillstream.jobs.publish import publish_file_lines
+from tillstream.jobs.producers import publish_file_lines
 from tillstream.operators.encoding import file_line_payloads, place_in_order
 from tillstream.plans.ingest import csv_to_messages
 from tillstream.plans.ingest_sql import EXPORTED_RECORDS

@@ -9,8 +9,8 @@ from tests.support import assert_same_rows, rows_of, run_sql, table_rows
 from tillstream.clustering.saved import load_model
 from tillstream.jobs import maintenance
 from tillstream.jobs.intake import CONFORMED_LINES, scan_file_lines
-from tillstream.jobs.rebuild import load_workbook
-from tillstream.jobs.reconcile import REPAIR_LIST, reconcile
+from tillstream.jobs.rebuilding import load_workbook
+from tillstream.jobs.reconciliation import REPAIR_LIST, reconcile
 from tillstream.jobs.segments import SCALED_MODEL, fit_scaled_lines
 from tillstream.plans import processing_sql, serving_sql, streams_sql
 from tillstream.schemas import KEY
@@ -83,10 +83,11 @@ def test_merging_again_changes_nothing(spark, dirty, filled_tables, model, tmp_p
 
 def test_appending_again_changes_nothing(spark, dirty, filled_tables, tmp_path):
     pending, quarantine = read_table(spark, dirty, "pending_lines"), str(tmp_path / "quarantine")
+    expected = run_sql(serving_sql.APPENDED_OTHER_LINES, dirty)
     for _ in range(2):
         batches = maintenance.other_market_batches(pending, quarantine)
         maintenance.load_batches(batches, filled_tables.other)
-        assert_same_rows(filled_tables.other.read(), run_sql(serving_sql.APPENDED_OTHER_LINES, dirty))
+        assert_same_rows(filled_tables.other.read(), expected)
     violating = run_sql(f"FROM ({serving_sql.CONFORMED_LINES}) WHERE violations <> ''", dirty)
     assert_same_rows(FolderTable(spark, quarantine, CONFORMED_LINES).read(), violating)
     maintenance.load_batches(batches, filled_tables.other, "overwrite")
@@ -97,7 +98,8 @@ def test_repair_moves_misrouted_lines_and_nothing_else(spark, dirty, filled_tabl
     deliveries, before = read_table(spark, dirty, "topic_messages"), stored_lines(spark, dirty)
     repaired = maintenance.repair_misrouted(deliveries, filled_tables, model)
     assert {row.outcome for row in repaired.collect()} == {"moved", "already_home", "unfit"}
-    kept = before.join(repaired.selectExpr("'other' AS target", *KEY), ["target", *KEY], "left_anti")
+    removed = repaired.selectExpr("'other' AS target", *KEY)
+    kept = before.join(removed, removed.columns, "left_anti")
     moved = repaired.where("outcome = 'moved'").drop("country")
     moved = moved.selectExpr("*", "'home' AS target", "string(NULL) AS country")
     assert_same_rows(filled_tables.read(), kept.union(moved.select(*kept.columns)))

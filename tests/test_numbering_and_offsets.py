@@ -60,7 +60,7 @@ def test_offset_gaps_match_brute_force(spark, density):
         for (p, low), (next_p, high) in pairwise(sorted(set(stored)))
         if p == next_p and high - low > 1
     ]
-    gaps = offset_gaps(small_frame(spark, stored, MESSAGE_KEY), small_frame(spark, held, MESSAGE_KEY))
+    gaps = offset_gaps(*(small_frame(spark, rows, MESSAGE_KEY) for rows in (stored, held)))
     assert sorted(map(tuple, gaps.collect())) == expected
 
 

@@ -56,7 +56,8 @@ def test_each_number_of_clusters_gets_a_near_best_settled_fit(spark, data_dir):
         apart = distances(points, centers)
         labels, costs = apart.argmin(axis=1), apart.min(axis=1)
         assert centers.tolist() == sorted(centers.tolist())
-        assert [(row.cluster_no, row.points) for row in rows] == list(enumerate(np.bincount(labels)))
+        assert [row.cluster_no for row in rows] == list(range(k))
+        assert [row.points for row in rows] == list(np.bincount(labels))
         assert all(row.points > 0 and row.total_points == len(points) for row in rows)
         assert [row.cost for row in rows] == pytest.approx(np.bincount(labels, costs))
         assert distances(points, means_of(points, labels)).min(axis=1).sum() >= 0.99 * costs.sum()
@@ -89,9 +90,9 @@ def test_empty_cluster_is_moved_to_the_worst_served_point(spark, monkeypatch):
 def test_customer_segments_are_near_best_and_ordered_by_revenue(spark, data_dir):
     sales = defaultdict(list)
     for row in table_rows(data_dir, "home_lines"):
-        if None not in (row["customer_id"], row["invoice_date"], row["quantity"], row["unit_price"]):
+        if None not in map(row.get, ("customer_id", "invoice_date", "quantity", "unit_price")):
             sales[row["customer_id"]].append(row)
-    last_days = {who: max(row["invoice_date"] for row in rows).date() for who, rows in sales.items()}
+    last_days = {who: max(r["invoice_date"] for r in rows).date() for who, rows in sales.items()}
     expected = {
         who: (
             (max(last_days.values()) - last_days[who]).days,
@@ -108,7 +109,8 @@ def test_customer_segments_are_near_best_and_ordered_by_revenue(spark, data_dir)
 
     measures = np.array([row[1:4] for row in customers], dtype=float)
     logs = np.log1p(np.maximum(measures, 0))
-    points = (logs - logs.mean(axis=0)) / np.where(np.ptp(logs, axis=0) > 0, logs.std(axis=0), np.inf)
+    deviations = np.where(np.ptp(logs, axis=0) > 0, logs.std(axis=0), np.inf)
+    points = (logs - logs.mean(axis=0)) / deviations
     labels = np.array([row.segment for row in customers])
     k = min(5, len(np.unique(points, axis=0)))
     assert set(labels) == set(range(k))
@@ -129,7 +131,8 @@ def labelled_points(spark, points: list[tuple]):
 def few_points() -> list[tuple]:
     draw = Random(6).randrange
     scattered = [(draw(9), Decimal(draw(40)) / 4, draw(3)) for _ in range(60)]
-    return [*scattered, (50, Decimal(1), 7), *[(5, Decimal("0.10"), label) for label in (8, 8, 9, 9)]]
+    coinciding = [(5, Decimal("0.10"), label) for label in (8, 8, 9, 9)]
+    return [*scattered, *coinciding, (50, Decimal(1), 7)]
 
 
 def test_silhouettes_equal_those_from_all_pairs(spark, few_points):

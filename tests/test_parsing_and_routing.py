@@ -50,7 +50,8 @@ def test_each_message_has_one_destination(spark):
 
 def test_legacy_split_misroutes_quoted_commas_and_loses_identifiers(spark):
     parsed = described(parse_legacy_messages(messages(spark)))
-    lines = {row.src_offset: row for row in parsed.withColumn("to", route(missing="lost")).collect()}
+    routed = parsed.withColumn("to", route(missing="lost"))
+    lines = {row.src_offset: row for row in routed.collect()}
     assert sorted(lines) == [0, 1, 2, 3, 4, 6, 7, 8]
     assert (lines[2].to, lines[2].country, lines[2].quantity) == ("other", "12003.0", None)
     assert (lines[3].to, lines[3].description) == ("home", "")
@@ -60,10 +61,12 @@ def test_legacy_split_misroutes_quoted_commas_and_loses_identifiers(spark):
 
 def test_invalid_bytes_become_replacement_characters(spark):
     broken = messages(spark).where("src_offset = 8")
-    assert parse_messages(broken).first().description == "CAF� �"
-    assert parse_legacy_messages(broken).first().description == "CAF� �"
+    repaired = "CAF\N{REPLACEMENT CHARACTER} \N{REPLACEMENT CHARACTER}"
+    assert parse_messages(broken).first().description == repaired
+    assert parse_legacy_messages(broken).first().description == repaired
     decoded = decode_envelopes(broken).first()
-    assert (decoded.topic_partition, decoded.payload) == ("t:7", MESSAGES[8].decode(errors="replace"))
+    assert decoded.topic_partition == "t:7"
+    assert decoded.payload == MESSAGES[8].decode(errors="replace")
 
 
 def test_published_lines_parse_back(spark, data_dirs):
@@ -75,7 +78,8 @@ def test_published_lines_parse_back(spark, data_dirs):
 
 
 def test_half_cents_are_rounded_as_written_not_as_stored(spark):
-    texts = [f"{whole}.{cents:02d}5" for whole in (0, 1, -8, 1024, 99999998) for cents in range(100)]
+    wholes = 0, 1, -8, 1024, 99999998
+    texts = [f"{whole}.{cents:02d}5" for whole in wholes for cents in range(100)]
     rows = ({"src_offset": place, "unit_price": float(text)} for place, text in enumerate(texts))
     conformed = conform(frame(spark, PENDING_LINES, rows)).orderBy("src_offset").collect()
     expected = [Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) for text in texts]

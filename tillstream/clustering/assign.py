@@ -1,7 +1,9 @@
 """Find each line's nearest centre, and tally lines by centre.
 
-The centres are constants of the generated code. So labelling needs no join and no shuffle, and
-a tally shuffles one row per centre and task, however the points are skewed.
+The centres travel inside the plan. So labelling needs no join and no shuffle, and a tally shuffles
+one row per centre and task, however the points are skewed. The expressions are SQL text because
+they are rebuilt for every batch and pass: a string reaches the JVM in one call, where column
+objects would take hundreds.
 """
 
 import math
@@ -49,15 +51,15 @@ def with_prediction(
     Both are null for a line that is no point, and for every line if the model is empty.
     """
     located, axes = with_axes(lines.drop("prediction"), features)
-    distances = f"if({_all_finite(axes)}, {_distances_to(model, axes)}, NULL) AS distances"
+    located, [distances] = _with_centers(located, [model], axes)
     return (
-        located.selectExpr("*", distances)
+        located.selectExpr("*", f"if({_all_finite(axes)}, {distances}, NULL) AS distances")
         .selectExpr(
             "*",
             f"get({_numbers_of(model)}, {NEAREST_PLACE}) AS prediction",
             "array_min(distances) AS squared_distance",
         )
-        .drop("distances", *axes)
+        .drop("centers", "distances", *axes)
     )
 
 
@@ -66,16 +68,17 @@ def with_nearest_of_each(
 ) -> DataFrame:
     """Each point once per model, with ``model_no``, ``cluster_no`` and ``squared_distance``."""
     located, axes = with_axes(points.where(_all_finite(features)), features)
-    distances = _array_of("ARRAY<DOUBLE>", (_distances_to(model, axes) for model in models))
+    located, distances = _with_centers(located, models, axes)
     numbers = _array_of("ARRAY<INT>", map(_numbers_of, models))
     return (
-        located.selectExpr("*", f"posexplode({distances}) AS (model_no, distances)")
+        located.selectExpr("*", f"{_array_of('ARRAY<DOUBLE>', distances)} AS per_model")
+        .selectExpr("*", "posexplode_outer(per_model) AS (model_no, distances)")
         .selectExpr(
             "*",
             f"get({numbers}[model_no], {NEAREST_PLACE}) AS cluster_no",
             "array_min(distances) AS squared_distance",
         )
-        .drop("distances", *axes)
+        .drop("centers", "per_model", "distances", *axes)
     )
 
 
@@ -129,16 +132,30 @@ def squared_distance_sql(axes: Sequence[str], center: Sequence[str]) -> str:
 
 
 def distances_sql(axes: Sequence[str], centers: Iterable[Sequence[str]]) -> str:
-    """SQL for the array of a point's squared distances to ``centers``.
-
-    It is text because it is rebuilt for every batch and pass: one string reaches the JVM in one
-    call, where column objects would take hundreds.
-    """
+    """SQL for the array of a point's squared distances to ``centers``."""
     return _array_of("DOUBLE", (squared_distance_sql(axes, center) for center in centers))
 
 
-def _distances_to(model: Model, axes: Sequence[str]) -> str:
-    return distances_sql(axes, ([constant(x) for x in cluster.center] for cluster in model))
+def _with_centers(
+    rows: DataFrame, models: Sequence[Model], axes: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """Add the struct ``centers`` of all coordinates, and give each model's `distances_sql`.
+
+    Plain literals would be compiled into the generated code, anew whenever the centres move. What
+    a one-row generator emits is data, so every batch and pass runs the same, warmed-up code.
+    """
+    coordinates = []
+
+    def term(value: float) -> str:
+        coordinates.append(constant(value))
+        return f"centers.col{len(coordinates)}"
+
+    distances = [
+        distances_sql(axes, ([term(x) for x in cluster.center] for cluster in model))
+        for model in models
+    ]
+    centers = f"explode(array(struct({', '.join(coordinates)}))) AS centers"
+    return rows.selectExpr("*", centers), distances
 
 
 def _numbers_of(model: Model) -> str:

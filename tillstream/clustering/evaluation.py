@@ -1,4 +1,4 @@
-"""Judge models and stored labels, and recover a model from the labels alone."""
+"""Assess models and stored labels, and recover a model from the labels alone."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -149,11 +149,9 @@ def silhouettes(home: DataFrame) -> DataFrame:
             f"coalesce({', '.join(own)}) AS within",
             f"array_min(array({', '.join(others)})) AS beyond",
         )
+        .selectExpr("prediction", "try_divide(beyond - within, greatest(within, beyond)) AS score")
         .groupBy("prediction")
-        .agg(
-            F.expr("count(*) AS points"),
-            F.expr("zeroifnull(sum(try_divide(beyond - within, greatest(within, beyond)))) AS score"),
-        )
+        .agg(F.expr("count(*) AS points"), F.expr("zeroifnull(sum(score)) AS score"))
         .selectExpr(
             "prediction",
             "points",

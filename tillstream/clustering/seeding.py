@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -74,9 +75,7 @@ def starting_centers(
     return starts
 
 
-def _condense(
-    points: DataFrame, features: Sequence[str], size: int, random: np.random.Generator
-) -> _Cells:
+def _condense(points: DataFrame, features: Sequence[str], size: int, random: Generator) -> _Cells:
     points = points.withColumn("cell", F.lit(0))
     cells = _describe(points, features)
     for _ in range(_MAX_PASSES):
@@ -130,7 +129,7 @@ def _cut_widest(points: DataFrame, features: Sequence[str], cells: _Cells) -> Da
     return points.join(F.broadcast(cuts), "cell").select(*features, COPIES, cell)
 
 
-def _solve(cells: _Cells, centers: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+def _solve(cells: _Cells, centers: np.ndarray, size: int, random: Generator) -> np.ndarray:
     """Grow ``centers`` to ``size`` by greedy k-means++, then let them settle among the cells."""
     while len(centers) < size:
         nearest = cells.distances(centers).min(axis=0, initial=np.inf)
@@ -147,6 +146,6 @@ def _solve(cells: _Cells, centers: np.ndarray, size: int, random: np.random.Gene
             return centers
         labels = distances.argmin(axis=0)
         weights = np.bincount(labels, cells.weights, size)[:, None]
-        sums = np.column_stack([np.bincount(labels, cells.weights * x, size) for x in cells.means.T])
+        sums = np.transpose([np.bincount(labels, cells.weights * x, size) for x in cells.means.T])
         centers = np.divide(sums, weights, out=centers.copy(), where=weights > 0)
         previous_cost = cost

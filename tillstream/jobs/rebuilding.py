@@ -1,4 +1,4 @@
-"""Fill the serving tables from scratch: from the topic's backlog, or all the way from a workbook."""
+"""Fill the serving tables from scratch: from the topic's backlog, or from a workbook."""
 
 from functools import partial
 

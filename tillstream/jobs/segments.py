@@ -79,7 +79,8 @@ def segment_customers(home: DataFrame, path: str, segments: int = 5, seed: int =
 def save_scaled_model(spark: SparkSession, model: Model, scaler: Scaler, path: str) -> None:
     scaling = scaler.features, scaler.means, scaler.deviations
     rows = [(cluster.number, cluster.center, cluster.weight, *scaling) for cluster in model]
-    FolderTable(spark, path, SCALED_MODEL).replace(small_frame(spark, rows, SCALED_MODEL).coalesce(1))
+    centers = small_frame(spark, rows, SCALED_MODEL).coalesce(1)
+    FolderTable(spark, path, SCALED_MODEL).replace(centers)
 
 
 def _by_mean_revenue(points: DataFrame, model: Model, features: list[str]) -> Model:

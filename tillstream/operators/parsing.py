@@ -108,6 +108,22 @@ def parse_file_lines(file_lines: DataFrame) -> DataFrame:
     )
 
 
+def rejoin_cut_records(file_lines: DataFrame) -> DataFrame:
+    """The records that one line feed within a quoted field cut in two, parsed whole.
+
+    Each half has an odd number of quotes. Only such lines are shuffled, to meet the line after
+    them, and a pair counts if it makes a faultless record. ``line_no`` is that of the first half.
+    """
+    halves = without_headers(file_lines).where(
+        """contains(line_text, '"') AND regexp_count(line_text, '"') % 2 = 1"""
+    )
+    seconds = halves.selectExpr("file_id", "line_no - 1 AS line_no", "line_text AS rest")
+    joined = halves.join(seconds, ["file_id", "line_no"]).selectExpr(
+        "file_id", "line_no", "concat(line_text, rest) AS line_text"
+    )
+    return parse_file_lines(joined).where("status = 'ok'").drop("status", "line_text")
+
+
 def without_headers(file_lines: DataFrame) -> DataFrame:
     """Skip the first line of each file, whatever it says."""
     return file_lines.where("line_no <> 0")

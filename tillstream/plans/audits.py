@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs.reconcile import reconcile
+from tillstream.jobs.reconciliation import reconcile
 from tillstream.operators.offsets import offset_gaps
 from tillstream.reports.serving import find_repeated_sales, measure_lag
 from tillstream.sources.paths import run_folder

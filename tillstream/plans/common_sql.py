@@ -18,6 +18,15 @@ FITS_DECLARATIONS = """coalesce(
     length(invoice_no) <= 30 AND length(stock_code) <= 30 AND length(description) <= 1000
     AND length(country) <= 1000 AND coalesce(length(customer_id), 0) <= 30, false)"""
 
+BROKEN_DECLARATIONS = """
+    if(invoice_no IS NULL, 'null_invoice_no', NULL),
+    if(stock_code IS NULL, 'null_stock_code', NULL),
+    if(length(invoice_no) > 30, 'long_invoice_no', NULL),
+    if(length(stock_code) > 30, 'long_stock_code', NULL),
+    if(length(customer_id) > 30, 'long_customer_id', NULL),
+    if(length(description) > 1000, 'long_description', NULL),
+    if(length(country) > 1000, 'long_country', NULL)"""
+
 STORED_LINES = f"""(
     SELECT 'home' AS target, {KEY}, batch_no, {SALE}, NULL::VARCHAR AS country, prediction
     FROM home_lines

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs.intake import scan_file_lines
-from tillstream.jobs.publish import publish_file_lines, publish_stored_lines
+from tillstream.jobs.producers import publish_file_lines, publish_stored_lines
+from tillstream.operators.parsing import rejoin_cut_records
 from tillstream.reports.data_quality import audit_files, profile_workbook
 from tillstream.schemas import KEY
 from tillstream.sources.paths import run_folder
@@ -37,6 +38,11 @@ def csv_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_file_lines(file_lines, run_folder(spark, "scanned-files")).read()
 
 
+def csv_cut_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the sales that publishing line by line loses, because a field holds a line feed."""
+    return rejoin_cut_records(read_table(spark, data_dir, "csv_file_lines"))
+
+
 def csv_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales files line by line, and return the messages with their origin."""
     topic = FolderTopic(spark, run_folder(spark, "topic"))

@@ -64,6 +64,17 @@ SELECT file_id, line_no,
 FROM indexed
 """
 
+REJOINED_RECORDS = f"""
+WITH pairs AS (
+    SELECT head.file_id, head.line_no, {fields_of("head.line_text || rest")} AS fields
+    FROM csv_file_lines head
+    JOIN (SELECT *, {_BARE_LINE} AS rest FROM csv_file_lines WHERE line_no <> 0) tail
+        ON tail.file_id = head.file_id AND tail.line_no = head.line_no + 1
+    WHERE head.line_no <> 0 AND len(string_split(head.line_text, '"')) % 2 = 0)
+SELECT file_id, line_no, try_cast(fields[1] AS BIGINT) AS row_id, {TYPED_FIELDS}
+FROM pairs WHERE len(fields) = 9 AND regexp_full_match(fields[1], '[0-9]{{1,18}}')
+"""
+
 FILE_AUDIT = f"""
 WITH files AS (
     SELECT file_id,

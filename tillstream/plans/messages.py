@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.parsing import distinct_messages, parse_legacy_messages, parse_messages
 from tillstream.operators.routing import described, route
-from tillstream.reports.data_quality import cast_losses
+from tillstream.reports.data_quality import cast_losses, compare_dialects, unstored_messages
 from tillstream.sources.paths import run_folder
 from tillstream.sources.shop_data import recorded_topic
 from tillstream.streaming.feeds import LiveFeed
@@ -32,3 +32,13 @@ def message_parse_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each message field the lenient casts turn into null."""
     return cast_losses(recorded_topic(spark, data_dir).read())
+
+
+def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that reaches neither serving table, with the reason and its payload."""
+    return unstored_messages(recorded_topic(spark, data_dir).read())
+
+
+def legacy_route_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages, and how much revenue, change tables when the legacy split is retired."""
+    return compare_dialects(recorded_topic(spark, data_dir).read())

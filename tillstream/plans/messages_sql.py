@@ -1,9 +1,12 @@
 """The results of `tillstream.plans.messages`, in DuckDB SQL."""
 
 from tillstream.plans.common_sql import (
+    BROKEN_DECLARATIONS,
+    FITS_DECLARATIONS,
     IS_HOME,
     KEY,
     PARSED_MESSAGES,
+    REVENUE,
     SALE,
     SPLIT_MESSAGES,
     as_int,
@@ -52,3 +55,29 @@ SELECT name AS field,
 FROM unnest(['invoice_no', 'stock_code', 'quantity', 'invoice_date', 'unit_price', 'customer_id'])
     audited(name)
 """
+
+_DESTINED = f"""(
+    SELECT *,
+        CASE WHEN description IS NULL THEN 'dropped' WHEN NOT {FITS_DECLARATIONS} THEN 'rejects'
+            WHEN {IS_HOME} THEN 'home' ELSE 'other' END AS destination
+    FROM {PARSED_MESSAGES})"""
+
+UNSTORED_MESSAGES = f"""
+SELECT DISTINCT {KEY}, destination,
+    CASE WHEN description IS NULL THEN 'null_description' WHEN country IS NULL THEN 'null_country'
+        ELSE concat_ws(',', {BROKEN_DECLARATIONS}) END AS reason,
+    decode(msg_value) AS payload
+FROM {_DESTINED} JOIN topic_messages USING ({KEY})
+WHERE destination IN ('dropped', 'rejects')
+"""
+
+ROUTES_BY_DIALECT = f"""
+SELECT coalesce(route, 'dropped') AS legacy_route, destination, count(*) AS messages,
+    count(*) FILTER (NOT has_ids) AS without_legacy_id, {REVENUE} AS revenue
+FROM {_DESTINED}
+LEFT JOIN (
+    SELECT {KEY}, route, invoice_no IS NOT NULL AND stock_code IS NOT NULL AS has_ids
+    FROM ({LEGACY_LINES})
+) USING ({KEY})
+GROUP BY ALL
+"""

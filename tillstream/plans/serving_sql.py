@@ -1,6 +1,7 @@
 """The results of `tillstream.plans.serving`, in DuckDB SQL."""
 
 from tillstream.plans.common_sql import (
+    BROKEN_DECLARATIONS,
     CURRENT_MODEL,
     FITS_DECLARATIONS,
     IS_HOME,
@@ -31,13 +32,7 @@ WITH priced AS (
     FROM (SELECT DISTINCT * FROM pending_lines))
 SELECT {KEY}, batch_no, {SALE}, country,
     concat_ws(',',
-        if(invoice_no IS NULL, 'null_invoice_no', NULL),
-        if(stock_code IS NULL, 'null_stock_code', NULL),
-        if(length(invoice_no) > 30, 'long_invoice_no', NULL),
-        if(length(stock_code) > 30, 'long_stock_code', NULL),
-        if(length(customer_id) > 30, 'long_customer_id', NULL),
-        if(length(description) > 1000, 'long_description', NULL),
-        if(length(country) > 1000, 'long_country', NULL),
+        {BROKEN_DECLARATIONS},
         if(has_price AND unit_price IS NULL, 'price_range', NULL),
         if(variants > 1, 'duplicate_key', NULL)) AS violations
 FROM priced

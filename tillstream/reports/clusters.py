@@ -98,7 +98,7 @@ def top_products(home: DataFrame, top: int = 10) -> DataFrame:
 
 
 def monthly_trend(home: DataFrame) -> DataFrame:
-    """Each cluster's share, revenue and mean features by month, with zeros where it has no lines."""
+    """Each cluster's share, revenue and mean features by month, even where it has no lines."""
     cells = labelled(home).where("invoice_date IS NOT NULL").groupBy(invoice_month(), "prediction")
     measured = cells.agg(
         F.struct(
@@ -238,7 +238,10 @@ def _medians(home: DataFrame) -> DataFrame:
         .groupBy("cluster_no", "unit", "value")
         .agg(F.count("*").alias("lines"))
     )
-    ranked = with_total_before(counted, ["cluster_no", "unit"], "value", F.col("lines"), "below")
+    # The declared types allow 2^35 values, so neither a block nor the blocks exceed 2^21 rows.
+    ranked = with_total_before(
+        counted, ["cluster_no", "unit"], "value", F.col("lines"), "below", block_bits=[14]
+    )
     return (
         ranked.where("2 * below <= group_total AND 2 * (below + lines) >= group_total")
         .groupBy("cluster_no")

@@ -4,18 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import casts
-from tillstream.functions.csv_fields import field_at, replace_line_ending
-from tillstream.functions.measures import most_frequent, total
+from tillstream.functions.csv_fields import field_at, replace_line_ending, utf8_text
+from tillstream.functions.measures import most_frequent, revenue, total
 from tillstream.operators.numbering import with_total_before
 from tillstream.operators.parsing import (
     FIELD_POSITIONS,
     distinct_messages,
     parse_file_lines,
+    parse_legacy_messages,
+    parse_messages,
     split_messages,
     without_headers,
 )
+from tillstream.operators.routing import route, with_destination
 from tillstream.runtime import small_frame
-from tillstream.schemas import CSV_HEADER, INT, LINE_COLUMNS, MAX_LENGTHS, TEXT, schema_of
+from tillstream.schemas import (
+    CSV_HEADER,
+    HOME_COUNTRY,
+    INT,
+    KEY,
+    LINE_COLUMNS,
+    MAX_LENGTHS,
+    TEXT,
+    schema_of,
+)
 
 _NUMBER_CELLS = ["quantity", "unit_price", "customer_id"]
 _TEXT_CELLS = ["invoice_no", "stock_code", "description", "country"]
@@ -104,10 +116,51 @@ def cast_losses(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def unstored_messages(deliveries: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """The messages that the processor drops or rejects, each with the reason and its payload."""
+    messages = distinct_messages(deliveries).withColumn("payload", F.col("msg_value"))
+    return (
+        with_destination(parse_messages(messages), home_country)
+        .where("destination IN ('dropped', 'rejects')")
+        .select(
+            *KEY,
+            "destination",
+            F.expr("if(destination = 'dropped', 'null_description', reason) AS reason"),
+            utf8_text(F.col("payload")).alias("payload"),
+        )
+    )
+
+
+def compare_dialects(deliveries: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """Messages and their true revenue, by where the legacy split and the processor send them.
+
+    ``without_legacy_id`` counts the lines that the legacy split kept with a null identifier.
+    """
+    messages = distinct_messages(deliveries).withColumn("payload", F.col("msg_value"))
+    legacy_route = F.when(F.isnull("description"), "dropped").otherwise(
+        route(home_country, missing="lost")
+    )
+    as_before = parse_legacy_messages(messages).select(
+        F.col("payload").alias("msg_value"),
+        legacy_route.alias("legacy_route"),
+        F.expr("invoice_no IS NULL OR stock_code IS NULL AS lacks_id"),
+    )
+    return (
+        with_destination(parse_messages(as_before), home_country)
+        .groupBy("legacy_route", "destination")
+        .agg(
+            F.count("*").alias("messages"),
+            F.expr("count_if(lacks_id AND legacy_route <> 'dropped') AS without_legacy_id"),
+            revenue().alias("revenue"),
+        )
+    )
+
+
 def audit_files(file_lines: DataFrame) -> DataFrame:
     """Per sales file: its header, malformed lines, holes and repeats in its index, and its twin."""
     text = replace_line_ending(F.col("line_text"))
-    is_header = (F.col("line_no") == 0) & text.isin(CSV_HEADER, "﻿" + CSV_HEADER)
+    headers = CSV_HEADER, "\N{BYTE ORDER MARK}" + CSV_HEADER
+    is_header = (F.col("line_no") == 0) & text.isin(*headers)
     files = (
         parse_file_lines(file_lines)
         .groupBy("file_id", F.expr("if(line_no <> 0 AND status = 'ok', row_id, NULL) AS index"))

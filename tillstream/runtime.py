@@ -48,6 +48,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def with_batch_number(rows: DataFrame, name: str, batch_no: int) -> DataFrame:
+    """Add a batch's number as data; as a literal it would have each batch's code compiled anew."""
+    return rows.selectExpr("*", f"explode(array({batch_no}L)) AS {name}")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks into which the session splits a wide stage."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,6 +27,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = SharedPath(spark, path)
+        self._known = 0
 
     def current(self) -> SharedPath:
         """The folder of the highest version. It doesn't exist until something is written."""
@@ -41,6 +42,14 @@ class Versions:
         return any(map(_VERSION.fullmatch, self.folder.names()))
 
     def _highest(self) -> int:
+        """Count on from the last version seen, so a long stream doesn't list all earlier ones."""
+        if not self._path(self._known).exists():
+            self._known = self._highest_listed()
+        while self._path(self._known + 1).exists():
+            self._known += 1
+        return self._known
+
+    def _highest_listed(self) -> int:
         names = self.folder.names()
         if foreign := [name for name in names if not _VERSION.fullmatch(name)]:
             raise ValueError(f"{self.folder} holds {foreign[0]}, which is not a version folder")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.runtime import cached
+from tillstream.runtime import cached, with_batch_number
 from tillstream.schemas import LONG, schema_of
 from tillstream.sources.folder_table import FolderTable
 
@@ -58,7 +58,7 @@ class KeyedTable:
         """Make ``rows``, one per key, the current rows of their keys."""
         if self._changes.batch_count() >= self._compact_after and not self.holds(batch_no):
             self._changes.replace(self._latest(self._changes.read()))
-        self._changes.append(rows.withColumn("changed_in", F.lit(batch_no)), batch_no)
+        self._changes.append(with_batch_number(rows, "changed_in", batch_no), batch_no)
 
     def merge(self, partial: DataFrame, batch_no: int, *combine: Column) -> None:
         """Upsert a batch's ``partial`` results, folded into the stored ones by ``combine``."""

@@ -4,6 +4,7 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstream.runtime import runs_in_one_process
 
@@ -116,3 +117,11 @@ def write_slices(rows: DataFrame, number: Column, folder: SharedPath) -> list[tu
     """
     rows.withColumn("slice", number).write.partitionBy("slice").parquet(str(folder))
     return sorted((int(name.removeprefix("slice=")), name) for name in folder.names())
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """The rows of a Parquet folder or file as a stream, which takes up new files as they appear."""
+    # The file source takes a single file only when a pattern names it.
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.runtime import shuffle_partitions
 from tillstream.schemas import ENVELOPE, KEY, TOPIC_NAME
-from tillstream.sources.paths import SharedPath
+from tillstream.sources.paths import SharedPath, stream_parquet
 
 # Kafka's code for a timestamp that the producer set.
 _PRODUCER_CLOCK = 0
@@ -42,10 +42,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """Everything from the earliest offset on, as a stream."""
-        # The file source takes a single file only when a pattern names it.
-        parent, separator, name = self.path.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(ENVELOPE).options(**self.options)
-        return reader.parquet(f"{parent}{separator}{{{name}}}")
+        return stream_parquet(self.spark, self.path, ENVELOPE, **self.options)
 
     def publish(self, placed: DataFrame) -> None:
         """Add keyless messages above every offset that the topic holds."""

@@ -10,7 +10,7 @@ from tillstream.clustering.model import OnlineSettings
 from tillstream.clustering.online import ModelHistory, OnlineKMeans
 from tillstream.clustering.per_group import group_models_schema, step_group_models
 from tillstream.operators.routing import home_market
-from tillstream.runtime import cached
+from tillstream.runtime import cached, with_batch_number
 from tillstream.schemas import DOUBLE, HOME_COUNTRY, INT, LONG, TEXT, schema_of
 from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.keyed_table import KeyedTable
@@ -99,10 +99,9 @@ def segment_customers_online(
                 "*",
                 "sum_quantity / line_count AS mean_quantity",
                 "sum_price / line_count AS mean_price",
-                f"{batch_no}L AS last_batch_no",
             )
         )
-        with cached(totals) as customers:
+        with cached(with_batch_number(totals, "last_batch_no", batch_no)) as customers:
             model = learner.learn(customers, batch_no)
             labelled = with_prediction(customers, model, _CUSTOMER_FEATURES)
             table.upsert(labelled.withColumnRenamed("prediction", "segment"), batch_no)

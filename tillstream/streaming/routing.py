@@ -20,7 +20,11 @@ SCORED_LINES = schema_of(MESSAGE_KEY, SALE, prediction=INT, squared_distance=DOU
 def fan_out(
     feed: Feed, path: str, state: str, column: str = "country", home: str = HOME_COUNTRY
 ) -> dict[str, FolderTable]:
-    """Append each batch's distinct rows to one table per route under ``path``, in a single pass."""
+    """Append each batch's distinct rows to one table per route under ``path``, in a single pass.
+
+    Rows go by whether ``column`` is the ``home`` value, another, or null. The interval
+    of the batches is the feed's.
+    """
     spark, schema = feed.rows.sparkSession, feed.rows.schema
     outputs = {name: FolderTable(spark, f"{path}/{name}", schema) for name in ROUTES}
     chosen = route(home, column)
