@@ -10,6 +10,11 @@ from tests import awkward_data
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+    ]
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -18,12 +23,18 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        # Tests run many tiny jobs, whose time goes into compiling and checksum files.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.driver.extraJavaOptions", " ".join(java_options))
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time, which must not show in any result.
         .config("spark.sql.session.timeZone", "Europe/London")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     yield session
     session.stop()
 

@@ -108,4 +108,4 @@ def test_kafka_topic_starts_at_the_earliest_offset_unless_told(spark):
     later = KafkaTopic(spark, "broker.invalid:9092", options={"startingOffsets": "latest"})
     assert later.source_options()["startingOffsets"] == "latest"
     with pytest.raises(ValueError, match="number of partitions"):
-        later.partition_count()
+        publish_file_lines(one_long_file(spark, 1), later)

@@ -15,18 +15,18 @@ from tillstream.runtime import small_frame
 from tillstream.schemas import LONG, MESSAGE_KEY, TEXT, schema_of
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8, 50])
-def test_row_index_is_dense_for_any_number_of_ranges(spark, settings_of, partitions):
-    settings_of({"spark.sql.shuffle.partitions": partitions})
+@pytest.mark.parametrize("ranges", [None, 1, 3, 8, 50])
+def test_row_index_is_dense_for_any_number_of_ranges(spark, ranges):
     places = [*Random(1).sample(range(5000), 800), -(2**63), 2**63 - 1, 2**53 + 1, 2**53 + 2]
     rows = small_frame(spark, zip(places), schema_of(place=LONG)).repartition(5)
-    indexed = dict(with_row_index(rows, "place").collect())
+    indexed = dict(with_row_index(rows, "place", ranges=ranges).collect())
     assert indexed == {place: index for index, place in enumerate(sorted(places))}
 
 
 def test_row_index_spreads_clustered_keys_evenly(spark):
     rows = spark.range(80_000).selectExpr("if(id % 100 = 0, id * 1000000000, id) AS place")
-    sizes = with_row_index(rows, "place").groupBy(F.spark_partition_id()).count().collect()
+    indexed = with_row_index(rows, "place", ranges=8)
+    sizes = indexed.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 8
     assert max(size for _, size in sizes) < 12_000
 

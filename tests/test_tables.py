@@ -104,18 +104,25 @@ def test_split_write_completes_a_half_written_batch(spark, tmp_path):
     assert [offsets_of(table) for table in tables.values()] == [[1], [2], []]
 
 
-def test_keyed_table_merges_once_per_batch_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], compact_after=2)
+def test_keyed_table_counts_each_batch_once_across_compactions(spark, tmp_path):
+    add = [F.sum("seen").alias("seen")]
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], add, compact_after=2)
     batches = [["a", None], ["b"], ["a", ""], [None], ["a", "b"]]
     for batch_no, names in enumerate(batches):
         for _ in range(2):
-            partial = small_frame(spark, [(name, 1) for name in names], COUNTS)
-            table.merge(partial, batch_no, F.sum("seen").alias("seen"))
+            table.upsert(small_frame(spark, [(name, 1) for name in names], COUNTS), batch_no)
     assert dict(rows_of(table.read())) == {"a": 3, "b": 2, "": 1, None: 2}
     wanted = small_frame(spark, [("a",), (None,)], schema_of(name=TEXT))
     assert dict(rows_of(table.lookup(wanted, as_of=3))) == {"a": 2, None: 2}
 
 
+def test_keyed_table_lets_the_latest_row_win_by_default(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], compact_after=2)
+    for batch_no, row in enumerate([("a", 9), ("b", 1), ("a", 2), ("b", None)], start=8):
+        table.upsert(small_frame(spark, [row], COUNTS), batch_no)
+    assert rows_of(table.read()) == [("a", 2), ("b", None)]
+
+
 def test_database_keeps_the_first_write_and_shrugs_off_a_repeated_task(spark, database_table):
     database_table.insert_new(lines(spark, 1, 1, country="first"))
     database_table.insert_new(lines(spark, 1, 2, 2, country="second"))

@@ -28,6 +28,7 @@ MIN_MOVE = 1e-4
 
 # `fit_sizes` stops once moving the centres would gain no more than this share of the cost.
 _MIN_GAIN = 5e-4
+_MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def fit_sizes(
                 if len(means) < size:
                     spare = _farthest_points(points, model, features, size - len(means))
                     unsettled[size] = _numbered(means + spare)
-                elif _gain(model, tallies) > _MIN_GAIN * total_cost(tallies):
+                elif rounds < _MAX_PASSES and _is_worth_moving(model, tallies):
                     unsettled[size] = _numbered(means)
                 else:
                     fits[size] = Fit(model, tallies, rounds)
@@ -116,12 +117,13 @@ def _numbered(centers: Iterable[Point]) -> Model:
     return tuple(Cluster(number, center) for number, center in enumerate(sorted(centers)))
 
 
-def _gain(model: Model, tallies: Tallies) -> float:
-    """How much the cost falls if every centre moves to the mean of its points."""
-    return sum(
+def _is_worth_moving(model: Model, tallies: Tallies) -> bool:
+    """Whether the cost falls noticeably if every centre moves to the mean of its points."""
+    gain = sum(
         own.points * math.dist(model[number].center, without_noise(own.mean)) ** 2
         for number, own in tallies.items()
     )
+    return gain > _MIN_GAIN * total_cost(tallies)
 
 
 def _farthest_points(

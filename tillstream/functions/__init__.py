@@ -1 +1 @@
-"""Column expressions: CSV fields, lenient casts, money and offset sets."""
+"""Column expressions: CSV fields, lenient casts and sales measures."""

@@ -10,7 +10,7 @@ from tillstream.clustering.saved import CURRENT, save_models
 from tillstream.operators.encoding import index_from_place, place_in_turn, record_payloads
 from tillstream.operators.parsing import distinct_messages
 from tillstream.operators.routing import home_market
-from tillstream.runtime import cached, concurrently
+from tillstream.runtime import cached, concurrently, shuffle_partitions
 from tillstream.schemas import KEY
 from tillstream.sources.folder_table import Versions
 from tillstream.sources.sales_files import export_workbook, read_export
@@ -44,7 +44,7 @@ def load_workbook(
     export_workbook(workbook, f"{path}/sales_files")
     payloads = record_payloads(read_export(spark, f"{path}/sales_files"))
     log = FolderTopic(spark, str(Versions(spark, f"{path}/messages").following()))
-    partitions = log.partition_count()
+    partitions = shuffle_partitions(spark)
     log.publish(place_in_turn(payloads, "row_id", partitions))
     _rebuild(log.read().select(*KEY, "msg_value"), tables, f"{path}/models", settings)
     return tables.read().withColumn("row_id", index_from_place(partitions))

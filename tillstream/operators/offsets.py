@@ -1,23 +1,46 @@
-"""Positions in the topic: how far the serving tables reach and which offsets they lack."""
+"""Positions in the topic: how far the serving tables reach and which offsets they hold or lack.
+
+Sets of offsets are kept as 64-bit words, one row for up to 64 neighbouring offsets. Offsets are
+nearly dense, so such a set is shuffled and stored at a fraction of the cost of its keys.
+"""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.offset_words import WORD_SHIFT, WORD_SIZE, offset_bit, offset_word
 from tillstream.operators.joins import join_lookup
+from tillstream.schemas import LONG, schema_of
+
+WORD_KEY = ["src_partition", "word"]
+OFFSET_SET = schema_of(src_partition=LONG, word=LONG, bits=LONG)
+
+_WORD_SHIFT = 6
+_WORD_SIZE = 1 << _WORD_SHIFT
+_LAST_BIT = _WORD_SIZE - 1
+_WORD = f"shiftright(src_offset, {_WORD_SHIFT}) AS word"
+_BIT = f"shiftleft(1L, int(src_offset & {_LAST_BIT}))"
 
 # Open runs are joined within ever wider blocks of offsets, and last across the whole partition.
 _BLOCK_SHIFTS = (13, 28)
 
 # A run of absent offsets follows bit ``low`` of a word, which is -1 at the word's start. It has
 # ``size`` bits, as many as there are zeros at the low end of the ``rest`` of the stored bits.
-_LAST_BIT = WORD_SIZE - 1
 _STARTS_RUN = "low = -1 OR (shiftrightunsigned(stored_bits, low) & 3) = 1"
 _REST = f"if(low = {_LAST_BIT}, 0L, shiftrightunsigned(stored_bits, low + 1))"
 _SIZE = f"least(nvl(bit_count(~rest & try_subtract(rest, 1L)), {_LAST_BIT}), {_LAST_BIT} - low)"
-_HELD_BITS = f"shiftleft(shiftrightunsigned(topic_bits, low + 1), {WORD_SIZE} - size)"
+_HELD_BITS = f"shiftleft(shiftrightunsigned(topic_bits, low + 1), {_WORD_SIZE} - size)"
+
+
+def offset_set(rows: DataFrame) -> DataFrame:
+    """The message keys of ``rows`` as words. Copies of a key vanish before the shuffle."""
+    return rows.groupBy("src_partition", F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS bits"))
+
+
+def with_membership(rows: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
+    """Add whether each row's message key is in the `offset_set` ``offsets``."""
+    joined = rows.selectExpr("*", _WORD).join(offsets, WORD_KEY, "left")
+    return joined.selectExpr(*rows.columns, f"(zeroifnull(bits) & {_BIT}) <> 0 AS {name}")
 
 
 def highest_offsets(stored: DataFrame) -> DataFrame:
@@ -62,16 +85,16 @@ def _runs_within_words(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Runs ``after`` one stored offset and ``before`` the next, with the messages ``held``."""
 
     def as_bits(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("src_partition", offset_word().alias("word"), offset_bit().alias(name))
+        return rows.selectExpr("src_partition", _WORD, f"{_BIT} AS {name}")
 
     words = (
         as_bits(stored, "stored_bits")
         .unionByName(as_bits(deliveries, "topic_bits"), allowMissingColumns=True)
-        .groupBy("src_partition", "word")
+        .groupBy(*WORD_KEY)
         .agg(*(F.zeroifnull(F.bit_or(name)).alias(name) for name in ("stored_bits", "topic_bits")))
     )
     return (
-        words.withColumn("position", F.shiftleft("word", WORD_SHIFT))
+        words.withColumn("position", F.shiftleft("word", _WORD_SHIFT))
         .selectExpr("*", f"explode(sequence(-1, {_LAST_BIT})) AS low")
         .where(_STARTS_RUN)
         .selectExpr("*", f"{_REST} AS rest")

@@ -18,7 +18,7 @@ from tillstream.schemas import DOUBLE, FEATURES, INT, KEY, LONG, schema_of
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5000
+_QUANTILE_ACCURACY = 2000
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 _REACH = {"customers": "customer_id", "invoices": "invoice_no", "products": "stock_code"}

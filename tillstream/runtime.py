@@ -11,11 +11,24 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MIN_ROWS_PER_TASK = 100_000
+_RESIZE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` within the block. The lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    """Cache ``rows`` within the block. The lineage stays, so lost partitions are recomputed.
+
+    The cache gets as many partitions as its size calls for. Otherwise a quiet batch or a few
+    distinct points would cost hundreds of tiny tasks and files in every pass.
+    """
+    settings = rows.sparkSession.conf
+    usual = settings.get(_RESIZE_CACHE)
+    settings.set(_RESIZE_CACHE, True)
+    try:
+        rows.persist()
+    finally:
+        settings.set(_RESIZE_CACHE, usual)
     try:
         yield rows
     finally:
@@ -58,6 +71,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """`shuffle_partitions`, or fewer for few rows, for a shuffle that Spark can't resize itself."""
+    worthwhile = max(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
+    return min(shuffle_partitions(spark), worthwhile)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the tasks share the application's process, and with it its local disk."""
     master = spark.sparkContext.master

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from tillstream.runtime import runs_in_one_process
+from tillstream.runtime import runs_in_one_process, small_frame
 from tillstream.schemas import KEY, MAX_LENGTHS, MESSAGE_KEY, REQUIRED_COLUMNS
 from tillstream.sources.folder_table import BatchLabel
 from tillstream.sources.paths import run_folder
@@ -151,6 +151,10 @@ class DatabaseTable:
         with self._staged(rows, self.schema) as stage:
             self._execute(*self._lock(), f"DELETE FROM {self.name}", self._insert_from(stage))
 
+    def drop_keys(self, keys: DataFrame) -> None:
+        """Take out the rows with these message keys."""
+        self.exchange(keys, small_frame(self.spark, [], self.schema))
+
     def exchange(self, removed: DataFrame, added: DataFrame) -> None:
         """Take out the rows with the message keys of ``removed`` and put in ``added``, at once."""
         with self._staged(removed, MESSAGE_KEY) as keys, self._staged(added, self.schema) as stage:

@@ -71,24 +71,24 @@ class FolderTable:
         self.schema = schema
         self._versions = Versions(spark, path)
 
-    def read(self) -> DataFrame:
-        """The rows at this moment; later writes don't change the returned DataFrame."""
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The rows at this moment, or those of given `parts`. Later writes don't change them."""
+        parts = self.parts() if parts is None else parts
+        if not parts:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
+
+    def parts(self) -> list[str]:
+        """The paths of the writes that make up the current content."""
         version = self._versions.current()
-        paths = [
+        return [
             (version / name).read_text() if name == _LINK else str(version / name)
             for name in version.names()
         ]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def batch_count(self) -> int:
-        """The number of writes that make up the current content."""
-        return len(self._versions.current().names())
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
-        return self.batch_count() == 0
+        return not self._versions.current().exists()
 
     def holds(self, batch: BatchLabel) -> bool:
         return (self._versions.current() / _folder_name(batch)).exists()
@@ -107,10 +107,13 @@ class FolderTable:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
         self._publish_version(self._write_draft(rows), batch)
 
+    def drop_keys(self, keys: DataFrame) -> None:
+        """Take out the rows with these message keys."""
+        self.replace(self._without(keys))
+
     def exchange(self, removed: DataFrame, added: DataFrame) -> None:
         """Take out the rows with the message keys of ``removed`` and put in ``added``, at once."""
-        kept = self.read().join(removed.select(*KEY), KEY, "left_anti")
-        self.replace(kept.unionByName(added.select(*self.schema.names)))
+        self.replace(self._without(removed).unionByName(added.select(*self.schema.names)))
 
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the content, without copying or ever changing it."""
@@ -144,6 +147,9 @@ class FolderTable:
             else:
                 share.rename(table._versions.current() / _folder_name(batch))
 
+    def _without(self, keys: DataFrame) -> DataFrame:
+        return self.read().join(keys.select(*KEY), KEY, "left_anti")
+
     def _write_draft(self, rows: DataFrame) -> SharedPath:
         draft = self._versions.folder.draft()
         declared = [

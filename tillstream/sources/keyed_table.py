@@ -1,10 +1,12 @@
 """A folder table with one current row per key, for the results and the memory of streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.runtime import cached, with_batch_number
+from tillstream.runtime import with_batch_number
 from tillstream.schemas import LONG, schema_of
 from tillstream.sources.folder_table import FolderTable
 
@@ -12,10 +14,12 @@ COMPACT_AFTER = 32
 
 
 class KeyedTable:
-    """An upsert writes only the changed rows, and a read takes the latest row of each key.
+    """An upsert writes only its own rows, so its cost doesn't grow with the table.
 
-    After ``compact_after`` batches the superseded rows are folded away, so a key never has more
-    rows than that. Batch numbers must rise, and a batch that is given again is ignored.
+    Rows of one key are resolved when they are read. By default the latest replaces the others;
+    ``on_conflict`` gives an aggregate for each other column instead, such as a sum. They are
+    resolved for good every ``compact_after`` batches, so a key never has more rows than that.
+    Batch numbers must rise, and a batch that is given again is ignored.
     """
 
     def __init__(
@@ -24,9 +28,13 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: list[str],
+        on_conflict: Sequence[Column] = (),
         compact_after: int = COMPACT_AFTER,
     ):
-        self.key = key
+        self._key = key
+        self._on_conflict = on_conflict or [
+            F.max_by(name, "changed_in").alias(name) for name in schema.names if name not in key
+        ]
         self._compact_after = compact_after
         self._changes = FolderTable(spark, path, schema_of(schema, changed_in=LONG))
 
@@ -36,12 +44,22 @@ class KeyedTable:
     def holds(self, batch_no: int) -> bool:
         return self._changes.holds(batch_no)
 
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        """Insert ``rows``, one per key, or update the rows that have their keys."""
+        if self.holds(batch_no):
+            return
+        if len(self._changes.parts()) >= self._compact_after:
+            self._changes.replace(self._resolved(self._changes.read()))
+        self._changes.append(with_batch_number(rows, "changed_in", batch_no), batch_no)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._changes.read()).drop("changed_in")
+        parts = self._changes.parts()
+        changes = self._changes.read(parts)
+        return (self._resolved(changes) if len(parts) > 1 else changes).drop("changed_in")
 
-    def changed_in(self, batch_no: int) -> DataFrame:
-        """The rows that the latest batch, ``batch_no``, wrote."""
+    def upserted_by(self, batch_no: int) -> DataFrame:
+        """The rows that the latest batch, ``batch_no``, brought."""
         return self._changes.read().where(F.col("changed_in") == batch_no).drop("changed_in")
 
     def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
@@ -52,26 +70,8 @@ class KeyedTable:
         changes = self._changes.read().where(F.col("changed_in") <= as_of).alias("stored")
         matches = F.expr(" AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns))
         found = changes.join(keys.alias("wanted"), matches, "left_semi")
-        return self._latest(found).drop("changed_in")
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Make ``rows``, one per key, the current rows of their keys."""
-        if self._changes.batch_count() >= self._compact_after and not self.holds(batch_no):
-            self._changes.replace(self._latest(self._changes.read()))
-        self._changes.append(with_batch_number(rows, "changed_in", batch_no), batch_no)
+        return self._resolved(found).drop("changed_in")
 
-    def merge(self, partial: DataFrame, batch_no: int, *combine: Column) -> None:
-        """Upsert a batch's ``partial`` results, folded into the stored ones by ``combine``."""
-        if self.is_new():
-            self.upsert(partial, batch_no)
-        elif not self.holds(batch_no):
-            with cached(partial):
-                stored = self.lookup(partial.select(*self.key), batch_no - 1)
-                self.upsert(partial.unionByName(stored).groupBy(*self.key).agg(*combine), batch_no)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        if self._changes.batch_count() <= 1:
-            return changes
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("changed_in"))
-        ranked = changes.withColumn("recency", F.row_number().over(newest_first))
-        return ranked.where("recency = 1").drop("recency")
+    def _resolved(self, changes: DataFrame) -> DataFrame:
+        latest = F.max("changed_in").alias("changed_in")
+        return changes.groupBy(*self._key).agg(*self._on_conflict, latest)

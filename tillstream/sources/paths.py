@@ -42,7 +42,7 @@ class SharedPath:
 
     def draft(self) -> "SharedPath":
         """A fresh path in this folder that readers don't see."""
-        return self / f"_draft-{uuid4().hex}"
+        return self / f"_drafts/{uuid4().hex}"
 
     def make_folder(self) -> None:
         system, path = self._resolve()

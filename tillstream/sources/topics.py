@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.runtime import shuffle_partitions
+from tillstream.runtime import tasks_for
 from tillstream.schemas import ENVELOPE, KEY, TOPIC_NAME
 from tillstream.sources.paths import SharedPath, stream_parquet
 
@@ -28,9 +28,9 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int | None = None
 
-    def partition_count(self) -> int:
-        """How many partitions to publish to: unless given, one for each task of a wide stage."""
-        return self.partitions or shuffle_partitions(self.spark)
+    def partitions_for(self, payloads: DataFrame) -> int:
+        """How many partitions to publish to: unless given, one for each task that writes."""
+        return self.partitions or tasks_for(self.spark, payloads.count())
 
     def read(self) -> DataFrame:
         """Everything from the earliest to the latest offset."""
@@ -73,7 +73,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partitions: int | None = None
 
-    def partition_count(self) -> int:
+    def partitions_for(self, payloads: DataFrame) -> int:
         """How many partitions to publish to. Spark's connector can't ask the brokers for it."""
         if not self.partitions:
             raise ValueError(f"publishing needs the number of partitions of topic {self.name}")

@@ -20,7 +20,6 @@ BatchHandler = Callable[[DataFrame, int], None]
 Transformation = Callable[[DataFrame], DataFrame]
 
 _POLL_SECONDS = 0.1
-_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ class LiveFeed:
         return replace(self, rows=transformation(self.rows))
 
     def run(self, handle: BatchHandler, state: str) -> None:
-        self.run_writer(_for_each_batch(self.rows, handle), state)
+        self.run_writer(self.rows.writeStream.foreachBatch(handle), state)
 
     def run_writer(self, writer: DataStreamWriter, state: str) -> None:
         """Run any sink of these rows on this feed's schedule."""
@@ -66,7 +65,7 @@ class ReplayFeed:
     An online model depends on where batches end. A replay takes those ends from the data instead
     of the clock, which makes a run repeatable. The rows are written once, in parallel, to a folder
     per batch. Each finished batch moves the next folder to where the stream is listening, so a
-    batch may be any number of files.
+    batch may be any number of files. A resumed replay keeps to the rows of its first start.
     """
 
     rows: DataFrame
@@ -113,7 +112,7 @@ class ReplayFeed:
         stream = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(
             str(replay / "arrived")
         )
-        query = _start(_for_each_batch(stream, handle_and_release), state)
+        query = _start(stream.writeStream.foreachBatch(handle_and_release), state)
         try:
             query.processAllAvailable()
         finally:
@@ -128,15 +127,5 @@ class ReplayFeed:
 Feed = LiveFeed | ReplayFeed
 
 
-def _for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    def tuned(batch: DataFrame, batch_no: int) -> None:
-        # The batch's session is the stream's own copy. Sizing a cached batch's partitions by its
-        # data keeps a quiet interval from being written as hundreds of tiny files.
-        batch.sparkSession.conf.set(_RESIZE_CACHED_PARTITIONS, True)
-        handle(batch, batch_no)
-
-    return stream.writeStream.foreachBatch(tuned)
-
-
 def _start(writer: DataStreamWriter, state: str) -> StreamingQuery:
     return writer.option("checkpointLocation", f"{state}/progress").start()

@@ -1,17 +1,16 @@
 """Recognise a message that an earlier batch has delivered already, however long ago."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.offset_words import offset_bit, offset_word
+from tillstream.operators.offsets import OFFSET_SET, WORD_KEY, offset_set, with_membership
 from tillstream.operators.parsing import distinct_messages
 from tillstream.runtime import concurrently
-from tillstream.schemas import LONG, schema_of
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.streaming.feeds import BatchHandler, Feed
 
-_WORD = ["src_partition", "word"]
-
 
 class SeenOffsets:
     """The offsets delivered so far, at one bit each.
@@ -22,26 +21,18 @@ class SeenOffsets:
     """
 
     def __init__(self, spark: SparkSession, state: str):
-        schema = schema_of(src_partition=LONG, word=LONG, seen_bits=LONG)
-        self._words = KeyedTable(spark, f"{state}/seen_offsets", schema, _WORD)
+        union = [F.bit_or("bits").alias("bits")]
+        self._words = KeyedTable(spark, f"{state}/seen_offsets", OFFSET_SET, WORD_KEY, union)
 
-    def with_is_new(self, messages: DataFrame, batch_no: int) -> DataFrame:
-        """Add ``is_new``: whether no batch before this one held the message."""
+    def with_is_repeat(self, messages: DataFrame, batch_no: int) -> DataFrame:
+        """Add ``is_repeat``: whether a batch before this one held the message."""
         if self._words.is_new():
-            return messages.withColumn("is_new", F.lit(True))
-        located = messages.withColumn("word", offset_word())
-        seen = self._words.lookup(located.select(*_WORD).distinct(), batch_no - 1)
-        is_new = F.zeroifnull("seen_bits").bitwiseAND(offset_bit()) == 0
-        flagged = located.join(seen, _WORD, "left").withColumn("is_new", is_new)
-        return flagged.drop("word", "seen_bits")
-
-    def new_messages(self, deliveries: DataFrame, batch_no: int, *carried: str) -> DataFrame:
-        """The messages that this batch delivers for the first time, each once."""
-        flagged = self.with_is_new(distinct_messages(deliveries, *carried), batch_no)
-        return flagged.where("is_new").drop("is_new")
+            return messages.withColumn("is_repeat", F.lit(False))
+        seen = self._words.lookup(offset_set(messages).select(*WORD_KEY), batch_no - 1)
+        return with_membership(messages, seen, "is_repeat")
 
     def remember(self, deliveries: DataFrame, batch_no: int) -> None:
-        self._words.merge(_words_of(deliveries), batch_no, F.expr("bit_or(seen_bits) AS seen_bits"))
+        self._words.upsert(offset_set(deliveries), batch_no)
 
 
 def run_on_new_messages(feed: Feed, handle: BatchHandler, state: str, *carried: str) -> None:
@@ -50,14 +41,11 @@ def run_on_new_messages(feed: Feed, handle: BatchHandler, state: str, *carried:
     seen = SeenOffsets(spark, state)
 
     def handle_deliveries(deliveries: DataFrame, batch_no: int) -> None:
-        messages = seen.new_messages(deliveries, batch_no, *carried)
+        messages = seen.with_is_repeat(distinct_messages(deliveries, *carried), batch_no)
         concurrently(
-            spark, lambda: handle(messages, batch_no), lambda: seen.remember(deliveries, batch_no)
+            spark,
+            partial(handle, messages.where("NOT is_repeat").drop("is_repeat"), batch_no),
+            partial(seen.remember, deliveries, batch_no),
         )
 
     feed.run(handle_deliveries, state)
-
-
-def _words_of(deliveries: DataFrame) -> DataFrame:
-    by_word = deliveries.groupBy("src_partition", offset_word().alias("word"))
-    return by_word.agg(F.bit_or(offset_bit()).alias("seen_bits"))

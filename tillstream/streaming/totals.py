@@ -1,9 +1,11 @@
 """Running totals over the message stream. No line is ever too late to count.
 
-Each batch is aggregated by itself and then folded into the stored rows of the keys that it
-touches. The results depend neither on batch boundaries nor on the order of arrival.
+Each batch is aggregated by itself and upserted into a table that combines it with the earlier
+ones. The results depend neither on batch boundaries nor on the order of arrival.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,7 +79,8 @@ LEDGER = schema_of(interval_start=LONG, **dict.fromkeys(_LEDGER_COUNTS, LONG))
 
 def keep_market_totals(feed: Feed, path: str, state: str) -> KeyedTable:
     """Keep lines, returns, units and revenue per country and invoice day."""
-    table = KeyedTable(feed.rows.sparkSession, path, MARKET_TOTALS, _MARKET_DAY)
+    spark = feed.rows.sparkSession
+    table = KeyedTable(spark, path, MARKET_TOTALS, _MARKET_DAY, _sums(*_MARKET_MEASURES))
 
     def add(messages: DataFrame, batch_no: int) -> None:
         totals = (
@@ -91,7 +94,7 @@ def keep_market_totals(feed: Feed, path: str, state: str) -> KeyedTable:
                 revenue().alias("revenue"),
             )
         )
-        table.merge(totals, batch_no, *_sums(*_MARKET_MEASURES))
+        table.upsert(totals, batch_no)
 
     run_on_new_messages(feed, add, state)
     return table
@@ -105,8 +108,9 @@ def keep_invoice_totals(feed: Feed, path: str, state: str) -> KeyedTable:
     """
     spark = feed.rows.sparkSession
     table = KeyedTable(spark, path, INVOICES, ["invoice_no"])
-    values = KeyedTable(spark, f"{state}/invoice_values", _INVOICE_VALUES, _INVOICE_VALUE)
     earliest = F.min("invoice_date").alias("invoice_date")
+    combine = [*_sums("lines", "revenue"), earliest]
+    values = KeyedTable(spark, f"{state}/invoice_values", _INVOICE_VALUES, _INVOICE_VALUE, combine)
 
     def add(messages: DataFrame, batch_no: int) -> None:
         counted = (
@@ -120,8 +124,8 @@ def keep_invoice_totals(feed: Feed, path: str, state: str) -> KeyedTable:
             .agg(F.expr("count(*) AS lines"), money(total("amount")).alias("revenue"), earliest)
         )
         is_first = values.is_new()
-        values.merge(counted, batch_no, *_sums("lines", "revenue"), earliest)
-        touched = values.changed_in(batch_no)
+        values.upsert(counted, batch_no)
+        touched = values.upserted_by(batch_no)
         if not is_first:
             touched = values.lookup(touched.select("invoice_no").distinct(), batch_no)
         table.upsert(_invoices_from(touched), batch_no)
@@ -136,14 +140,14 @@ def keep_first_sends(feed: Feed, path: str, state: str) -> KeyedTable:
     A restarted producer sends the same bytes again, row index included. A sale that truly repeats
     has another index and stays apart.
     """
-    table = KeyedTable(feed.rows.sparkSession, path, FIRST_SENDS, ["msg_value"])
     combine = [F.min("first_send").alias("first_send"), *_sums("sends")]
+    table = KeyedTable(feed.rows.sparkSession, path, FIRST_SENDS, ["msg_value"], combine)
 
     def add(messages: DataFrame, batch_no: int) -> None:
         sends = messages.where("msg_value IS NOT NULL").selectExpr(
             "msg_value", "struct(broker_ts, src_partition, src_offset) AS first_send", "1L AS sends"
         )
-        table.merge(sends.groupBy("msg_value").agg(*combine), batch_no, *combine)
+        table.upsert(sends.groupBy("msg_value").agg(*combine), batch_no)
 
     run_on_new_messages(feed, add, state, "broker_ts")
     return table
@@ -158,10 +162,10 @@ def keep_ledger(
 ) -> KeyedTable:
     """Keep count, per interval of send time, of what the processor does with each message."""
     spark = feed.rows.sparkSession
-    table = KeyedTable(spark, path, LEDGER, ["interval_start"])
+    table = KeyedTable(spark, path, LEDGER, ["interval_start"], _sums(*_LEDGER_COUNTS))
     seen = SeenOffsets(spark, state)
     counts = [
-        F.expr(f"count_if(is_new AND {condition}) AS {name}")
+        F.expr(f"count_if(NOT is_repeat AND {condition}) AS {name}")
         for name, condition in _LEDGER_CONDITIONS.items()
     ]
 
@@ -169,12 +173,12 @@ def keep_ledger(
         messages = deliveries.groupBy(
             *KEY, "msg_value", interval_start(seconds).alias("interval_start")
         ).agg(F.expr("count(*) AS deliveries"))
-        lines = with_destination(parse_messages(seen.with_is_new(messages, batch_no)), home_country)
-        entries = lines.groupBy("interval_start").agg(*_sums("deliveries"), *counts)
+        lines = parse_messages(seen.with_is_repeat(messages, batch_no))
+        by_interval = with_destination(lines, home_country).groupBy("interval_start")
         concurrently(
             spark,
-            lambda: table.merge(entries, batch_no, *_sums(*_LEDGER_COUNTS)),
-            lambda: seen.remember(deliveries, batch_no),
+            partial(table.upsert, by_interval.agg(*_sums("deliveries"), *counts), batch_no),
+            partial(seen.remember, deliveries, batch_no),
         )
 
     feed.run(add, state)
