@@ -35,7 +35,9 @@ def test_workbook_reaches_the_tables_stage_by_stage_and_in_one_go(spark, data, t
     workbook, topic = table_path(data, "workbook_rows"), tmp_path / "topic"
     shared = {"k": 3, "decay": 0.5, "seed": 2, "home_country": "United Kingdom"}
     run("export", workbook=workbook, output=tmp_path / "files")
-    run("publish", files=capsys.readouterr().out.strip(), topic_folder=topic)
+    files = capsys.readouterr().out.strip()
+    run("check-files", files=files, output=tmp_path / "checked")
+    run("publish", files=files, topic_folder=topic)
     run("process --once", topic_folder=topic, tables=tmp_path / "a", state=tmp_path / "s", **shared)
     run("load-workbook", workbook=workbook, tables=tmp_path / "b", work=tmp_path / "w", **shared)
 
@@ -45,6 +47,9 @@ def test_workbook_reaches_the_tables_stage_by_stage_and_in_one_go(spark, data, t
     cut = spark.read.parquet(workbook).where(r"description LIKE '%\n%'").count()
     assert staged.select(sale).exceptAll(direct.select(sale)).isEmpty()
     assert 0 <= direct.count() - staged.count() <= cut < staged.count()
+    audit = spark.read.parquet(str(tmp_path / "checked/audit/v*/*")).collect()
+    assert all(file.header_ok for file in audit)
+    assert sum(file.bad_lines for file in audit) == 2 * cut
     assert len(load_model(read_saved_models(spark, str(tmp_path / "w/models")))) == 3
 
 
@@ -81,6 +86,10 @@ def test_maintenance_commands_work_on_loaded_tables(spark, data, tmp_path, capsy
     assert "unread" in capsys.readouterr().out
     run("republish", topic_folder=tmp_path / "replayed", tables=folder)
     assert spark.read.parquet(str(tmp_path / "replayed")).count() == tables.read().count()
+    run("refit", output=tmp_path / "refitted", tables=folder)
+    assert len(load_model(read_saved_models(spark, str(tmp_path / "refitted")))) == 5
+    run("segment", output=tmp_path / "customers", tables=folder)
+    assert spark.read.parquet(str(tmp_path / "customers/model/v*/*")).count() == 5
     with pytest.raises(SystemExit, match="no model named 'absent'"):
         run("relabel", models=models, model_name="absent", tables=folder)
 

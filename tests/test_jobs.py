@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows
 from tillstream.clustering.saved import load_model
@@ -70,6 +71,31 @@ def test_catching_up_again_adds_nothing(spark, dirty, filled_tables, model, tmp_
         assert_same_rows(filled_tables.read(), expected)
 
 
+def test_live_stream_takes_over_stored_tables_too(spark, dirty, tmp_path):
+    tables = adopted_tables(spark, dirty, str(tmp_path / "tables"))
+    process_stream(LiveFeed(recorded_topic(spark, dirty).stream()), tables, str(tmp_path / "state"))
+    expected = run_sql(processing_sql.CAUGHT_UP_TABLES, dirty).select(["target", *KEY])
+    assert_same_rows(tables.read().select("target", *KEY), expected)
+
+
+def test_stop_between_the_two_tables_is_made_good(spark, dirty, tmp_path, monkeypatch):
+    tables = ServingTables.in_database(spark, session_database(spark), str(tmp_path / "tables"))
+    feed = ReplayFeed.by_interval(recorded_topic(spark, dirty).read())
+    append = tables.home.append
+
+    def append_before_batch_2(rows, label: str) -> None:
+        if label.startswith("2-"):
+            raise ConnectionError("made-up outage")
+        append(rows, label)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(tables.home, "append", append_before_batch_2)
+        process_stream(feed, tables, str(tmp_path / "state"))
+    assert rows_of(tables.read().groupBy("target").max("batch_no")) == [("home", 1), ("other", 2)]
+    process_stream(feed, tables, str(tmp_path / "state"))
+    assert_same_rows(tables.read(), run_sql(processing_sql.STREAMED_TABLES, dirty))
+
+
 def test_merging_again_changes_nothing(spark, dirty, filled_tables, model, tmp_path):
     expected = run_sql(serving_sql.UPSERTED_TABLES, dirty).drop_columns("outcome")
     pending = read_table(spark, dirty, "pending_lines")
@@ -148,3 +174,10 @@ def test_fan_out_routes_by_any_column(spark, dirty, tmp_path):
     outputs = fan_out(ReplayFeed.by_batch_no(pending), *paths, column="customer_id", home="501")
     assert_same_rows(outputs["home"].read(), pending.where("customer_id = '501'").distinct())
     assert_same_rows(outputs["rejects"].read(), pending.where("customer_id IS NULL").distinct())
+
+
+def test_new_stream_refuses_the_output_of_an_older_one(spark, data_dirs, tmp_path):
+    feed = ReplayFeed.by_batch_no(read_table(spark, data_dirs["uniform"], "pending_lines"))
+    fan_out(feed, str(tmp_path / "out"), str(tmp_path / "state"))
+    with pytest.raises(ValueError, match="whose state is not in"):
+        fan_out(feed, str(tmp_path / "out"), str(tmp_path / "other-state"))

@@ -20,9 +20,14 @@ from tillstream.cli.options import (
     choice,
     option,
 )
-from tillstream.jobs import maintenance, producers, rebuilding, reconciliation
+from tillstream.clustering import offline
+from tillstream.clustering.evaluation import model_from_labels
+from tillstream.clustering.saved import save_models
+from tillstream.jobs import intake, maintenance, producers, rebuilding, reconciliation, segments
 from tillstream.plans.catalog import named_queries
+from tillstream.reports.data_quality import audit_files
 from tillstream.schemas import HOME_LINES, OTHER_LINES, WORKBOOK_ROWS
+from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.sales_files import export_workbook, read_file_lines
 from tillstream.streaming import learning, routing, totals
 from tillstream.streaming.processor import ProcessorSettings, process_stream
@@ -39,6 +44,14 @@ def export(spark: SparkSession, given: Namespace) -> None:
     print(export_workbook(spark.read.schema(WORKBOOK_ROWS).parquet(given.workbook), given.output))
 
 
+def check_files(spark: SparkSession, given: Namespace) -> None:
+    """Type the lines of sales files, quarantine the malformed ones, and audit each file."""
+    file_lines = read_file_lines(spark, given.files)
+    intake.scan_file_lines(file_lines, given.output)
+    audit = audit_files(file_lines)
+    FolderTable(spark, f"{given.output}/audit", audit.schema).replace(audit)
+
+
 def publish(spark: SparkSession, given: Namespace) -> None:
     """Publish every line of the sales files, less their headers, as a message."""
     producers.publish_file_lines(read_file_lines(spark, given.files), options.topic(spark, given))
@@ -123,6 +136,18 @@ def relabel(spark: SparkSession, given: Namespace) -> None:
     maintenance.relabel(options.tables(spark, given).home, options.model(spark, given))
 
 
+def refit(spark: SparkSession, given: Namespace) -> None:
+    """Fit a model to all stored home lines, from a saved one or else from the stored labels."""
+    home = options.tables(spark, given).home.read()
+    start = options.model(spark, given) if given.models else model_from_labels(home)
+    save_models(spark, {given.model_name: offline.refit(home, start).model}, given.output)
+
+
+def segment(spark: SparkSession, given: Namespace) -> None:
+    """Group the home customers by recency, frequency and spend."""
+    segments.segment_customers(options.tables(spark, given).home.read(), given.output)
+
+
 def archive(spark: SparkSession, given: Namespace) -> None:
     """Stream every delivery into an archive of readable text."""
     if given.replay:
@@ -170,13 +195,16 @@ def query(spark: SparkSession, given: Namespace) -> None:
 
 
 _PROCESSING = add_tables, add_home, add_clustering
+_OPTIONAL_MODEL = partial(add_model, required=False)
+_FILES = option("files", "a sales file, or a folder or pattern of them")
 _OUTPUT = option("output", "folder to write to")
 
 COMMANDS = {
     export: [add_workbook, _OUTPUT],
-    publish: [option("files", "a sales file, or a folder or pattern of them"), add_topic],
+    check_files: [_FILES, _OUTPUT],
+    publish: [_FILES, add_topic],
     republish: [add_tables, add_home, add_topic],
-    process: [add_topic, *_PROCESSING, add_mode, partial(add_model, required=False), add_stream],
+    process: [add_topic, *_PROCESSING, add_mode, _OPTIONAL_MODEL, add_stream],
     rebuild: [add_topic, *_PROCESSING, option("models", "folder to save the model in")],
     load_workbook: [add_workbook, *_PROCESSING, option("work", "folder for files, log and model")],
     load_tables: [option("home", "Parquet table"), option("other", "Parquet table"), add_tables],
@@ -186,6 +214,8 @@ COMMANDS = {
     reconcile: [add_topic, add_tables, add_home, _OUTPUT],
     repair: [add_topic, add_tables, add_home, add_model],
     relabel: [add_tables, add_model],
+    refit: [add_tables, _OPTIONAL_MODEL, _OUTPUT],
+    segment: [add_tables, _OUTPUT],
     archive: [add_topic, _OUTPUT, add_stream],
     score: [add_topic, _OUTPUT, add_home, add_model, add_stream],
     keep: [choice("table", _KEPT_TABLES), add_topic, _OUTPUT, add_stream],

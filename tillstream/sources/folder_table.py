@@ -27,7 +27,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = SharedPath(spark, path)
-        self._known = 0
+        self._known: int | None = None
 
     def current(self) -> SharedPath:
         """The folder of the highest version. It doesn't exist until something is written."""
@@ -43,7 +43,7 @@ class Versions:
 
     def _highest(self) -> int:
         """Count on from the last version seen, so a long stream doesn't list all earlier ones."""
-        if not self._path(self._known).exists():
+        if self._known is None or not self._path(self._known).exists():
             self._known = self._highest_listed()
         while self._path(self._known + 1).exists():
             self._known += 1

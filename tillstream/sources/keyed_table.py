@@ -62,14 +62,17 @@ class KeyedTable:
         """The rows that the latest batch, ``batch_no``, brought."""
         return self._changes.read().where(F.col("changed_in") == batch_no).drop("changed_in")
 
-    def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows, as they stood after batch ``as_of``, that match ``keys`` in all its columns.
+    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that match ``keys`` in all its columns, now or as of the end of a batch.
 
-        ``keys`` holds the key or a part of it. Null matches null.
+        ``keys`` holds the key or a part of it, and null matches null. Only the batch before the
+        latest is sure to be remembered, which is all that a repeated batch needs.
         """
-        changes = self._changes.read().where(F.col("changed_in") <= as_of).alias("stored")
+        changes = self._changes.read()
+        if as_of is not None:
+            changes = changes.where(F.col("changed_in") <= as_of)
         matches = F.expr(" AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns))
-        found = changes.join(keys.alias("wanted"), matches, "left_semi")
+        found = changes.alias("stored").join(keys.alias("wanted"), matches, "left_semi")
         return self._resolved(found).drop("changed_in")
 
     def _resolved(self, changes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach, and the shared folder for intermediate data."""
 
+import logging
 import tempfile
 from uuid import uuid4
 
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillstream.runtime import runs_in_one_process
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -99,7 +102,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder for one run of a job."""
-    return f"{shared_folder(spark).rstrip('/')}/tillstream/{purpose}-{uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/tillstream/{purpose}-{uuid4().hex}"
+    logger.info("Writing to %s", path)
+    return path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

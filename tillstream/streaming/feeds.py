@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +20,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 Transformation = Callable[[DataFrame], DataFrame]
 
 _POLL_SECONDS = 0.1
+_PROGRESS = "progress"
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,13 @@ class LiveFeed:
         """The same feed with a row-wise transformation applied."""
         return replace(self, rows=transformation(self.rows))
 
-    def run(self, handle: BatchHandler, state: str) -> None:
-        self.run_writer(self.rows.writeStream.foreachBatch(handle), state)
+    def run(self, handle: BatchHandler, state: str, output: str | None = None) -> None:
+        """Hand each batch to ``handle``. ``output`` is where that writes by batch number."""
+        self.run_writer(self.rows.writeStream.foreachBatch(handle), state, output)
 
-    def run_writer(self, writer: DataStreamWriter, state: str) -> None:
+    def run_writer(self, writer: DataStreamWriter, state: str, output: str | None = None) -> None:
         """Run any sink of these rows on this feed's schedule."""
+        _check_output_has_state(self.rows.sparkSession, output, state)
         if self.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -86,8 +89,10 @@ class ReplayFeed:
         """The same feed with a row-wise transformation applied before batches are formed."""
         return replace(self, rows=transformation(self.rows))
 
-    def run(self, handle: BatchHandler, state: str) -> None:
+    def run(self, handle: BatchHandler, state: str, output: str | None = None) -> None:
+        """Hand each batch to ``handle``. ``output`` is where that writes by batch number."""
         spark = self.rows.sparkSession
+        _check_output_has_state(spark, output, state)
         replay = SharedPath(spark, state) / "replay"
         if not replay.exists():
             self._record(SharedPath(spark, state).draft()).rename(replay)
@@ -128,4 +133,11 @@ Feed = LiveFeed | ReplayFeed
 
 
 def _start(writer: DataStreamWriter, state: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", f"{state}/progress").start()
+    return writer.option("checkpointLocation", f"{state}/{_PROGRESS}").start()
+
+
+def _check_output_has_state(spark: SparkSession, output: str | None, state: str) -> None:
+    """A new stream numbers its batches afresh, and an older output would take them for repeats."""
+    if output and not (SharedPath(spark, state) / _PROGRESS).exists():
+        if SharedPath(spark, output).names():
+            raise ValueError(f"{output} was written by a stream whose state is not in {state}")

@@ -41,7 +41,7 @@ def train_home_model(
     def learn(batch: DataFrame, batch_no: int) -> None:
         learner.learn(home_market(batch, home_country), batch_no)
 
-    feed.run(learn, state)
+    feed.run(learn, state, path)
     return history
 
 
@@ -59,7 +59,7 @@ def train_market_models(
         if not models.holds(batch_no):
             models.replace(step_group_models(batch, models.read(), group, settings), batch_no)
 
-    feed.run(learn, state)
+    feed.run(learn, state, path)
     return models
 
 
@@ -90,7 +90,7 @@ def segment_customers_online(
             .selectExpr("customer_id", "1L", "bigint(quantity)", "double(unit_price)")
             .toDF("customer_id", *_CUSTOMER_SUMS)
         )
-        earlier = table.lookup(lines.select("customer_id").distinct(), batch_no - 1)
+        earlier = table.lookup(lines.select("customer_id").distinct())
         totals = (
             lines.union(earlier.select(*lines.columns))
             .groupBy("customer_id")
@@ -106,5 +106,5 @@ def segment_customers_online(
             labelled = with_prediction(customers, model, _CUSTOMER_FEATURES)
             table.upsert(labelled.withColumnRenamed("prediction", "segment"), batch_no)
 
-    feed.run(learn, state)
+    feed.run(learn, state, path)
     return table

@@ -1,5 +1,6 @@
 """Recognise a message that an earlier batch has delivered already, however long ago."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,13 @@ class SeenOffsets:
         self._words.upsert(offset_set(deliveries), batch_no)
 
 
-def run_on_new_messages(feed: Feed, handle: BatchHandler, state: str, *carried: str) -> None:
+def run_on_new_messages(
+    feed: Feed,
+    handle: BatchHandler,
+    state: str,
+    output: str | None = None,
+    carried: Sequence[str] = (),
+) -> None:
     """Run ``feed``, giving ``handle`` each message's key, value and ``carried`` columns once."""
     spark = feed.rows.sparkSession
     seen = SeenOffsets(spark, state)
@@ -48,4 +55,4 @@ def run_on_new_messages(feed: Feed, handle: BatchHandler, state: str, *carried:
             partial(seen.remember, deliveries, batch_no),
         )
 
-    feed.run(handle_deliveries, state)
+    feed.run(handle_deliveries, state, output)

@@ -33,7 +33,7 @@ def fan_out(
         routed = batch.distinct().withColumn("route", chosen)
         FolderTable.write_split(routed, "route", outputs, batch_no)
 
-    feed.run(split, state)
+    feed.run(split, state, path)
     return outputs
 
 
@@ -44,7 +44,7 @@ def archive_deliveries(feed: LiveFeed, path: str, state: str) -> DataFrame:
     """
     spark = feed.rows.sparkSession
     decoded = decode_envelopes(feed.rows)
-    feed.run_writer(decoded.writeStream.format("parquet").option("path", path), state)
+    feed.run_writer(decoded.writeStream.format("parquet").option("path", path), state, path)
     if not SharedPath(spark, path).names():
         return small_frame(spark, [], decoded.schema)
     return spark.read.schema(decoded.schema).parquet(path)
@@ -60,5 +60,5 @@ def score_home_lines(
         lines = home_market(described(parse_messages(messages)), home_country)
         table.append(with_prediction(lines, model), batch_no)
 
-    run_on_new_messages(feed, score, state)
+    run_on_new_messages(feed, score, state, path)
     return table

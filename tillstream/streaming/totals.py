@@ -96,7 +96,7 @@ def keep_market_totals(feed: Feed, path: str, state: str) -> KeyedTable:
         )
         table.upsert(totals, batch_no)
 
-    run_on_new_messages(feed, add, state)
+    run_on_new_messages(feed, add, state, path)
     return table
 
 
@@ -127,10 +127,10 @@ def keep_invoice_totals(feed: Feed, path: str, state: str) -> KeyedTable:
         values.upsert(counted, batch_no)
         touched = values.upserted_by(batch_no)
         if not is_first:
-            touched = values.lookup(touched.select("invoice_no").distinct(), batch_no)
+            touched = values.lookup(touched.select("invoice_no").distinct())
         table.upsert(_invoices_from(touched), batch_no)
 
-    run_on_new_messages(feed, add, state)
+    run_on_new_messages(feed, add, state, path)
     return table
 
 
@@ -149,7 +149,7 @@ def keep_first_sends(feed: Feed, path: str, state: str) -> KeyedTable:
         )
         table.upsert(sends.groupBy("msg_value").agg(*combine), batch_no)
 
-    run_on_new_messages(feed, add, state, "broker_ts")
+    run_on_new_messages(feed, add, state, path, carried=["broker_ts"])
     return table
 
 
@@ -181,7 +181,7 @@ def keep_ledger(
             partial(seen.remember, deliveries, batch_no),
         )
 
-    feed.run(add, state)
+    feed.run(add, state, path)
     return table
 
 
