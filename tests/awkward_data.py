@@ -171,6 +171,7 @@ class _Maker:
             10: enumerate([header, "a\n", "a\n", "\n"]),
             11: enumerate([header, "b\n", "b\n", "\n"]),
             12: enumerate([header, "a\r\n", "a", "\r\n"]),
+            13: enumerate(line + "\n" for line in "".join([header, *body]).split("\n")),
         }
         return [
             {"file_id": file_id, "line_no": line_no, "line_text": text}

@@ -33,6 +33,7 @@ def join_lookup(
 def attach_stored_labels(lines: DataFrame, home: DataFrame) -> DataFrame:
     """The lines whose message is in the home table, each with the ``prediction`` stored there.
 
-    They are matched by message key, so neither row order nor partitioning matters.
+    They are matched by message key, so neither row order nor partitioning matters. A key is unique
+    in the home table, and adaptive execution splits one that is hot among the lines.
     """
     return lines.join(home.select(*KEY, "prediction"), KEY)

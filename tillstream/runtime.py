@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -12,27 +12,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _MIN_ROWS_PER_TASK = 100_000
-_RESIZE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+# A cache here is short-lived. It gets as many partitions as its size calls for, so that a quiet
+# batch isn't hundreds of tiny tasks and files, and it isn't worth encoding its columns. These
+# apply only while the cache lives, and only where the session doesn't choose for itself.
+_CACHE_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` within the block. The lineage stays, so lost partitions are recomputed.
-
-    The cache gets as many partitions as its size calls for. Otherwise a quiet batch or a few
-    distinct points would cost hundreds of tiny tasks and files in every pass.
-    """
+    """Cache ``rows`` within the block. The lineage stays, so lost partitions are recomputed."""
     settings = rows.sparkSession.conf
-    usual = settings.get(_RESIZE_CACHE)
-    settings.set(_RESIZE_CACHE, True)
-    try:
-        rows.persist()
-    finally:
-        settings.set(_RESIZE_CACHE, usual)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with ExitStack() as cleanup:
+        for name, value in _CACHE_SETTINGS.items():
+            if settings.get(name, None) is None:
+                settings.set(name, value)
+                cleanup.callback(settings.unset, name)
+        cleanup.callback(rows.unpersist)
+        yield rows.persist()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
