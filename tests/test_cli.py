@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 from tillstream.cli import main
 from tillstream.clustering.saved import load_model, read_saved_models
 from tillstream.plans import (
@@ -39,6 +39,8 @@ def test_workbook_reaches_the_tables_stage_by_stage_and_in_one_go(spark, data, t
     run("check-files", files=files, output=tmp_path / "checked")
     run("publish", files=files, topic_folder=topic)
     run("process --once", topic_folder=topic, tables=tmp_path / "a", state=tmp_path / "s", **shared)
+    run("relabel", models=tmp_path / "s/models", tables=tmp_path / "a")
+    run("compact", tables=tmp_path / "a")
     run("load-workbook", workbook=workbook, tables=tmp_path / "b", work=tmp_path / "w", **shared)
 
     staged, direct = (ServingTables.in_folder(spark, str(tmp_path / name)).read() for name in "ab")
@@ -47,6 +49,7 @@ def test_workbook_reaches_the_tables_stage_by_stage_and_in_one_go(spark, data, t
     cut = spark.read.parquet(workbook).where(r"description LIKE '%\n%'").count()
     assert staged.select(sale).exceptAll(direct.select(sale)).isEmpty()
     assert 0 <= direct.count() - staged.count() <= cut < staged.count()
+    assert rows_of(staged.select("prediction").dropna().distinct()) == [(0,), (1,), (2,)]
     audit = spark.read.parquet(str(tmp_path / "checked/audit/v*/*")).collect()
     assert all(file.header_ok for file in audit)
     assert sum(file.bad_lines for file in audit) == 2 * cut

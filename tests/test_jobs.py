@@ -78,8 +78,12 @@ def test_live_stream_takes_over_stored_tables_too(spark, dirty, tmp_path):
     assert_same_rows(tables.read().select("target", *KEY), expected)
 
 
-def test_stop_between_the_two_tables_is_made_good(spark, dirty, tmp_path, monkeypatch):
-    tables = ServingTables.in_database(spark, session_database(spark), str(tmp_path / "tables"))
+@pytest.mark.parametrize("in_database", [False, True])
+def test_stop_between_the_two_tables_is_made_good(spark, dirty, tmp_path, monkeypatch, in_database):
+    if in_database:
+        tables = ServingTables.in_database(spark, session_database(spark), str(tmp_path / "tables"))
+    else:
+        tables = ServingTables.in_folder(spark, str(tmp_path / "tables"))
     feed = ReplayFeed.by_interval(recorded_topic(spark, dirty).read())
     append = tables.home.append
 
@@ -92,6 +96,8 @@ def test_stop_between_the_two_tables_is_made_good(spark, dirty, tmp_path, monkey
         patch.setattr(tables.home, "append", append_before_batch_2)
         process_stream(feed, tables, str(tmp_path / "state"))
     assert rows_of(tables.read().groupBy("target").max("batch_no")) == [("home", 1), ("other", 2)]
+    # Maintenance rewrites the table that has its half of the batch, before the stream resumes.
+    tables.other.replace(tables.other.read())
     process_stream(feed, tables, str(tmp_path / "state"))
     assert_same_rows(tables.read(), run_sql(processing_sql.STREAMED_TABLES, dirty))
 

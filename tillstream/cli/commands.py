@@ -29,6 +29,7 @@ from tillstream.reports.data_quality import audit_files
 from tillstream.schemas import HOME_LINES, OTHER_LINES, WORKBOOK_ROWS
 from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.sales_files import export_workbook, read_file_lines
+from tillstream.sources.serving import ServingTables
 from tillstream.streaming import learning, routing, totals
 from tillstream.streaming.processor import ProcessorSettings, process_stream
 
@@ -136,6 +137,13 @@ def relabel(spark: SparkSession, given: Namespace) -> None:
     maintenance.relabel(options.tables(spark, given).home, options.model(spark, given))
 
 
+def compact(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite folder tables, of which a long stream has made many small files, as large ones."""
+    tables = ServingTables.in_folder(spark, given.tables)
+    for table in (tables.home, tables.other):
+        table.replace(table.read().hint("rebalance"))
+
+
 def refit(spark: SparkSession, given: Namespace) -> None:
     """Fit a model to all stored home lines, from a saved one or else from the stored labels."""
     home = options.tables(spark, given).home.read()
@@ -214,6 +222,7 @@ COMMANDS = {
     reconcile: [add_topic, add_tables, add_home, _OUTPUT],
     repair: [add_topic, add_tables, add_home, add_model],
     relabel: [add_tables, add_model],
+    compact: [option("tables", "folder of the serving tables")],
     refit: [add_tables, _OPTIONAL_MODEL, _OUTPUT],
     segment: [add_tables, _OUTPUT],
     archive: [add_topic, _OUTPUT, add_stream],

@@ -88,7 +88,7 @@ def tables(spark: SparkSession, given: Namespace) -> ServingTables:
 
 def add_model(parser: ArgumentParser, required: bool = True) -> None:
     group = parser.add_argument_group("saved model")
-    group.add_argument("--models", required=required, help="table of saved models")
+    group.add_argument("--models", required=required, help="saved models, or a stream's versions")
     group.add_argument("--model-name", default=CURRENT, help="default: %(default)s")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.clustering.assign import count_points, tally
 from tillstream.clustering.model import Cluster, Model, OnlineSettings, decayed_step
+from tillstream.clustering.online import ModelHistory
 from tillstream.runtime import collect_bounded, small_frame
 from tillstream.schemas import INT, SAVED_MODELS, TEXT, schema_of
 from tillstream.sources.folder_table import FolderTable, Versions
@@ -39,7 +40,13 @@ def model_table(spark: SparkSession, path: str) -> FolderTable:
 
 
 def read_saved_models(spark: SparkSession, path: str) -> DataFrame:
-    """The models at ``path``, which is a table that `save_models` wrote or plain Parquet."""
+    """The models at ``path``: a table that `save_models` wrote, or plain Parquet.
+
+    A stream's `ModelHistory` is taken too, and gives its latest version as the current model.
+    """
+    if latest := ModelHistory(spark, path).latest():
+        _, model = latest
+        return _as_rows(spark, {CURRENT: model})
     if Versions(spark, path).exist():
         return model_table(spark, path).read()
     return spark.read.schema(SAVED_MODELS).parquet(path)
@@ -47,12 +54,7 @@ def read_saved_models(spark: SparkSession, path: str) -> DataFrame:
 
 def save_models(spark: SparkSession, models: Mapping[str, Model], path: str) -> None:
     """Write ``models`` as the next version of the table at ``path``."""
-    rows = [
-        (name, cluster.number, *cluster.center, cluster.weight)
-        for name, model in models.items()
-        for cluster in model
-    ]
-    model_table(spark, path).replace(small_frame(spark, rows, SAVED_MODELS).coalesce(1))
+    model_table(spark, path).replace(_as_rows(spark, models).coalesce(1))
 
 
 def center_index(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
@@ -74,3 +76,12 @@ def update_models(
         name: decayed_step(model, counted, decay)
         for (name, model), counted in zip(models.items(), tallies)
     }
+
+
+def _as_rows(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
+    rows = [
+        (name, cluster.number, *cluster.center, cluster.weight)
+        for name, model in models.items()
+        for cluster in model
+    ]
+    return small_frame(spark, rows, SAVED_MODELS)

@@ -43,6 +43,12 @@ def with_membership(rows: DataFrame, offsets: DataFrame, name: str) -> DataFrame
     return joined.selectExpr(*rows.columns, f"(zeroifnull(bits) & {_BIT}) <> 0 AS {name}")
 
 
+def without_keys_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` whose message key doesn't occur in ``others``."""
+    marked = with_membership(rows, offset_set(others), "is_shared")
+    return marked.where("NOT is_shared").drop("is_shared")
+
+
 def highest_offsets(stored: DataFrame) -> DataFrame:
     """Per topic partition, the highest offset in ``stored`` as ``stored_offset``."""
     return stored.groupBy("src_partition").agg(F.max("src_offset").alias("stored_offset"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.clustering.assign import has_features, tally, with_prediction
 from tillstream.clustering.model import Model, total_points
 from tillstream.functions.measures import invoice_month, line_amount, money, revenue, total
-from tillstream.operators.offsets import highest_offsets, offset_set, with_membership, with_unread
+from tillstream.operators.offsets import highest_offsets, with_unread, without_keys_of
 from tillstream.runtime import small_frame
 from tillstream.schemas import DOUBLE, HOME_COUNTRY, INT, KEY, LINE_COLUMNS, schema_of
 
@@ -18,11 +18,10 @@ def summarize_markets(
 
     A message that both tables hold counts once, as a home line.
     """
-    abroad = with_membership(other, offset_set(home), "is_home").where("NOT is_home")
     lines = (
         home.withColumn("country", F.lit(home_country))
         .drop("prediction")
-        .unionByName(abroad.drop("is_home"))
+        .unionByName(without_keys_of(other, home))
         .withColumn("invoice_month", invoice_month())
     )
     markets = lines.groupBy("country", "invoice_month").agg(

@@ -7,8 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstream.operators.offsets import without_keys_of
 from tillstream.runtime import small_frame
-from tillstream.schemas import KEY
 from tillstream.sources.paths import SharedPath
 
 BatchLabel = int | str
@@ -101,7 +101,7 @@ class FolderTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose message key isn't stored yet."""
-        self.append(rows.join(self.read().select(*KEY), KEY, "left_anti"), uuid4().hex)
+        self.append(without_keys_of(rows, self.read()), uuid4().hex)
 
     def replace(self, rows: DataFrame, batch: BatchLabel = _WHOLE_TABLE) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
@@ -109,11 +109,12 @@ class FolderTable:
 
     def drop_keys(self, keys: DataFrame) -> None:
         """Take out the rows with these message keys."""
-        self.replace(self._without(keys))
+        self.replace(without_keys_of(self.read(), keys))
 
     def exchange(self, removed: DataFrame, added: DataFrame) -> None:
         """Take out the rows with the message keys of ``removed`` and put in ``added``, at once."""
-        self.replace(self._without(removed).unionByName(added.select(*self.schema.names)))
+        kept = without_keys_of(self.read(), removed)
+        self.replace(kept.unionByName(added.select(*self.schema.names)))
 
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the content, without copying or ever changing it."""
@@ -147,9 +148,6 @@ class FolderTable:
             else:
                 share.rename(table._versions.current() / _folder_name(batch))
 
-    def _without(self, keys: DataFrame) -> DataFrame:
-        return self.read().join(keys.select(*KEY), KEY, "left_anti")
-
     def _write_draft(self, rows: DataFrame) -> SharedPath:
         draft = self._versions.folder.draft()
         declared = [
