@@ -1,11 +1,15 @@
 """Properties of the physical plans on which running at scale depends."""
 
+from collections import Counter
+
 import pytest
 
+from tests.support import assert_same_rows
 from tillstream.operators.conform import conform
 from tillstream.operators.joins import attach_stored_labels
 from tillstream.operators.parsing import distinct_messages
 from tillstream.plans import analytics, audits, ingest, messages, offline_models, online_models
+from tillstream.schemas import KEY, MAX_LENGTHS
 from tillstream.sources.shop_data import read_table
 from tillstream.streaming.processor import routed_lines
 
@@ -68,24 +72,43 @@ def test_top_rows_are_cut_before_the_shuffle(spark, data_dirs, plan_of, query):
     assert ", Partial" in plan
 
 
-def test_joins_by_message_key_split_a_hot_key(spark, data_dirs, plan_of, settings_of):
+@pytest.fixture
+def skewed_lines(spark, settings_of):
+    """90,000 lines: a third differ under one key, a tenth are copies under another."""
     settings_of(
         {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.shuffle.partitions": 64,
         }
     )
-    pending = spark.range(0, 90_000, 1, 8).selectExpr(
+    return spark.range(0, 90_000, 1, 8).selectExpr(
         "0L AS src_partition",
-        "if(id % 3 = 0, 0, id) AS src_offset",
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 IN (1, 2, 4) THEN -2 ELSE id END AS src_offset",
         "0L AS batch_no",
-        "1D AS unit_price",
-        *(f"md5(string(id)) AS {name}" for name in ("invoice_no", "stock_code", "description")),
-        *(f"'' AS {name}" for name in ("customer_id", "country")),
+        "if(id % 3 = 0, double(id), 1D) AS unit_price",
+        *(f"'' AS {name}" for name in MAX_LENGTHS),
     )
-    home = read_table(spark, data_dirs["sf0.001"], "home_lines")
-    for joined in (conform(pending), attach_stored_labels(pending, home)):
-        joined.toArrow()
-        assert "skew=true" in plan_of(joined)
+
+
+def largest_task(rows) -> int:
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
+def test_conforming_spreads_hot_keys_and_still_marks_them(skewed_lines):
+    conformed = conform(skewed_lines)
+    counts = dict(conformed.groupBy("violations").count().collect())
+    assert counts == {"duplicate_key": 30_000, "": 51_001}
+    assert largest_task(conformed) < 9_000
+
+
+def test_attaching_labels_spreads_hot_keys(spark, skewed_lines):
+    home = spark.range(-1, 300).selectExpr("0L", "id", "7").toDF(*KEY, "prediction")
+    labelled = attach_stored_labels(skewed_lines, home)
+    assert_same_rows(labelled, skewed_lines.join(home, KEY))
+    assert largest_task(labelled) < 5_000
+
+
+def test_conforming_without_hot_keys_shuffles_the_lines_once(spark, data_dirs, plan_of):
+    plan = plan_of(conform(read_table(spark, data_dirs["sf0.001"], "pending_lines")))
+    assert (plan.count(") Exchange"), plan.count(") Scan"), plan.count("Join")) == (1, 1, 0)

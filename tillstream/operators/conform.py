@@ -1,8 +1,9 @@
 """Check typed lines against what the serving tables declare, before a database would."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import split_hot_keys
 from tillstream.schemas import KEY, MAX_LENGTHS, PRICE, REQUIRED_COLUMNS
 
 _KEY_IN_BATCH = [*KEY, "batch_no"]
@@ -30,22 +31,26 @@ def conform(pending: DataFrame) -> DataFrame:
     Nothing is truncated. A NaN price is a missing one, and a price beyond the declared type is a
     violation. Lines that differ but share a key within a batch are all marked, since none of
     them is known to be the right one.
-
-    Shared keys are counted and joined back rather than found with a window: the count combines
-    on the map side, and adaptive execution can split the join for a hot key.
     """
-    lines = pending.distinct()
-    shared_keys = (
-        lines.groupBy(*_KEY_IN_BATCH).agg(F.count("*").alias("variants")).where("variants > 1")
-    )
     price = F.col("unit_price")
     cents = price.try_cast(PRICE.simpleString())
     violations = broken_declarations(
         price_range=price.isNotNull() & ~F.isnan(price) & cents.isNull(),
-        duplicate_key=F.isnotnull("variants"),
-    )
-    return (
-        lines.join(shared_keys, _KEY_IN_BATCH, "left")
-        .withColumns({"unit_price": cents, "violations": violations})
-        .drop("variants")
+        duplicate_key=F.col("variants") > 1,
     )
+    lines = _distinct_with_variants(pending)
+    return lines.withColumns({"unit_price": cents, "violations": violations}).drop("variants")
+
+
+def _distinct_with_variants(pending: DataFrame) -> DataFrame:
+    """The distinct lines, each with the number of ``variants`` of its key within its batch.
+
+    One shuffle by key serves both steps. The lines of a hot key are instead spread by all their
+    columns, and only their count is brought together.
+    """
+    ordinary, hot, _ = split_hot_keys(pending, _KEY_IN_BATCH)
+    variants = F.count("*").over(Window.partitionBy(*_KEY_IN_BATCH))
+    counted = ordinary.repartition(*_KEY_IN_BATCH).distinct().withColumn("variants", variants)
+    hot_lines = hot.distinct()
+    hot_counts = hot_lines.groupBy(*_KEY_IN_BATCH).agg(F.count("*").alias("variants"))
+    return counted.unionByName(hot_lines.join(F.broadcast(hot_counts), _KEY_IN_BATCH))

@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.runtime import shuffle_partitions
+from tillstream.runtime import shuffle_partitions, small_frame
 from tillstream.schemas import KEY
 
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 << 20
 MAX_SALTS = 256
+HOT_KEY_ROWS = 2_000
+MAX_HOT_KEYS = 10_000
 
 
 def join_lookup(
@@ -30,10 +34,36 @@ def join_lookup(
     return salted.join(repeated.hint("merge"), [on, "salt"], "left").drop("salt")
 
 
+class HotSplit(NamedTuple):
+    """Rows set apart by whether their key is hot, with those keys marked for broadcast."""
+
+    ordinary: DataFrame
+    hot: DataFrame
+    hot_keys: DataFrame
+
+
+def split_hot_keys(rows: DataFrame, key: list[str]) -> HotSplit:
+    """Set apart the rows whose ``key`` is too frequent to shuffle by, found from the key alone.
+
+    At most `MAX_HOT_KEYS` keys are hot, the most frequent ones. So they fit a broadcast, and no
+    ordinary key has a noticeable share of the rows. Without any, Spark drops the hot branch.
+    """
+    counts = rows.groupBy(*key).agg(F.count("*").alias("key_rows"))
+    frequent = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"))
+    found = frequent.limit(MAX_HOT_KEYS).select(*key)
+    hot_keys = F.broadcast(small_frame(rows.sparkSession, found.collect(), found.schema))
+    return HotSplit(
+        rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi"), hot_keys
+    )
+
+
 def attach_stored_labels(lines: DataFrame, home: DataFrame) -> DataFrame:
     """The lines whose message is in the home table, each with the ``prediction`` stored there.
 
-    They are matched by message key, so neither row order nor partitioning matters. A key is unique
-    in the home table, and adaptive execution splits one that is hot among the lines.
+    They are matched by message key, so neither row order nor partitioning matters. The lines of a
+    hot key aren't shuffled; its one stored label is broadcast to them.
     """
-    return lines.join(home.select(*KEY, "prediction"), KEY)
+    labels = home.select(*KEY, "prediction")
+    ordinary, hot, hot_keys = split_hot_keys(lines, KEY)
+    hot_labels = F.broadcast(labels.join(hot_keys, KEY, "left_semi"))
+    return ordinary.join(labels, KEY).unionByName(hot.join(hot_labels, KEY))
