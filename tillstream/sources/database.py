@@ -143,8 +143,9 @@ class DatabaseTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose message key isn't stored yet."""
         is_stored = f"EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key()})"
+        unless_stored = "" if self.is_new() else f" WHERE NOT {is_stored}"
         with self._staged(rows, self.schema) as stage:
-            self._execute(*self._lock(), f"{self._insert_from(stage)} WHERE NOT {is_stored}")
+            self._execute(*self._lock(), self._insert_from(stage) + unless_stored)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
