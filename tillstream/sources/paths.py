@@ -62,12 +62,15 @@ class SharedPath:
             raise OSError(f"could not rename {self} to {target}")
 
     def add_text_file(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file in this folder, whole or not at all."""
+        self.add_file(name, text.encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Create a small file in this folder, whole or not at all."""
         draft = self.draft()
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self / name)
