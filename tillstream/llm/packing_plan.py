@@ -7,16 +7,18 @@ sequence alone, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 
 type Configuration = tuple[tuple[int, int], ...]
 
-_PRICING_ROUNDS = 30
-_UPDATES_PER_ROUND = 40
-_LEARNING_RATE = 2.0
-_NEW_SHARE = 0.02
-_NEGLIGIBLE_SHARE = 1e-5
+_PRICING_ROUNDS = 24
+_UPDATES_PER_ROUND = 30
+# How steeply a configuration's weight follows its worth, in the first and the last round.
+_SHARPNESS = (100, 2000)
+_NEGLIGIBLE_SHARE = 1e-4
+_TINY = 1e-30
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> dict[Configuration, int]:
@@ -29,29 +31,42 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> dict[Configurati
 def solve_relaxation(histogram: dict[int, int], capacity: int) -> dict[Configuration, float]:
     """Fractional uses that cover the histogram with nearly the fewest sequences.
 
-    Every length has a price. Each round, a knapsack adds the configurations that are worth most
-    at these prices, and multiplicative weights then shift the uses and prices.
+    Every length has a price, at first about its share of a sequence. A configuration's weight is
+    exponential in what its pieces are worth beyond the one sequence that it costs. Each round, a
+    knapsack adds the most valuable configurations, and multiplicative updates then move the prices
+    until the weights cover every length. As the exponent sharpens, this nears the optimum.
     """
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
-    # Slightly convex prices make the first configurations prefer few, long pieces.
-    prices = (demand > 0) * (np.arange(capacity + 1) / capacity) ** 1.05
-    uses = {((length, 1),): _NEW_SHARE * count for length, count in sorted(histogram.items())}
-    for _ in range(_PRICING_ROUNDS):
-        for configuration in price_configurations(prices, histogram):
-            uses.setdefault(configuration, _NEW_SHARE * _most_uses(configuration, histogram))
-        uses, prices = _reweigh(uses, prices, demand)
-    return uses
-
-
-def price_configurations(prices: np.ndarray, histogram: dict[int, int]) -> list[Configuration]:
-    """For each length, the most valuable configuration that holds it, all from one knapsack."""
+    unit = demand.sum() / len(histogram)
+    rarity = np.log(demand / demand.sum() + _TINY) / 2
+    prices = np.maximum(np.arange(capacity + 1) / capacity + rarity / _SHARPNESS[0], 0)
+    prices[demand == 0] = 0
+    random = np.random.default_rng(0)
+    weights: dict[Configuration, float] = {}
+    for sharpness in np.geomspace(*_SHARPNESS, _PRICING_ROUNDS):
+        found = price_configurations(prices, histogram, 1 / sharpness, random)
+        known = list(weights | dict.fromkeys(found))
+        weights, prices = _reweigh(known, prices, demand / unit, sharpness)
+    return {configuration: weight * unit for configuration, weight in weights.items()}
+
+
+def price_configurations(
+    prices: np.ndarray, histogram: dict[int, int], noise: float, random: np.random.Generator
+) -> list[Configuration]:
+    """For each length, the most valuable configuration that holds it, all from one knapsack.
+
+    Choices within about ``noise`` of the best are drawn by lot. Otherwise every configuration
+    would be filled up with the same few lengths.
+    """
     capacity = len(prices) - 1
+    offers = np.full(capacity + 1, -np.inf)
+    offers[[1, *histogram]] = prices[[1, *histogram]]
     worth = np.zeros(capacity + 1)
     fillings: list[dict[int, int]] = [{}]
     for room in range(1, capacity):
-        choices = prices[1 : room + 1] + worth[room - 1 :: -1]
-        length = int(choices.argmax()) + 1
+        choices = offers[1 : room + 1] + worth[room - 1 :: -1]
+        length = int((choices + noise * random.standard_exponential(room)).argmax()) + 1
         worth[room] = choices[length - 1]
         fillings.append(_with_piece(fillings[room - length], length, histogram))
     return [
@@ -61,32 +76,22 @@ def price_configurations(prices: np.ndarray, histogram: dict[int, int]) -> list[
 
 
 def _reweigh(
-    uses: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray
+    known: list[Configuration], prices: np.ndarray, demand: np.ndarray, sharpness: float
 ) -> tuple[dict[Configuration, float], np.ndarray]:
-    """Multiplicative weights over the known configurations; those that fade away are dropped.
-
-    A weight grows exponentially in the configuration's worth beyond the one sequence it costs.
-    Lengths that are then covered too little get dearer and scale up their configurations.
-    """
-    owner = np.repeat(np.arange(len(uses)), [len(configuration) for configuration in uses])
-    length, copies = np.array([entry for configuration in uses for entry in configuration]).T
+    """Multiply the weights by each length's shortfall; drop configurations that fade away."""
+    owner = np.repeat(np.arange(len(known)), list(map(len, known)))
+    length, copies = np.array([entry for configuration in known for entry in configuration]).T
     pieces = np.bincount(owner, copies)[owner]
-    weights = np.array(list(uses.values()))
-    tiny = 1e-30
     for _ in range(_UPDATES_PER_ROUND):
         surplus = np.bincount(owner, copies * prices[length]) - 1
-        weights *= np.exp(_LEARNING_RATE * np.minimum(surplus, 1))
+        weights = np.exp(np.clip(sharpness * surplus, -60, 60))
         supply = copies * weights[owner]
-        covered = np.bincount(length, supply, len(demand)) + tiny
-        # The pieces of a configuration all scale it, so each takes only its part of the step.
-        company = (np.bincount(length, supply * pieces, len(demand)) + tiny) / covered
-        step = np.log((demand + tiny) / covered) / company
-        step = np.clip(step, -_LEARNING_RATE * prices, _LEARNING_RATE * (1 - prices) + 0.1)
-        prices = prices + step / _LEARNING_RATE
-        weights *= np.exp(np.minimum(np.bincount(owner, copies * step[length]), _LEARNING_RATE))
-    shares = np.bincount(owner, copies * weights[owner] / demand[length])
-    alive = zip(uses, weights.tolist(), shares > _NEGLIGIBLE_SHARE)
-    return {configuration: weight for configuration, weight, stays in alive if stays}, prices
+        covered = np.bincount(length, supply, len(demand)) + _TINY
+        # All pieces of a configuration scale its weight, so each takes only its part of the step.
+        company = (np.bincount(length, supply * pieces, len(demand)) + _TINY) / covered
+        prices = np.maximum(prices + np.log((demand + _TINY) / covered) / company / sharpness, 0)
+    matters = np.bincount(owner, supply / demand[length]) > _NEGLIGIBLE_SHARE
+    return dict(compress(zip(known, weights.tolist()), matters)), prices
 
 
 def round_uses(
