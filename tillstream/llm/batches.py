@@ -56,6 +56,11 @@ class Ragged(NamedTuple):
         bounds = np.concatenate([[0], np.cumsum(self.sizes[wanted])])
         return Ragged(self.values[np.repeat(wanted, self.sizes)], bounds)
 
+    def keep_values(self, wanted: np.ndarray) -> "Ragged":
+        before = np.zeros(len(wanted) + 1, np.int32)
+        np.cumsum(wanted, out=before[1:])
+        return Ragged(self.values[wanted], before[self.bounds])
+
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:stop] for start, stop in pairwise(self.bounds.tolist()))
 

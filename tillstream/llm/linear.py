@@ -6,12 +6,11 @@ import numpy as np
 
 from tillstream.llm.batches import Ragged
 
-FEATURE_COUNT = 1 << 22
 MAX_WEIGHTS = 2000
 
 # A feature's likelihood-ratio statistic must reach this; by chance, one in a thousand does.
 _MIN_EVIDENCE = 10.8
-_L1_PENALTY = 1.0
+_L1_PENALTY = 0.5
 _STEPS = 600
 _POWER_STEPS = 20
 
@@ -44,7 +43,7 @@ def fit_logistic(present: Ragged, dense: np.ndarray, labels: np.ndarray) -> Line
         bias = np.inf if labels.any() else -np.inf
         return LinearModel(np.zeros(0, int), np.zeros(0), np.zeros(dense.shape[1]), bias)
 
-    features = _telling_features(present, labels)
+    features = telling_features(present, labels)
     rows, columns = _matches(present, features)
     dense = np.column_stack([dense, np.ones(len(labels))])
     split = len(features)
@@ -72,12 +71,14 @@ def fit_logistic(present: Ragged, dense: np.ndarray, labels: np.ndarray) -> Line
     return LinearModel(features[used], weights[used], weights[split:-1], float(weights[-1]))
 
 
-def _telling_features(present: Ragged, labels: np.ndarray) -> np.ndarray:
-    """Up to `MAX_WEIGHTS` features that are significantly more frequent in the positive rows."""
-    in_positive = np.bincount(present.keep_rows(labels > 0).values, minlength=FEATURE_COUNT)
-    features = np.flatnonzero(in_positive > 1)
-    hits, total = in_positive[features], np.bincount(present.values)[features]
-    misses, rate = total - hits, labels.mean()
+def telling_features(present: Ragged, labels: np.ndarray) -> np.ndarray:
+    """Up to `MAX_WEIGHTS` features that are significantly more frequent under label 1 than 0."""
+    features, hits = np.unique(present.keep_rows(labels == 1).values, return_counts=True)
+    others = np.sort(present.keep_rows(labels == 0).values)
+    if not (labels == 0).any():
+        return features[:0]
+    misses = np.searchsorted(others, features, side="right") - np.searchsorted(others, features)
+    total, rate = hits + misses, np.nanmean(labels)
     evidence = 2 * hits * np.log(hits / (total * rate))
     evidence += 2 * misses * np.log(np.maximum(misses, 1) / (total * (1 - rate)))
     telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (hits > total * rate))

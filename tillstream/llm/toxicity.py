@@ -1,28 +1,34 @@
 """Score documents for a sequence of categories with a classifier chain.
 
-Each link is a linear model of the words that a text holds and of the probabilities that the
+Each link is a linear model of a text's words and word stems, and of the probabilities that the
 earlier links gave it. In training, those probabilities are predicted out of fold. A link thus
 learns to trust its predecessors only as far as they are right about texts they haven't seen.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tillstream.llm.batches import Ragged, WordMapper, small_batches
-from tillstream.llm.linear import FEATURE_COUNT, LinearModel, fit_logistic
+from tillstream.llm.linear import LinearModel, fit_logistic, telling_features
 from tillstream.llm.staging import broadcast_if_few, id_and_text, ship_library, stage
 
 MAX_TRAINING_DOCS = 20_000
-MAX_TRAINING_FEATURES = 8_000_000
+MAX_TRAINING_TERMS = 8_000_000
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+")
+_STEM_LENGTHS = (4, 5, 6, 7)
+_TERM_BITS = 21
+# A term is a feature at each level that it reaches: so many occurrences, and one in so many bytes.
+# One slur decides even a long text, while a milder word tells only where it is dense.
+_LEVELS = ((1, np.inf), (1, 1500), (2, 1500), (2, 500), (3, 250), (6, 500))
 
 
 @dataclass(frozen=True)
@@ -45,21 +51,22 @@ def train_chain(
     categories: Sequence[str],
     folds: int = 3,
     max_docs: int = MAX_TRAINING_DOCS,
-    max_features: int = MAX_TRAINING_FEATURES,
+    max_terms: int = MAX_TRAINING_TERMS,
 ) -> ClassifierChain:
     """Fit a chain to ``labels``, which has ``doc_id`` and a 0/1 column for each category.
 
     It learns from a sample of the labelled documents, chosen by a hash of their ids: about
-    ``max_docs`` at most, and fewer if they hold over ``max_features`` distinct words, summed over
+    ``max_docs`` at most, and fewer if they hold over ``max_terms`` distinct terms, summed over
     documents. A null label leaves a document out of that category only, and of conflicting labels
     the 1 counts. Labels without a document are ignored. A category without positive examples is
     never predicted. Other columns of either table are ignored.
     """
     ship_library(docs.sparkSession)
-    sample = _training_sample(docs, labels, categories, max_docs, max_features)
-    present = Ragged.of_lists(sample["features"])
-    targets = Ragged.of_lists(sample["labels"]).values.reshape(-1, len(categories))
-    return fit_chain(present, dict(zip(categories, targets.T)), sample["fold"].to_numpy() % folds)
+    sample = _training_sample(docs, labels, categories, max_docs, max_terms)
+    terms = Ragged.of_lists(sample["terms"])
+    targets = Ragged.of_lists(sample["labels"]).values.reshape(-1, len(categories)).T
+    present = _features(_promising(terms, targets))
+    return fit_chain(present, dict(zip(categories, targets)), sample["fold"].to_numpy() % folds)
 
 
 def fit_chain(present: Ragged, targets: dict[str, np.ndarray], fold: np.ndarray) -> ClassifierChain:
@@ -87,16 +94,16 @@ def out_of_fold(
 def score_documents(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """Each row's ``doc_id`` and its ``scores``, a map from category to probability.
 
-    A word counts wherever it stands in a text of any length, and only once. A null or empty text
-    gets the probabilities of a text without telling words. Every row gives one row, whatever its
-    id. Other columns are ignored, and no documents give no rows.
+    A word counts wherever it stands in a text of any length. A null or empty text gets the
+    probabilities of a text without telling words. Every row gives one row, whatever its id.
+    Other columns are ignored, and no documents give no rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted = {feature for link in chain.links.values() for feature in link.features.tolist()}
-        words = _feature_mapper(weighted)
+        weighted = np.concatenate([link.features for link in chain.links.values()])
+        words = _term_mapper(set(_term_of(weighted).tolist()))
         for batch in small_batches(batches, "text"):
-            scores = chain.probabilities(_distinct(words.map(batch["text"])))
+            scores = chain.probabilities(_features(_levelled_terms(words, batch["text"])))
             lists = Ragged(scores.ravel(), np.arange(len(batch) + 1) * len(chain.links))
             yield pa.record_batch({"doc_id": batch["doc_id"], "scores": lists.as_lists()})
 
@@ -105,49 +112,77 @@ def score_documents(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return scored.withColumn("scores", F.map_from_arrays(F.lit(list(chain.links)), "scores"))
 
 
-def _feature_mapper(wanted: set[int] | range = range(FEATURE_COUNT)) -> WordMapper:
-    """Maps a text to the ``wanted`` hashes of its lower-case words and runs of punctuation."""
+def _term_mapper(wanted: set[int] | range) -> WordMapper:
+    """Maps a text to the ``wanted`` hashes of its terms: words, their stems, and punctuation."""
 
-    def features_of(word: str) -> list[int]:
-        hashes = (xxh3_64_intdigest(term.encode()) for term in _TERM.findall(word.casefold()))
-        return [feature for value in hashes if (feature := value % FEATURE_COUNT) in wanted]
+    def terms_of(word: str) -> list[int]:
+        hashes = []
+        for term in _TERM.findall(word.casefold()):
+            hashes.append(crc32(term.encode(), 1))
+            hashes += [crc32(term[:size].encode()) for size in _STEM_LENGTHS if size < len(term)]
+        return [term for value in hashes if (term := value % (1 << _TERM_BITS)) in wanted]
 
     def convert(words: pa.Array) -> pa.Array:
-        rows = list(map(features_of, words.to_numpy(zero_copy_only=False)))
+        rows = list(map(terms_of, words.to_numpy(zero_copy_only=False)))
         return Ragged.of_rows(rows, "i4").as_binary()
 
     return WordMapper(convert, "i4")
 
 
-def _distinct(features: Ragged) -> Ragged:
-    cells = np.sort(features.row_numbers() * FEATURE_COUNT + features.values)
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    bounds = np.searchsorted(cells, np.arange(len(features.bounds)) * FEATURE_COUNT)
-    return Ragged((cells % FEATURE_COUNT).astype(np.int32), bounds)
+def _term_of(values: np.ndarray) -> np.ndarray:
+    return values & ((1 << _TERM_BITS) - 1)
+
+
+def _levelled_terms(words: WordMapper, texts: pa.Array) -> Ragged:
+    """Each text's distinct terms, with one bit above the hash for each level that they reach."""
+    terms = words.map(texts)
+    cells, counts = np.unique(terms.row_numbers() << _TERM_BITS | terms.values, return_counts=True)
+    rows, values = cells >> _TERM_BITS, _term_of(cells).astype(np.int32)
+    spacing = pc.binary_length(texts).to_numpy()[rows] / counts
+    for level, (fewest, widest) in enumerate(_LEVELS):
+        values[(counts >= fewest) & (spacing <= widest)] |= 1 << (_TERM_BITS + level)
+    return Ragged(values, np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+
+def _promising(terms: Ragged, targets: np.ndarray) -> Ragged:
+    """Only the terms that, at some level, tell about some category. The fits choose among them."""
+    wanted = np.zeros(1 << _TERM_BITS, bool)
+    for level in range(len(_LEVELS)):
+        values, bounds = terms.keep_values(terms.values & (1 << (_TERM_BITS + level)) > 0)
+        for labels in targets:
+            wanted[telling_features(Ragged(_term_of(values), bounds), labels)] = True
+    return terms.keep_values(wanted[_term_of(terms.values)])
+
+
+def _features(terms: Ragged) -> Ragged:
+    """One feature for each term and each level that it reaches."""
+    place, level = np.nonzero(terms.values[:, None] >> (_TERM_BITS + np.arange(len(_LEVELS))) & 1)
+    features = level << _TERM_BITS | _term_of(terms.values[place])
+    return Ragged(features, np.searchsorted(place, terms.bounds))
 
 
 def _training_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_docs: int, max_features: int
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_docs: int, max_terms: int
 ) -> pa.Table:
-    """The sample's ``features``, ``labels`` and ``fold`` hash, which copies of a text share."""
+    """The sample's ``terms``, ``labels`` and ``fold`` hash, which copies of a text share."""
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     targets = [(F.max(F.col(name).cast("double")) > 0).cast("double") for name in categories]
     drawn = labels.where(lot < max_docs / max(labels.count(), 1))
     chosen = stage(drawn.groupBy("doc_id").agg(F.array(*targets).alias("labels")), "labels")
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _feature_mapper()
+        words = _term_mapper(range(1 << _TERM_BITS))
         for batch in small_batches(batches, "text"):
-            features = _distinct(words.map(batch["text"])).as_lists()
-            yield batch.drop_columns("text").append_column("features", features)
+            terms = _levelled_terms(words, batch["text"]).as_lists()
+            yield batch.drop_columns("text").append_column("terms", terms)
 
     examples = (
         id_and_text(docs)
         .join(broadcast_if_few(chosen), "doc_id")
         .withColumn("fold", F.xxhash64("text"))
-        .mapInArrow(featurize, "doc_id long, labels array<double>, fold long, features array<int>")
+        .mapInArrow(featurize, "doc_id long, labels array<double>, fold long, terms array<int>")
     )
     examples = stage(examples, "examples")
-    [[held]] = examples.agg(F.sum(F.size("features") + 1)).collect()
-    thinned = F.pmod(F.hash("doc_id"), F.lit(1 << 30)) / (1 << 30) < max_features / (held or 1)
+    [[held]] = examples.agg(F.sum(F.size("terms") + 1)).collect()
+    thinned = F.pmod(F.hash("doc_id"), F.lit(1 << 30)) / (1 << 30) < max_terms / (held or 1)
     return examples.where(thinned).toArrow().sort_by([("doc_id", "ascending"), ("fold", "ascending")])
