@@ -9,7 +9,7 @@ import numpy as np
 
 _SPLIT_STEPS = 5
 _REFINING_STEPS = 6
-_CROWDING_PENALTY = 0.02
+_MAX_IMBALANCE = 3
 _GRAPH_DEGREE = 16
 _ENTRY_POINTS = 8
 _BEAM = 8
@@ -111,13 +111,15 @@ def _balanced_leaves(points: np.ndarray, leaves: int) -> list[np.ndarray]:
 
 
 def _refined(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Steps of k-means in which a crowded centroid counts as farther away, to keep the balance."""
-    crowding = np.zeros(len(centroids), np.float32)
+    """Steps of k-means, after each of which starved centroids move to halve crowded ones."""
     for _ in range(_REFINING_STEPS):
-        costs = (_distances(rows, centroids) * np.exp(crowding) for rows in _chunks(points))
-        nearest = np.concatenate([cost.argmin(axis=1) for cost in costs])
+        nearest = np.concatenate([(rows @ centroids.T).argmax(axis=1) for rows in _chunks(points)])
         sizes = np.bincount(nearest, minlength=len(centroids))
         groups = np.split(points[np.argsort(nearest, kind="stable")], np.cumsum(sizes)[:-1])
         centroids = np.array([_direction(g) if len(g) else c for g, c in zip(groups, centroids)])
-        crowding += _CROWDING_PENALTY * np.log((sizes + 1) / (sizes.mean() + 1))
+        order = np.argsort(sizes, kind="stable")
+        for starved, crowded in zip(order, order[::-1]):
+            if sizes[crowded] < _MAX_IMBALANCE * sizes[starved] + 2:
+                break
+            centroids[[starved, crowded]] = _balanced_leaves(groups[crowded], 2)
     return centroids
