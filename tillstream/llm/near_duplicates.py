@@ -82,12 +82,13 @@ def drop_near_duplicates(
     verdicts = classes.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
     affected = stage(verdicts.where("NOT kept OR n > 1"), "duplicates")
     single = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "anti")
+    single = single.to(docs.schema.toNullable())
     repeated = affected.where("kept").select("doc_id")
     if repeated.isEmpty():
-        return single.to(docs.schema)
+        return single
     rows = docs.join(broadcast_if_few(repeated), "doc_id", "semi")
     first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
-    return single.union(rows.groupBy("doc_id").agg(first).select("row.*")).to(docs.schema)
+    return single.unionByName(rows.groupBy("doc_id").agg(first).select("row.*"))
 
 
 @dataclass(frozen=True)
