@@ -28,7 +28,6 @@ MIN_MOVE = 1e-4
 
 # `fit_sizes` stops once moving the centres would gain no more than this share of the cost.
 _MIN_GAIN = 5e-4
-_MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -85,8 +84,9 @@ def fit_sizes(
 ) -> dict[int, Fit]:
     """A near-best fit for each number of clusters that doesn't exceed the distinct points.
 
-    All sizes share each pass over the points. No cluster is empty, clusters are numbered in the
-    order of their centres, and the same points and seed give the same fit.
+    All sizes share each pass over the points, and each goes on until it has settled. No cluster is
+    empty, clusters are numbered in the order of their centres, and the same points and seed give
+    the same fit.
     """
     with cached(_distinct_points(lines, features)) as points:
         starts = starting_centers(points, features, sizes, seed)
@@ -102,7 +102,7 @@ def fit_sizes(
                 if len(means) < size:
                     spare = _farthest_points(points, model, features, size - len(means))
                     unsettled[size] = _numbered(means + spare)
-                elif rounds < _MAX_PASSES and _is_worth_moving(model, tallies):
+                elif _is_worth_moving(model, tallies):
                     unsettled[size] = _numbered(means)
                 else:
                     fits[size] = Fit(model, tallies, rounds)

@@ -20,9 +20,9 @@ from tillstream.runtime import small_frame
 from tillstream.schemas import DOUBLE, LONG, schema_of
 
 # A pass cuts the widest cells into about this many new ones, which bounds what is collected.
-_MAX_PASSES = 12
 _CELLS_CUT_PER_PASS = 256
 _NEW_CELLS_PER_PASS = 2048
+_MAX_CELLS = 500_000
 # The grid is fine enough once it can hide no more than this share of the clustering cost.
 _HIDDEN_COST_SHARE = 0.1
 
@@ -78,14 +78,15 @@ def starting_centers(
 def _condense(points: DataFrame, features: Sequence[str], size: int, random: Generator) -> _Cells:
     points = points.withColumn("cell", F.lit(0))
     cells = _describe(points, features)
-    for _ in range(_MAX_PASSES):
+    while True:
         has_spare_cells = len(cells.ids) > size
         cost = cells.cost(_solve(cells, cells.means[:0], size, random)) if has_spare_cells else 0
         if cells.hidden_costs().sum() <= _HIDDEN_COST_SHARE * cost:
-            break
+            return cells
         points = _cut_widest(points, features, cells)
-        cells = _describe(points, features)
-    return cells
+        coarser, cells = cells, _describe(points, features)
+        if not len(coarser.ids) < len(cells.ids) <= _MAX_CELLS:
+            raise ValueError(f"no grid of up to {_MAX_CELLS} cells describes these points closely")
 
 
 def _describe(points: DataFrame, features: Sequence[str]) -> _Cells:
