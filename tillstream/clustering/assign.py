@@ -18,6 +18,8 @@ from tillstream.schemas import FEATURES
 # A table of points may stand for several lines per row; see `count_points`.
 COPIES = "copies"
 
+UNROLLED_CENTERS = 48
+
 # Over an array ``distances``: the 0-based place of the least, and of the first on a tie.
 NEAREST_PLACE = "int(array_position(distances, array_min(distances)) - 1)"
 
@@ -143,6 +145,7 @@ def _with_centers(
 
     Plain literals would be compiled into the generated code, anew whenever the centres move. What
     a one-row generator emits is data, so every batch and pass runs the same, warmed-up code.
+    The distances to a few centres are spelled out, and those to many are a loop over an array.
     """
     coordinates = []
 
@@ -150,10 +153,14 @@ def _with_centers(
         coordinates.append(constant(value))
         return f"centers.col{len(coordinates)}"
 
-    distances = [
-        distances_sql(axes, ([term(x) for x in cluster.center] for cluster in model))
-        for model in models
-    ]
+    def distances_to(model: Model) -> str:
+        if len(model) <= UNROLLED_CENTERS:
+            return distances_sql(axes, ([term(x) for x in cluster.center] for cluster in model))
+        points = (_array_of("DOUBLE", map(constant, cluster.center)) for cluster in model)
+        each = squared_distance_sql(axes, [f"center[{axis}]" for axis in range(len(axes))])
+        return f"transform({_array_of('ARRAY<DOUBLE>', points)}, center -> {each})"
+
+    distances = list(map(distances_to, models))
     centers = f"explode(array(struct({', '.join(coordinates)}))) AS centers"
     return rows.selectExpr("*", centers), distances
 

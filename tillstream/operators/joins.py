@@ -14,6 +14,8 @@ MAX_SALTS = 256
 HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
 
+_HOT_KEY_SAMPLE = 0.01
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str, broadcast_rows: int = BROADCAST_ROWS
@@ -46,9 +48,11 @@ def split_hot_keys(rows: DataFrame, key: list[str]) -> HotSplit:
     """Set apart the rows whose ``key`` is too frequent to shuffle by, found from the key alone.
 
     At most `MAX_HOT_KEYS` keys are hot, the most frequent ones. So they fit a broadcast, and no
-    ordinary key has a noticeable share of the rows. Without any, Spark drops the hot branch.
+    ordinary key has a noticeable share of the rows. Without any, Spark drops the hot branch. They
+    are found in a sample, which decides how a row is handled and nothing about the result.
     """
-    counts = rows.groupBy(*key).agg(F.count("*").alias("key_rows"))
+    sample = rows.select(*key).sample(_HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy(*key).agg((F.count("*") / _HOT_KEY_SAMPLE).alias("key_rows"))
     frequent = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"))
     found = frequent.limit(MAX_HOT_KEYS).select(*key)
     hot_keys = F.broadcast(small_frame(rows.sparkSession, found.collect(), found.schema))
