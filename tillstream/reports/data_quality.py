@@ -28,6 +28,7 @@ from tillstream.schemas import (
     TEXT,
     schema_of,
 )
+from tillstream.sources.paths import materialize
 
 _NUMBER_CELLS = ["quantity", "unit_price", "customer_id"]
 _TEXT_CELLS = ["invoice_no", "stock_code", "description", "country"]
@@ -180,8 +181,8 @@ def audit_files(file_lines: DataFrame) -> DataFrame:
 def _repeated_files(file_lines: DataFrame) -> DataFrame:
     """The files whose body repeats that of an earlier file, with the first such as ``copy_of``.
 
-    A body is compared by its length and a 192-bit fingerprint of its lines and their positions.
-    The fingerprint combines in any order, so no task ever holds a file.
+    Candidates have the same length and 192-bit fingerprint of their lines and positions, which
+    combines in any order, so no task ever holds a file. They are then compared line by line.
     """
     body = without_headers(file_lines).withColumn("text", replace_line_ending(F.col("line_text")))
     words = [f"word_{number}" for number in range(_FINGERPRINT_WORDS)]
@@ -191,13 +192,20 @@ def _repeated_files(file_lines: DataFrame) -> DataFrame:
     fingerprint = F.array(
         F.count("*"), *(F.bit_xor(F.xxhash64("position", word)) for word in words)
     )
-    bodies = (
-        with_total_before(hashed, ["file_id"], "line_no", F.lit(1), "position")
-        .groupBy("file_id")
-        .agg(fingerprint.alias("fingerprint"))
-    )
+    bodies = _with_position(hashed).groupBy("file_id").agg(fingerprint.alias("fingerprint"))
     firsts = bodies.groupBy("fingerprint").agg(F.min("file_id").alias("copy_of"))
-    return bodies.join(firsts, "fingerprint").where("copy_of < file_id").drop("fingerprint")
+    alike = bodies.join(firsts, "fingerprint").where("copy_of < file_id").drop("fingerprint")
+    alike = materialize(alike, "alike-files")
+
+    involved = alike.selectExpr("explode(array(file_id, copy_of)) AS file_id")
+    lines = _with_position(body.select("file_id", "line_no", "text").join(involved, "file_id", "semi"))
+    originals = lines.selectExpr("file_id AS copy_of", "position", "text")
+    differing = lines.join(alike, "file_id").join(originals, originals.columns, "anti")
+    return alike.join(differing.select("file_id"), "file_id", "anti")
+
+
+def _with_position(lines: DataFrame) -> DataFrame:
+    return with_total_before(lines, ["file_id"], "line_no", F.lit(1), "position")
 
 
 def _with_every_group(counted: DataFrame, groups: DataFrame) -> DataFrame:

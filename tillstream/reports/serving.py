@@ -9,6 +9,7 @@ from tillstream.functions.measures import invoice_month, line_amount, money, rev
 from tillstream.operators.offsets import highest_offsets, with_unread, without_keys_of
 from tillstream.runtime import small_frame
 from tillstream.schemas import DOUBLE, HOME_COUNTRY, INT, KEY, LINE_COLUMNS, schema_of
+from tillstream.sources.paths import materialize
 
 
 def summarize_markets(
@@ -31,8 +32,9 @@ def summarize_markets(
         revenue().alias("revenue"),
         money(total(F.when(F.col("quantity") < 0, line_amount()))).alias("returned_revenue"),
     )
+    markets = materialize(markets, "market-months")
     # The calendar bounds the months. Nothing bounds a month's countries, so they get no window.
-    months = lines.groupBy(F.col("invoice_month").alias("month")).agg(F.count("*").alias("lines"))
+    months = markets.groupBy(F.expr("invoice_month AS month")).agg(F.expr("sum(line_count) AS lines"))
     return (
         markets.join(F.broadcast(months), F.expr("invoice_month <=> month"))
         .withColumn("line_share", F.expr("line_count / lines"))
