@@ -202,7 +202,7 @@ def dirty(seed: int = 7) -> Tables:
     maker = _Maker(seed)
     return {
         "workbook_rows": maker.workbook(),
-        "csv_file_lines": maker.file_lines(),
+        **dict.fromkeys(["csv_file_lines", "multiline_file_lines"], maker.file_lines()),
         "topic_messages": maker.messages(),
         "pending_lines": maker.pending(),
         "home_lines": maker.stored(420),

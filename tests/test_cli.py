@@ -70,6 +70,15 @@ def test_replay_into_a_database_and_scan_it(spark, data, tmp_path):
     assert_same_rows(rebuilt, run_sql(processing_sql.REBUILT_TABLES, data))
 
 
+def test_legacy_dialect_is_a_setting_of_the_processor(spark, data, tmp_path):
+    tables = {"tables": tmp_path / "tables", "jdbc_url": session_database(spark).url}
+    topic = table_path(data, "topic_messages")
+    run("process --replay --dialect legacy", topic_folder=topic, state=tmp_path / "state", **tables)
+    run("scan --dialect legacy", output=tmp_path / "streamed", **tables)
+    streamed = spark.read.parquet(str(tmp_path / "streamed"))
+    assert_same_rows(streamed, run_sql(processing_sql.LEGACY_STREAMED_TABLES, data))
+
+
 def test_maintenance_commands_work_on_loaded_tables(spark, data, tmp_path, capsys):
     home, other, pending, models, topic = (
         table_path(data, name)

@@ -1,5 +1,6 @@
 """Sales files on disk, byte for byte, and the messages made of them."""
 
+import json
 from itertools import groupby
 from pathlib import Path
 
@@ -34,6 +35,21 @@ def test_new_export_supersedes_the_earlier_one(spark, data_dirs, tmp_path):
     for name in ("dirty", "uniform"):
         export_workbook(read_table(spark, data_dirs[name], "workbook_rows"), str(tmp_path))
     assert read_export(spark, str(tmp_path)).count() == 1
+    topic = FolderTopic(spark, str(tmp_path / "_topic/messages"))
+    publish_file_lines(read_file_lines(spark, str(tmp_path)), topic)
+    record = b"0,1,2,MUG,3,2023-01-01 10:00:00,0.1,5.0,United Kingdom\n"
+    assert rows_of(topic.read().select("msg_value")) == [(record,)]
+
+
+def test_export_refuses_a_folder_of_other_files(spark, data_dirs, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        export_workbook(read_table(spark, data_dirs["uniform"], "workbook_rows"), str(tmp_path))
+
+
+def test_path_without_files_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_file_lines(spark, str(tmp_path))
 
 
 def test_files_are_read_line_by_line_across_splits(spark, settings_of, tmp_path):
@@ -109,3 +125,18 @@ def test_kafka_topic_starts_at_the_earliest_offset_unless_told(spark):
     assert later.source_options()["startingOffsets"] == "latest"
     with pytest.raises(ValueError, match="number of partitions"):
         publish_file_lines(one_long_file(spark, 1), later)
+
+
+def test_kafka_topic_can_start_above_the_stored_offsets(spark):
+    topic = KafkaTopic(spark, "broker.invalid:9092", "sales", partitions=4)
+    starts = topic.starting_after({0: 41, 2: 2**40, -1: 7}).source_options()["startingOffsets"]
+    assert json.loads(starts) == {"sales": {"0": 42, "1": -2, "2": 2**40 + 1, "3": -2}}
+    assert topic.starting_after({}).source_options()["startingOffsets"] == "earliest"
+
+
+def test_files_reach_a_topic_of_one_partition_through_many_tasks(spark, settings_of):
+    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    payloads = spark.range(800).selectExpr("id % 8 AS file_id", "id AS line_no", "'x' AS payload")
+    placed = place_in_order(payloads, ["file_id", "line_no"], 1)
+    tasks = set(rows_of(placed.selectExpr("file_id", "spark_partition_id()")))
+    assert len(tasks) == 8 and len({task for _, task in tasks}) >= 6

@@ -5,8 +5,10 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from tests.support import assert_same_rows, rows_of, run_sql, table_rows
+from tests.awkward_data import envelope
+from tests.support import assert_same_rows, frame, rows_of, run_sql, table_rows
 from tillstream.clustering.saved import load_model
 from tillstream.jobs import maintenance
 from tillstream.jobs.intake import CONFORMED_LINES, scan_file_lines
@@ -14,7 +16,7 @@ from tillstream.jobs.rebuilding import load_workbook
 from tillstream.jobs.reconciliation import REPAIR_LIST, reconcile
 from tillstream.jobs.segments import SCALED_MODEL, fit_scaled_lines
 from tillstream.plans import processing_sql, serving_sql, streams_sql
-from tillstream.schemas import KEY
+from tillstream.schemas import ENVELOPE, KEY
 from tillstream.sources.database import session_database
 from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.serving import ServingTables
@@ -46,9 +48,9 @@ def filled_tables(request, spark, dirty, tmp_path) -> ServingTables:
 
 def test_live_stream_stores_and_learns_each_message_once(spark, dirty, tmp_path):
     topic = replace(recorded_topic(spark, dirty), options={"maxFilesPerTrigger": "1"})
-    tables = ServingTables.in_folder(spark, str(tmp_path / "tables"))
+    tables = ServingTables.in_database(spark, session_database(spark), str(tmp_path / "tables"))
     state = str(tmp_path / "state")
-    feed = LiveFeed(topic.stream(), 1, stop_when=lambda query: len(query.recentProgress) >= 3)
+    feed = LiveFeed(topic.stream(), 1, until=StreamingQuery.processAllAvailable)
     process_stream(feed, tables, state, late_redeliveries=True)
 
     ledger = run_sql(f"SELECT sum(COLUMNS(*)) FROM ({streams_sql.MESSAGE_LEDGER})", dirty)
@@ -65,10 +67,22 @@ def test_live_stream_stores_and_learns_each_message_once(spark, dirty, tmp_path)
 
 def test_catching_up_again_adds_nothing(spark, dirty, filled_tables, model, tmp_path):
     expected = run_sql(processing_sql.CAUGHT_UP_TABLES, dirty)
+    rejects = []
     for state in ("state", "state", "lost-state"):
         feed = ReplayFeed.by_interval(recorded_topic(spark, dirty).read())
         process_stream(feed, filled_tables, str(tmp_path / state), start_model=model)
         assert_same_rows(filled_tables.read(), expected)
+        rejects.append(rows_of(filled_tables.rejects.read()))
+    assert rejects[0] == rejects[1] == rejects[2] != []
+
+
+def test_reject_above_the_stored_offsets_is_kept_once(spark, tmp_path):
+    without_country = envelope(b"0,1,2,MUG,3,2023-01-01 10:00:00,0.1,5.0,\n")
+    feed = ReplayFeed.by_interval(frame(spark, ENVELOPE, [without_country | dict.fromkeys(KEY, 0)]))
+    tables = ServingTables.in_folder(spark, str(tmp_path / "tables"))
+    for state in ("state", "lost-state"):
+        process_stream(feed, tables, str(tmp_path / state))
+    assert rows_of(tables.rejects.read().select("reason")) == [("null_country",)]
 
 
 def test_live_stream_takes_over_stored_tables_too(spark, dirty, tmp_path):

@@ -1,16 +1,20 @@
 """Properties of the physical plans on which running at scale depends."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from tests.support import assert_same_rows
+from tillstream.operators import offsets
 from tillstream.operators.conform import conform
+from tillstream.operators.encoding import place_anywhere, stored_line_payloads
 from tillstream.operators.joins import attach_stored_labels
 from tillstream.operators.parsing import distinct_messages
 from tillstream.plans import analytics, audits, ingest, messages, offline_models, online_models
 from tillstream.schemas import KEY, MAX_LENGTHS
-from tillstream.sources.shop_data import read_table
+from tillstream.sources.shop_data import read_table, stored_lines
+from tillstream.sources.topics import to_kafka
 from tillstream.streaming.processor import routed_lines
 
 LAZY_QUERIES = [
@@ -59,6 +63,28 @@ def test_a_batch_is_shuffled_once_and_each_message_split_once(spark, data_dirs,
     assert "ReadSchema: struct<src_partition:bigint,src_offset:bigint,msg_value:binary>" in plan
 
 
+def test_stored_lines_are_published_without_a_shuffle(spark, data_dirs, plan_of):
+    payloads = stored_line_payloads(stored_lines(spark, data_dirs["sf0.001"]))
+    assert "Exchange" not in plan_of(to_kafka(place_anywhere(payloads, 4)))
+
+
+def test_stored_offsets_are_skipped_in_the_scan(spark, data_dirs, plan_of):
+    deliveries = read_table(spark, data_dirs["sf0.001"], "topic_messages")
+    unread = deliveries.where(offsets.is_beyond({0: 41, 3: 7}))
+    [pushed] = re.findall("PushedFilters.*", plan_of(unread))
+    assert "And(EqualTo(src_partition,3),GreaterThan(src_offset,7))" in pushed
+
+
+def test_messages_are_picked_by_key_before_any_shuffle(spark, data_dirs, plan_of, monkeypatch):
+    deliveries = read_table(spark, data_dirs["sf0.001"], "topic_messages")
+    stored = read_table(spark, data_dirs["sf0.001"], "other_lines")
+    picked = offsets.with_keys_of(deliveries, stored)
+    assert ") Exchange" not in plan_of(picked)
+    assert_same_rows(picked, deliveries.join(stored, KEY, "semi"))
+    monkeypatch.setattr(offsets, "BROADCAST_WORDS", 0)
+    assert_same_rows(offsets.with_keys_of(deliveries, stored), picked)
+
+
 def test_labelling_needs_no_shuffle_and_filters_in_the_scan(spark, data_dirs, plan_of):
     plan = plan_of(online_models.kmeans_predict(spark, data_dirs["sf0.001"]))
     assert "Exchange" not in plan

@@ -4,17 +4,26 @@ import time
 
 import pytest
 
-from tillstream.runtime import cached, collect_bounded, concurrently
+from tillstream.runtime import cached, collect_bounded, concurrently, tuned_session
 
 
-def test_cache_and_its_settings_end_with_the_block_even_on_an_error(spark, settings_of):
-    settings_of({"spark.sql.inMemoryColumnarStorage.compressed": "true"})
+def test_cache_changes_no_setting_and_ends_with_the_block_even_on_an_error(spark):
     before = spark.conf.getAll
-    with pytest.raises(KeyError), cached(spark.range(100).distinct().repartition("id")) as rows:
-        assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
-        assert spark.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
+    with pytest.raises(KeyError), cached(spark.range(100).distinct()) as rows:
+        assert rows.storageLevel.useMemory
+        assert spark.conf.getAll == before
         raise KeyError
     assert not rows.storageLevel.useMemory
+
+
+def test_tuned_session_keeps_the_choices_of_its_origin_and_leaves_that_alone(spark, settings_of):
+    settings_of({"spark.sql.inMemoryColumnarStorage.compressed": "true"})
+    before = spark.conf.getAll
+    tuned = tuned_session(spark)
+    with cached(tuned.range(100).distinct().repartition("id")) as rows:
+        assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
+    assert "RocksDB" in tuned.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert before.items() <= tuned.conf.getAll.items()
     assert spark.conf.getAll == before
 
 

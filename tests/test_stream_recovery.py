@@ -1,5 +1,6 @@
 """Streams give the same results however their input is batched and wherever they are stopped."""
 
+from datetime import timedelta
 from itertools import count
 from random import Random
 
@@ -7,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_data
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 from tests.test_plans_match_sql import STATEMENTS
 from tillstream.plans import messages, online_models, processing, streams
 from tillstream.sources.paths import SharedPath
 from tillstream.sources.shop_data import table_path
 from tillstream.sources.topics import FolderTopic
+from tillstream.streaming.feeds import ReplayFeed
 
 BY_ARRIVAL = [
     streams.stream_score_lines,
@@ -24,6 +26,7 @@ BY_ARRIVAL = [
 BY_RECORDED_BATCH = [
     processing.retail_stream_to_serving,
     processing.retail_stream_snapshot,
+    processing.retail_stream_legacy,
     streams.micro_batch_fan_out,
     online_models.streaming_kmeans,
     online_models.streaming_kmeans_per_country,
@@ -88,3 +91,30 @@ def test_stream_takes_up_messages_that_arrive_while_it_is_stopped(spark, tmp_pat
         awkward_data.write_tables({"topic_messages": arrived}, tmp_path / "data", files=1)
         result = query(spark, data_dir)
     assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
+
+
+@pytest.mark.parametrize("query", BY_RECORDED_BATCH, ids=lambda query: query.__name__)
+def test_replay_takes_up_batches_that_arrive_while_it_is_stopped(spark, tmp_path, query):
+    tables = awkward_data.dirty(seed=12)
+    middle = sorted({line["batch_no"] for line in tables["pending_lines"]})[2]
+    early = {
+        "topic_messages": lambda row: row["broker_ts"] < awkward_data.SEND_TIME + timedelta(0, 30),
+        "pending_lines": lambda row: row["batch_no"] < middle,
+    }
+    for is_first in (True, False):
+        arrived = {
+            name: [row for row in tables[name] if is_early(row) == is_first]
+            for name, is_early in early.items()
+        }
+        assert all(arrived.values())
+        data_dir = awkward_data.write_tables(arrived, tmp_path / "data", files=1)
+        result = query(spark, data_dir)
+    assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
+
+
+def test_late_rows_of_a_finished_batch_become_a_further_batch(spark, tmp_path):
+    seen = []
+    for count in (4, 5, 5):
+        feed = ReplayFeed.by_batch_no(spark.range(count).selectExpr("id", "id % 2 * 10 AS batch_no"))
+        feed.run(lambda rows, number: seen.append((number, rows_of(rows.select("id")))), str(tmp_path))
+    assert seen == [(0, [(0,), (2,)]), (10, [(1,), (3,)]), (11, [(4,)])]

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 from itertools import product
+from threading import Barrier
 from types import SimpleNamespace
 
 import duckdb
@@ -13,6 +14,7 @@ from tests.support import frame, rows_of
 from tillstream.runtime import small_frame
 from tillstream.schemas import LONG, OTHER_LINES, TEXT, schema_of
 from tillstream.sources.database import (
+    Client,
     Database,
     DatabaseTable,
     create_statement,
@@ -21,7 +23,7 @@ from tillstream.sources.database import (
 )
 from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.sources.paths import run_folder, shared_folder
+from tillstream.sources.paths import SharedPath, run_folder, shared_folder
 
 COUNTS = schema_of(name=TEXT, seen=LONG)
 
@@ -104,23 +106,49 @@ def test_split_write_completes_a_half_written_batch(spark, tmp_path):
     assert [offsets_of(table) for table in tables.values()] == [[1], [2], []]
 
 
-def test_keyed_table_counts_each_batch_once_across_compactions(spark, tmp_path):
-    add = [F.sum("seen").alias("seen")]
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], add, compact_after=2)
-    batches = [["a", None], ["b"], ["a", ""], [None], ["a", "b"]]
-    for batch_no, names in enumerate(batches):
-        for _ in range(2):
-            table.upsert(small_frame(spark, [(name, 1) for name in names], COUNTS), batch_no)
-    assert dict(rows_of(table.read())) == {"a": 3, "b": 2, "": 1, None: 2}
-    wanted = small_frame(spark, [("a",), (None,)], schema_of(name=TEXT))
-    assert dict(rows_of(table.lookup(wanted, as_of=3))) == {"a": 2, None: 2}
-
-
-def test_keyed_table_lets_the_latest_row_win_by_default(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], compact_after=2)
-    for batch_no, row in enumerate([("a", 9), ("b", 1), ("a", 2), ("b", None)], start=8):
-        table.upsert(small_frame(spark, [row], COUNTS), batch_no)
-    assert rows_of(table.read()) == [("a", 2), ("b", None)]
+def test_one_corrected_key_rewrites_one_file(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "a table"), OTHER_LINES)
+    for batch_no in range(4):
+        table.append(lines(spark, *range(10 * batch_no, 10 * batch_no + 10)).coalesce(1), batch_no)
+    for offset in (12, 35):
+        before = set(table.read().inputFiles())
+        table.exchange(lines(spark, offset), lines(spark, offset, country="corrected"))
+        after = set(table.read().inputFiles())
+        assert len(before - after) == len(after - before) == 1
+        assert table.read(table.own_parts()).count() == 10
+    assert offsets_of(table) == list(range(40))
+    table.compact()
+    assert table.linked_parts() == []
+    assert rows_of(table.read().where("country = 'corrected'").select("src_offset")) == [(12,), (35,)]
+
+
+def test_keyed_table_lets_the_latest_row_win_across_merges_and_repeats(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], merge_after=2)
+    batches = [[("a", 9), (None, 1)], [("b", 1)], [("a", 2), ("", 1)], [(None, 2)], [("b", None)]]
+    for batch_no, rows in enumerate(batches, start=8):
+        table.upsert(small_frame(spark, rows, COUNTS), batch_no)
+        table.upsert(small_frame(spark, [("repeat", 0)], COUNTS), batch_no)
+    expected = {"a": 2, "b": None, "": 1, None: 2}
+    assert dict(rows_of(table.read())) == expected
+    # The second merge took only the two batches since the first.
+    assert spark.read.parquet(str(tmp_path / "v00000002/batch-merged")).count() == 3
+    table.compact()
+    assert dict(rows_of(table.read())) == expected
+
+
+def test_large_load_is_moved_in_ranges_over_several_connections(spark, database_table, monkeypatch):
+    execute, together = Client.execute, Barrier(4, timeout=60)
+
+    def execute_side_by_side(client, *statements, **options):
+        if statements[0].startswith("INSERT"):
+            together.wait()
+        execute(client, *statements, **options)
+
+    monkeypatch.setattr(Client, "execute", execute_side_by_side)
+    database_table.replace(lines(spark, *range(7000)).coalesce(1))
+    database_table.insert_new(lines(spark, *range(3000, 10_000), country="later"))
+    counts = database_table.read().groupBy("country").count()
+    assert dict(rows_of(counts)) == {None: 7000, "later": 3000}
 
 
 def test_database_keeps_the_first_write_and_shrugs_off_a_repeated_task(spark, database_table):
@@ -191,6 +219,20 @@ def test_session_settings_name_the_database_and_credentials_stay_out_of_logs(spa
     assert statement.endswith("PRIMARY KEY (src_partition, src_offset))")
 
 
+@pytest.mark.parametrize("options", ["", "?sslMode=trust"])
+def test_mariadb_gets_the_dialect_of_spark_that_quotes_its_names_rightly(spark, options):
+    database = Database(f"jdbc:mariadb://db.invalid/shop{options}")
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+    assert dialect.quoteIdentifier("a") == "`a`"
+    assert database.url.count("?") == 1 and database.url.endswith("permitMysqlScheme")
+
+
+def test_no_embedded_database_is_made_in_a_remote_folder(spark, monkeypatch):
+    monkeypatch.setattr(SharedPath, "qualified", lambda path: f"hdfs://store.invalid{path}")
+    with pytest.raises(ValueError, match="jdbc.url"):
+        session_database(spark)
+
+
 def test_runs_work_in_the_folder_that_the_session_names(spark):
     assert run_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert run_folder(spark, "x") != run_folder(spark, "x")
@@ -199,6 +241,7 @@ def test_runs_work_in_the_folder_that_the_session_names(spark):
 def test_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
-    assert session_database(cluster) is None
+    with pytest.raises(ValueError, match="jdbc.url"):
+        session_database(cluster)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillstream.cli.commands import COMMANDS
+from tillstream.runtime import tuned_session
 
 
 def build_parser() -> ArgumentParser:
@@ -22,9 +23,9 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in the session that Spark's launcher provides."""
+    """Run one command with the settings of the session that Spark's launcher provides."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tillstream {given.command}").getOrCreate()
-    given.run(spark, given)
+    given.run(tuned_session(spark), given)

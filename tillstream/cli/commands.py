@@ -7,8 +7,11 @@ from pyspark.sql import SparkSession
 
 from tillstream.cli import options
 from tillstream.cli.options import (
+    add_clock,
     add_clustering,
+    add_dialect,
     add_home,
+    add_legacy_tables,
     add_mode,
     add_model,
     add_pending,
@@ -24,14 +27,18 @@ from tillstream.clustering import offline
 from tillstream.clustering.evaluation import model_from_labels
 from tillstream.clustering.saved import save_models
 from tillstream.jobs import intake, maintenance, producers, rebuilding, reconciliation, segments
+from tillstream.jobs.legacy_import import import_legacy_lines
+from tillstream.jobs.live_load import publish_and_process
 from tillstream.plans.catalog import named_queries
 from tillstream.reports.data_quality import audit_files
 from tillstream.schemas import HOME_LINES, OTHER_LINES, WORKBOOK_ROWS
 from tillstream.sources.folder_table import FolderTable
+from tillstream.sources.legacy_tables import LEGACY_HOME_LINES, LEGACY_OTHER_LINES, LegacyTable
+from tillstream.sources.paths import with_source_file
 from tillstream.sources.sales_files import export_workbook, read_file_lines
 from tillstream.sources.serving import ServingTables
 from tillstream.streaming import learning, routing, totals
-from tillstream.streaming.processor import ProcessorSettings, process_stream
+from tillstream.streaming.processor import ProcessorSettings, process_stream, stored_offsets
 
 _KEPT_TABLES = {
     "market-totals": totals.keep_market_totals,
@@ -41,7 +48,7 @@ _KEPT_TABLES = {
 
 
 def export(spark: SparkSession, given: Namespace) -> None:
-    """Write the workbook as indexed CSV files, and print the folder that holds them."""
+    """Write the workbook as indexed CSV files in place of an earlier export, and print the folder."""
     print(export_workbook(spark.read.schema(WORKBOOK_ROWS).parquet(given.workbook), given.output))
 
 
@@ -66,16 +73,36 @@ def republish(spark: SparkSession, given: Namespace) -> None:
 
 def process(spark: SparkSession, given: Namespace) -> None:
     """Stream the topic into the serving tables, clustering the home lines on the way."""
+    tables, settings = options.tables(spark, given, given.dialect), _settings(given, given.mode)
     process_stream(
-        options.topic_feed(spark, given),
-        options.tables(spark, given),
+        options.topic_feed(spark, given, after=stored_offsets(tables, given.state, settings)),
+        tables,
         given.state,
-        ProcessorSettings(given.home_country, options.clustering(given), given.mode),
+        settings,
         start_model=options.model(spark, given) if given.models else None,
         late_redeliveries=not (given.brokers or given.replay),
     )
 
 
+def live(spark: SparkSession, given: Namespace) -> None:
+    """Publish sales files in instalments while the processor stores them, until all are stored."""
+    file_lines, topic = read_file_lines(spark, given.files), options.topic(spark, given)
+    tables = options.tables(spark, given, given.dialect)
+    publish_and_process(file_lines, topic, tables, given.state, _settings(given), given.seconds)
+
+
+def import_legacy(spark: SparkSession, given: Namespace) -> None:
+    """Import the legacy tables, with their message keys from the topic, and show the outcomes."""
+    database = options.database(given)
+    home = LegacyTable(spark, database, given.legacy_home_table, LEGACY_HOME_LINES).read()
+    other = LegacyTable(spark, database, given.legacy_other_table, LEGACY_OTHER_LINES).read()
+    in_folders = ServingTables.in_folder(spark, given.tables)
+    tables = in_folders if given.to_folders else options.tables(spark, given)
+    deliveries = options.topic(spark, given).read()
+    imported = import_legacy_lines(home, other, deliveries, tables, given.home_country)
+    imported.groupBy("target", "outcome").count().show()
+
+
 def rebuild(spark: SparkSession, given: Namespace) -> None:
     """Replace the serving tables by the whole topic, processed as one batch."""
     topic, tables = options.topic(spark, given), options.tables(spark, given)
@@ -99,7 +126,7 @@ def load_tables(spark: SparkSession, given: Namespace) -> None:
 
 def scan(spark: SparkSession, given: Namespace) -> None:
     """Read both serving tables as one data set."""
-    options.deliver(options.tables(spark, given).read(), given)
+    options.deliver(options.tables(spark, given, given.dialect).read(), given)
 
 
 def append(spark: SparkSession, given: Namespace) -> None:
@@ -139,9 +166,14 @@ def relabel(spark: SparkSession, given: Namespace) -> None:
 
 def compact(spark: SparkSession, given: Namespace) -> None:
     """Rewrite folder tables, of which a long stream has made many small files, as large ones."""
-    tables = ServingTables.in_folder(spark, given.tables)
+    tables = ServingTables.in_folder(spark, given.tables, given.dialect)
     for table in (tables.home, tables.other):
-        table.replace(table.read().hint("rebalance"))
+        table.compact()
+
+
+def compact_kept(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite a table of running totals as its current rows only, while its stream is stopped."""
+    totals.kept_table(spark, given.table, given.output).compact()
 
 
 def refit(spark: SparkSession, given: Namespace) -> None:
@@ -188,7 +220,8 @@ def fan_out(spark: SparkSession, given: Namespace) -> None:
 
 def train(spark: SparkSession, given: Namespace) -> None:
     """Stream pending lines into online models of home lines, all markets or home customers."""
-    job = options.pending_feed(spark, given), given.output, given.state, options.clustering(given)
+    feed = options.pending_feed(spark, given).map(with_source_file)
+    job = feed, given.output, given.state, options.clustering(given)
     if given.subject == "markets":
         learning.train_market_models(*job)
     elif given.subject == "customers":
@@ -202,6 +235,10 @@ def query(spark: SparkSession, given: Namespace) -> None:
     options.deliver(named_queries()[given.name](spark, given.data), given)
 
 
+def _settings(given: Namespace, mode: str = "append") -> ProcessorSettings:
+    return ProcessorSettings(given.home_country, options.clustering(given), mode, given.dialect)
+
+
 _PROCESSING = add_tables, add_home, add_clustering
 _OPTIONAL_MODEL = partial(add_model, required=False)
 _FILES = option("files", "a sales file, or a folder or pattern of them")
@@ -212,17 +249,20 @@ COMMANDS = {
     check_files: [_FILES, _OUTPUT],
     publish: [_FILES, add_topic],
     republish: [add_tables, add_home, add_topic],
-    process: [add_topic, *_PROCESSING, add_mode, _OPTIONAL_MODEL, add_stream],
+    process: [add_topic, *_PROCESSING, add_mode, add_dialect, _OPTIONAL_MODEL, add_stream],
+    live: [_FILES, add_topic, *_PROCESSING, add_dialect, add_clock],
+    import_legacy: [add_legacy_tables, add_topic, add_tables, add_home],
     rebuild: [add_topic, *_PROCESSING, option("models", "folder to save the model in")],
     load_workbook: [add_workbook, *_PROCESSING, option("work", "folder for files, log and model")],
     load_tables: [option("home", "Parquet table"), option("other", "Parquet table"), add_tables],
-    scan: [add_tables, add_result],
+    scan: [add_tables, add_dialect, add_result],
     append: [add_pending, add_tables, add_home, add_mode, option("quarantine", "for unfit lines")],
     upsert: [add_pending, add_tables, add_home, add_model, option("intake", "for checked lines")],
     reconcile: [add_topic, add_tables, add_home, _OUTPUT],
     repair: [add_topic, add_tables, add_home, add_model],
     relabel: [add_tables, add_model],
-    compact: [option("tables", "folder of the serving tables")],
+    compact: [option("tables", "folder of the serving tables"), add_dialect],
+    compact_kept: [choice("table", totals.KEPT_TABLES), option("output", "the table's folder")],
     refit: [add_tables, _OPTIONAL_MODEL, _OUTPUT],
     segment: [add_tables, _OUTPUT],
     archive: [add_topic, _OUTPUT, add_stream],

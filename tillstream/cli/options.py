@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.clustering.model import Model, OnlineSettings
 from tillstream.clustering.saved import CURRENT, load_model, read_saved_models
-from tillstream.schemas import BATCH_SECONDS, HOME_COUNTRY, PENDING_LINES, TOPIC_NAME
+from tillstream.schemas import BATCH_SECONDS, DIALECTS, HOME_COUNTRY, PENDING_LINES, TOPIC_NAME
 from tillstream.sources.database import Database
 from tillstream.sources.paths import stream_parquet
 from tillstream.sources.serving import WRITE_MODES, ServingTables
@@ -77,13 +77,30 @@ def add_tables(parser: ArgumentParser) -> None:
     group.add_argument("--other-table", default="other_lines", help="its name in the database")
 
 
-def tables(spark: SparkSession, given: Namespace) -> ServingTables:
+def database(given: Namespace) -> Database:
     if not given.jdbc_url:
-        return ServingTables.in_folder(spark, given.tables)
+        raise SystemExit("this command needs --jdbc-url")
     credentials = given.jdbc_user, os.environ.get(PASSWORD_VARIABLE)
-    database = Database(given.jdbc_url, *credentials, given.jdbc_class, given.connections)
+    return Database(given.jdbc_url, *credentials, given.jdbc_class, given.connections)
+
+
+def tables(spark: SparkSession, given: Namespace, dialect: str = "quoted") -> ServingTables:
+    if not given.jdbc_url:
+        return ServingTables.in_folder(spark, given.tables, dialect)
     names = given.home_table, given.other_table
-    return ServingTables.in_database(spark, database, given.tables, *names)
+    return ServingTables.in_database(spark, database(given), given.tables, *names, dialect)
+
+
+def add_dialect(parser: ArgumentParser) -> None:
+    meaning = "legacy: split at every comma, with integer identifiers and a float price"
+    parser.add_argument("--dialect", choices=DIALECTS, default=DIALECTS[0], help=meaning)
+
+
+def add_legacy_tables(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("legacy tables, in the database of --jdbc-url")
+    group.add_argument("--legacy-home-table", required=True)
+    group.add_argument("--legacy-other-table", required=True)
+    group.add_argument("--to-folders", action="store_true", help="import into --tables instead")
 
 
 def add_model(parser: ArgumentParser, required: bool = True) -> None:
@@ -104,25 +121,30 @@ def add_clustering(parser: ArgumentParser) -> None:
     group.add_argument("--k", type=int, default=OnlineSettings.k, help="number of clusters")
     group.add_argument("--decay", type=float, default=OnlineSettings.decay, help="per batch")
     group.add_argument("--seed", type=int, default=OnlineSettings.seed, help="of the first centres")
+    group.add_argument("--features", nargs="+", default=OnlineSettings.features, metavar="COLUMN")
 
 
 def clustering(given: Namespace) -> OnlineSettings:
-    return OnlineSettings(given.k, given.decay, given.seed)
+    return OnlineSettings(given.k, given.decay, given.seed, tuple(given.features))
+
+
+def add_clock(parser: ArgumentParser) -> None:
+    parser.add_argument("--state", required=True, help="folder to resume from after a stop")
+    parser.add_argument("--seconds", type=int, default=BATCH_SECONDS, help="interval of batches")
 
 
 def add_stream(parser: ArgumentParser) -> None:
-    group = parser.add_argument_group("stream")
-    group.add_argument("--state", required=True, help="folder to resume from after a stop")
-    group.add_argument("--seconds", type=int, default=BATCH_SECONDS, help="interval of batches")
-    schedule = group.add_mutually_exclusive_group()
+    add_clock(parser)
+    schedule = parser.add_mutually_exclusive_group()
     schedule.add_argument("--once", action="store_true", help="work off what is there, and stop")
     schedule.add_argument("--replay", action="store_true", help="batch as recorded, and stop")
 
 
-def topic_feed(spark: SparkSession, given: Namespace) -> Feed:
+def topic_feed(spark: SparkSession, given: Namespace, after: dict[int, int] | None = None) -> Feed:
+    source = topic(spark, given).starting_after(after or {})
     if given.replay:
-        return ReplayFeed.by_interval(topic(spark, given).read(), given.seconds)
-    return _live_feed(topic(spark, given).stream(), given)
+        return ReplayFeed.by_interval(source.read(), given.seconds)
+    return _live_feed(source.stream(), given)
 
 
 def pending(spark: SparkSession, given: Namespace) -> DataFrame:

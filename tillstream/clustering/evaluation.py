@@ -1,9 +1,10 @@
 """Assess models and stored labels, and recover a model from the labels alone."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ from tillstream.clustering.model import (
     total_points,
 )
 from tillstream.clustering.saved import MAX_CENTERS, center_index
-from tillstream.runtime import cached, collect_bounded, concurrently, small_frame
+from tillstream.runtime import collect_bounded, concurrently, small_frame
 from tillstream.schemas import DOUBLE, FEATURES, INT, LONG, TEXT, schema_of
+from tillstream.sources.folder_table import FolderTable
+from tillstream.sources.paths import SharedPath, run_folder, write_slices
 
-MAX_SWEPT_BATCHES = 100_000
+SWEEP_ROWS_PER_WRITE = 10_000
 
 _SWEEP = schema_of(
     decay=DOUBLE,
@@ -97,34 +100,36 @@ def sweep_decays(
     """Replay the batches under each decay; report the cost of each before and after its step.
 
     The cost before is that on unseen data, the one to compare. Only lines for which ``trains``
-    holds are points, but every ``batch_no`` is a step. The lines are scanned once, and all decays
-    share each pass over a batch's distinct points.
+    holds are points, but every ``batch_no`` is a step. The lines are scanned once and their
+    distinct points laid out by batch, so a pass reads one batch, and all decays share it. The
+    results are written out as they come, for any number of batches.
     """
     spark, features = lines.sparkSession, settings.features
     masked = lines.select("batch_no", *(F.when(trains, F.col(f)).alias(f) for f in features))
     counted = masked.groupBy("batch_no", *features).agg(F.count("*").alias(COPIES))
-    with cached(counted.sortWithinPartitions("batch_no")) as points:
-        batches = points.select("batch_no").distinct()
-        numbers = sorted(row[0] for row in collect_bounded(batches, MAX_SWEPT_BATCHES, "batches"))
-
-        def score(models: list[Model], wanted: list[int]) -> list:
-            passes = (
-                partial(tally, points.where(f"batch_no = {number}"), models, features)
-                for number in wanted
-            )
-            return concurrently(spark, *passes)
-
-        rows, models = [], [settings.seeded_model()] * len(decays)
-        upcoming = score(models, numbers[:1])
-        for place, batch_no in enumerate(numbers):
+    folder = SharedPath(spark, run_folder(spark, "decay-sweep"))
+    slices = write_slices(counted, F.col("batch_no"), folder / "points")
+
+    def score(models: list[Model], wanted: list[tuple[int, str]]) -> list:
+        paths = (str(folder / "points" / name) for _, name in wanted)
+        batches = (spark.read.schema(counted.schema).parquet(path) for path in paths)
+        return concurrently(spark, *(partial(tally, batch, models, features) for batch in batches))
+
+    def costs() -> Iterator[tuple]:
+        models = [settings.seeded_model()] * len(decays)
+        upcoming = score(models, slices[:1])
+        for place, (batch_no, _) in enumerate(slices):
             [before] = upcoming
             models = list(map(decayed_step, models, before, decays))
-            after, *upcoming = score(models, numbers[place : place + 2])
+            after, *upcoming = score(models, slices[place : place + 2])
             for decay, model, old, new in zip(decays, models, before, after):
                 weight = sum(cluster.weight for cluster in model)
-                costs = total_cost(old), total_cost(new)
-                rows.append((decay, batch_no, total_points(old), *costs, weight))
-    return small_frame(spark, rows, _SWEEP)
+                yield decay, batch_no, total_points(old), total_cost(old), total_cost(new), weight
+
+    results = FolderTable(spark, str(folder / "costs"), _SWEEP)
+    for number, rows in enumerate(batched(costs(), SWEEP_ROWS_PER_WRITE)):
+        results.append(small_frame(spark, rows, _SWEEP).coalesce(1), number)
+    return results.read()
 
 
 def silhouettes(home: DataFrame) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tillstream.operators.encoding import file_line_payloads, place_in_order, stored_line_payloads
+from tillstream.operators.encoding import (
+    file_line_payloads,
+    place_anywhere,
+    place_in_order,
+    stored_line_payloads,
+)
 from tillstream.schemas import HOME_COUNTRY
 from tillstream.sources.topics import Topic
 
@@ -10,11 +15,10 @@ from tillstream.sources.topics import Topic
 def publish_file_lines(file_lines: DataFrame, topic: Topic) -> None:
     """Publish every line below a header. Within a partition, a file's lines keep their order."""
     payloads = file_line_payloads(file_lines)
-    topic.publish(place_in_order(payloads, ["file_id", "line_no"], topic.partitions_for(payloads)))
+    topic.publish(place_in_order(payloads, ["file_id", "line_no"], topic.partition_count()))
 
 
 def publish_stored_lines(stored: DataFrame, topic: Topic, home_country: str = HOME_COUNTRY) -> None:
     """Publish the serving tables' rows again, to replay history that has left the topic."""
     payloads = stored_line_payloads(stored, home_country)
-    former_place = ["stored_offset", "stored_partition", "target"]
-    topic.publish(place_in_order(payloads, former_place, topic.partitions_for(payloads)))
+    topic.publish(place_anywhere(payloads, topic.partition_count()))

@@ -10,9 +10,10 @@ from tillstream.clustering.saved import CURRENT, save_models
 from tillstream.operators.encoding import index_from_place, place_in_turn, record_payloads
 from tillstream.operators.parsing import distinct_messages
 from tillstream.operators.routing import home_market
-from tillstream.runtime import cached, concurrently, shuffle_partitions
+from tillstream.runtime import concurrently, shuffle_partitions
 from tillstream.schemas import KEY
 from tillstream.sources.folder_table import Versions
+from tillstream.sources.paths import run_folder
 from tillstream.sources.sales_files import export_workbook, read_export
 from tillstream.sources.serving import ServingTables
 from tillstream.sources.topics import FolderTopic, Topic
@@ -53,16 +54,24 @@ def load_workbook(
 def _rebuild(
     messages: DataFrame, tables: ServingTables, model_path: str, settings: ProcessorSettings
 ) -> None:
+    """Parse the messages once, into shared Parquet by destination, and go on from there.
+
+    Training then reads only the country and the features, and each table only its own share.
+    """
     spark, clustering = tables.spark, settings.clustering
+    routed = routed_lines(messages, 0, settings.home_country, settings.dialect)
+    folder = run_folder(spark, "parsed-lines")
+    routed.write.partitionBy("destination").parquet(folder)
+    lines = spark.read.schema(routed.schema).parquet(folder)
+
     seeded = clustering.seeded_model()
-    with cached(routed_lines(messages, 0, settings.home_country)) as lines:
-        [tallies] = tally(home_market(lines, settings.home_country), [seeded], clustering.features)
-        model = decayed_step(seeded, tallies, clustering.decay)
-        home, other, rejects = split_for_serving(lines, model, settings)
-        concurrently(
-            spark,
-            partial(tables.home.replace, home),
-            partial(tables.other.replace, other),
-            partial(tables.rejects.replace, rejects),
-            partial(save_models, spark, {CURRENT: model}, model_path),
-        )
+    [tallies] = tally(home_market(lines, settings.home_country), [seeded], clustering.features)
+    model = decayed_step(seeded, tallies, clustering.decay)
+    home, other, rejects = split_for_serving(lines, model, settings)
+    concurrently(
+        spark,
+        partial(tables.home.replace, home),
+        partial(tables.other.replace, other),
+        partial(tables.rejects.replace, rejects),
+        partial(save_models, spark, {CURRENT: model}, model_path),
+    )

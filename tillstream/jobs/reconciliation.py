@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.csv_fields import utf8_text
-from tillstream.operators.offsets import highest_offsets, with_unread
-from tillstream.operators.parsing import parse_messages
+from tillstream.operators.offsets import highest_offsets, with_keys_of, with_unread
+from tillstream.operators.parsing import distinct_messages, parse_messages
 from tillstream.operators.routing import with_destination
 from tillstream.schemas import (
     HOME_COUNTRY,
@@ -46,12 +46,13 @@ def reconcile(
     """For each message: where it is ``expected``, where it is ``found``, and its ``status``.
 
     Missing, misplaced and changed messages are written to ``repair_list`` under ``path``, with
-    their payload, and the rest to ``in_order``. One shuffle by message key serves both the removal
-    of redeliveries and the two joins.
+    their payload, and the rest to ``in_order``. Stored rows that have left the topic are
+    filtered out before the joins.
     """
     spark = deliveries.sparkSession
     highest = highest_offsets(home.select(*KEY).union(other.select(*KEY)))
-    messages = deliveries.select(*KEY, "msg_value").dropDuplicates(KEY)
+    home, other = (with_keys_of(table, deliveries) for table in (home, other))
+    messages = distinct_messages(deliveries)
     lines = parse_messages(messages.withColumn("payload", F.col("msg_value")))
     compared = (
         with_destination(lines, home_country)

@@ -4,6 +4,7 @@ Sets of offsets are kept as 64-bit words, one row for up to 64 neighbouring offs
 nearly dense, so such a set is shuffled and stored at a fraction of the cost of its keys.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_lookup
 from tillstream.schemas import LONG, schema_of
+from tillstream.sources.paths import materialize
 
+BROADCAST_WORDS = 1_000_000
 WORD_KEY = ["src_partition", "word"]
 OFFSET_SET = schema_of(src_partition=LONG, word=LONG, bits=LONG)
 
@@ -43,12 +46,44 @@ def with_membership(rows: DataFrame, offsets: DataFrame, name: str) -> DataFrame
     return joined.selectExpr(*rows.columns, f"(zeroifnull(bits) & {_BIT}) <> 0 AS {name}")
 
 
+def with_values_of(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Join ``rows`` to the further columns of those words of ``offsets`` that hold their key."""
+    joined = rows.selectExpr("*", _WORD).join(offsets, WORD_KEY)
+    return joined.where(f"(bits & {_BIT}) <> 0").drop("word", "bits")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The ``rows`` whose message key doesn't occur in ``others``."""
     marked = with_membership(rows, offset_set(others), "is_shared")
     return marked.where("NOT is_shared").drop("is_shared")
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` whose message key occurs in ``others``, found before any of them is shuffled.
+
+    A set of few words is broadcast. Otherwise only the rows within the offset range that
+    ``others`` have in their partition go on to a join.
+    """
+    words = materialize(offset_set(others), "offset-words")
+    if words.count() <= BROADCAST_WORDS:
+        words = F.broadcast(words)
+    else:
+        ends = F.expr("min(word) AS first_word"), F.expr("max(word) AS last_word")
+        ranged = join_lookup(rows, words.groupBy("src_partition").agg(*ends), "src_partition")
+        word = F.shiftright("src_offset", _WORD_SHIFT)
+        is_within = word.between(F.col("first_word"), F.col("last_word"))
+        rows = ranged.where(is_within).select(rows.columns)
+    return with_membership(rows, words, "is_shared").where("is_shared").drop("is_shared")
+
+
+def is_beyond(highest: Mapping[int, int]) -> Column:
+    """Whether a message lies above its partition's offset, as a filter that a scan can apply."""
+    if not highest:
+        return F.lit(True)
+    above = (f"src_partition = {number} AND src_offset > {last}" for number, last in highest.items())
+    return ~F.col("src_partition").isin(list(highest)) | F.expr(" OR ".join(above))
+
+
 def highest_offsets(stored: DataFrame) -> DataFrame:
     """Per topic partition, the highest offset in ``stored`` as ``stored_offset``."""
     return stored.groupBy("src_partition").agg(F.max("src_offset").alias("stored_offset"))

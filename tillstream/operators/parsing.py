@@ -13,7 +13,9 @@ from tillstream.functions.csv_fields import (
     utf8_text,
     without_line_feeds,
 )
+from tillstream.operators.numbering import with_total_before
 from tillstream.schemas import KEY, LINE_COLUMNS
+from tillstream.sources.paths import materialize
 
 # Field 0 of a record is its row index.
 FIELD_POSITIONS = {name: position for position, name in enumerate(LINE_COLUMNS, start=1)}
@@ -55,6 +57,14 @@ def distinct_messages(deliveries: DataFrame, *carried: str) -> DataFrame:
     return deliveries.select(*KEY, "msg_value", *carried).distinct()
 
 
+def first_deliveries(stream: DataFrame, *carried: str) -> DataFrame:
+    """`distinct_messages` across all batches of a stream, whose state store remembers the keys.
+
+    A redelivery has no time limit, so no watermark expires them.
+    """
+    return stream.select(*KEY, "msg_value", *carried).dropDuplicates(KEY)
+
+
 def split_messages(messages: DataFrame) -> DataFrame:
     """Replace ``msg_value`` by ``fields``, its CSV fields, which is null if they can't be told."""
     return _with_fields(messages, _message_record()).drop("msg_value")
@@ -109,17 +119,35 @@ def parse_file_lines(file_lines: DataFrame) -> DataFrame:
 
 
 def rejoin_cut_records(file_lines: DataFrame) -> DataFrame:
-    """The records that one line feed within a quoted field cut in two, parsed whole.
+    """The records that line feeds within quoted fields cut into any number of ``pieces``, parsed.
+
+    The first and last piece have an odd number of quotes, and those between an even one. So every
+    run from one odd line to the next is tried, and counts if it makes a faultless record. A run
+    with a missing line number has lost a piece, and one around a line that is a faultless record
+    by itself comes from stray quotes; neither counts. ``line_no`` is that of the first piece.
 
-    Each half has an odd number of quotes. Only such lines are shuffled, to meet the line after
-    them, and a pair counts if it makes a faultless record. ``line_no`` is that of the first half.
+    Faultless lines are dropped before any shuffle, and only complete runs are gathered.
     """
-    halves = without_headers(file_lines).where(
-        """contains(line_text, '"') AND regexp_count(line_text, '"') % 2 = 1"""
+    faulty = parse_file_lines(without_headers(file_lines)).where("status <> 'ok'")
+    odd = F.expr("""regexp_count(line_text, '"') % 2 AS odd""")
+    faulty = materialize(faulty.select("file_id", "line_no", "line_text", odd), "faulty-lines")
+    # An odd line ends one run and begins the next.
+    pieces = with_total_before(faulty, ["file_id"], "line_no", F.col("odd"), "before").selectExpr(
+        "file_id", "explode(sequence(before, before + odd)) AS run", "line_no", "line_text", "odd"
     )
-    seconds = halves.selectExpr("file_id", "line_no - 1 AS line_no", "line_text AS rest")
-    joined = halves.join(seconds, ["file_id", "line_no"]).selectExpr(
-        "file_id", "line_no", "concat(line_text, rest) AS line_text"
+    run = ["file_id", "run"]
+    is_complete = F.expr("sum(odd) = 2 AND max(line_no) - min(line_no) + 1 = count(*) AS complete")
+    complete = pieces.groupBy(run).agg(is_complete).where("complete")
+    joined = (
+        pieces.join(complete, run, "semi")
+        .groupBy(run)
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"))
+        .selectExpr(
+            "file_id",
+            "lines[0].line_no AS line_no",
+            "size(lines) AS pieces",
+            "array_join(lines.line_text, '') AS line_text",
+        )
     )
     return parse_file_lines(joined).where("status = 'ok'").drop("status", "line_text")
 

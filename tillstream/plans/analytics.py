@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.clustering.saved import load_model
-from tillstream.reports import clusters, customers, serving
+from tillstream.reports import clusters, customers, returns, serving
 from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.paths import run_folder
 from tillstream.sources.shop_data import read_table
@@ -69,3 +69,8 @@ def market_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "other_lines"),
         load_model(read_table(spark, data_dir, "saved_models")),
     )
+
+
+def returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home return with the sale that it undoes, and what is left of that sale."""
+    return returns.trace_returns(read_table(spark, data_dir, "home_lines"))

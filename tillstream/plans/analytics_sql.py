@@ -137,3 +137,20 @@ shares AS (
     GROUP BY country, cluster_no)
 SELECT *, line_share / nullif(home_share, 0) AS lift FROM shares
 """
+
+TRACED_RETURNS = """
+WITH latest AS (
+    SELECT r.src_partition, r.src_offset, r.customer_id, r.stock_code, r.quantity, r.prediction,
+        s.src_partition AS sale_partition, s.src_offset AS sale_offset, s.invoice_date AS sale_date,
+        s.quantity AS sale_quantity, s.prediction AS sale_prediction
+    FROM (SELECT * FROM home_lines WHERE quantity < 0) r
+    LEFT JOIN (SELECT * FROM home_lines WHERE quantity > 0) s
+        ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code
+        AND s.invoice_date <= r.invoice_date
+    QUALIFY row_number() OVER (
+        PARTITION BY r.src_partition, r.src_offset
+        ORDER BY sale_date DESC, sale_partition DESC, sale_offset DESC) = 1)
+SELECT *, (sale_quantity + sum(quantity) OVER (PARTITION BY sale_partition, sale_offset))::BIGINT
+    AS net_quantity
+FROM latest
+"""

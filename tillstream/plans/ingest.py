@@ -6,7 +6,7 @@ from tillstream.jobs.intake import scan_file_lines
 from tillstream.jobs.producers import publish_file_lines, publish_stored_lines
 from tillstream.operators.parsing import rejoin_cut_records
 from tillstream.reports.data_quality import audit_files, profile_workbook
-from tillstream.schemas import KEY
+from tillstream.schemas import KEY, LONG, TEXT
 from tillstream.sources.paths import run_folder
 from tillstream.sources.sales_files import export_workbook, read_export
 from tillstream.sources.shop_data import read_table, stored_lines
@@ -43,11 +43,16 @@ def csv_cut_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejoin_cut_records(read_table(spark, data_dir, "csv_file_lines"))
 
 
+def multiline_cut_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the sales of the older files, whose cells often hold many lines."""
+    return rejoin_cut_records(read_table(spark, data_dir, "multiline_file_lines"))
+
+
 def csv_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales files line by line, and return the messages with their origin."""
     topic = FolderTopic(spark, run_folder(spark, "topic"))
     publish_file_lines(read_table(spark, data_dir, "csv_file_lines"), topic)
-    return topic.read_traced().selectExpr(
+    return topic.read_traced(file_id=LONG, line_no=LONG).selectExpr(
         "file_id", "line_no", "topic", "msg_key IS NOT NULL AS has_key", *_PAYLOAD, *KEY
     )
 
@@ -56,6 +61,6 @@ def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored lines again, and return each message with the key of its row."""
     topic = FolderTopic(spark, run_folder(spark, "topic"))
     publish_stored_lines(stored_lines(spark, data_dir), topic)
-    return topic.read_traced().selectExpr(
+    return topic.read_traced(target=TEXT, stored_partition=LONG, stored_offset=LONG).selectExpr(
         "target", "stored_partition AS src_partition", "stored_offset AS src_offset", *_PAYLOAD
     )

@@ -64,16 +64,28 @@ SELECT file_id, line_no,
 FROM indexed
 """
 
-REJOINED_RECORDS = f"""
-WITH pairs AS (
-    SELECT head.file_id, head.line_no, {fields_of("head.line_text || rest")} AS fields
-    FROM csv_file_lines head
-    JOIN (SELECT *, {_BARE_LINE} AS rest FROM csv_file_lines WHERE line_no <> 0) tail
-        ON tail.file_id = head.file_id AND tail.line_no = head.line_no + 1
-    WHERE head.line_no <> 0 AND len(string_split(head.line_text, '"')) % 2 = 0)
-SELECT file_id, line_no, try_cast(fields[1] AS BIGINT) AS row_id, {TYPED_FIELDS}
-FROM pairs WHERE len(fields) = 9 AND regexp_full_match(fields[1], '[0-9]{{1,18}}')
-"""
+
+def _rejoined(table: str) -> str:
+    is_faultless = "len(fields) = 9 AND regexp_full_match(fields[1], '[0-9]{1,18}')"
+    return f"""
+    WITH body AS (SELECT *, {fields_of(_BARE_LINE)} AS fields FROM {table} WHERE line_no <> 0),
+    runs AS (
+        SELECT file_id, line_no AS head,
+            lead(line_no) OVER (PARTITION BY file_id ORDER BY line_no) AS tail
+        FROM body WHERE len(string_split(line_text, '"')) % 2 = 0),
+    joined AS (
+        SELECT runs.file_id, head, count(*)::INTEGER AS pieces,
+            string_agg(line_text, '' ORDER BY line_no) AS line_text
+        FROM runs JOIN body ON body.file_id = runs.file_id AND line_no BETWEEN head AND tail
+        GROUP BY runs.file_id, head, tail
+        HAVING count(*) = tail - head + 1 AND count(*) FILTER ({is_faultless}) = 0)
+    SELECT file_id, head AS line_no, pieces, try_cast(fields[1] AS BIGINT) AS row_id, {TYPED_FIELDS}
+    FROM (SELECT *, {fields_of(_BARE_LINE)} AS fields FROM joined) WHERE {is_faultless}
+    """
+
+
+REJOINED_RECORDS = _rejoined("csv_file_lines")
+REJOINED_MULTILINE_RECORDS = _rejoined("multiline_file_lines")
 
 FILE_AUDIT = f"""
 WITH files AS (

@@ -10,9 +10,9 @@ from tillstream.clustering.per_group import cluster_rows
 from tillstream.clustering.saved import load_model, load_models, save_models, update_models
 from tillstream.operators.routing import home_market
 from tillstream.plans.streams import output_and_state
-from tillstream.runtime import small_frame
+from tillstream.runtime import small_frame, tuned_session
 from tillstream.schemas import DOUBLE, FEATURES, HOME_COUNTRY, INT, KEY, LONG, TEXT, schema_of
-from tillstream.sources.paths import run_folder
+from tillstream.sources.paths import run_folder, with_source_file
 from tillstream.sources.shop_data import read_table
 from tillstream.streaming import learning
 from tillstream.streaming.feeds import ReplayFeed
@@ -33,7 +33,7 @@ _UPDATED_MODELS = schema_of(
 
 def streaming_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry one online model through the batches of home lines, and return every version."""
-    feed = _pending_feed(spark, data_dir)
+    feed = _pending_feed(spark, data_dir, "source_file")
     history = learning.train_home_model(feed, *output_and_state(spark, "online-model"))
     return history.read().selectExpr("batch_no", "cluster_no", "points", *_CENTER_AND_WEIGHT)
 
@@ -49,9 +49,9 @@ def streaming_kmeans_per_country(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the home customers online, by their running mean quantity and price."""
-    feed = _pending_feed(spark, data_dir, "customer_id")
+    feed = _pending_feed(tuned_session(spark), data_dir, "customer_id")
     table = learning.segment_customers_online(feed, *output_and_state(spark, "online-segments"))
-    return table.read().drop("sum_quantity", "sum_price")
+    return table.opened_in(spark).read()
 
 
 def kmeans_decay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +90,5 @@ def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pending_feed(spark: SparkSession, data_dir: str, *columns: str) -> ReplayFeed:
-    pending = read_table(spark, data_dir, "pending_lines")
+    pending = with_source_file(read_table(spark, data_dir, "pending_lines"))
     return ReplayFeed.by_batch_no(pending.select("batch_no", "country", *FEATURES, *columns))

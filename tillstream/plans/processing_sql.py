@@ -18,11 +18,14 @@ from tillstream.plans.common_sql import (
     nearest,
 )
 from tillstream.plans.ingest_sql import EXPORTED_RECORDS
+from tillstream.plans.messages_sql import LEGACY_LINES
 
 _BATCH_BY_INTERVAL = f"dense_rank() OVER (ORDER BY {INTERVAL}) - 1 AS batch_no"
 
 
-def _processed(lines: str, start: str = SEEDED_START, key: str = KEY) -> str:
+def _processed(
+    lines: str, start: str = SEEDED_START, key: str = KEY, is_stored: str = FITS_DECLARATIONS
+) -> str:
     """The tables ``versions`` and ``served`` that the processor makes of numbered ``lines``."""
     return f"""
     WITH RECURSIVE lines AS MATERIALIZED ({lines}),
@@ -36,7 +39,7 @@ def _processed(lines: str, start: str = SEEDED_START, key: str = KEY) -> str:
         SELECT if({IS_HOME}, 'home', 'other') AS target, {key}, batch_no, {SALE},
             nullif(country, 'United Kingdom') AS country,
             if({IS_HOME}, {nearest("versions WHERE step = batch_no")}.label, NULL) AS prediction
-        FROM lines WHERE {FITS_DECLARATIONS})"""
+        FROM lines WHERE {is_stored})"""
 
 
 _STREAMED = _processed(f"SELECT *, {_BATCH_BY_INTERVAL} FROM {PARSED_MESSAGES}")
@@ -54,6 +57,15 @@ _LOADED_WORKBOOK = _processed(
     key="row_id",
 )
 
+_STREAMED_LEGACY = _processed(
+    f"""SELECT *, {_BATCH_BY_INTERVAL}
+    FROM (SELECT DISTINCT {KEY}, broker_ts FROM topic_messages)
+    LEFT JOIN ({LEGACY_LINES}) USING ({KEY})""",
+    is_stored="route <> 'lost'",
+)
+
+LEGACY_STREAMED_TABLES = f"{_STREAMED_LEGACY} SELECT * FROM served"
+
 STREAMED_TABLES = f"{_STREAMED} SELECT * FROM served"
 
 LAST_BATCH_TABLES = f"{STREAMED_TABLES} WHERE batch_no = (SELECT max(step) FROM steps)"

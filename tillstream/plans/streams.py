@@ -1,4 +1,7 @@
-"""Further streams beside the processor: routing, scoring and running totals."""
+"""Further streams beside the processor: routing, scoring and running totals.
+
+Those that read the topic take it in batches of ``spark.tillstream.batch.bytes``.
+"""
 
 from functools import reduce
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.clustering.saved import load_model
 from tillstream.functions.csv_fields import utf8_text
+from tillstream.runtime import tuned_session
 from tillstream.schemas import KEY
 from tillstream.sources.paths import run_folder
 from tillstream.sources.shop_data import read_table, recorded_topic
@@ -27,34 +31,38 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the topic's home lines with the current model, which stays as it is."""
     model = load_model(read_table(spark, data_dir, "saved_models"))
     feed = _topic_feed(spark, data_dir)
-    return score_home_lines(feed, model, *output_and_state(spark, "scored-lines")).read()
+    table = score_home_lines(feed, model, *output_and_state(spark, "scored-lines"))
+    return table.opened_in(spark).read()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first send of every distinct payload, and how often it was sent."""
-    feed = _topic_feed(spark, data_dir, "broker_ts")
+    feed = _topic_feed(spark, data_dir)
     table = totals.keep_first_sends(feed, *output_and_state(spark, "first-sends"))
     payload = utf8_text(F.col("msg_value")).alias("payload")
-    return table.read().select(*(f"first_send.{name}" for name in KEY), payload, "sends")
+    first_key = (f"first_send.{name}" for name in KEY)
+    return table.opened_in(spark).read().select(*first_key, payload, "sends")
 
 
 def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per country, with late invoices counted on their own day."""
     feed = _topic_feed(spark, data_dir)
-    return totals.keep_market_totals(feed, *output_and_state(spark, "market-totals")).read()
+    table = totals.keep_market_totals(feed, *output_and_state(spark, "market-totals"))
+    return table.opened_in(spark).read()
 
 
 def stream_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per invoice, put together from its scattered lines."""
     feed = _topic_feed(spark, data_dir)
-    return totals.keep_invoice_totals(feed, *output_and_state(spark, "invoice-totals")).read()
+    table = totals.keep_invoice_totals(feed, *output_and_state(spark, "invoice-totals"))
+    return table.opened_in(spark).read()
 
 
 def message_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 15-second batch, how many messages are dropped, rejected or bound for each table."""
-    feed = _topic_feed(spark, data_dir, "broker_ts")
+    feed = _topic_feed(spark, data_dir)
     ledger = totals.keep_ledger(feed, *output_and_state(spark, "ledger"))
-    return totals.ledger_by_batch(ledger.read())
+    return totals.ledger_by_batch(ledger.opened_in(spark).read())
 
 
 def output_and_state(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -63,5 +71,5 @@ def output_and_state(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{folder}/output", f"{folder}/state"
 
 
-def _topic_feed(spark: SparkSession, data_dir: str, *columns: str) -> LiveFeed:
-    return LiveFeed(recorded_topic(spark, data_dir).stream().select(*KEY, "msg_value", *columns))
+def _topic_feed(spark: SparkSession, data_dir: str) -> LiveFeed:
+    return LiveFeed(recorded_topic(tuned_session(spark), data_dir).stream())

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,26 +13,37 @@ from pyspark.sql.types import StructType
 
 _MIN_ROWS_PER_TASK = 100_000
 
-# A cache here is short-lived. It gets as many partitions as its size calls for, so that a quiet
-# batch isn't hundreds of tiny tasks and files, and it isn't worth encoding its columns. These
-# apply only while the cache lives, and only where the session doesn't choose for itself.
-_CACHE_SETTINGS = {
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# A batch's cache is short-lived. It gets as many partitions as its size calls for, and its columns
+# aren't worth encoding. Stream state lives in RocksDB, and a batch checkpoints only its changes.
+_TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def tuned_session(spark: SparkSession) -> SparkSession:
+    """A separate session for streams: with the settings of ``spark``, and tuned where it has none."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (_TUNING | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` within the block. The lineage stays, so lost partitions are recomputed."""
-    settings = rows.sparkSession.conf
-    with ExitStack() as cleanup:
-        for name, value in _CACHE_SETTINGS.items():
-            if settings.get(name, None) is None:
-                settings.set(name, value)
-                cleanup.callback(settings.unset, name)
-        cleanup.callback(rows.unpersist)
+    try:
         yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -47,6 +58,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute all of ``rows`` and keep nothing, so that a stream's state store commits."""
+    rows.write.format("noop").mode("append").save()
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect rows that are few by nature, such as centres; fail if there are over ``bound``."""
     found = rows.take(bound + 1)

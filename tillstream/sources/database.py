@@ -3,21 +3,28 @@
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
+from threading import RLock
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from tillstream.runtime import runs_in_one_process, small_frame
-from tillstream.schemas import KEY, MAX_LENGTHS, MESSAGE_KEY, REQUIRED_COLUMNS
+from tillstream.runtime import concurrently, runs_in_one_process, small_frame
+from tillstream.schemas import BATCHED_KEY, KEY, MAX_LENGTHS, MESSAGE_KEY, REQUIRED_COLUMNS
 from tillstream.sources.folder_table import BatchLabel
-from tillstream.sources.paths import run_folder
+from tillstream.sources.paths import SharedPath, run_folder
 
 SETTINGS_PREFIX = "spark.tillstream.jdbc"
+ROWS_PER_CONNECTION = 2_000
 
-_NOT_NULL = {*KEY, "batch_no", *REQUIRED_COLUMNS}
+# The value of java.sql.Connection.TRANSACTION_READ_UNCOMMITTED.
+_READ_UNCOMMITTED = 1
+# Defining tables while other statements are compiled can deadlock on a database's catalog.
+_CATALOG = RLock()
 
 
 @dataclass(frozen=True)
@@ -28,34 +35,40 @@ class Dialect:
     time_from_text: str = "CAST({} AS TIMESTAMP)"
     time_as_text: str = "CAST({} AS CHAR(29))"
     text_type: str = "VARCHAR({})"
+    long_text_type: str = "TEXT"
     units_per_code_point: int = 1
     staged_text_type: str = "TEXT"
     staged_text: str = "{}"
-    lock_table: str | None = None
+    quoted_name: str = '"{}"'
+    swap_in: tuple[str, ...] = ("DROP TABLE {table}", "ALTER TABLE {shadow} RENAME TO {table}")
 
 
 _MARIADB = Dialect(
     local_time_type="DATETIME(6)",
     time_from_text="CAST({} AS DATETIME(6))",
     text_type="VARCHAR({}) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
+    long_text_type="TEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
     staged_text_type="TEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
+    quoted_name="`{}`",
+    swap_in=("RENAME TABLE {table} TO {shadow}_old, {shadow} TO {table}", "DROP TABLE {shadow}_old"),
 )
 # Derby measures text in UTF-16 units, and takes a null from Spark only into a CLOB column. Its
 # casts of a time go through the JVM's zone, which skips an hour in spring; these functions don't.
 _DERBY = Dialect(
     time_from_text="TIMESTAMP({})",
     time_as_text="CHAR(DATE({0})) || ' ' || CHAR(TIME({0})) || SUBSTR(CHAR({0}), 20)",
+    long_text_type="VARCHAR(32672)",
     units_per_code_point=2,
     staged_text_type="CLOB",
     staged_text="CAST({} AS VARCHAR(32672))",
-    lock_table="LOCK TABLE {} IN EXCLUSIVE MODE",
+    swap_in=("DROP TABLE {table}", "RENAME TABLE {shadow} TO {table}"),
 )
-_DIALECTS = {"derby": _DERBY, "mariadb": _MARIADB, "mysql": _MARIADB}
+_DIALECTS = {"derby": _DERBY, "mysql": _MARIADB}
 
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database, and the most connections to open to it at once.
+    """How to reach a database, and the most connections that one table opens to it at once.
 
     ``jdbc_class`` is needed for a connector that isn't on the class path when the JVM starts.
     """
@@ -66,6 +79,15 @@ class Database:
     jdbc_class: str | None = None
     connections: int = 8
 
+    def __post_init__(self):
+        # Spark quotes names rightly for MariaDB only under the MySQL scheme, which MariaDB's
+        # connector accepts if it is told to.
+        if self.url.startswith("jdbc:mariadb:"):
+            rest = self.url.removeprefix("jdbc:mariadb:")
+            url = f"jdbc:mysql:{rest}{'&' if '?' in rest else '?'}permitMysqlScheme"
+            object.__setattr__(self, "url", url)
+            object.__setattr__(self, "jdbc_class", self.jdbc_class or "org.mariadb.jdbc.Driver")
+
     @property
     def dialect(self) -> Dialect:
         return _DIALECTS.get(self.url.split(":")[1], Dialect())
@@ -77,134 +99,38 @@ class Database:
         return {name: value for name, value in settings.items() if value}
 
 
-def session_database(spark: SparkSession) -> Database | None:
+def session_database(spark: SparkSession) -> Database:
     """The database of ``spark.tillstream.jdbc.url``, ``.user``, ``.password`` and ``.class``.
 
-    Without a URL, a session in one process gets a fresh embedded database. Separate executors
-    couldn't open that one, so a cluster gets ``None``.
+    Without a URL, a session that runs in one process and works on local disk gets a fresh embedded
+    database. Any other couldn't open that one, and must name its own.
     """
     names = ("url", "user", "password", "class")
     url, *details = (spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in names)
     if url:
         return Database(url, *details)
     if runs_in_one_process(spark):
-        folder = run_folder(spark, "database").removeprefix("file:")
-        return Database(f"jdbc:derby:/{folder.lstrip('/')};create=true")
-    return None
+        folder = urlsplit(SharedPath(spark, run_folder(spark, "database")).qualified())
+        if folder.scheme == "file":
+            return Database(f"jdbc:derby:{folder.path};create=true")
+    raise ValueError(f"set {SETTINGS_PREFIX}.url to a database that the executors can reach")
 
 
-class DatabaseTable:
-    """A table keyed by message, created with its declared columns and key if it is absent.
+class Client:
+    """Runs statements on a database, and moves rows between it and Spark's executors.
 
-    Executors load a staging table, and one transaction moves its distinct rows into place. So a
-    write is atomic, a task that runs twice does no harm, and the declarations are never dropped.
     Local times travel as text, where no time zone can shift them.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
-        if not (name.isascii() and name.isidentifier()):
-            raise ValueError(f"not a plain table name: {name!r}")
+    def __init__(self, spark: SparkSession, database: Database):
         self.spark = spark
-        self.name = name
-        self.schema = schema
-        self._database = database
-        self._dialect = database.dialect
-        if not self._exists():
-            self._execute(create_statement(name, schema, self._dialect))
-
-    def read(self) -> DataFrame:
-        """All rows, fetched in key ranges of about equal size over parallel connections."""
-        times = [column.name for column in self.schema if _is_local_time(column)]
-        columns = ", ".join(
-            f"{self._dialect.time_as_text.format(name)} AS {name}" if name in times else name
-            for name in self.schema.names
-        )
-        extents = self._query(
-            "SELECT src_partition, MIN(src_offset), MAX(src_offset), COUNT(*)"
-            f" FROM {self.name} GROUP BY src_partition ORDER BY src_partition"
-        )
-        rows = self.spark.read.jdbc(
-            self._database.url,
-            f"(SELECT {columns} FROM {self.name}) stored_lines",
-            predicates=key_ranges(extents, self._database.connections),
-            properties={"fetchsize": "10000", **self._database.properties},
-        )
-        as_times = {name: F.col(name).cast("timestamp_ntz") for name in times}
-        return rows.toDF(*self.schema.names).withColumns(as_times)
-
-    def is_new(self) -> bool:
-        """Whether the table has no rows."""
-        return self._query(f"SELECT MIN(src_partition) FROM {self.name}") == [(None,)]
-
-    def append(self, rows: DataFrame, batch: BatchLabel) -> None:
-        """Add a batch. Here the key alone makes a repeat harmless, so the label isn't kept."""
-        self.insert_new(rows)
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose message key isn't stored yet."""
-        is_stored = f"EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key()})"
-        unless_stored = "" if self.is_new() else f" WHERE NOT {is_stored}"
-        with self._staged(rows, self.schema) as stage:
-            self._execute(*self._lock(), self._insert_from(stage) + unless_stored)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. They may be derived from the table itself."""
-        with self._staged(rows, self.schema) as stage:
-            self._execute(*self._lock(), f"DELETE FROM {self.name}", self._insert_from(stage))
-
-    def drop_keys(self, keys: DataFrame) -> None:
-        """Take out the rows with these message keys."""
-        self.exchange(keys, small_frame(self.spark, [], self.schema))
+        self.database = database
+        self.dialect = database.dialect
 
-    def exchange(self, removed: DataFrame, added: DataFrame) -> None:
-        """Take out the rows with the message keys of ``removed`` and put in ``added``, at once."""
-        with self._staged(removed, MESSAGE_KEY) as keys, self._staged(added, self.schema) as stage:
-            self._execute(f"CREATE INDEX {keys}_key ON {keys} ({', '.join(KEY)})")
-            is_removed = f"EXISTS (SELECT 1 FROM {keys} staged WHERE {self._same_key()})"
-            delete = f"DELETE FROM {self.name} WHERE {is_removed}"
-            self._execute(*self._lock(), delete, self._insert_from(stage))
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, schema: StructType) -> Iterator[str]:
-        """Load ``rows`` into a new table, whose name is yielded and which ends with the block."""
-        stage = f"stage_{uuid4().hex}"
-        declared, sent, _ = zip(*map(self._staging_forms, schema))
-        options = {"numPartitions": str(self._database.connections), **self._database.properties}
-        self._execute(f"CREATE TABLE {stage} ({', '.join(declared)})")
-        try:
-            rows.selectExpr(*sent).write.jdbc(self._database.url, stage, "append", options)
-            yield stage
-        finally:
-            self._execute(f"DROP TABLE {stage}")
-
-    def _insert_from(self, stage: str) -> str:
-        *_, received = zip(*map(self._staging_forms, self.schema))
-        return (
-            f"INSERT INTO {self.name} ({', '.join(self.schema.names)})"
-            f" SELECT DISTINCT {', '.join(received)} FROM {stage} staged"
-        )
-
-    def _same_key(self) -> str:
-        return " AND ".join(f"{self.name}.{name} = staged.{name}" for name in KEY)
-
-    def _staging_forms(self, column: StructField) -> tuple[str, str, str]:
-        """A column as the staging table declares it, as Spark sends it and as it is copied out."""
-        name, dialect = column.name, self._dialect
-        if not (_is_text(column) or _is_local_time(column)):
-            return _declaration(column, dialect), name, name
-        received = dialect.staged_text.format(name)
-        if _is_local_time(column):
-            received = dialect.time_from_text.format(received)
-        return f"{name} {dialect.staged_text_type}", f"string({name}) AS {name}", received
-
-    def _lock(self) -> list[str]:
-        statement = self._dialect.lock_table
-        return [statement.format(self.name)] if statement else []
-
-    def _exists(self) -> bool:
-        with self._connect() as connection:
+    def has_table(self, name: str) -> bool:
+        with _CATALOG, self._connect() as connection:
             catalog = connection.getMetaData()
-            name = self.name.replace("_", catalog.getSearchStringEscape() + "_")
+            name = name.replace("_", catalog.getSearchStringEscape() + "_")
             if catalog.storesUpperCaseIdentifiers():
                 name = name.upper()
             elif catalog.storesLowerCaseIdentifiers():
@@ -213,29 +139,89 @@ class DatabaseTable:
             with closing(found):
                 return found.next()
 
-    def _query(self, statement: str) -> list[tuple]:
+    def column_names(self, table: str) -> list[str]:
         with self._connect() as connection:
-            result = connection.createStatement().executeQuery(statement)
+            columns = _prepare(connection, f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            return [columns.getColumnName(at + 1) for at in range(columns.getColumnCount())]
+
+    def query(self, statement: str) -> list[tuple]:
+        with self._connect() as connection:
+            result = _prepare(connection, statement).executeQuery()
             positions = range(1, result.getMetaData().getColumnCount() + 1)
             rows = []
             while result.next():
                 rows.append(tuple(result.getObject(position) for position in positions))
             return rows
 
-    def _execute(self, *statements: str) -> None:
+    def execute(self, *statements: str, read_locks: bool = True) -> None:
         """Run ``statements`` as one transaction."""
         with self._connect() as connection:
+            if not read_locks:
+                connection.setTransactionIsolation(_READ_UNCOMMITTED)
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
-                    connection.createStatement().execute(statement)
+                    _prepare(connection, statement).execute()
                 connection.commit()
             except Exception:
                 connection.rollback()
                 raise
 
+    def define(self, *statements: str) -> None:
+        """`execute` statements that create, drop or rename something."""
+        with _CATALOG:
+            self.execute(*statements)
+
+    def read(self, table: str, columns: list[str], schema: StructType, parts: list[str]) -> DataFrame:
+        """``columns`` under the names and types of ``schema``, one connection to each condition."""
+        selected = ", ".join(
+            f"{self.dialect.time_as_text.format(column) if _is_local_time(to) else column} AS {to.name}"
+            for column, to in zip(columns, schema, strict=True)
+        )
+        rows = self.spark.read.jdbc(
+            self.database.url,
+            f"(SELECT {selected} FROM {table}) stored_lines",
+            predicates=parts,
+            properties={"fetchsize": "10000", **self.database.properties},
+        )
+        return rows.toDF(*schema.names).select([F.col(to.name).cast(to.dataType) for to in schema])
+
+    @contextmanager
+    def staged(self, rows: DataFrame, schema: StructType) -> Iterator[str]:
+        """Load ``rows`` into a new table, whose name is yielded and which ends with the block.
+
+        Read it with `staged_columns`. A task that runs twice may leave its rows there twice.
+        """
+        stage = f"stage_{uuid4().hex}"
+        as_text = [column.name for column in schema if _is_text(column) or _is_local_time(column)]
+        declared = (
+            f"{column.name} {self.dialect.staged_text_type}"
+            if column.name in as_text
+            else f"{column.name} {column_type(column, self.dialect)}"
+            for column in schema
+        )
+        sent = (f"string({name}) AS {name}" if name in as_text else name for name in schema.names)
+        self.define(f"CREATE TABLE {stage} ({', '.join(declared)})")
+        try:
+            spread = rows.selectExpr(*sent).repartition(self.database.connections, "src_offset")
+            spread.write.jdbc(self.database.url, stage, "append", self.database.properties)
+            yield stage
+        finally:
+            self.define(f"DROP TABLE {stage}")
+
+    def staged_columns(self, schema: StructType) -> str:
+        """The columns of a `staged` table, turned back into their own types."""
+
+        def received(column: StructField) -> str:
+            text = self.dialect.staged_text.format(column.name)
+            if _is_local_time(column):
+                return self.dialect.time_from_text.format(text)
+            return text if _is_text(column) else column.name
+
+        return ", ".join(map(received, schema))
+
     def _connect(self) -> closing:
-        jvm, database = self.spark._jvm, self._database
+        jvm, database = self.spark._jvm, self.database
         properties = getattr(jvm, "java.util.Properties")()
         for name, value in database.properties.items():
             properties.setProperty(name, value)
@@ -247,12 +233,133 @@ class DatabaseTable:
         return closing(connect(database.url, properties))
 
 
-def create_statement(name: str, schema: StructType, dialect: Dialect) -> str:
+class DatabaseTable:
+    """A table keyed by message, created with its declared columns and key if it is absent.
+
+    Executors load a staging table. Its distinct rows are then moved into place in key ranges, each
+    in a transaction of its own, side by side. So a task that runs twice does no harm, and a write
+    that stops half way is completed by repeating it. A table that isn't ``strict`` declares no text
+    lengths and requires no identifiers.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        schema: StructType,
+        strict: bool = True,
+    ):
+        self.spark = spark
+        self.name = plain_table_name(name)
+        self.schema = schema
+        self._strict = strict
+        self._client = Client(spark, database)
+        if not self._client.has_table(name):
+            self._create(name)
+
+    def read(self) -> DataFrame:
+        """All rows, fetched in key ranges of about equal size over parallel connections."""
+        return self._client.read(self.name, self.schema.names, self.schema, self._ranges(self.name))
+
+    def is_new(self) -> bool:
+        """Whether the table has no rows."""
+        return self._client.query(f"SELECT MIN(src_partition) FROM {self.name}") == [(None,)]
+
+    def append(self, rows: DataFrame, batch: BatchLabel) -> None:
+        """Add a batch. Here the key alone makes a repeat harmless, so the label isn't kept."""
+        self.insert_new(rows)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose message key isn't stored yet."""
+        is_stored = f"EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key()})"
+        self._load(rows, self.name, "" if self.is_new() else f" AND NOT {is_stored}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may derive from the table, its whole content at once.
+
+        They fill a shadow table with the same declarations, which then takes the table's name.
+        """
+        shadow = f"shadow_{uuid4().hex}"
+        self._create(shadow)
+        try:
+            self._load(rows, shadow)
+        except BaseException:
+            self._client.define(f"DROP TABLE {shadow}")
+            raise
+        steps = self._client.dialect.swap_in
+        self._client.define(*(step.format(table=self.name, shadow=shadow) for step in steps))
+
+    def drop_keys(self, keys: DataFrame) -> None:
+        """Take out the rows with these message keys."""
+        self.exchange(keys, small_frame(self.spark, [], self.schema))
+
+    def exchange(self, removed: DataFrame, added: DataFrame) -> None:
+        """Take out the rows with the message keys of ``removed`` and put in ``added``, at once."""
+        client = self._client
+        with client.staged(removed, MESSAGE_KEY) as keys, client.staged(added, self.schema) as stage:
+            client.define(f"CREATE INDEX {keys}_key ON {keys} ({', '.join(KEY)})")
+            is_removed = f"EXISTS (SELECT 1 FROM {keys} staged WHERE {self._same_key()})"
+            delete = f"DELETE FROM {self.name} WHERE {is_removed}"
+            client.execute(delete, self._insert(self.name, stage))
+
+    def _create(self, name: str) -> None:
+        self._client.define(create_statement(name, self.schema, self._client.dialect, self._strict))
+
+    def _load(self, rows: DataFrame, table: str, condition: str = "") -> None:
+        # The ranges share no key, so none needs to wait for the rows that another is inserting.
+        move = partial(self._client.execute, read_locks=False)
+        with self._client.staged(rows, self.schema) as stage:
+            insert = self._insert(table, stage)
+            moves = (partial(move, f"{insert} WHERE {part}{condition}") for part in self._ranges(stage))
+            concurrently(self.spark, *moves)
+
+    def _ranges(self, table: str) -> list[str]:
+        extents = self._client.query(
+            "SELECT src_partition, MIN(src_offset), MAX(src_offset), COUNT(*)"
+            f" FROM {table} GROUP BY src_partition ORDER BY src_partition"
+        )
+        worthwhile = sum(count for *_, count in extents) // ROWS_PER_CONNECTION + 1
+        return key_ranges(extents, min(worthwhile, self._client.database.connections))
+
+    def _insert(self, table: str, stage: str) -> str:
+        return (
+            f"INSERT INTO {table} ({', '.join(self.schema.names)})"
+            f" SELECT DISTINCT {self._client.staged_columns(self.schema)} FROM {stage} staged"
+        )
+
+    def _same_key(self) -> str:
+        return " AND ".join(f"{self.name}.{name} = staged.{name}" for name in KEY)
+
+
+def plain_table_name(name: str) -> str:
+    """``name``, if it is safe to write into a statement as it is."""
+    if not (name.isascii() and name.isidentifier()):
+        raise ValueError(f"not a plain table name: {name!r}")
+    return name
+
+
+def create_statement(name: str, schema: StructType, dialect: Dialect, strict: bool = True) -> str:
     """The ``CREATE TABLE`` statement with the declared types, lengths and primary key."""
-    columns = ", ".join(_declaration(column, dialect) for column in schema)
+    required = BATCHED_KEY.names + (REQUIRED_COLUMNS if strict else [])
+    columns = ", ".join(
+        f"{column.name} {column_type(column, dialect, strict)}"
+        + (" NOT NULL" if column.name in required else "")
+        for column in schema
+    )
     return f"CREATE TABLE {name} ({columns}, PRIMARY KEY ({', '.join(KEY)}))"
 
 
+def column_type(column: StructField, dialect: Dialect, strict: bool = True) -> str:
+    if _is_local_time(column):
+        return dialect.local_time_type
+    if not _is_text(column):
+        return column.dataType.simpleString().upper()
+    if strict:
+        return dialect.text_type.format(MAX_LENGTHS[column.name] * dialect.units_per_code_point)
+    return dialect.long_text_type
+
+
 def key_ranges(extents: list[tuple], slices: int) -> list[str]:
     """Conditions that cut the key space into up to ``slices`` ranges with about equal rows.
 
@@ -277,14 +384,9 @@ def key_ranges(extents: list[tuple], slices: int) -> list[str]:
     return ranges
 
 
-def _declaration(column: StructField, dialect: Dialect) -> str:
-    if _is_text(column):
-        kind = dialect.text_type.format(MAX_LENGTHS[column.name] * dialect.units_per_code_point)
-    elif _is_local_time(column):
-        kind = dialect.local_time_type
-    else:
-        kind = column.dataType.simpleString().upper()
-    return f"{column.name} {kind}{' NOT NULL' if column.name in _NOT_NULL else ''}"
+def _prepare(connection, statement: str):
+    with _CATALOG:
+        return connection.prepareStatement(statement)
 
 
 def _is_text(column: StructField) -> bool:

@@ -1,21 +1,24 @@
 """Parquet tables in a folder, whose writes are atomic and safe to repeat."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.operators.offsets import without_keys_of
-from tillstream.runtime import small_frame
+from tillstream.operators.offsets import with_keys_of, without_keys_of
+from tillstream.runtime import compute, small_frame
+from tillstream.schemas import KEY
 from tillstream.sources.paths import SharedPath
 
 BatchLabel = int | str
 
 _VERSION = re.compile(r"v[0-9]{8}")
 _WHOLE_TABLE = "all"
-_LINK = "adopted.txt"
+_LINKS = "adopted.txt"
+_ROWS_PER_FILE = 2_000_000
 
 
 class Versions:
@@ -64,10 +67,14 @@ class FolderTable:
 
     A batch appears whole or not at all, and appending under the same label again adds nothing.
     That is what makes a repeated micro-batch harmless. There is one writer at a time.
+
+    A version may also link files and folders that lie elsewhere, such as in an earlier version.
+    So a correction rewrites only the files that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
+        self.path = path
         self.schema = schema
         self._versions = Versions(spark, path)
 
@@ -80,11 +87,18 @@ class FolderTable:
 
     def parts(self) -> list[str]:
         """The paths of the writes that make up the current content."""
+        return self.linked_parts() + self.own_parts()
+
+    def linked_parts(self) -> list[str]:
+        links = self._versions.current() / _LINKS
+        return links.read_text().split("\n") if links.exists() else []
+
+    def own_parts(self) -> list[str]:
         version = self._versions.current()
-        return [
-            (version / name).read_text() if name == _LINK else str(version / name)
-            for name in version.names()
-        ]
+        return [str(version / name) for name in version.names() if name != _LINKS]
+
+    def opened_in(self, spark: SparkSession) -> "FolderTable":
+        return FolderTable(spark, self.path, self.schema)
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
@@ -99,27 +113,51 @@ class FolderTable:
         if not target.exists():
             self._write_draft(rows).rename(target)
 
+    def append_changes(self, rows: DataFrame, batch: BatchLabel) -> None:
+        """`append` the output of a stateful stream, which must be computed even for a repeat."""
+        if self.holds(batch):
+            compute(rows)
+        else:
+            self.append(rows, batch)
+
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose message key isn't stored yet."""
         self.append(without_keys_of(rows, self.read()), uuid4().hex)
 
-    def replace(self, rows: DataFrame, batch: BatchLabel = _WHOLE_TABLE) -> None:
-        """Make ``rows`` the whole content. They may be derived from the table itself."""
-        self._publish_version(self._write_draft(rows), batch)
+    def replace(
+        self, rows: DataFrame, batch: BatchLabel = _WHOLE_TABLE, keeping: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows``, which may derive from the table, and the parts in ``keeping`` its content."""
+        self._publish_version(self._write_draft(rows), batch, keeping)
 
     def drop_keys(self, keys: DataFrame) -> None:
         """Take out the rows with these message keys."""
-        self.replace(without_keys_of(self.read(), keys))
+        self.exchange(keys, small_frame(self.spark, [], self.schema))
 
     def exchange(self, removed: DataFrame, added: DataFrame) -> None:
-        """Take out the rows with the message keys of ``removed`` and put in ``added``, at once."""
-        kept = without_keys_of(self.read(), removed)
-        self.replace(kept.unionByName(added.select(*self.schema.names)))
+        """Take out the rows with the message keys of ``removed`` and put in ``added``, at once.
+
+        A scan of the keys alone finds the files that hold one. Only those are rewritten, in the
+        order of their keys, so that later corrections touch few files too.
+        """
+        parts, touched = self.parts(), set()
+        if parts:
+            keys = self.read(parts).select(*KEY, "_metadata.file_path")
+            holders = with_keys_of(keys, removed).select("file_path").distinct()
+            touched = {_plain_path(path) for [path] in holders.collect()}
+        untouched = set(map(_plain_path, self.read(parts).inputFiles())) - touched
+        kept = without_keys_of(self.read(sorted(touched)), removed)
+        rows = kept.unionByName(added.select(*self.schema.names))
+        self.replace(_in_key_order(rows), keeping=sorted(untouched))
+
+    def compact(self) -> None:
+        """Rewrite all rows as large files in the order of their keys. No link is left."""
+        self.replace(_in_key_order(self.read()))
 
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the content, without copying or ever changing it."""
         draft = self._versions.folder.draft()
-        draft.add_text_file(_LINK, parquet_path)
+        draft.add_text_file(_LINKS, parquet_path)
         draft.rename(self._versions.following())
 
     @staticmethod
@@ -154,14 +192,29 @@ class FolderTable:
             f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
         ]
-        rows.selectExpr(*declared).write.parquet(str(draft))
+        rows.selectExpr(*declared).write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(
+            str(draft)
+        )
         return draft
 
-    def _publish_version(self, content: SharedPath, batch: BatchLabel) -> None:
+    def _publish_version(
+        self, content: SharedPath, batch: BatchLabel, links: Sequence[str] = ()
+    ) -> None:
         version = self._versions.folder.draft()
+        if links:
+            version.add_text_file(_LINKS, "\n".join(links))
         content.rename(version / _folder_name(batch))
         version.rename(self._versions.following())
 
 
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+
+
+def _plain_path(uri: str) -> str:
+    """One spelling, which Spark's readers accept, for the URIs that Spark reports in several."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _folder_name(batch: BatchLabel) -> str:
     return f"batch-{batch}"

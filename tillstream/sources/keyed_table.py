@@ -1,8 +1,6 @@
-"""A folder table with one current row per key, for the results and the memory of streams."""
+"""A folder table with one current row per key, into which a stream publishes its results."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,16 +8,17 @@ from tillstream.runtime import with_batch_number
 from tillstream.schemas import LONG, schema_of
 from tillstream.sources.folder_table import FolderTable
 
-COMPACT_AFTER = 32
+MERGE_AFTER = 32
+
+_MERGED = "merged"
 
 
 class KeyedTable:
-    """An upsert writes only its own rows, so its cost doesn't grow with the table.
+    """An upsert appends its own rows and reads none; a reader takes the latest row of each key.
 
-    Rows of one key are resolved when they are read. By default the latest replaces the others;
-    ``on_conflict`` gives an aggregate for each other column instead, such as a sum. They are
-    resolved for good every ``compact_after`` batches, so a key never has more rows than that.
-    Batch numbers must rise, and a batch that is given again is ignored.
+    Every ``merge_after`` batches, their small parts are merged into one. Older parts are left
+    alone, so that no batch pays for the size of the table; `compact` resolves them all. Batch
+    numbers must rise, and a batch that is given again is ignored.
     """
 
     def __init__(
@@ -28,53 +27,36 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: list[str],
-        on_conflict: Sequence[Column] = (),
-        compact_after: int = COMPACT_AFTER,
+        merge_after: int = MERGE_AFTER,
     ):
+        self._schema = schema
         self._key = key
-        self._on_conflict = on_conflict or [
-            F.max_by(name, "changed_in").alias(name) for name in schema.names if name not in key
-        ]
-        self._compact_after = compact_after
+        self._merge_after = merge_after
         self._changes = FolderTable(spark, path, schema_of(schema, changed_in=LONG))
 
-    def is_new(self) -> bool:
-        return self._changes.is_new()
-
-    def holds(self, batch_no: int) -> bool:
-        return self._changes.holds(batch_no)
+    def opened_in(self, spark: SparkSession) -> "KeyedTable":
+        return KeyedTable(spark, self._changes.path, self._schema, self._key, self._merge_after)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Insert ``rows``, one per key, or update the rows that have their keys."""
-        if self.holds(batch_no):
-            return
-        if len(self._changes.parts()) >= self._compact_after:
-            self._changes.replace(self._resolved(self._changes.read()))
-        self._changes.append(with_batch_number(rows, "changed_in", batch_no), batch_no)
+        """Insert ``rows``, one per key, or replace the rows that have their keys."""
+        changes = self._changes
+        small = [part for part in changes.own_parts() if not part.endswith(_MERGED)]
+        if len(small) >= self._merge_after and not changes.holds(batch_no):
+            older = [part for part in changes.parts() if part not in small]
+            changes.replace(self._latest(changes.read(small)), _MERGED, keeping=older)
+        changes.append_changes(with_batch_number(rows, "changed_in", batch_no), batch_no)
+
+    def compact(self) -> None:
+        """Keep only the current rows. Run this while the stream is stopped."""
+        self._changes.replace(self._latest(self._changes.read()), _MERGED)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = self._changes.parts()
         changes = self._changes.read(parts)
-        return (self._resolved(changes) if len(parts) > 1 else changes).drop("changed_in")
-
-    def upserted_by(self, batch_no: int) -> DataFrame:
-        """The rows that the latest batch, ``batch_no``, brought."""
-        return self._changes.read().where(F.col("changed_in") == batch_no).drop("changed_in")
-
-    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match ``keys`` in all its columns, now or as of the end of a batch.
-
-        ``keys`` holds the key or a part of it, and null matches null. Only the batch before the
-        latest is sure to be remembered, which is all that a repeated batch needs.
-        """
-        changes = self._changes.read()
-        if as_of is not None:
-            changes = changes.where(F.col("changed_in") <= as_of)
-        matches = F.expr(" AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns))
-        found = changes.alias("stored").join(keys.alias("wanted"), matches, "left_semi")
-        return self._resolved(found).drop("changed_in")
+        return (self._latest(changes) if len(parts) > 1 else changes).select(self._schema.names)
 
-    def _resolved(self, changes: DataFrame) -> DataFrame:
-        latest = F.max("changed_in").alias("changed_in")
-        return changes.groupBy(*self._key).agg(*self._on_conflict, latest)
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = (name for name in changes.columns if name not in self._key)
+        latest = (F.max_by(name, "changed_in").alias(name) for name in values)
+        return changes.groupBy(*self._key).agg(*latest)

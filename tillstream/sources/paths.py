@@ -2,9 +2,11 @@
 
 import logging
 import tempfile
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.runtime import runs_in_one_process
@@ -31,6 +33,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with the scheme of the file system that it really lies on."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -121,12 +128,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def write_slices(rows: DataFrame, number: Column, folder: SharedPath) -> list[tuple[int, str]]:
     """Write ``rows`` to one subfolder per ``number``; return the ascending numbers and names.
 
-    Every task writes its own share of each slice, so nothing is shuffled.
+    A slice is gathered into as few files as its size allows, and a large one split among tasks.
     """
-    rows.withColumn("slice", number).write.partitionBy("slice").parquet(str(folder))
+    sliced = rows.withColumn("slice", number).hint("rebalance", F.col("slice"))
+    sliced.write.partitionBy("slice").parquet(str(folder))
     return sorted((int(name.removeprefix("slice=")), name) for name in folder.names())
 
 
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Add the ``source_file`` of each row of a Parquet table or stream."""
+    return rows.selectExpr("*", "_metadata.file_path AS source_file")
+
+
+def columns_absent_from_files(rows: DataFrame) -> set[str]:
+    """The columns that a declared schema filled with nulls, since no ``source_file`` has them."""
+    if "source_file" not in rows.columns:
+        return set()
+    files = [unquote(path) for [path] in rows.select("source_file").distinct().collect()]
+    stored = rows.sparkSession.read.parquet(*files, mergeSchema=True) if files else rows
+    return set(rows.columns) - {"source_file", *stored.columns}
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The rows of a Parquet folder or file as a stream, which takes up new files as they appear."""
     # The file source takes a single file only when a pattern names it.

@@ -1,5 +1,7 @@
 """Sales files: CSV with a header and a row index, written from the workbook and read as lines."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillstream.operators.encoding import csv_record, workbook_cells_as_text
 from tillstream.operators.numbering import with_row_index
 from tillstream.schemas import CSV_HEADER, LINE_COLUMNS, LONG, TEXT, schema_of
 from tillstream.sources.folder_table import Versions
-from tillstream.sources.paths import materialize
+from tillstream.sources.paths import SharedPath, materialize
 
 _CSV_FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
 _CSV_WRITING = {
@@ -22,16 +24,21 @@ _RECORD_FIELDS = schema_of(row_id=LONG, **dict.fromkeys(LINE_COLUMNS, TEXT))
 # A file whose records may span lines is read by one task, so exported files are kept moderate.
 _RECORDS_PER_FILE = 2_000_000
 _BYTE_ORDER_MARK_SIZE = 3
+_EXPORTED_NAME = re.compile(r"part-.+\.csv|v[0-9]{8}")
 
 
 def export_workbook(workbook: DataFrame, path: str) -> str:
-    """Write the workbook as CSV files in index order and return the folder that holds them.
+    """Write the workbook as CSV files in index order into the folder ``path``, and return that.
 
-    That folder is a new version under ``path``. It supersedes the earlier export only when it is
-    complete.
+    The files are made in ``_<name>.exports`` beside the folder, and take its place only when they
+    are complete. An earlier export is kept there. A folder with anything else in it is refused.
     """
-    versions = Versions(workbook.sparkSession, path)
-    target, draft = versions.following(), versions.folder.draft()
+    target = SharedPath(workbook.sparkSession, path)
+    if foreign := [name for name in target.names() if not _EXPORTED_NAME.fullmatch(name)]:
+        raise ValueError(f"{target} holds {foreign[0]}, which is no part of an export")
+    parent, separator, name = str(target).rpartition("/")
+    workshop = SharedPath(workbook.sparkSession, f"{parent}{separator}_{name}.exports")
+    draft = workshop.draft()
     records = workbook_cells_as_text(with_row_index(workbook, "sheet_pos"))
     (
         records.select("row_id", *LINE_COLUMNS)
@@ -39,14 +46,16 @@ def export_workbook(workbook: DataFrame, path: str) -> str:
         .write.options(**_CSV_FORMAT, **_CSV_WRITING, maxRecordsPerFile=_RECORDS_PER_FILE)
         .csv(str(draft))
     )
+    if target.exists():
+        target.rename(Versions(workbook.sparkSession, str(workshop)).following())
     draft.rename(target)
     return str(target)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The ``row_id`` and whole ``csv_record`` of every record in the latest export."""
+    """The ``row_id`` and whole ``csv_record`` of every record of an export."""
     reader = spark.read.schema(_RECORD_FIELDS).options(**_CSV_FORMAT, **_CSV_READING)
-    fields = reader.csv(str(Versions(spark, path).current()))
+    fields = reader.csv(path)
     return fields.select("row_id", csv_record("row_id").alias("csv_record"))
 
 
@@ -54,10 +63,14 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Any text files as ``file_id``, ``line_no`` and ``line_text`` with its ending.
 
     Files are numbered from 0 by name. A large file is read in splits by many tasks; a line's
-    number is its place in its split plus the lines of the splits before it.
+    number is its place in its split plus the lines of the splits before it. It is an error if
+    ``path`` names no file, since nothing would be published and nobody told.
     """
+    text = spark.read.text(path, lineSep="\n")
+    if not text.inputFiles():
+        raise FileNotFoundError(f"{path} holds no sales file")
     scanned = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
+        text.selectExpr(
             "_metadata.file_path",
             "_metadata.file_size",
             "_metadata.file_block_start AS split_start",

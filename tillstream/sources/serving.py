@@ -5,7 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.schemas import HOME_LINES, KEY, OTHER_LINES, REJECTED_LINES, SALE_COLUMNS
+from tillstream.schemas import (
+    HOME_LINES,
+    KEY,
+    OTHER_LINES,
+    REJECTED_LINES,
+    SALE_COLUMNS,
+    in_dialect,
+)
 from tillstream.sources.database import Database, DatabaseTable
 from tillstream.sources.folder_table import FolderTable
 
@@ -23,12 +30,12 @@ class ServingTables:
     rejects: FolderTable
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, path: str) -> "ServingTables":
+    def in_folder(cls, spark: SparkSession, path: str, dialect: str = "quoted") -> "ServingTables":
         """The tables ``home_lines``, ``other_lines`` and ``rejected_lines`` under ``path``."""
         return cls(
-            FolderTable(spark, f"{path}/home_lines", HOME_LINES),
-            FolderTable(spark, f"{path}/other_lines", OTHER_LINES),
-            rejects_table(spark, path),
+            FolderTable(spark, f"{path}/home_lines", in_dialect(HOME_LINES, dialect)),
+            FolderTable(spark, f"{path}/other_lines", in_dialect(OTHER_LINES, dialect)),
+            rejects_table(spark, path, dialect),
         )
 
     @classmethod
@@ -39,12 +46,14 @@ class ServingTables:
         path: str,
         home_name: str = "home_lines",
         other_name: str = "other_lines",
+        dialect: str = "quoted",
     ) -> "ServingTables":
         """Two tables of ``database``, with ``rejected_lines`` under ``path``."""
+        strict = dialect != "legacy"
         return cls(
-            DatabaseTable(spark, database, home_name, HOME_LINES),
-            DatabaseTable(spark, database, other_name, OTHER_LINES),
-            rejects_table(spark, path),
+            DatabaseTable(spark, database, home_name, in_dialect(HOME_LINES, dialect), strict),
+            DatabaseTable(spark, database, other_name, in_dialect(OTHER_LINES, dialect), strict),
+            rejects_table(spark, path, dialect),
         )
 
     @classmethod
@@ -62,9 +71,9 @@ class ServingTables:
         return both_markets(self.home.read(), self.other.read())
 
 
-def rejects_table(spark: SparkSession, path: str) -> FolderTable:
+def rejects_table(spark: SparkSession, path: str, dialect: str = "quoted") -> FolderTable:
     """The table under ``path`` that keeps each rejected line with its reason."""
-    return FolderTable(spark, f"{path}/rejected_lines", REJECTED_LINES)
+    return FolderTable(spark, f"{path}/rejected_lines", in_dialect(REJECTED_LINES, dialect))
 
 
 def both_markets(home: DataFrame, other: DataFrame) -> DataFrame:

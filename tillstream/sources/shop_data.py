@@ -9,6 +9,7 @@ from tillstream.sources.topics import FolderTopic
 TABLE_SCHEMAS = {
     "workbook_rows": schemas.WORKBOOK_ROWS,
     "csv_file_lines": schemas.FILE_LINES,
+    "multiline_file_lines": schemas.FILE_LINES,
     "topic_messages": schemas.ENVELOPE,
     "pending_lines": schemas.PENDING_LINES,
     "home_lines": schemas.HOME_LINES,

@@ -4,18 +4,25 @@ Both kinds deliver rows in the `ENVELOPE` schema. Both publish rows that have a
 ``src_partition`` and a ``src_offset``; any further column traces the message to its origin.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tillstream.runtime import tasks_for
-from tillstream.schemas import ENVELOPE, KEY, TOPIC_NAME
+from tillstream.runtime import shuffle_partitions
+from tillstream.schemas import ENVELOPE, KEY, TOPIC_NAME, schema_of
 from tillstream.sources.paths import SharedPath, stream_parquet
 
-# Kafka's code for a timestamp that the producer set.
+# The session settings that bound a stream's batch, so that a backlog is worked off in steps.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.tillstream.batch.bytes", str(4 << 30)
+BATCH_MESSAGES_SETTING, BATCH_MESSAGES = "spark.tillstream.batch.messages", "50000000"
+
+# Kafka's codes for a timestamp that the producer set, and for a partition's earliest offset.
 _PRODUCER_CLOCK = 0
+_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -28,25 +35,44 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int | None = None
 
-    def partitions_for(self, payloads: DataFrame) -> int:
-        """How many partitions to publish to: unless given, one for each task that writes."""
-        return self.partitions or tasks_for(self.spark, payloads.count())
+    def partition_count(self) -> int:
+        """How many partitions to publish to: unless given, one for each task of a wide stage."""
+        return self.partitions or shuffle_partitions(self.spark)
+
+    def create(self) -> None:
+        """Let a stream subscribe before anything is published."""
+        SharedPath(self.spark, self.path).make_folder()
+
+    def starting_after(self, offsets: Mapping[int, int]) -> "FolderTopic":
+        """Files can't be entered at an offset. A filter on it lets their scan skip row groups."""
+        return self
 
     def read(self) -> DataFrame:
         """Everything from the earliest to the latest offset."""
-        return self.spark.read.schema(ENVELOPE).parquet(self.path)
+        return self.read_traced()
 
-    def read_traced(self) -> DataFrame:
+    def read_traced(self, **trace: DataType) -> DataFrame:
         """Published envelopes together with the columns that trace them."""
-        return self.spark.read.parquet(self.path)
-
-    def stream(self) -> DataFrame:
-        """Everything from the earliest offset on, as a stream."""
-        return stream_parquet(self.spark, self.path, ENVELOPE, **self.options)
-
-    def publish(self, placed: DataFrame) -> None:
-        """Add keyless messages above every offset that the topic holds."""
-        placed.select(
+        reader = self.spark.read.schema(schema_of(ENVELOPE, **trace))
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """Everything from the earliest offset on, by default in batches of a bounded size."""
+        options = {"recursiveFileLookup": "true", **self.options}
+        if bounded and "maxFilesPerTrigger" not in options:
+            limit = self.spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES)
+            options.setdefault("maxBytesPerTrigger", limit)
+        return stream_parquet(self.spark, self.path, ENVELOPE, **options)
+
+    def publish(self, placed: DataFrame, label: str | None = None) -> None:
+        """Add keyless messages above every offset that the topic holds.
+
+        Under a ``label`` they appear all at once, and not again if that label was published.
+        """
+        folder = SharedPath(self.spark, self.path)
+        if label and (folder / label).exists():
+            return
+        envelopes = placed.select(
             F.col("src_partition").cast("bigint"),
             (F.col("src_offset").cast("bigint") + self._next_offset()).alias("src_offset"),
             F.lit(self.name).alias("topic"),
@@ -55,7 +81,11 @@ class FolderTopic:
             F.current_timestamp().alias("broker_ts"),
             F.lit(_PRODUCER_CLOCK).alias("ts_type"),
             *_trace_columns(placed),
-        ).write.mode("append").parquet(self.path)
+        )
+        target = folder.draft() if label else folder
+        envelopes.write.mode("append").parquet(str(target))
+        if label:
+            target.rename(folder / label)
 
     def _next_offset(self) -> int:
         if not SharedPath(self.spark, self.path).names():
@@ -73,12 +103,28 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partitions: int | None = None
 
-    def partitions_for(self, payloads: DataFrame) -> int:
+    def partition_count(self) -> int:
         """How many partitions to publish to. Spark's connector can't ask the brokers for it."""
         if not self.partitions:
             raise ValueError(f"publishing needs the number of partitions of topic {self.name}")
         return self.partitions
 
+    def create(self) -> None:
+        """Topics are left to the brokers and their administrators."""
+
+    def starting_after(self, offsets: Mapping[int, int]) -> "KafkaTopic":
+        """The topic from above these offsets, and from the start in its other partitions.
+
+        The connector must be told of every partition, so give their number if the highest ones
+        have no offset here.
+        """
+        known = {number: offset + 1 for number, offset in offsets.items() if number >= 0}
+        if not known:
+            return self
+        numbers = range(self.partitions or max(known) + 1)
+        starts = json.dumps({self.name: {number: known.get(number, _EARLIEST) for number in numbers}})
+        return replace(self, options={"startingOffsets": starts, **self.options})
+
     def source_options(self) -> dict[str, str]:
         """Subscribe from the earliest offset, splitting a busy partition over several tasks."""
         return {
@@ -90,15 +136,22 @@ class KafkaTopic:
         }
 
     def read(self) -> DataFrame:
-        """Everything from the earliest to the latest offset."""
+        """Everything from the starting to the latest offset."""
         return from_kafka(self.spark.read.load(format="kafka", **self.source_options()))
 
-    def stream(self) -> DataFrame:
-        """Everything from the earliest offset on, as a stream."""
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options()))
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """Everything from the starting offset on, by default in batches of a bounded size."""
+        options = self.source_options()
+        if bounded:
+            limit = self.spark.conf.get(BATCH_MESSAGES_SETTING, BATCH_MESSAGES)
+            options.setdefault("maxOffsetsPerTrigger", limit)
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
+
+    def publish(self, placed: DataFrame, label: str | None = None) -> None:
+        """Send keyless messages and return once the brokers have acknowledged them all.
 
-    def publish(self, placed: DataFrame) -> None:
-        """Send keyless messages and return once the brokers have acknowledged them all."""
+        Spark's sink delivers at least once; brokers can't recognise a repeated ``label``.
+        """
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
         to_kafka(placed).write.save(format="kafka", **{**options, **self.options})
 
@@ -125,7 +178,7 @@ def to_kafka(placed: DataFrame) -> DataFrame:
         F.struct(F.lit(name), F.col(name).cast("string").cast("binary"))
         for name in _trace_columns(placed)
     ]
-    return placed.sortWithinPartitions(*KEY).select(
+    return placed.select(
         F.col("src_partition").cast("int").alias("partition"),
         F.col("payload").cast("binary").alias("value"),
         F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),

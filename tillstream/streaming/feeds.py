@@ -2,46 +2,59 @@
 
 A feed keeps its progress under the job's state folder. After a stop it repeats the unfinished
 batch with the same rows and number, so a job only has to make that repeat harmless.
+
+A job that must remember earlier batches passes the stream ``through`` Spark's stateful operators.
+Each batch is then the rows that changed. Spark commits the state as those rows are computed, so
+the job must read every batch whole, even one that it has stored before.
 """
 
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.measures import interval_start
+from tillstream.operators.offsets import without_keys_of
 from tillstream.schemas import BATCH_SECONDS
 from tillstream.sources.paths import SharedPath, write_slices
 
 BatchHandler = Callable[[DataFrame, int], None]
 Transformation = Callable[[DataFrame], DataFrame]
 
-_POLL_SECONDS = 0.1
 _PROGRESS = "progress"
+_RECORDING = "waiting-"
 
 
 @dataclass(frozen=True)
 class LiveFeed:
     """Batches of whatever has arrived on a stream.
 
-    With ``every_seconds`` it runs on that clock until ``stop_when`` holds, by default for ever.
+    With ``every_seconds`` it runs on that clock ``until`` the given function returns: by default
+    for ever, and with `StreamingQuery.processAllAvailable` until a tick finds the source drained.
     Without, it works off what is there and ends.
     """
 
     rows: DataFrame
     every_seconds: int | None = None
-    stop_when: Callable[[StreamingQuery], bool] | None = None
+    until: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination
 
     def map(self, transformation: Transformation) -> "LiveFeed":
         """The same feed with a row-wise transformation applied."""
         return replace(self, rows=transformation(self.rows))
 
-    def run(self, handle: BatchHandler, state: str, output: str | None = None) -> None:
+    def run(
+        self,
+        handle: BatchHandler,
+        state: str,
+        output: str | None = None,
+        through: Transformation | None = None,
+    ) -> None:
         """Hand each batch to ``handle``. ``output`` is where that writes by batch number."""
-        self.run_writer(self.rows.writeStream.foreachBatch(handle), state, output)
+        self.run_writer(_writer(self.rows, through, handle), state, output)
 
     def run_writer(self, writer: DataStreamWriter, state: str, output: str | None = None) -> None:
         """Run any sink of these rows on this feed's schedule."""
@@ -50,15 +63,7 @@ class LiveFeed:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
-        query = _start(writer, state)
-        try:
-            if self.stop_when is None:
-                query.awaitTermination()
-            else:
-                while not (query.awaitTermination(_POLL_SECONDS) or self.stop_when(query)):
-                    continue
-        finally:
-            query.stop()
+        _run(writer, state, self.until)
 
 
 @dataclass(frozen=True)
@@ -67,13 +72,17 @@ class ReplayFeed:
 
     An online model depends on where batches end. A replay takes those ends from the data instead
     of the clock, which makes a run repeatable. The rows are written once, in parallel, to a folder
-    per batch. Each finished batch moves the next folder to where the stream is listening, so a
-    batch may be any number of files. A resumed replay keeps to the rows of its first start.
+    per batch. Each finished batch moves the next folder to where the stream is listening and the
+    previous one away, so a batch may be any number of files and no trigger lists the older ones.
+
+    A resumed replay records the rows that are ``beyond`` the recorded ones as further batches.
+    Rows of a slot that has had its batch get the next free batch number.
     """
 
     rows: DataFrame
     slot: Column
     number_from_zero: bool = False
+    beyond: Callable[[DataFrame, DataFrame], DataFrame] = lambda rows, known: rows.exceptAll(known)
 
     @classmethod
     def by_batch_no(cls, lines: DataFrame) -> "ReplayFeed":
@@ -83,57 +92,79 @@ class ReplayFeed:
     @classmethod
     def by_interval(cls, deliveries: DataFrame, seconds: int = BATCH_SECONDS) -> "ReplayFeed":
         """Messages by epoch-aligned interval of their send time; silent intervals are no batch."""
-        return cls(deliveries, interval_start(seconds), number_from_zero=True)
+        return cls(deliveries, interval_start(seconds), True, without_keys_of)
 
     def map(self, transformation: Transformation) -> "ReplayFeed":
         """The same feed with a row-wise transformation applied before batches are formed."""
         return replace(self, rows=transformation(self.rows))
 
-    def run(self, handle: BatchHandler, state: str, output: str | None = None) -> None:
+    def run(
+        self,
+        handle: BatchHandler,
+        state: str,
+        output: str | None = None,
+        through: Transformation | None = None,
+    ) -> None:
         """Hand each batch to ``handle``. ``output`` is where that writes by batch number."""
         spark = self.rows.sparkSession
         _check_output_has_state(spark, output, state)
         replay = SharedPath(spark, state) / "replay"
-        if not replay.exists():
-            self._record(SharedPath(spark, state).draft()).rename(replay)
-        slots = json.loads((replay / "slots.json").read_text())
+        batches = self._record(replay)
+        if not batches:
+            return
+        slots, folders = zip(*batches)
+        numbers = list(accumulate(slots, lambda before, slot: max(slot, before + 1)))
 
         def release(place: int) -> None:
-            for _, name in slots[place : place + 1]:
-                waiting = replay / "waiting" / name
-                if waiting.exists():
-                    waiting.rename(replay / "arrived" / str(place))
+            if place < len(folders) and folders[place].exists():
+                folders[place].rename(replay / f"arrived/{place}")
 
         def handle_and_release(batch: DataFrame, place: int) -> None:
-            slot, _ = slots[place]
-            handle(batch, place if self.number_from_zero else slot)
+            handle(batch, place if self.number_from_zero else numbers[place])
+            if (committed := replay / f"arrived/{place - 1}").exists():
+                committed.rename(replay / f"done/{place - 1}")
             release(place + 1)
 
-        if not slots:
-            return
         release(0)
-        reader = spark.readStream.schema(self.rows.schema)
-        # All files date from the recording, so none may be skipped for being older than another.
-        stream = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(
-            str(replay / "arrived")
-        )
-        query = _start(stream.writeStream.foreachBatch(handle_and_release), state)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def _record(self, folder: SharedPath) -> SharedPath:
-        slots = write_slices(self.rows, self.slot, folder / "waiting")
-        folder.add_text_file("slots.json", json.dumps(slots))
-        return folder
+        # All files date from their recording, so none may be skipped for being older than another.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        stream = reader.schema(self.rows.schema).parquet(str(replay / "arrived"))
+        writer = _writer(stream, through, handle_and_release)
+        _run(writer, state, StreamingQuery.processAllAvailable)
+
+    def _record(self, replay: SharedPath) -> list[tuple[int, SharedPath]]:
+        """Record the rows that are new, and return the slot and first folder of every batch."""
+        count = sum(name.startswith(_RECORDING) for name in replay.names())
+        rows, draft = self.rows, replay.draft()
+        if count:
+            reader = rows.sparkSession.read.schema(rows.schema)
+            known = reader.parquet(str(replay), recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            rows = self.beyond(rows, known)
+        if slots := write_slices(rows, self.slot, draft):
+            draft.add_text_file("slots.json", json.dumps(slots))
+            draft.rename(replay / f"{_RECORDING}{count}")
+            count += 1
+        return [
+            (slot, recording / name)
+            for recording in (replay / f"{_RECORDING}{number}" for number in range(count))
+            for slot, name in json.loads((recording / "slots.json").read_text())
+        ]
 
 
 Feed = LiveFeed | ReplayFeed
 
 
-def _start(writer: DataStreamWriter, state: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", f"{state}/{_PROGRESS}").start()
+def _writer(rows: DataFrame, through: Transformation | None, handle: BatchHandler) -> DataStreamWriter:
+    changes = through(rows) if through else rows
+    return changes.writeStream.outputMode("update").foreachBatch(handle)
+
+
+def _run(writer: DataStreamWriter, state: str, until: Callable[[StreamingQuery], object]) -> None:
+    query = writer.option("checkpointLocation", f"{state}/{_PROGRESS}").start()
+    try:
+        until(query)
+    finally:
+        query.stop()
 
 
 def _check_output_has_state(spark: SparkSession, output: str | None, state: str) -> None:

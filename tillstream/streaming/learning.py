@@ -1,6 +1,7 @@
 """Streams of typed lines that train online models: of lines, per market, and of customers."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from tillstream.runtime import cached, with_batch_number
 from tillstream.schemas import DOUBLE, HOME_COUNTRY, INT, LONG, TEXT, schema_of
 from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.paths import columns_absent_from_files
 from tillstream.streaming.feeds import Feed
 
-_CUSTOMER_SUMS = {"line_count": LONG, "sum_quantity": LONG, "sum_price": DOUBLE}
 _CUSTOMER_FEATURES = ("mean_quantity", "mean_price")
 CUSTOMER_SEGMENTS = schema_of(
     customer_id=TEXT,
-    **_CUSTOMER_SUMS,
+    line_count=LONG,
     **dict.fromkeys(_CUSTOMER_FEATURES, DOUBLE),
     last_batch_no=LONG,
     segment=INT,
@@ -34,12 +35,17 @@ def train_home_model(
     settings: OnlineSettings = OnlineSettings(),
     home_country: str = HOME_COUNTRY,
 ) -> ModelHistory:
-    """Step one model with the home lines of every batch, and save each version under ``path``."""
+    """Step one model with the home lines of every batch, and save each version under ``path``.
+
+    A batch that lacks a feature column is reported and skipped. Where the feed's rows name their
+    source file, that includes a column which only the declared schema adds.
+    """
     history = ModelHistory(feed.rows.sparkSession, path)
     learner = OnlineKMeans(history, settings)
 
     def learn(batch: DataFrame, batch_no: int) -> None:
-        learner.learn(home_market(batch, home_country), batch_no)
+        absent = partial(columns_absent_from_files, batch)
+        learner.learn(home_market(batch, home_country), batch_no, absent)
 
     feed.run(learn, state, path)
     return history
@@ -73,38 +79,31 @@ def segment_customers_online(
     """Cluster home customers by the running means of their quantities and prices.
 
     Each customer of a batch is one point. The batch steps the model and then relabels just those
-    customers. Lines are summed per customer before the shuffle, so a huge account is no burden.
+    customers. Lines are summed per customer before the shuffle, so a huge account is no burden,
+    and the sums are kept in Spark's state store.
     """
     spark = feed.rows.sparkSession
     table = KeyedTable(spark, path, CUSTOMER_SEGMENTS, ["customer_id"])
     settings = replace(settings, features=_CUSTOMER_FEATURES)
     learner = OnlineKMeans(ModelHistory(spark, f"{state}/models"), settings)
-    sums = [F.expr(f"sum({name}) AS {name}") for name in _CUSTOMER_SUMS]
 
-    def learn(batch: DataFrame, batch_no: int) -> None:
-        if table.holds(batch_no):
-            return
-        lines = (
-            home_market(batch, home_country)
+    def by_customer(lines: DataFrame) -> DataFrame:
+        return (
+            home_market(lines, home_country)
             .where(has_features() & F.isnotnull("customer_id"))
-            .selectExpr("customer_id", "1L", "bigint(quantity)", "double(unit_price)")
-            .toDF("customer_id", *_CUSTOMER_SUMS)
-        )
-        earlier = table.lookup(lines.select("customer_id").distinct())
-        totals = (
-            lines.union(earlier.select(*lines.columns))
             .groupBy("customer_id")
-            .agg(*sums)
-            .selectExpr(
-                "*",
-                "sum_quantity / line_count AS mean_quantity",
-                "sum_price / line_count AS mean_price",
+            .agg(
+                F.expr("count(*) AS line_count"),
+                F.expr("sum(quantity) / count(*) AS mean_quantity"),
+                F.expr("sum(double(unit_price)) / count(*) AS mean_price"),
             )
         )
-        with cached(with_batch_number(totals, "last_batch_no", batch_no)) as customers:
+
+    def learn(changed: DataFrame, batch_no: int) -> None:
+        with cached(with_batch_number(changed, "last_batch_no", batch_no)) as customers:
             model = learner.learn(customers, batch_no)
             labelled = with_prediction(customers, model, _CUSTOMER_FEATURES)
             table.upsert(labelled.withColumnRenamed("prediction", "segment"), batch_no)
 
-    feed.run(learn, state, path)
+    feed.run(learn, state, path, through=by_customer)
     return table

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 
 from tillstream.clustering.assign import with_prediction
 from tillstream.clustering.model import Model
-from tillstream.operators.parsing import decode_envelopes, parse_messages
+from tillstream.operators.parsing import decode_envelopes, first_deliveries, parse_messages
 from tillstream.operators.routing import described, home_market, route
 from tillstream.runtime import small_frame
 from tillstream.schemas import DOUBLE, HOME_COUNTRY, INT, MESSAGE_KEY, SALE, schema_of
 from tillstream.sources.folder_table import FolderTable
 from tillstream.sources.paths import SharedPath
 from tillstream.streaming.feeds import Feed, LiveFeed
-from tillstream.streaming.redeliveries import run_on_new_messages
 
 ROUTES = ("home", "other", "rejects")
 SCORED_LINES = schema_of(MESSAGE_KEY, SALE, prediction=INT, squared_distance=DOUBLE)
@@ -56,9 +55,9 @@ def score_home_lines(
     """Append each home line once, labelled by a frozen model, so that batching doesn't matter."""
     table = FolderTable(feed.rows.sparkSession, path, SCORED_LINES)
 
-    def score(messages: DataFrame, batch_no: int) -> None:
-        lines = home_market(described(parse_messages(messages)), home_country)
-        table.append(with_prediction(lines, model), batch_no)
+    def score(deliveries: DataFrame) -> DataFrame:
+        lines = described(parse_messages(first_deliveries(deliveries)))
+        return with_prediction(home_market(lines, home_country), model)
 
-    run_on_new_messages(feed, score, state, path)
+    feed.run(table.append_changes, state, path, through=score)
     return table

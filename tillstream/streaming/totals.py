@@ -1,26 +1,18 @@
 """Running totals over the message stream. No line is ever too late to count.
 
-Each batch is aggregated by itself and upserted into a table that combines it with the earlier
-ones. The results depend neither on batch boundaries nor on the order of arrival.
+Delivered keys and totals are kept in Spark's state store, which a batch reads and writes by key.
+The totals that a batch changed are upserted into a table. The results depend neither on batch
+boundaries nor on the order of arrival.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.functions.measures import (
-    interval_start,
-    line_amount,
-    money,
-    most_frequent,
-    revenue,
-    total,
-)
-from tillstream.operators.parsing import parse_messages
+from tillstream.functions.measures import interval_start, revenue, total
+from tillstream.operators.numbering import with_row_index
+from tillstream.operators.parsing import first_deliveries, parse_messages
 from tillstream.operators.routing import NO_COUNTRY, described, with_destination
-from tillstream.runtime import concurrently
 from tillstream.schemas import (
     BATCH_SECONDS,
     HOME_COUNTRY,
@@ -32,8 +24,7 @@ from tillstream.schemas import (
     schema_of,
 )
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.streaming.feeds import Feed
-from tillstream.streaming.redeliveries import SeenOffsets, run_on_new_messages
+from tillstream.streaming.feeds import Feed, Transformation
 
 _MARKET_DAY = ["country", "invoice_day"]
 _MARKET_MEASURES = {"line_count": LONG, "return_lines": LONG, "units": LONG, "revenue": MONEY}
@@ -48,14 +39,6 @@ INVOICES = schema_of(
     customer_id=TEXT,
     country=TEXT,
 )
-_COUNTED_ATTRIBUTES = ["stock_code", "customer_id", "country"]
-_INVOICE_VALUE = ["invoice_no", "attribute", "value"]
-_INVOICE_VALUES = schema_of(
-    **dict.fromkeys(_INVOICE_VALUE, TEXT),
-    lines=LONG,
-    revenue=MONEY,
-    invoice_date=T.TimestampNTZType(),
-)
 
 FIRST_SENDS = schema_of(
     msg_value=T.BinaryType(),
@@ -76,15 +59,26 @@ _LEDGER_CONDITIONS = {
 _LEDGER_COUNTS = ["deliveries", *_LEDGER_CONDITIONS]
 LEDGER = schema_of(interval_start=LONG, **dict.fromkeys(_LEDGER_COUNTS, LONG))
 
+# The schema and key of each table.
+KEPT_TABLES = {
+    "market-totals": (MARKET_TOTALS, _MARKET_DAY),
+    "invoice-totals": (INVOICES, ["invoice_no"]),
+    "first-sends": (FIRST_SENDS, ["msg_value"]),
+    "ledger": (LEDGER, ["interval_start"]),
+}
+
+
+def kept_table(spark: SparkSession, kind: str, path: str) -> KeyedTable:
+    """Open one of the `KEPT_TABLES`."""
+    return KeyedTable(spark, path, *KEPT_TABLES[kind])
+
 
 def keep_market_totals(feed: Feed, path: str, state: str) -> KeyedTable:
     """Keep lines, returns, units and revenue per country and invoice day."""
-    spark = feed.rows.sparkSession
-    table = KeyedTable(spark, path, MARKET_TOTALS, _MARKET_DAY, _sums(*_MARKET_MEASURES))
 
-    def add(messages: DataFrame, batch_no: int) -> None:
-        totals = (
-            described(parse_messages(messages))
+    def by_market_and_day(deliveries: DataFrame) -> DataFrame:
+        return (
+            described(parse_messages(first_deliveries(deliveries)))
             .where("country IS NOT NULL")
             .groupBy("country", F.expr("date(invoice_date) AS invoice_day"))
             .agg(
@@ -94,44 +88,32 @@ def keep_market_totals(feed: Feed, path: str, state: str) -> KeyedTable:
                 revenue().alias("revenue"),
             )
         )
-        table.upsert(totals, batch_no)
 
-    run_on_new_messages(feed, add, state, path)
-    return table
+    return _keep("market-totals", by_market_and_day, feed, path, state)
 
 
 def keep_invoice_totals(feed: Feed, path: str, state: str) -> KeyedTable:
     """Keep one current row per invoice, whose lines may be spread over partitions and batches.
 
-    Distinct products and the most frequent customer and country can't be added up. So the state
-    counts each value per invoice, in rows of its own, and changed invoices are summed from those.
+    An invoice's state holds its distinct products, customers and countries, not its lines.
     """
-    spark = feed.rows.sparkSession
-    table = KeyedTable(spark, path, INVOICES, ["invoice_no"])
-    earliest = F.min("invoice_date").alias("invoice_date")
-    combine = [*_sums("lines", "revenue"), earliest]
-    values = KeyedTable(spark, f"{state}/invoice_values", _INVOICE_VALUES, _INVOICE_VALUE, combine)
-
-    def add(messages: DataFrame, batch_no: int) -> None:
-        counted = (
-            described(parse_messages(messages))
+
+    def by_invoice(deliveries: DataFrame) -> DataFrame:
+        return (
+            described(parse_messages(first_deliveries(deliveries)))
             .where("invoice_no IS NOT NULL")
-            .withColumn("amount", line_amount())
-            .unpivot(
-                ["invoice_no", "amount", "invoice_date"], _COUNTED_ATTRIBUTES, "attribute", "value"
+            .groupBy("invoice_no")
+            .agg(
+                F.expr("count(*) AS line_count"),
+                F.expr("size(collect_set(stock_code)) AS products"),
+                revenue().alias("revenue"),
+                F.expr("min(invoice_date) AS invoice_date"),
+                F.mode("customer_id", deterministic=True).alias("customer_id"),
+                F.mode("country", deterministic=True).alias("country"),
             )
-            .groupBy(*_INVOICE_VALUE)
-            .agg(F.expr("count(*) AS lines"), money(total("amount")).alias("revenue"), earliest)
         )
-        is_first = values.is_new()
-        values.upsert(counted, batch_no)
-        touched = values.upserted_by(batch_no)
-        if not is_first:
-            touched = values.lookup(touched.select("invoice_no").distinct())
-        table.upsert(_invoices_from(touched), batch_no)
-
-    run_on_new_messages(feed, add, state, path)
-    return table
+
+    return _keep("invoice-totals", by_invoice, feed, path, state)
 
 
 def keep_first_sends(feed: Feed, path: str, state: str) -> KeyedTable:
@@ -140,17 +122,13 @@ def keep_first_sends(feed: Feed, path: str, state: str) -> KeyedTable:
     A restarted producer sends the same bytes again, row index included. A sale that truly repeats
     has another index and stays apart.
     """
-    combine = [F.min("first_send").alias("first_send"), *_sums("sends")]
-    table = KeyedTable(feed.rows.sparkSession, path, FIRST_SENDS, ["msg_value"], combine)
 
-    def add(messages: DataFrame, batch_no: int) -> None:
-        sends = messages.where("msg_value IS NOT NULL").selectExpr(
-            "msg_value", "struct(broker_ts, src_partition, src_offset) AS first_send", "1L AS sends"
-        )
-        table.upsert(sends.groupBy("msg_value").agg(*combine), batch_no)
+    def by_payload(deliveries: DataFrame) -> DataFrame:
+        sends = first_deliveries(deliveries.where("msg_value IS NOT NULL"), "broker_ts")
+        first = F.min(F.struct("broker_ts", *KEY))
+        return sends.groupBy("msg_value").agg(first.alias("first_send"), F.expr("count(*) AS sends"))
 
-    run_on_new_messages(feed, add, state, path, carried=["broker_ts"])
-    return table
+    return _keep("first-sends", by_payload, feed, path, state)
 
 
 def keep_ledger(
@@ -161,49 +139,30 @@ def keep_ledger(
     seconds: int = BATCH_SECONDS,
 ) -> KeyedTable:
     """Keep count, per interval of send time, of what the processor does with each message."""
-    spark = feed.rows.sparkSession
-    table = KeyedTable(spark, path, LEDGER, ["interval_start"], _sums(*_LEDGER_COUNTS))
-    seen = SeenOffsets(spark, state)
     counts = [
-        F.expr(f"count_if(NOT is_repeat AND {condition}) AS {name}")
+        F.expr(f"count_if(destination IS NOT NULL AND {condition}) AS {name}")
         for name, condition in _LEDGER_CONDITIONS.items()
     ]
 
-    def add(deliveries: DataFrame, batch_no: int) -> None:
-        messages = deliveries.groupBy(
-            *KEY, "msg_value", interval_start(seconds).alias("interval_start")
-        ).agg(F.expr("count(*) AS deliveries"))
-        lines = parse_messages(seen.with_is_repeat(messages, batch_no))
-        by_interval = with_destination(lines, home_country).groupBy("interval_start")
-        concurrently(
-            spark,
-            partial(table.upsert, by_interval.agg(*_sums("deliveries"), *counts), batch_no),
-            partial(seen.remember, deliveries, batch_no),
+    def by_interval(deliveries: DataFrame) -> DataFrame:
+        lines = parse_messages(first_deliveries(deliveries, "broker_ts"))
+        # Every delivery adds one more row, without a destination.
+        return (
+            with_destination(lines, home_country)
+            .unionByName(deliveries.select("broker_ts"), allowMissingColumns=True)
+            .groupBy(interval_start(seconds).alias("interval_start"))
+            .agg(F.expr("count_if(destination IS NULL) AS deliveries"), *counts)
         )
 
-    feed.run(add, state, path)
-    return table
+    return _keep("ledger", by_interval, feed, path, state)
 
 
 def ledger_by_batch(ledger: DataFrame) -> DataFrame:
     """Number the ledger's intervals, of which it has one row each, as a replay numbers them."""
-    batch_no = F.row_number().over(Window.orderBy("interval_start")).cast("bigint") - 1
-    return ledger.select(batch_no.alias("batch_no"), *_LEDGER_COUNTS)
-
-
-def _invoices_from(values: DataFrame) -> DataFrame:
-    def of(attribute: str, column: str = "value") -> Column:
-        return F.expr(f"if(attribute = '{attribute}', {column}, NULL)")
+    return with_row_index(ledger, "interval_start", "batch_no").select("batch_no", *_LEDGER_COUNTS)
 
-    return values.groupBy("invoice_no").agg(
-        F.sum(of("country", "lines")).alias("line_count"),
-        F.count(of("stock_code")).alias("products"),
-        F.sum(of("country", "revenue")).alias("revenue"),
-        F.min("invoice_date").alias("invoice_date"),
-        most_frequent(of("customer_id"), "lines").alias("customer_id"),
-        most_frequent(of("country"), "lines").alias("country"),
-    )
 
-
-def _sums(*columns: str) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in columns]
+def _keep(kind: str, totals: Transformation, feed: Feed, path: str, state: str) -> KeyedTable:
+    table = kept_table(feed.rows.sparkSession, kind, path)
+    feed.run(table.upsert, state, path, through=totals)
+    return table
