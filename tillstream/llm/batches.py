@@ -78,7 +78,10 @@ def slice_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of whole rows with about `SLICE_BYTES` each, which bound a task's working memory."""
     ends = np.cumsum(pc.binary_length(column).to_numpy())
     starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
-    return pairwise([*starts.tolist(), len(column)])
+    for bounds in pairwise([*starts.tolist(), len(column)]):
+        yield bounds
+        # Workers outlive their tasks, and Arrow would keep every page that it has ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
