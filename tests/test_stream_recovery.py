@@ -62,6 +62,10 @@ def test_stream_survives_a_crash_after_every_commit(spark, monkeypatch, shuffled
     def rename_and_crash(path: SharedPath, target: SharedPath) -> None:
         if len(crashes) > attempt:
             raise OSError("made-up crash")
+        # These streams are also stopped between the commit of their state and that of their table.
+        if query in BY_ARRIVAL and str(target) not in map(str, crashes):
+            crashes.append(target)
+            raise OSError("made-up crash")
         rename(path, target)
         # A batch that replaces tables commits them again each time, so the crashes must end.
         if "_draft" not in str(target) and len(crashes) < 14:

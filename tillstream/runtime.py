@@ -16,7 +16,8 @@ _MIN_ROWS_PER_TASK = 100_000
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # A batch's cache is short-lived. It gets as many partitions as its size calls for, and its columns
-# aren't worth encoding. Stream state lives in RocksDB, and a batch checkpoints only its changes.
+# aren't worth encoding. Stream state lives in RocksDB, which reserves no disk ahead of its need,
+# and a batch checkpoints only its changes.
 _TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -24,6 +25,7 @@ _TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -116,7 +116,9 @@ class ReplayFeed:
         numbers = list(accumulate(slots, lambda before, slot: max(slot, before + 1)))
 
         def release(place: int) -> None:
-            if place < len(folders) and folders[place].exists():
+            if place == len(folders):
+                (replay / f"awaited/{place}").make_folder()
+            elif folders[place].exists():
                 folders[place].rename(replay / f"arrived/{place}")
 
         def handle_and_release(batch: DataFrame, place: int) -> None:
@@ -125,7 +127,8 @@ class ReplayFeed:
                 committed.rename(replay / f"done/{place - 1}")
             release(place + 1)
 
-        release(0)
+        # A replay that had run out of batches waits for the first one that is recorded after them.
+        release(max(map(int, (replay / "awaited").names()), default=0))
         # All files date from their recording, so none may be skipped for being older than another.
         reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         stream = reader.schema(self.rows.schema).parquet(str(replay / "arrived"))
