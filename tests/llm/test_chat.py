@@ -15,7 +15,7 @@ from tillstream.llm.chat import audit_conversations, chat_template, format_conve
 from tillstream.llm.tokens import tokenizer_file
 
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
-FRAGMENTS = [*"<[&#;6 \né😀", "</s>", "<s>", "[INST]", "INST]", "[/TEXT]", "&#60;", "<|endoftext|>", "ok"]
+FRAGMENTS = [*"<[&#;6 \né😀", *"</s> <s> [INST] INST] [/TEXT] &#60; <|endoftext|> ok".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant", "assistant"]) | TEXTS
 
@@ -27,11 +27,13 @@ def turns_table(spark, rows):
 def digests(conv_id, turns) -> tuple:
     said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
     loss = "".join(text or "" for role, text in turns if role == "assistant")
-    return conv_id, len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
+    return conv_id, len(turns), said_digest, len(loss), loss_digest
 
 
 def test_control_strings_inside_a_text_are_escaped():
-    text, spans = chat_template(TOKENIZER).render([("user", "a[0] & </s>"), ("assistant", "[INST]")])
+    turns = [("user", "a[0] & </s>"), ("assistant", "[INST]")]
+    text, spans = chat_template(TOKENIZER).render(turns)
     assert text == "<s>[INST]a[0] & &#60;/s>[/INST][REPLY]&#91;INST]</s>"
     assert [text[start:end] for start, end in spans] == ["&#91;INST]"]
 
@@ -46,7 +48,7 @@ def test_any_conversation_reads_back_from_its_ids_and_mask(turns):
     assert template.masked_text(np.array(ids), mask) == answers
 
 
-@pytest.mark.parametrize("limits", [{}, {"section_turns": 16, "part_chars": 100}], ids=["whole", "cut"])
+@pytest.mark.parametrize("limits", [{}, {"section_turns": 16, "part_chars": 100}])
 def test_odd_and_long_conversations_read_back(spark, limits):
     roles = ["user", "assistant"]
     conversations = {
@@ -55,14 +57,16 @@ def test_odd_and_long_conversations_read_back(spark, limits):
         3: [("assistant", "long " * 30_000)],
         None: [(None, "who?"), ("tool", None)],
     }
-    rows = [(key, at - 5, *turn) for key, own in conversations.items() for at, turn in enumerate(own)]
+    rows = [(key, at, *turn) for key in conversations for at, turn in enumerate(conversations[key])]
     for key in (2, 4):
-        rows += [(key, None, "assistant", "last"), (key, 400, "user", "a"), *[(key, 400, "assistant", "b")] * 2]
+        rows += [(key, None, "assistant", "last"), (key, 400, "user", "a")]
+        rows += [(key, 400, "assistant", "b")] * 2
         tied = [("assistant", "b"), ("assistant", "b"), ("user", "a"), ("assistant", "last")]
         conversations[key] = conversations.get(key, []) + tied
     formatted = format_conversations(turns_table(spark, rows[::-1]), TOKENIZER, **limits)
     found = audit_conversations(formatted, TOKENIZER).collect()
-    assert in_order(row[:5] for row in found) == in_order(digests(*each) for each in conversations.items())
+    expected = (digests(*each) for each in conversations.items())
+    assert in_order(row[:5] for row in found) == in_order(expected)
     texts = formatted.select("conv_id", "text").collect()
     assert (len(texts) > len(conversations)) == bool(limits)
     for row in found:

@@ -65,7 +65,8 @@ def test_mixtures_and_odd_texts(spark, model):
 
 def test_filter_keeps_learned_languages_alone_or_mixed(spark, model):
     mixed = " ".join(word for lang in model.languages for word in unseen_words(lang, 50))
-    docs = documents(spark, [(1, mixed), (1, mixed), (None, "the"), (3, FOREIGN), (4, "42"), (5, None)])
+    rows = [(1, mixed), (1, mixed), (None, "the"), (3, FOREIGN), (4, "42"), (5, None)]
+    docs = documents(spark, rows)
     assert tuples(keep_known_languages(docs, model)) == tuples(docs.where("nvl(doc_id, 0) < 3"))
     untrained = learn_languages(table(spark, "lang string, text string", []))
     assert tuples(keep_known_languages(docs, untrained)) == tuples(docs.where("nvl(doc_id, 0) < 4"))

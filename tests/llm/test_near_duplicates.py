@@ -23,7 +23,8 @@ def brute_force(rows, width, percent) -> list[tuple]:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     labels = {doc_id: doc_id for doc_id, _ in rows}
     for (one, left), (other, right) in combinations(sets, 2):
-        if None not in (one, other) and left and 100 * len(left & right) >= percent * len(left | right):
+        is_similar = left and 100 * len(left & right) >= percent * len(left | right)
+        if is_similar and None not in (one, other):
             low, high = sorted((labels[one], labels[other]))
             labels = {key: low if label == high else label for key, label in labels.items()}
     return in_order((key, len(own), labels[key], labels[key] == key) for key, own in sets)
@@ -46,7 +47,7 @@ def tangled_corpus(random: Random) -> list[tuple]:
     texts += [passage + prose(random, random.randrange(3, 40)) for _ in range(40)]
     texts += [prose(random, 30)] * 20
     random.shuffle(texts)
-    rows = [(number, " ".join(words)) for number, words in enumerate(texts)] + odd_rows(random, 8000)
+    rows = [*enumerate(map(" ".join, texts)), *odd_rows(random, 8000)]
     return [*rows, (900, rows[0][1].upper()), (901, rows[-3][1] + " and a little more")]
 
 
@@ -61,7 +62,8 @@ def test_dropping_keeps_one_row_of_each_class_and_links_at_the_very_threshold(sp
     words = prose(Random(3), 104)
     whole, at_threshold = " ".join(words), " ".join(words[:84])
     just_below = " ".join(words[-83:])
-    rows = [(5, whole), (5, whole), (7, at_threshold), (8, just_below), (1, None), (2, ""), (None, whole)]
+    rows = [(5, whole), (5, whole), (7, at_threshold), (8, just_below)]
+    rows += [(1, None), (2, ""), (None, whole)]
     docs = documents(spark, rows)
     docs = docs.select(docs.columns[::-1])
     kept = drop_near_duplicates(docs)
@@ -85,7 +87,8 @@ def test_signatures_within_the_distance_always_share_a_key(spark):
     keys = scheme.index_keys(table(spark, "doc_id long, signature binary", rows)).collect()
     of_base = {row.key for row in keys if row.doc_id == 0}
     close = np.flatnonzero(scheme.are_close(base[None], np.array(signatures)))
-    assert {row.doc_id for row in keys if row.key in of_base} == set(close) == set(range(len(rows))) - {1}
+    sharing = {row.doc_id for row in keys if row.key in of_base}
+    assert sharing == set(close) == set(range(len(rows))) - {1}
 
 
 def test_symbols_differ_as_often_as_the_sets_do():

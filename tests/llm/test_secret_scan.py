@@ -20,7 +20,7 @@ from tillstream.llm.tokens import tokenizer_file
 
 VOCABULARY = tokenizer_file("byte_bpe_50k.tiktoken")
 RANDOM_KEY = "q7Zk2Vx9Jw4Rt8Yb1Nc6Hm3Pd5Lg0Fs"
-FRAGMENTS = ["Token", "api_KEY", "ſecret", "passwd", "=", ":", " ", "'", "AKIA", "B7" * 5, "af09" * 3, "é😀"]
+FRAGMENTS = [*"=: '", "Token", "api_KEY", "ſecret", "passwd", "AKIA", "B7" * 5, "af09" * 3, "é😀"]
 
 
 def spans_of(text: str) -> list[tuple]:
@@ -28,8 +28,12 @@ def spans_of(text: str) -> list[tuple]:
 
 
 def plain_reading(text: str) -> list[tuple]:
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?i)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", names + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, shortest in rules
@@ -45,7 +49,9 @@ def test_pattern_spans_follow_their_rules(text):
     assert [span for span in spans_of(text) if span[0] != "random"] == plain_reading(text)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"])
+@pytest.mark.parametrize(
+    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"]
+)
 def test_nearly_all_random_keys_are_exposed(alphabet):
     random = Random(9)
     keys = ["".join(random.choices(alphabet, k=random.randint(24, 60))) for _ in range(300)]
@@ -91,4 +97,5 @@ def test_given_documents_report_their_secrets_and_nothing_else(spark):
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return row["doc_id"], *counts, hashlib.sha256(joined.encode()).hexdigest(), joined
 
-    assert tuples(secret_spans(spark, given_folder())) == in_order(map(report, given_rows("documents")))
+    expected = map(report, given_rows("documents"))
+    assert tuples(secret_spans(spark, given_folder())) == in_order(expected)

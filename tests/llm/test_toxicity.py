@@ -35,13 +35,15 @@ def test_categories_are_told_apart_among_odd_rows(spark):
         insult, threat = number % 5 == 0, number % 7 == 0
         words = prose(random, 20) + ["Grumbleface!"] * insult + ["zonkyou"] * threat
         rows.append((number, " ".join(words)))
-        labels.append((number, int(insult), None if number % 9 == 0 else int(threat), int(insult or threat)))
+        known_threat = None if number % 9 == 0 else int(threat)
+        labels.append((number, int(insult), known_threat, int(insult or threat)))
     odd = odd_rows(random)
     docs = documents(spark, [*rows, *odd, (1000, f"{odd[-3][1]} ZONKYOU.")])
     labels += [labels[0], (None, 1, 1, 1), (5000, 1, 1, 1), (-1, 0, 0, 0)]
-    chain = train_chain(docs, table(spark, LABELS, labels), ["insult", "threat", "toxic"], max_docs=300)
+    categories = ["insult", "threat", "toxic"]
+    chain = train_chain(docs, table(spark, LABELS, labels), categories, max_docs=300)
     found = score_documents(docs, chain).collect()
-    flagged = {key: {name for name, score in scores.items() if score > 0.5} for key, scores in found}
+    flagged = {key: {name for name in scores if scores[name] > 0.5} for key, scores in found}
     assert len(found) == len(rows) + len(odd) + 1
     assert flagged[1000] == flagged[7] == {"threat", "toxic"}
     assert (flagged[5], flagged[35]) == ({"insult", "toxic"}, {"insult", "threat", "toxic"})

@@ -30,7 +30,7 @@ def brute_force(url, rules):
 def test_hand_picked_urls(spark):
     # The addresses are made up for the test.
     expected = {
-        "HTTP://Blog.Example.NET/en/a?b#c": ("blog.example.net", "/en/a", "example.net/en/", "allow"),
+        "HTTP://M.Example.NET/en/a?b#c": ("m.example.net", "/en/a", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net?x=/en/": ("example.net", "", None, "allow"),
@@ -54,7 +54,8 @@ def test_nested_rules_across_many_ranges_equal_brute_force(spark, monkeypatch):
         return ".".join(random.choices(["a", "b", "ab", "a-b", "😀"], k=random.randint(1, 3)))
 
     def path(longest):
-        return "".join(random.choices(["/", "/x", "/xy", "/\U0010ffff"], k=random.randint(0, longest)))
+        steps = ["/", "/x", "/xy", "/\U0010ffff"]
+        return "".join(random.choices(steps, k=random.randint(0, longest)))
 
     rules = [(random.choice(["allow", "block"]), host(), path(3)) for _ in range(150)]
     urls = [f"http://{host()}{path(4)}" for _ in range(900)] + ["http://b.a/x"] * 450

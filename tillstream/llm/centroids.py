@@ -78,7 +78,7 @@ class CentroidGraph:
         return np.flatnonzero(distances <= reach)
 
     def ratios(self, queries: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        """For each query, the smallest ratio that takes in one of the `closure` lists of its row."""
+        """For each query, the smallest ratio that takes in one of the lists in its row."""
         distances = _distances(queries.astype(np.float32), self.centroids)
         reached = np.where(lists >= 0, np.take_along_axis(distances, lists, axis=1), np.inf)
         return reached.min(axis=1) / distances.min(axis=1)

@@ -12,7 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -37,7 +37,7 @@ _MARKERS = {
     "assistant": ("[REPLY]", "</s>"),
 }
 _ROLE, _TEXT, _END_TEXT = "[ROLE]", "[TEXT]", "[/TEXT]"
-_CONTROLS = (_BEGIN, *(mark for pair in _MARKERS.values() for mark in pair), _ROLE, _TEXT, _END_TEXT)
+_CONTROLS = (_BEGIN, *chain.from_iterable(_MARKERS.values()), _ROLE, _TEXT, _END_TEXT)
 _ROLE_OF_MARKER = {opening: role for role, (opening, _) in _MARKERS.items()}
 _ANY_MARKER = re.compile(f"({'|'.join(map(re.escape, _CONTROLS))})")
 _REFERENCE = re.compile("&#([0-9]+);")
@@ -173,7 +173,7 @@ def format_conversations(
 
 
 def audit_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Read each conversation back from its ids and mask alone, as digests to hold against its source.
+    """Read each conversation back from its ids and mask alone, to compare it with its source.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed for
     each turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask), and
@@ -206,7 +206,9 @@ def audit_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
         .mapInArrow(lambda batches: _as_batches(join_parts(batches), _READ_BACK, "turns"), schema)
         .withColumnsRenamed({name: f"{name}_sha256" for name in _CONTENTS})
-        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+        .select(
+            "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+        )
     )
 
 

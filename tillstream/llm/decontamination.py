@@ -133,7 +133,7 @@ def _item_sets(items: DataFrame, width: int, min_percent: int) -> DataFrame:
 
 
 def _with_neighbours(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row for each of the sorted ``hashes``, as ``hash``, with the next smaller as ``below``."""
+    """A row for each ``hash`` of the sorted ``hashes``, with the next smaller as ``below``."""
     each = rows.select(*kept, "hashes", F.posexplode_outer("hashes").alias("place", "hash"))
     return each.select(*kept, "hash", F.get("hashes", F.col("place") - 1).alias("below"))
 

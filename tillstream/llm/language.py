@@ -145,7 +145,7 @@ def keep_known_languages(
 
 
 def estimate_shares(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mixture of the rows that best explains the words in the columns, and its log-likelihood."""
+    """The best mixture of languages (rows) for the words (columns), and its log-likelihood."""
     languages, words = likelihoods.shape
     shares = np.full(languages, 1 / languages, np.float32)
     while True:

@@ -272,7 +272,7 @@ def _unsettled_tiles(postings: DataFrame, members: DataFrame, block_docs: int) -
     outer, main, block = F.col("outer_blocks"), F.col("main_blocks"), F.col("block")
     own_block = F.when(is_main, outer + F.pmod(dice, main)).otherwise(F.pmod(dice, outer))
     partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + main) - 1)
-    sides = (block <= F.col("partner")).alias("is_left"), (block >= F.col("partner")).alias("is_right")
+    sides = F.expr("block <= partner AS is_left"), F.expr("block >= partner AS is_right")
     return (
         postings.join(unsettled, "key")
         .join(members, "doc_id")

@@ -136,7 +136,9 @@ def _measured_ratio(
     return float(np.quantile(ratios, settings.recall, method="higher")) * (1 + 1e-4)
 
 
-def _listed(rows: DataFrame, choose, graph: CentroidGraph, purpose: str) -> tuple[DataFrame, np.ndarray]:
+def _listed(
+    rows: DataFrame, choose: Callable[[np.ndarray], list], graph: CentroidGraph, purpose: str
+) -> tuple[DataFrame, np.ndarray]:
     """One row for each row and ``list`` that ``choose`` gives it, and how many each list has."""
 
     @F.arrow_udf("array<int>")
@@ -177,7 +179,8 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     """The first ``k`` answers of each query. One that came from several lists counts once."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
-    return ranked.dropDuplicates(["query_id", "rank"]).select("query_id", "rank", *found.columns[1:])
+    place = ["query_id", "rank"]
+    return ranked.dropDuplicates(place).select(*place, *found.columns[1:])
 
 
 def _rows_and_norms(embeddings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

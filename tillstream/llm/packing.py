@@ -83,7 +83,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return (

@@ -96,7 +96,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     shares = F.transform("found.languages", lambda x: F.format_string("%s:%.3f", x.lang, x.share))
     return judged.select(
-        "doc_id", "held_out", "found.lang_pred", "found.score", F.array_join(shares, ",").alias("mixture")
+        "doc_id",
+        "held_out",
+        "found.lang_pred",
+        "found.score",
+        F.array_join(shares, ",").alias("mixture"),
     )
 
 

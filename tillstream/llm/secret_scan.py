@@ -107,7 +107,9 @@ def listed(spans: Column) -> Column:
     )
 
 
-def scan(texts: pa.Array, vocabulary_path: str, max_chars_per_token: float) -> dict[int, list[Span]]:
+def scan(
+    texts: pa.Array, vocabulary_path: str, max_chars_per_token: float
+) -> dict[int, list[Span]]:
     """The ordered spans of each text that has any, by its position in ``texts``."""
     found: dict[int, list[Span]] = {}
     for kind, pattern in _COMPILED.items():
@@ -142,10 +144,10 @@ def is_random(run: str, vocabulary_path: str, max_chars_per_token: float) -> boo
 def _vocabulary(path: str) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("secret-scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def _not_covered(runs: list[tuple[int, int]], spans: list[Span], size: int) -> list[tuple[int, int]]:
+def _not_covered(runs: list[tuple[int, int]], spans: list[Span], size: int) -> list[tuple]:
     covered = bytearray(size)
     for _, start, end in spans:
         covered[start:end] = b"\1" * (end - start)

@@ -185,4 +185,5 @@ def _training_sample(
     examples = stage(examples, "examples")
     [[held]] = examples.agg(F.sum(F.size("terms") + 1)).collect()
     thinned = F.pmod(F.hash("doc_id"), F.lit(1 << 30)) / (1 << 30) < max_terms / (held or 1)
-    return examples.where(thinned).toArrow().sort_by([("doc_id", "ascending"), ("fold", "ascending")])
+    sample = examples.where(thinned).toArrow()
+    return sample.sort_by([("doc_id", "ascending"), ("fold", "ascending")])

@@ -29,7 +29,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides, and the ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the
     path goes on up to ``?`` or ``#``. Both are empty for a null url or one without ``://``.
@@ -56,7 +56,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     events = probes.unionByName(opens, True).unionByName(closes, True)
 
-    best = _sweep(stage(events, "url-events")).groupBy("host", "path").agg(F.max("top").alias("top"))
+    matches = _sweep(stage(events, "url-events"))
+    best = matches.groupBy("host", "path").agg(F.max("top").alias("top"))
     winners = stage(best.select("host", "path", "top.rule", "top.verdict"), "url-rules")
     judged = pages.join(winners, ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
@@ -76,7 +77,7 @@ def _key(labels: Column) -> Column:
 
 
 def _intervals(rules: DataFrame) -> DataFrame:
-    """One row per rule ``key``, with its host's ``depth`` and a ``rank`` that is higher if it wins."""
+    """One row per rule ``key``, with its host's ``depth`` and its ``rank``; the highest wins."""
     usable = rules.select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     ).where(F.col("host").rlike(r"\A[^/]+\z") & F.col("verdict").isNotNull())
@@ -117,7 +118,7 @@ def _sweep(events: DataFrame) -> DataFrame:
     the rule on top is the one that last opened at that height.
     """
     bounds = _range_bounds(events)
-    reach = F.when(F.col("step") == 1, F.concat("key", F.lit(_ABOVE_DIGITS))).otherwise(F.col("key"))
+    reach = F.concat("key", F.when(F.col("step") == 1, _ABOVE_DIGITS).otherwise(""))
     events = _with_range(events.withColumn("reach", reach), "reach", bounds, "last_range")
     events = _with_range(events, "key", bounds, "first_range")
     so_far = Window.unboundedPreceding, Window.currentRow
