@@ -23,12 +23,12 @@ def cost_of_one_batch(spark, keep, folder: Path, history: int) -> tuple[int, int
         progress.append(query.lastProgress)
 
     for first, count in ((0, history), (10**6, 50)):
-        record = "format_string('%d,%d,2,MUG,3,2023-01-01 10:00:00,0.1,5.0,France', id, id) AS payload"
+        record = "concat(id, ',', id, ',2,MUG,3,2023-01-01 10:00:00,0.1,5.0,France') AS payload"
         sales = spark.range(first, first + count, numPartitions=1)
         topic.publish(sales.selectExpr("0 AS src_partition", "id AS src_offset", record))
-        keep(LiveFeed(topic.stream(), until=finish), str(folder / "job/out"), str(folder / "job/state"))
+        keep(LiveFeed(topic.stream(), until=finish), f"{folder}/job/out", f"{folder}/job/state")
         # Snapshots of the state are uploaded in the background, and are no part of a batch.
-        written = (path for kind in ("parquet", "changelog") for path in folder.glob(f"job/**/*.{kind}"))
+        written = [*folder.glob("job/**/*.parquet"), *folder.glob("job/**/*.changelog")]
         sizes.append(sum(path.stat().st_size for path in written))
     metrics = [operator.customMetrics for operator in progress[-1].stateOperators]
     kinds = "rocksdbTotalBytesRead", "rocksdbTotalBytesReadThroughIterator"
@@ -36,9 +36,10 @@ def cost_of_one_batch(spark, keep, folder: Path, history: int) -> tuple[int, int
 
 
 @pytest.mark.parametrize("keep", [totals.keep_invoice_totals, totals.keep_first_sends])
-def test_fixed_batch_costs_the_same_with_a_hundred_times_the_state(spark, tmp_path, monkeypatch, keep):
+def test_batch_costs_the_same_with_a_hundred_times_the_state(spark, tmp_path, monkeypatch, keep):
     monkeypatch.setattr(FolderTable, "read", lambda *_: pytest.fail("a batch read its table"))
-    young, old = (cost_of_one_batch(spark, keep, tmp_path / str(size), size) for size in (300, 30_000))
+    young = cost_of_one_batch(spark, keep, tmp_path / "young", history=300)
+    old = cost_of_one_batch(spark, keep, tmp_path / "old", history=30_000)
     assert old == pytest.approx(young, rel=0.2)
 
 

@@ -119,6 +119,6 @@ def test_replay_takes_up_batches_that_arrive_while_it_is_stopped(spark, tmp_path
 def test_late_rows_of_a_finished_batch_become_a_further_batch(spark, tmp_path):
     seen = []
     for count in (4, 5, 5):
-        feed = ReplayFeed.by_batch_no(spark.range(count).selectExpr("id", "id % 2 * 10 AS batch_no"))
-        feed.run(lambda rows, number: seen.append((number, rows_of(rows.select("id")))), str(tmp_path))
+        feed = ReplayFeed.by_batch_no(spark.range(count).selectExpr("id", "id % 2 * 10 batch_no"))
+        feed.run(lambda rows, no: seen.append((no, rows_of(rows.select("id")))), str(tmp_path))
     assert seen == [(0, [(0,), (2,)]), (10, [(1,), (3,)]), (11, [(4,)])]

@@ -119,7 +119,8 @@ def test_one_corrected_key_rewrites_one_file(spark, tmp_path):
     assert offsets_of(table) == list(range(40))
     table.compact()
     assert table.linked_parts() == []
-    assert rows_of(table.read().where("country = 'corrected'").select("src_offset")) == [(12,), (35,)]
+    corrected = table.read().where("country = 'corrected'")
+    assert rows_of(corrected.select("src_offset")) == [(12,), (35,)]
 
 
 def test_keyed_table_lets_the_latest_row_win_across_merges_and_repeats(spark, tmp_path):

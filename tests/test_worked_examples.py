@@ -108,7 +108,9 @@ def test_tables_that_a_legacy_overwrite_left_are_imported_once(spark, tmp_path):
     Client(spark, database).execute(
         f'CREATE TABLE old_home ({shared}, "prediction" BIGINT)',
         f'CREATE TABLE old_other ({shared}, "Country" CLOB)',
-        *(f"INSERT INTO old_home VALUES ({key}, 2, {sale}, 4)" for key in ("7, 1", "8, 1", "9, NULL")),
+        f"INSERT INTO old_home VALUES (7, 1, 2, {sale}, 4)",
+        f"INSERT INTO old_home VALUES (8, 1, 2, {sale}, 4)",
+        f"INSERT INTO old_home VALUES (9, NULL, 2, {sale}, 4)",
         f"INSERT INTO old_other VALUES (6, 1, 2, {sale}, 'France')",
     )
     record = f"0,1,2,MUG,{REST},{HOME}"
@@ -122,7 +124,8 @@ def test_tables_that_a_legacy_overwrite_left_are_imported_once(spark, tmp_path):
         )
     tables = ServingTables.in_database(spark, database, str(tmp_path / "tables"))
     values = "1", Decimal("2.55"), "5"
-    assert rows_of(tables.read().select("target", *KEY, "invoice_no", "unit_price", "customer_id")) == [
+    stored = tables.read().select("target", *KEY, "invoice_no", "unit_price", "customer_id")
+    assert rows_of(stored) == [
         ("home", -1, 8, *values),
         ("home", 3, 7, *values),
         ("other", -1, 6, *values),

@@ -48,7 +48,7 @@ _KEPT_TABLES = {
 
 
 def export(spark: SparkSession, given: Namespace) -> None:
-    """Write the workbook as indexed CSV files in place of an earlier export, and print the folder."""
+    """Write the workbook as indexed CSV files, in place of an earlier export."""
     print(export_workbook(spark.read.schema(WORKBOOK_ROWS).parquet(given.workbook), given.output))
 
 

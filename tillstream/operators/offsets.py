@@ -80,7 +80,7 @@ def is_beyond(highest: Mapping[int, int]) -> Column:
     """Whether a message lies above its partition's offset, as a filter that a scan can apply."""
     if not highest:
         return F.lit(True)
-    above = (f"src_partition = {number} AND src_offset > {last}" for number, last in highest.items())
+    above = (f"src_partition = {each} AND src_offset > {last}" for each, last in highest.items())
     return ~F.col("src_partition").isin(list(highest)) | F.expr(" OR ".join(above))
 
 

@@ -198,7 +198,8 @@ def _repeated_files(file_lines: DataFrame) -> DataFrame:
     alike = materialize(alike, "alike-files")
 
     involved = alike.selectExpr("explode(array(file_id, copy_of)) AS file_id")
-    lines = _with_position(body.select("file_id", "line_no", "text").join(involved, "file_id", "semi"))
+    compared = body.select("file_id", "line_no", "text").join(involved, "file_id", "semi")
+    lines = _with_position(compared)
     originals = lines.selectExpr("file_id AS copy_of", "position", "text")
     differing = lines.join(alike, "file_id").join(originals, originals.columns, "anti")
     return alike.join(differing.select("file_id"), "file_id", "anti")

@@ -41,7 +41,8 @@ def trace_returns(home: DataFrame) -> DataFrame:
     )
     moments = materialize(moments, "purchase-moments")
 
-    earlier = Window.partitionBy(*_PURCHASE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*_PURCHASE).orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = moments.groupBy(*_DAY).agg(F.max("sale").alias("sale"))
     carried = days.select(*_DAY, F.max("sale").over(earlier).alias("carried"))
     matched = (

@@ -34,7 +34,8 @@ def summarize_markets(
     )
     markets = materialize(markets, "market-months")
     # The calendar bounds the months. Nothing bounds a month's countries, so they get no window.
-    months = markets.groupBy(F.expr("invoice_month AS month")).agg(F.expr("sum(line_count) AS lines"))
+    by_month = markets.groupBy(F.col("invoice_month").alias("month"))
+    months = by_month.agg(F.sum("line_count").alias("lines"))
     return (
         markets.join(F.broadcast(months), F.expr("invoice_month <=> month"))
         .withColumn("line_share", F.expr("line_count / lines"))

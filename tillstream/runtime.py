@@ -30,7 +30,7 @@ _TUNING = {
 
 
 def tuned_session(spark: SparkSession) -> SparkSession:
-    """A separate session for streams: with the settings of ``spark``, and tuned where it has none."""
+    """A separate session for streams, with the settings of ``spark`` and tuned beyond them."""
     session = spark.newSession()
     inherited = session.conf.getAll
     for name, value in (_TUNING | spark.conf.getAll).items():

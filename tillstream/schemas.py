@@ -68,7 +68,7 @@ OTHER_LINES = schema_of(BATCHED_KEY, LINE)
 REJECTED_LINES = schema_of(BATCHED_KEY, LINE, reason=TEXT)
 # The legacy dialect reads identifiers as integers and the price as a 32-bit float.
 DIALECTS = ("quoted", "legacy")
-LEGACY_TYPES = {"invoice_no": INT, "stock_code": INT, "unit_price": T.FloatType(), "customer_id": INT}
+LEGACY_TYPES = schema_of(invoice_no=INT, stock_code=INT, unit_price=T.FloatType(), customer_id=INT)
 SAVED_MODELS = schema_of(
     model_name=TEXT, cluster_no=INT, center_quantity=DOUBLE, center_price=DOUBLE, weight=DOUBLE
 )
@@ -78,4 +78,4 @@ def in_dialect(schema: T.StructType, dialect: str) -> T.StructType:
     """A schema of invoice lines with the types that one of the `DIALECTS` reads."""
     if dialect not in DIALECTS:
         raise ValueError(f"dialect must be one of {DIALECTS}, not {dialect!r}")
-    return schema_of(schema, **LEGACY_TYPES) if dialect == "legacy" else schema
+    return schema_of(schema, LEGACY_TYPES) if dialect == "legacy" else schema

@@ -50,7 +50,10 @@ _MARIADB = Dialect(
     long_text_type="TEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
     staged_text_type="TEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
     quoted_name="`{}`",
-    swap_in=("RENAME TABLE {table} TO {shadow}_old, {shadow} TO {table}", "DROP TABLE {shadow}_old"),
+    swap_in=(
+        "RENAME TABLE {table} TO {shadow}_old, {shadow} TO {table}",
+        "DROP TABLE {shadow}_old",
+    ),
 )
 # Derby measures text in UTF-16 units, and takes a null from Spark only into a CLOB column. Its
 # casts of a time go through the JVM's zone, which skips an hour in spring; these functions don't.
@@ -172,10 +175,13 @@ class Client:
         with _CATALOG:
             self.execute(*statements)
 
-    def read(self, table: str, columns: list[str], schema: StructType, parts: list[str]) -> DataFrame:
+    def read(
+        self, table: str, columns: list[str], schema: StructType, parts: list[str]
+    ) -> DataFrame:
         """``columns`` under the names and types of ``schema``, one connection to each condition."""
+        as_text = self.dialect.time_as_text.format
         selected = ", ".join(
-            f"{self.dialect.time_as_text.format(column) if _is_local_time(to) else column} AS {to.name}"
+            f"{as_text(column) if _is_local_time(to) else column} AS {to.name}"
             for column, to in zip(columns, schema, strict=True)
         )
         rows = self.spark.read.jdbc(
@@ -297,7 +303,10 @@ class DatabaseTable:
     def exchange(self, removed: DataFrame, added: DataFrame) -> None:
         """Take out the rows with the message keys of ``removed`` and put in ``added``, at once."""
         client = self._client
-        with client.staged(removed, MESSAGE_KEY) as keys, client.staged(added, self.schema) as stage:
+        with (
+            client.staged(removed, MESSAGE_KEY) as keys,
+            client.staged(added, self.schema) as stage,
+        ):
             client.define(f"CREATE INDEX {keys}_key ON {keys} ({', '.join(KEY)})")
             is_removed = f"EXISTS (SELECT 1 FROM {keys} staged WHERE {self._same_key()})"
             delete = f"DELETE FROM {self.name} WHERE {is_removed}"
@@ -311,7 +320,8 @@ class DatabaseTable:
         move = partial(self._client.execute, read_locks=False)
         with self._client.staged(rows, self.schema) as stage:
             insert = self._insert(table, stage)
-            moves = (partial(move, f"{insert} WHERE {part}{condition}") for part in self._ranges(stage))
+            statements = (f"{insert} WHERE {part}{condition}" for part in self._ranges(stage))
+            moves = (partial(move, statement) for statement in statements)
             concurrently(self.spark, *moves)
 
     def _ranges(self, table: str) -> list[str]:

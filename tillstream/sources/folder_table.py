@@ -127,7 +127,7 @@ class FolderTable:
     def replace(
         self, rows: DataFrame, batch: BatchLabel = _WHOLE_TABLE, keeping: Sequence[str] = ()
     ) -> None:
-        """Make ``rows``, which may derive from the table, and the parts in ``keeping`` its content."""
+        """Make ``rows`` the content, beside the parts in ``keeping``. They may derive from it."""
         self._publish_version(self._write_draft(rows), batch, keeping)
 
     def drop_keys(self, keys: DataFrame) -> None:

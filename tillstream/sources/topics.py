@@ -122,7 +122,7 @@ class KafkaTopic:
         if not known:
             return self
         numbers = range(self.partitions or max(known) + 1)
-        starts = json.dumps({self.name: {number: known.get(number, _EARLIEST) for number in numbers}})
+        starts = json.dumps({self.name: {each: known.get(each, _EARLIEST) for each in numbers}})
         return replace(self, options={"startingOffsets": starts, **self.options})
 
     def source_options(self) -> dict[str, str]:

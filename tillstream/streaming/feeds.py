@@ -141,7 +141,8 @@ class ReplayFeed:
         rows, draft = self.rows, replay.draft()
         if count:
             reader = rows.sparkSession.read.schema(rows.schema)
-            known = reader.parquet(str(replay), recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            known = reader.parquet(str(replay))
             rows = self.beyond(rows, known)
         if slots := write_slices(rows, self.slot, draft):
             draft.add_text_file("slots.json", json.dumps(slots))
@@ -157,7 +158,9 @@ class ReplayFeed:
 Feed = LiveFeed | ReplayFeed
 
 
-def _writer(rows: DataFrame, through: Transformation | None, handle: BatchHandler) -> DataStreamWriter:
+def _writer(
+    rows: DataFrame, through: Transformation | None, handle: BatchHandler
+) -> DataStreamWriter:
     changes = through(rows) if through else rows
     return changes.writeStream.outputMode("update").foreachBatch(handle)
 

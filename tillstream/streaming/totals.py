@@ -126,7 +126,8 @@ def keep_first_sends(feed: Feed, path: str, state: str) -> KeyedTable:
     def by_payload(deliveries: DataFrame) -> DataFrame:
         sends = first_deliveries(deliveries.where("msg_value IS NOT NULL"), "broker_ts")
         first = F.min(F.struct("broker_ts", *KEY))
-        return sends.groupBy("msg_value").agg(first.alias("first_send"), F.expr("count(*) AS sends"))
+        count = F.count("*").alias("sends")
+        return sends.groupBy("msg_value").agg(first.alias("first_send"), count)
 
     return _keep("first-sends", by_payload, feed, path, state)
 
