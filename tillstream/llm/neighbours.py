@@ -6,7 +6,7 @@ nearest one's distance. How large that ratio must be depends on the data, so it
 sampled vectors are searched by brute force, and the ratio is set to find enough of their answers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import isqrt
 
