@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -53,7 +54,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as sources:
         for source in package.rglob("*.py"):
             sources.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder, name = SharedPath(spark, run_folder(spark, "code")), f"{package.name}-sources.zip"
+    folder, name = SharedPath(spark, run_folder(spark, "code")), f"sources-{uuid4().hex}.zip"
     folder.add_file(name, archive.getvalue())
     context.addPyFile(str(folder / name))
     _supplied.add(context)
