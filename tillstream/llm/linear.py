@@ -43,7 +43,7 @@ def fit_logistic(present: Ragged, dense: np.ndarray, labels: np.ndarray) -> Line
         bias = np.inf if labels.any() else -np.inf
         return LinearModel(np.zeros(0, int), np.zeros(0), np.zeros(dense.shape[1]), bias)
 
-    features = telling_features(present, labels)
+    features, _ = telling_features(present, labels)
     rows, columns = _matches(present, features)
     dense = np.column_stack([dense, np.ones(len(labels))])
     split = len(features)
@@ -71,18 +71,19 @@ def fit_logistic(present: Ragged, dense: np.ndarray, labels: np.ndarray) -> Line
     return LinearModel(features[used], weights[used], weights[split:-1], float(weights[-1]))
 
 
-def telling_features(present: Ragged, labels: np.ndarray) -> np.ndarray:
-    """Up to `MAX_WEIGHTS` features that are significantly more frequent under label 1 than 0."""
+def telling_features(present: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to `MAX_WEIGHTS` sorted features that go significantly with label 1, and the evidence."""
+    if not (labels == 0).any():
+        return np.zeros(0, int), np.zeros(0)
     features, hits = np.unique(present.keep_rows(labels == 1).values, return_counts=True)
     others = np.sort(present.keep_rows(labels == 0).values)
-    if not (labels == 0).any():
-        return features[:0]
     misses = np.searchsorted(others, features, side="right") - np.searchsorted(others, features)
     total, rate = hits + misses, np.nanmean(labels)
     evidence = 2 * hits * np.log(hits / (total * rate))
     evidence += 2 * misses * np.log(np.maximum(misses, 1) / (total * (1 - rate)))
     telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (hits > total * rate))
-    return np.sort(features[telling[np.argsort(-evidence[telling], kind="stable")[:MAX_WEIGHTS]]])
+    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_WEIGHTS]])
+    return features[best], evidence[best]
 
 
 def _matches(present: Ragged, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

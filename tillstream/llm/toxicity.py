@@ -145,13 +145,21 @@ def _levelled_terms(words: WordMapper, texts: pa.Array) -> Ragged:
 
 
 def _promising(terms: Ragged, targets: np.ndarray) -> Ragged:
-    """Only the terms that, at some level, tell about some category. The fits choose among them."""
-    wanted = np.zeros(1 << _TERM_BITS, bool)
-    for level in range(len(_LEVELS)):
-        values, bounds = terms.keep_values(terms.values & (1 << (_TERM_BITS + level)) > 0)
-        for labels in targets:
-            wanted[telling_features(Ragged(_term_of(values), bounds), labels)] = True
-    return terms.keep_values(wanted[_term_of(terms.values)])
+    """Only the terms and levels that tell about some category. The fits choose among them.
+
+    A level must tell more than all lower ones. Otherwise a word that is decisive wherever it stands
+    would share its weight with its density, and count for less in a long text.
+    """
+    levels = np.zeros(1 << _TERM_BITS, np.int32)
+    for labels in targets:
+        best = np.zeros(1 << _TERM_BITS)
+        for bit in (1 << (_TERM_BITS + level) for level in range(len(_LEVELS))):
+            values, bounds = terms.keep_values(terms.values & bit > 0)
+            telling, evidence = telling_features(Ragged(_term_of(values), bounds), labels)
+            levels[telling[evidence > best[telling]]] |= bit
+            best[telling] = np.maximum(best[telling], evidence)
+    reached = terms.values & levels[_term_of(terms.values)]
+    return Ragged(reached | _term_of(terms.values), terms.bounds).keep_values(reached > 0)
 
 
 def _features(terms: Ragged) -> Ragged:
