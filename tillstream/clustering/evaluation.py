@@ -30,10 +30,11 @@ from tillstream.clustering.model import (
     total_points,
 )
 from tillstream.clustering.saved import MAX_CENTERS, center_index
+from tillstream.operators.numbering import with_row_index
 from tillstream.runtime import collect_bounded, concurrently, small_frame
 from tillstream.schemas import DOUBLE, FEATURES, INT, LONG, TEXT, schema_of
 from tillstream.sources.folder_table import FolderTable
-from tillstream.sources.paths import SharedPath, run_folder, write_slices
+from tillstream.sources.paths import SharedPath, materialize, run_folder, write_slices
 
 SWEEP_ROWS_PER_WRITE = 10_000
 
@@ -221,24 +222,22 @@ def agreement_with_labels(home: DataFrame, models: Mapping[str, Model]) -> DataF
 def model_from_labels(home: DataFrame, decay: float = OnlineSettings.decay) -> Model:
     """The model that the stored labels imply: cluster means, with older batches faded.
 
-    A batch's age is the number of later batches. The windows see one row per batch and cluster,
-    whatever the number of lines. Means are weighted relative to a cluster's latest batch, so
-    they survive even where its weight underflows.
+    A batch's age is the number of later batches. The lines are scanned once, into one row per
+    batch and cluster. Means are weighted relative to a cluster's latest batch, so they survive
+    even where its weight underflows.
     """
     is_point = "quantity IS NOT NULL AND unit_price IS NOT NULL"
     label = F.expr(f"if({is_point}, prediction, NULL) AS cluster_no")
-    age = F.dense_rank().over(Window.orderBy(F.desc("batch_no"))) - 1
-    rest = F.min("age").over(Window.partitionBy("cluster_no"))
+    sums = F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in FEATURES)
+    per_batch = materialize(home.groupBy("batch_no", label).agg(*sums), "batch-sums")
+    ages = with_row_index(per_batch.selectExpr("~batch_no AS recency").distinct(), "recency", "age")
+    aged = per_batch.join(ages, F.expr("recency = ~batch_no")).where("cluster_no IS NOT NULL")
 
     def faded_sum(column: str) -> Column:
         return F.sum(F.col(column) * F.pow(decay, F.col("age") - F.col("rest")))
 
     centers = (
-        home.groupBy("batch_no", label)
-        .agg(F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in FEATURES))
-        .withColumn("age", age)
-        .where("cluster_no IS NOT NULL")
-        .withColumn("rest", rest)
+        aged.join(aged.groupBy("cluster_no").agg(F.min("age").alias("rest")), "cluster_no")
         .groupBy("cluster_no")
         .agg(
             F.sum(F.col("lines") * F.pow(decay, "age")),

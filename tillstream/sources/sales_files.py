@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.csv_fields import utf8_text
 from tillstream.operators.encoding import csv_record, workbook_cells_as_text
-from tillstream.operators.numbering import with_row_index
+from tillstream.operators.numbering import with_row_index, with_sorted_index
 from tillstream.schemas import CSV_HEADER, LINE_COLUMNS, LONG, TEXT, schema_of
 from tillstream.sources.folder_table import Versions
 from tillstream.sources.paths import SharedPath, materialize
@@ -96,6 +96,7 @@ def _splits(scanned: DataFrame) -> DataFrame:
     so_far = in_file.orderBy("split_start")
     unexplained = F.col("file_size") - F.sum("bytes").over(in_file)
     is_unended = unexplained.isin(-1, _BYTE_ORDER_MARK_SIZE - 1)
+    files = with_sorted_index(scanned.select("file_path").distinct(), ["file_path"], "file_id")
     return (
         scanned.groupBy("file_path", "file_size", "split_start")
         .agg(
@@ -107,8 +108,8 @@ def _splits(scanned: DataFrame) -> DataFrame:
             "file_path",
             "split_start",
             "first_read",
-            (F.dense_rank().over(Window.orderBy("file_path")) - 1).cast("bigint").alias("file_id"),
             (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
             F.when(is_unended, F.sum("lines").over(in_file) - 1).alias("unended_line"),
         )
+        .join(files, "file_path")
     )
