@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,7 +36,9 @@ def tuned_session(spark: SparkSession) -> SparkSession:
     inherited = session.conf.getAll
     for name, value in (_TUNING | spark.conf.getAll).items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # A session can list settings of the whole application, which no session may set.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session
 
 

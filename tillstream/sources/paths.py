@@ -2,6 +2,7 @@
 
 import logging
 import tempfile
+from functools import cache
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -106,8 +107,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tillstream-')}"
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
