@@ -33,7 +33,11 @@ from tillstream.plans.catalog import named_queries
 from tillstream.reports.data_quality import audit_files
 from tillstream.schemas import HOME_LINES, OTHER_LINES, WORKBOOK_ROWS
 from tillstream.sources.folder_table import FolderTable
-from tillstream.sources.legacy_tables import LEGACY_HOME_LINES, LEGACY_OTHER_LINES, LegacyTable
+from tillstream.sources.legacy_tables import (
+    LEGACY_HOME_LINES,
+    LEGACY_OTHER_LINES,
+    read_legacy_table,
+)
 from tillstream.sources.paths import with_source_file
 from tillstream.sources.sales_files import export_workbook, read_file_lines
 from tillstream.sources.serving import ServingTables
@@ -94,8 +98,8 @@ def live(spark: SparkSession, given: Namespace) -> None:
 def import_legacy(spark: SparkSession, given: Namespace) -> None:
     """Import the legacy tables, with their message keys from the topic, and show the outcomes."""
     database = options.database(given)
-    home = LegacyTable(spark, database, given.legacy_home_table, LEGACY_HOME_LINES).read()
-    other = LegacyTable(spark, database, given.legacy_other_table, LEGACY_OTHER_LINES).read()
+    home = read_legacy_table(spark, database, given.legacy_home_table, LEGACY_HOME_LINES)
+    other = read_legacy_table(spark, database, given.legacy_other_table, LEGACY_OTHER_LINES)
     in_folders = ServingTables.in_folder(spark, given.tables)
     tables = in_folders if given.to_folders else options.tables(spark, given)
     deliveries = options.topic(spark, given).read()

@@ -86,24 +86,3 @@ SELECT {KEY}, batch_no, {SALE}, prediction AS old_prediction,
     {nearest(CURRENT_MODEL)}.label AS prediction
 FROM home_lines
 """
-
-IMPORTED_LEGACY_LINES = f"""
-WITH candidates AS (
-    SELECT src_offset, invoice_no, stock_code, list(src_partition) AS partitions
-    FROM {PARSED_MESSAGES} GROUP BY ALL),
-judged AS (
-    SELECT *,
-        count(*) OVER (PARTITION BY target, src_offset, invoice_no, stock_code) AS claims,
-        CASE WHEN partitions IS NULL THEN 'unmatched'
-            WHEN len(partitions) = 1 AND claims = 1 THEN 'matched' ELSE 'ambiguous' END AS outcome,
-        if(outcome = 'matched', partitions[1], NULL) AS matched_partition,
-        row_number() OVER (PARTITION BY src_offset ORDER BY target,
-            {SALE.replace(",", " NULLS FIRST,")} NULLS FIRST, country NULLS FIRST,
-            prediction NULLS FIRST) AS place
-    FROM {STORED_LINES} LEFT JOIN candidates USING (src_offset, invoice_no, stock_code))
-SELECT target,
-    coalesce(matched_partition, (SELECT least(min(src_partition), 0) FROM topic_messages) - place)
-        AS src_partition,
-    src_offset, 0::BIGINT AS batch_no, {SALE}, country, prediction, outcome, matched_partition
-FROM judged
-"""

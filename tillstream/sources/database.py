@@ -156,6 +156,15 @@ class Client:
                 rows.append(tuple(result.getObject(position) for position in positions))
             return rows
 
+    def key_ranges(self, table: str) -> list[str]:
+        """Conditions that divide a table's rows among as many connections as they are worth."""
+        extents = self.query(
+            "SELECT src_partition, MIN(src_offset), MAX(src_offset), COUNT(*)"
+            f" FROM {table} GROUP BY src_partition ORDER BY src_partition"
+        )
+        worthwhile = sum(count for *_, count in extents) // ROWS_PER_CONNECTION + 1
+        return key_ranges(extents, min(worthwhile, self.database.connections))
+
     def execute(self, *statements: str, read_locks: bool = True) -> None:
         """Run ``statements`` as one transaction."""
         with self._connect() as connection:
@@ -266,7 +275,8 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, fetched in key ranges of about equal size over parallel connections."""
-        return self._client.read(self.name, self.schema.names, self.schema, self._ranges(self.name))
+        parts = self._client.key_ranges(self.name)
+        return self._client.read(self.name, self.schema.names, self.schema, parts)
 
     def is_new(self) -> bool:
         """Whether the table has no rows."""
@@ -319,19 +329,10 @@ class DatabaseTable:
         # The ranges share no key, so none needs to wait for the rows that another is inserting.
         move = partial(self._client.execute, read_locks=False)
         with self._client.staged(rows, self.schema) as stage:
-            insert = self._insert(table, stage)
-            statements = (f"{insert} WHERE {part}{condition}" for part in self._ranges(stage))
-            moves = (partial(move, statement) for statement in statements)
+            insert, parts = self._insert(table, stage), self._client.key_ranges(stage)
+            moves = (partial(move, f"{insert} WHERE {part}{condition}") for part in parts)
             concurrently(self.spark, *moves)
 
-    def _ranges(self, table: str) -> list[str]:
-        extents = self._client.query(
-            "SELECT src_partition, MIN(src_offset), MAX(src_offset), COUNT(*)"
-            f" FROM {table} GROUP BY src_partition ORDER BY src_partition"
-        )
-        worthwhile = sum(count for *_, count in extents) // ROWS_PER_CONNECTION + 1
-        return key_ranges(extents, min(worthwhile, self._client.database.connections))
-
     def _insert(self, table: str, stage: str) -> str:
         return (
             f"INSERT INTO {table} ({', '.join(self.schema.names)})"
