@@ -1,11 +1,16 @@
 """Streams give the same results however their input is batched and wherever they are stopped."""
 
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from itertools import count
+from itertools import count, product
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tests import awkward_data
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -33,31 +38,19 @@ BY_RECORDED_BATCH = [
     online_models.stream_customer_segments,
 ]
 
+# A batch that replaces tables commits them again each time, so the crashes must end.
+MOST_CRASHES = 14
 
-@pytest.fixture(scope="module")
-def shuffled_data(tmp_path_factory) -> str:
-    """Tables whose three topic files mix all send times and the copies of a message."""
-    tables = awkward_data.dirty(seed=11)
-    Random(1).shuffle(tables["topic_messages"])
-    return awkward_data.write_tables(tables, tmp_path_factory.mktemp("shuffled"))
-
-
-@pytest.fixture(autouse=True)
-def resumable_queries(monkeypatch, tmp_path):
-    """Make a query that is run again find its earlier folders, and read one file per batch."""
+_rename = SharedPath.rename
+_faulty_renames: dict[str, Callable] = {}
+_case = threading.local()
 
-    def trickling_topic(spark, data_dir):
-        path = table_path(data_dir, "topic_messages")
-        return FolderTopic(spark, path, options={"maxFilesPerTrigger": "1"})
 
-    for module in (messages, processing, streams):
-        monkeypatch.setattr(module, "run_folder", lambda _, purpose: str(tmp_path / purpose))
-        monkeypatch.setattr(module, "recorded_topic", trickling_topic)
-
-
-@pytest.mark.parametrize("query", BY_ARRIVAL + BY_RECORDED_BATCH, ids=lambda query: query.__name__)
-def test_stream_survives_a_crash_after_every_commit(spark, monkeypatch, shuffled_data, query):
-    rename, crashes = SharedPath.rename, []
+def crash_after_every_commit(spark, folder: Path, query) -> tuple[DataFrame, str]:
+    """The three topic files mix all send times and the copies of a message."""
+    tables, crashes = awkward_data.dirty(seed=11), []
+    Random(1).shuffle(tables["topic_messages"])
+    data_dir = awkward_data.write_tables(tables, folder / "data")
 
     def rename_and_crash(path: SharedPath, target: SharedPath) -> None:
         if len(crashes) > attempt:
@@ -66,39 +59,33 @@ def test_stream_survives_a_crash_after_every_commit(spark, monkeypatch, shuffled
         if query in BY_ARRIVAL and str(target) not in map(str, crashes):
             crashes.append(target)
             raise OSError("made-up crash")
-        rename(path, target)
-        # A batch that replaces tables commits them again each time, so the crashes must end.
-        if "_draft" not in str(target) and len(crashes) < 14:
+        _rename(path, target)
+        if "_draft" not in str(target) and len(crashes) < MOST_CRASHES:
             crashes.append(target)
             raise OSError("made-up crash")
 
-    monkeypatch.setattr(SharedPath, "rename", rename_and_crash)
+    _faulty_renames[f"{folder}/"] = rename_and_crash
     for _ in count():
         attempt = len(crashes)
         try:
-            result = query(spark, shuffled_data)
+            result = query(spark, data_dir)
             break
         except (OSError, StreamingQueryException) as error:
             assert "made-up crash" in str(error)
     assert len(crashes) >= 5
-    assert_same_rows(result, run_sql(STATEMENTS[query], shuffled_data))
+    return result, data_dir
 
 
-@pytest.mark.parametrize(
-    "query", [messages.envelope_decode, *BY_ARRIVAL], ids=lambda query: query.__name__
-)
-def test_stream_takes_up_messages_that_arrive_while_it_is_stopped(spark, tmp_path, query):
+def messages_arrive_while_stopped(spark, folder: Path, query) -> tuple[DataFrame, str]:
     deliveries = awkward_data.dirty(seed=12)["topic_messages"]
     Random(2).shuffle(deliveries)
-    data_dir = awkward_data.write_tables({}, tmp_path / "data", files=0)
     for arrived in (deliveries[:500], deliveries[500:], []):
-        awkward_data.write_tables({"topic_messages": arrived}, tmp_path / "data", files=1)
+        data_dir = awkward_data.write_tables({"topic_messages": arrived}, folder / "data", files=1)
         result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
+    return result, data_dir
 
 
-@pytest.mark.parametrize("query", BY_RECORDED_BATCH, ids=lambda query: query.__name__)
-def test_replay_takes_up_batches_that_arrive_while_it_is_stopped(spark, tmp_path, query):
+def batches_arrive_while_stopped(spark, folder: Path, query) -> tuple[DataFrame, str]:
     tables = awkward_data.dirty(seed=12)
     middle = sorted({line["batch_no"] for line in tables["pending_lines"]})[2]
     early = {
@@ -111,8 +98,59 @@ def test_replay_takes_up_batches_that_arrive_while_it_is_stopped(spark, tmp_path
             for name, is_early in early.items()
         }
         assert all(arrived.values())
-        data_dir = awkward_data.write_tables(arrived, tmp_path / "data", files=1)
+        data_dir = awkward_data.write_tables(arrived, folder / "data", files=1)
         result = query(spark, data_dir)
+    return result, data_dir
+
+
+CASES = [
+    *product([crash_after_every_commit], BY_RECORDED_BATCH + BY_ARRIVAL),
+    *product([messages_arrive_while_stopped], [messages.envelope_decode, *BY_ARRIVAL]),
+    *product([batches_arrive_while_stopped], BY_RECORDED_BATCH),
+]
+
+
+@pytest.fixture(scope="module")
+def resumable_queries():
+    """Make a query that is run again find its case's folders, and read one file per batch."""
+
+    def trickling_topic(spark, data_dir):
+        path = table_path(data_dir, "topic_messages")
+        return FolderTopic(spark, path, options={"maxFilesPerTrigger": "1"})
+
+    def rename(path: SharedPath, target: SharedPath) -> None:
+        folder = next(filter(str(path).startswith, list(_faulty_renames)), None)
+        _faulty_renames.get(folder, _rename)(path, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SharedPath, "rename", rename)
+        for module in (messages, processing, streams):
+            patch.setattr(module, "run_folder", lambda _, purpose: str(_case.folder / purpose))
+            patch.setattr(module, "recorded_topic", trickling_topic)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory, resumable_queries):
+    """The futures of all selected cases. They run side by side, since each mostly waits."""
+
+    def run(folder: Path, trouble, query):
+        _case.folder = folder
+        return trouble(spark, folder, query)
+
+    # A session's first stream sets up its way back into Python, and must do so alone.
+    first = ReplayFeed.by_batch_no(spark.range(1).selectExpr("id AS batch_no"))
+    first.run(lambda *_: None, str(tmp_path_factory.mktemp("first")))
+    chosen = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    cases = [(item.callspec.params["trouble"], item.callspec.params["query"]) for item in chosen]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(run, tmp_path_factory.mktemp("case"), *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("trouble", "query"), CASES, ids=lambda function: function.__name__)
+def test_stream_ends_with_the_rows_of_an_undisturbed_run(outcomes, trouble, query):
+    result, data_dir = outcomes[trouble, query].result()
     assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
 
 
