@@ -145,10 +145,12 @@ class FolderTable:
             keys = self.read(parts).select(*KEY, "_metadata.file_path")
             holders = with_keys_of(keys, removed).select("file_path").distinct()
             touched = {_plain_path(path) for [path] in holders.collect()}
-        untouched = set(map(_plain_path, self.read(parts).inputFiles())) - touched
+        files = set(map(_plain_path, self.read(parts).inputFiles()))
+        if not touched <= files:
+            raise ValueError(f"{min(touched - files)} is not among the files of {self.path}")
         kept = without_keys_of(self.read(sorted(touched)), removed)
         rows = kept.unionByName(added.select(*self.schema.names))
-        self.replace(_in_key_order(rows), keeping=sorted(untouched))
+        self.replace(_in_key_order(rows), keeping=sorted(files - touched))
 
     def compact(self) -> None:
         """Rewrite all rows as large files in the order of their keys. No link is left."""
@@ -192,9 +194,8 @@ class FolderTable:
             f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
         ]
-        rows.selectExpr(*declared).write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(
-            str(draft)
-        )
+        writer = rows.selectExpr(*declared).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(str(draft))
         return draft
 
     def _publish_version(
