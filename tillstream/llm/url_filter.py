@@ -59,7 +59,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     matches = _sweep(stage(events, "url-events"))
     best = matches.groupBy("host", "path").agg(F.max("top").alias("top"))
     winners = stage(best.select("host", "path", "top.rule", "top.verdict"), "url-rules")
-    judged = pages.join(winners, ["host", "path"], "left")
+    # The winners grow with the pages, but compress so well that Spark would take them for small.
+    judged = pages.join(winners.hint("merge"), ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
