@@ -218,8 +218,10 @@ class Client:
         sent = (f"string({name}) AS {name}" if name in as_text else name for name in schema.names)
         self.define(f"CREATE TABLE {stage} ({', '.join(declared)})")
         try:
-            spread = rows.selectExpr(*sent).repartition(self.database.connections, "src_offset")
-            spread.write.jdbc(self.database.url, stage, "append", self.database.properties)
+            # Adaptive execution sizes this shuffle, so a small batch opens only one connection.
+            spread = rows.selectExpr(*sent).repartition(*KEY)
+            options = {"numPartitions": str(self.database.connections), **self.database.properties}
+            spread.write.jdbc(self.database.url, stage, "append", options)
             yield stage
         finally:
             self.define(f"DROP TABLE {stage}")
