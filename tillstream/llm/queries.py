@@ -22,6 +22,8 @@ PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 2
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 1
 SECRETS_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+_SMALL_FILE = 128 << 20
+
 # The crawl's rules, as verdict, host and path.
 URL_RULES = [
     ("block", "net", "/"),
@@ -35,9 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus. A single small file, which one task would read alone, is dealt to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    if len(docs.inputFiles()) == 1 and docs.where(f"_metadata.file_size > {_SMALL_FILE}").isEmpty():
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the toxic documents, by a chain that first judges whether a text is junk."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
     scored = toxicity.score_documents(docs, toxicity.train_chain(docs, labels, ["junk", "toxic"]))
     return scored.select(
@@ -50,7 +60,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER)
+    docs, tokenizer = read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER)
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, PACKING_END_ID)
     summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.place_pieces(summed, SEQUENCE_TOKENS)
@@ -64,7 +74,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles, and keep one of each."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return near_duplicates.near_duplicate_classes(docs, shingle_words=3, min_percent=85)
 
 
@@ -76,13 +86,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a benchmark item."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return decontamination.contamination_report(docs, items)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token store, and report each document as it reads back."""
-    docs, path = read_table(spark, data_dir, "documents"), run_folder(spark, "token-store")
+    docs, path = read_documents(spark, data_dir), run_folder(spark, "token-store")
     token_store.write_token_store(docs, path, tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
     stored = token_store.read_token_store(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
@@ -90,7 +100,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the languages of all documents; a third is held out of training, to judge it by."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     found = language.language_of(spark, language.learn_languages(docs.where(~held_out)))
     judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
@@ -106,7 +116,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of each document, with counts and a digest of those found by pattern."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = secret_scan.find_secrets(docs, tokenizer_file(SECRETS_VOCABULARY))
 
     def of_kind(*kinds: str):
