@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet`` in ``sf_dir``, and return the placed pieces."""
-    rows = queries.read_table(spark, sf_dir, "documents")
+    rows = queries.read_documents(spark, sf_dir)
     for name, apply in STAGES:
         rows = stage(apply(spark, rows, sf_dir), name)
     return rows
