@@ -5,7 +5,7 @@ All conversations here are made up for the test.
 
 from hashlib import sha256
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,6 +24,13 @@ def turns_table(spark, rows):
     return with_clashes(table(spark, "conv_id long, turn long, role string, text string", rows))
 
 
+def ids_and_mask(template, turns):
+    """The conversation's tokens, when it follows another one in its batch."""
+    texts, spans = zip(*map(template.render, [[("assistant", "é")], turns]))
+    ids, mask = template.encode(pa.array(texts), spans)
+    return list(ids.rows())[1], list(mask.rows())[1]
+
+
 def digests(conv_id, turns) -> tuple:
     said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
     loss = "".join(text or "" for role, text in turns if role == "assistant")
@@ -42,10 +49,30 @@ def test_control_strings_inside_a_text_are_escaped():
 @given(st.lists(st.tuples(ROLES, TEXTS), max_size=5))
 def test_any_conversation_reads_back_from_its_ids_and_mask(turns):
     template = chat_template(TOKENIZER)
-    ids, mask = template.encode(*template.render(turns))
-    assert list(template.parse(template.decode(np.array(ids)))) == turns
+    ids, mask = ids_and_mask(template, turns)
+    assert list(template.parse(template.decode(ids))) == turns
     answers = "".join(text for role, text in turns if role == "assistant")
-    assert template.masked_text(np.array(ids), mask) == answers
+    assert template.masked_text(ids, mask) == answers
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.tuples(ROLES, TEXTS), max_size=5))
+def test_ids_and_mask_agree_with_the_tokenizers_own_offsets(turns):
+    template = chat_template(TOKENIZER)
+    text, byte_spans = template.render(turns)
+    spans = [[len(text.encode()[:edge].decode()) for edge in span] for span in byte_spans]
+    expected = template.tokenizer.encode(text, add_special_tokens=False)
+    ids, mask = ids_and_mask(template, turns)
+    assert ids.tolist() == expected.ids
+    assert mask.tolist() == [
+        any(start <= first and last <= end for start, end in spans)
+        for first, last in expected.offsets
+    ]
+
+
+def test_tokenizer_that_changes_the_text_is_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        ids_and_mask(chat_template(tokenizer_file("word_bpe_49k.json")), [("user", "a   b")])
 
 
 @pytest.mark.parametrize("limits", [{}, {"section_turns": 16, "part_chars": 100}])

@@ -1,15 +1,14 @@
 """Render conversations for training, with a loss mask over the assistant's words.
 
-A conversation is rendered as one text and encoded once. The character span of each assistant text
-is then located among the tokens' offsets by binary search. The markers are special tokens, so no
-token reaches across the edge of a turn.
+A conversation is rendered as one text and encoded once, with the offset of every token. A binary
+search then places those offsets among the sorted spans of the assistant's texts. The markers are
+special tokens, so no token reaches across the edge of a turn.
 
     <s>[SYS]Be brief.[/SYS][INST]Hello?[/INST][REPLY]Hello.</s>[ROLE]tool[TEXT]42[/TEXT]
 """
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, groupby
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.llm.batches import SLICE_BYTES, Ragged, each_row
 from tillstream.llm.staging import broadcast_if_few, ship_library, stage, whole_text
-from tillstream.llm.tokens import load_tokenizer
+from tillstream.llm.tokens import DocumentEncoder, load_tokenizer
 from tillstream.runtime import shuffle_partitions
 
 SECTION_TURNS = 4096
@@ -43,6 +42,7 @@ _ANY_MARKER = re.compile(f"({'|'.join(map(re.escape, _CONTROLS))})")
 _REFERENCE = re.compile("&#([0-9]+);")
 
 _PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int32(), "whole": pa.bool_()}
+_RENDERED = pa.schema(_PLACE | {"text": pa.string(), "spans": pa.list_(pa.list_(pa.int64()))})
 _FORMATTED = pa.schema(
     _PLACE
     | {"text": pa.string(), "input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
@@ -54,14 +54,15 @@ _READ_BACK = pa.schema(
 )
 
 type Turn = tuple[str, str]
+type Span = tuple[int, int]
 
 
 class ChatTemplate:
     """The template, bound to a byte-level tokenizer whose vocabulary it extends by its markers."""
 
     def __init__(self, tokenizer_path: str):
-        self.tokenizer = load_tokenizer(tokenizer_path)
-        self.tokenizer.add_special_tokens(list(_CONTROLS))
+        self.tokenizer = load_tokenizer(tokenizer_path, _CONTROLS)
+        self._encoder = DocumentEncoder(tokenizer_path, _CONTROLS)
         special = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         unsafe = "|".join([_REFERENCE.pattern, *map(re.escape, special)])
         self._holds_unsafe = re.compile(unsafe).search
@@ -77,15 +78,15 @@ class ChatTemplate:
     def unescape(text: str) -> str:
         return _REFERENCE.sub(lambda found: chr(int(found[1])), text)
 
-    def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
-        """The conversation's text, and the ascending spans of the assistant's words in it."""
+    def render(self, turns: Iterable[Turn]) -> tuple[str, list[Span]]:
+        """The conversation's text, and the ascending byte spans of the assistant's words in it."""
         pieces, spans, size = [_BEGIN], [], len(_BEGIN)
         for role, text in turns:
             opening, closing = _MARKERS.get(role) or (_ROLE + self.escape(role) + _TEXT, _END_TEXT)
             pieces.append(opening + self.escape(text) + closing)
+            start, size = size, size + len(pieces[-1].encode())
             if role == "assistant":
-                spans.append((size + len(opening), size + len(pieces[-1]) - len(closing)))
-            size += len(pieces[-1])
+                spans.append((start + len(opening), size - len(closing)))
         return "".join(pieces), spans
 
     def parse(self, text: str) -> Iterator[Turn]:
@@ -98,16 +99,14 @@ class ChatTemplate:
             elif marker == _TEXT or marker in _ROLE_OF_MARKER:
                 yield _ROLE_OF_MARKER.get(marker, role), body
 
-    def encode(self, text: str, spans: list[tuple[int, int]]) -> tuple[list[int], np.ndarray]:
-        """The token ids of ``text``, and for each whether it lies in one of the spans."""
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        tokens, offsets = range(len(encoding)), encoding.token_to_chars
-        mask = np.zeros(len(tokens), bool)
-        for start, end in spans:
-            first = bisect_left(tokens, start, key=lambda token: offsets(token)[0])
-            stop = bisect_right(tokens, end, first, key=lambda token: offsets(token)[1])
-            mask[first:stop] = True
-        return encoding.ids, mask
+    def encode(self, texts: pa.Array, spans: Iterable[list[Span]]) -> tuple[Ragged, Ragged]:
+        """The token ids of each text, and for each token whether it lies in a span of its text."""
+        ids, offsets = self._encoder.encode_with_offsets(texts)
+        starts = offsets[ids.bounds].tolist()
+        edges = [start + edge for start, own in zip(starts, spans) for edge in chain(*own)]
+        # Edges open and close in turn, so a token is within a span after an odd number of them.
+        passed = np.searchsorted(edges, offsets[:-1], side="right")
+        return ids, Ragged(passed % 2 == 1, ids.bounds)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
@@ -149,26 +148,27 @@ def format_conversations(
     long_ones = stage(sizes.where(F.col("rows") > section_turns), "long-conversations")
     section = F.expr(f"if(rows IS NULL, 0, turn div {section_turns})")
 
-    def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def render_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         template = chat_template(tokenizer_path)
         place = itemgetter("conv_id", "section", "is_short")
         for (conv_id, number, is_short), rows in groupby(each_row(batches, "text"), place):
             for part, (held, is_last) in enumerate(_parts(rows, part_chars)):
-                text, spans = template.render(held)
-                ids, mask = template.encode(text, spans)
                 whole = is_short and is_last and part == 0
-                values = conv_id, number, part, whole, text, np.array(ids, np.int32), mask
-                yield dict(zip(_FORMATTED.names, values))
+                values = conv_id, number, part, whole, *template.render(held)
+                yield dict(zip(_RENDERED.names, values))
+
+    def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _as_batches(render_sections(batches), _RENDERED, "text"):
+            *place, texts, spans = batch.columns
+            ids, mask = chat_template(tokenizer_path).encode(texts, spans.to_pylist())
+            yield pa.record_batch([*place, texts, ids.as_lists(), mask.as_lists()], _FORMATTED)
 
     return (
         turns.join(broadcast_if_few(long_ones), F.expr("conv_id <=> long_id"), "left")
         .select(*turns.columns, section.alias("section"), F.isnull("rows").alias("is_short"))
         .repartition(shuffle_partitions(spark), "conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .mapInArrow(
-            lambda batches: _as_batches(format_sections(batches), _FORMATTED, "text"),
-            from_arrow_schema(_FORMATTED),
-        )
+        .mapInArrow(format_sections, from_arrow_schema(_FORMATTED))
     )
 
 

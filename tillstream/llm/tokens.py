@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, whatever its file asks for."""
+def load_tokenizer(path: str, markers: Sequence[str] = ()) -> Tokenizer:
+    """A tokenizer that neither truncates nor pads, with ``markers`` as further special tokens."""
     # Spark runs one task on each core, so the library shouldn't start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.add_special_tokens(list(markers))
     return tokenizer
 
 
@@ -40,22 +42,45 @@ class DocumentEncoder:
     out differently that way is given whole texts instead.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = load_tokenizer(path)
-        expected = self._encode_texts([_PROBE]).values
+    def __init__(self, path: str, markers: Sequence[str] = ()):
+        self._tokenizer = load_tokenizer(path, markers)
+        probe = _PROBE + " or ".join(markers)
+        expected = self._encode_texts([probe]).values
         self._tokenizer.add_special_tokens([_SEPARATOR])
         self._words: WordMapper | None = WordMapper(self._encode_words, TOKEN_ID)
-        if not np.array_equal(self._words.map(pa.array([_PROBE])).values, expected):
-            self._tokenizer, self._words = load_tokenizer(path), None
+        if not np.array_equal(self._words.map(pa.array([probe])).values, expected):
+            self._tokenizer, self._words = load_tokenizer(path, markers), None
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
-        if self._words:
-            ids, bounds = self._words.map(texts)
-        else:
-            ids, bounds = self._encode_texts(texts.to_pylist())
+        ids, bounds = self._ids_of(texts)
         return Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
+    def encode_with_offsets(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The ids of each text, and the byte at which each token starts in the texts end to end.
+
+        One more offset says where the last token ends. The tokens must spell the texts exactly,
+        as those of a byte-level tokenizer do.
+        """
+        ids = self._ids_of(texts)
+        offsets = np.concatenate([[0], np.cumsum(self._token_bytes[ids.values])])
+        if not np.array_equal(offsets[ids.bounds], Ragged.of_bytes(texts).bounds):
+            raise ValueError("offsets need a byte-level tokenizer that leaves the text as it is")
+        return ids, offsets
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. The vocabulary has a character for each of them."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return sizes
+
+    def _ids_of(self, texts: pa.Array) -> Ragged:
+        return self._words.map(texts) if self._words else self._encode_texts(texts.to_pylist())
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words to a call; a special token after each keeps them apart."""
         listed = words.to_numpy(zero_copy_only=False)
