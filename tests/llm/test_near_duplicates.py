@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, table, tuples
+from tillstream.llm import near_duplicates
 from tillstream.llm.components import connected_components
 from tillstream.llm.minhash import SYMBOL, SignatureScheme
 from tillstream.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tillstream.llm.staging import ship_library
 
 
 def brute_force(rows, width, percent) -> list[tuple]:
@@ -58,6 +60,38 @@ def test_classes_equal_brute_force(spark, width, percent, block_docs):
     assert tuples(found) == brute_force(rows, width, percent)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    random = Random(9)
+    passage = prose(random, 100)
+    texts = [passage + prose(random, 30) for _ in range(200)]
+    texts += [passage + prose(random, 5) for _ in range(4)]
+    rows = list(enumerate(map(" ".join, texts)))
+    tiles, blocks = near_duplicates._tiles, []
+
+    def watched_tiles(postings, buckets, members):
+        blocks.extend(row.outer_blocks for row in buckets.collect())
+        return tiles(postings, buckets, members)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", watched_tiles)
+    found = near_duplicate_classes(documents(spark, rows), 3, 85, block_docs=4)
+    assert tuples(found) == brute_force(rows, 3, 85)
+    assert set(blocks) == {1}
+
+
+def test_contenders_are_those_with_enough_shingles_of_other_classes(spark):
+    random = Random(10)
+    passage, own = prose(random, 84), prose(random, 100)
+    at_threshold, just_below = passage + prose(random, 20), passage + prose(random, 21)
+    rows = [(1, 1, passage), (2, 2, at_threshold), (3, 3, just_below), (4, 4, own), (5, 4, own[1:])]
+    sizes = [(key, label, len(words) - 4) for key, label, words in rows]
+    crowd = table(spark, "doc_id long, label long, n_shingles long", sizes)
+    encoded = [(key, " ".join(words).encode()) for key, _, words in rows]
+    texts = table(spark, "doc_id long, text binary", encoded)
+    matcher = near_duplicates._Matcher(SignatureScheme.for_similarity(80), 5, 80)
+    ship_library(spark)
+    assert tuples(near_duplicates._contenders(crowd, texts, matcher)) == [(1,), (2,)]
+
+
 def test_dropping_keeps_one_row_of_each_class_and_links_at_the_very_threshold(spark):
     words = prose(Random(3), 104)
     whole, at_threshold = " ".join(words), " ".join(words[:84])

@@ -9,7 +9,9 @@ join something new:
 1. Documents with the same words are one original. Keys that only one original has are dropped.
 2. Each original gets a home: a tile with others that follow the same central document. Linking
    within the homes settles most groups of copies, whatever their size, in linear work.
-3. Buckets that still span several classes are searched exactly for close pairs across classes and
+3. A bucket that is still crowded holds documents with a common passage, such as a licence. Those
+   with too much text of their own to match another class leave it, again in linear work.
+4. Buckets that still span several classes are searched exactly for close pairs across classes and
    homes. Those are confirmed in one tile for each pair of homes.
 """
 
@@ -24,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tillstream.llm.batches import Ragged, each_row, small_batches
 from tillstream.llm.components import connected_components
@@ -35,6 +38,8 @@ BLOCK_DOCS = 400
 # A document takes one place in its home, and one more for so many shingles.
 _SHINGLES_PER_PLACE = 1000
 _SIGNATURE_ROWS_AT_ONCE = 64
+# Beyond one block of outsiders, a bucket's tiles grow faster than its documents.
+_CROWDED = "outer_blocks > 1"
 
 
 def near_duplicate_classes(
@@ -109,6 +114,15 @@ class _Matcher:
                 columns["signature"].append(self.scheme.sign(shingles))
             yield pa.record_batch(columns)
 
+    def hash_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each shingle of each text, with the label of its class."""
+        for batch in small_batches(batches, "text"):
+            texts = map(words_of, batch["text"].to_pylist())
+            sets = (shingle_set(words, self.shingle_words) for words in texts)
+            hashes = [np.fromiter(map(xxh3_64_intdigest, each), np.uint64) for each in sets]
+            labels = np.repeat(batch["label"].to_numpy(), list(map(len, hashes)))
+            yield pa.record_batch({"label": labels, "shingle": np.concatenate(hashes).view("i8")})
+
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links within each tile, from rows that are sorted by tile."""
         for _, members in groupby(each_row(batches, "text"), itemgetter("tile")):
@@ -187,9 +201,13 @@ def _link_originals(
     labels = connected_components(_confirmed_links(stage(seats, "seats"), texts, matcher))
 
     members = members.join(labels, "doc_id", "left")
-    members = members.select("doc_id", "home", _label().alias("label"), "signature")
+    members = members.select("doc_id", "home", _label().alias("label"), "signature", "n_shingles")
+    buckets = _unsettled_buckets(postings, members, block_docs)
+    if not buckets.where(_CROWDED).isEmpty():
+        postings = _thinned_postings(postings, buckets, members, texts, matcher)
+        buckets = _unsettled_buckets(postings, members, block_docs)
     seats = (
-        _unsettled_tiles(postings, members, block_docs)
+        _tiles(postings, buckets, members.drop("n_shingles"))
         .mapInArrow(matcher.close_across_homes, "homes array<long>, doc_ids array<long>")
         .groupBy(F.xxhash64("homes").alias("tile"))
         .agg(F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids"))
@@ -249,12 +267,10 @@ def _with_homes(originals: DataFrame, postings: DataFrame, block_docs: int) -> D
     return followers.join(crowded, "anchor", "left").withColumn("home", home)
 
 
-def _unsettled_tiles(postings: DataFrame, members: DataFrame, block_docs: int) -> DataFrame:
-    """Tiles of ``members`` that cover every pair of a bucket that isn't in one class yet.
+def _unsettled_buckets(postings: DataFrame, members: DataFrame, block_docs: int) -> DataFrame:
+    """The keys that span several classes and homes, and how many blocks their documents fill.
 
-    A bucket is cut into blocks, first those of its outsiders and then those of its largest class.
-    A tile is a block of outsiders with itself or a later block. So the largest class is never
-    compared with itself, and a bucket of one class or one home gives no tile.
+    ``main_blocks`` hold a bucket's largest class, ``main_label``, and ``outer_blocks`` the rest.
     """
     entries = postings.select("key", "doc_id").join(members, "doc_id")
     classes = entries.groupBy("key", "label").agg(
@@ -266,15 +282,52 @@ def _unsettled_tiles(postings: DataFrame, members: DataFrame, block_docs: int) -
         F.ceil((F.sum("n") - F.max("n")) / block_docs).alias("outer_blocks"),
         (F.min("low") < F.max("high")).alias("spans_homes"),
     )
-    unsettled = stage(buckets.where("outer_blocks > 0 AND spans_homes"), "unsettled-buckets")
+    return stage(buckets.where("outer_blocks > 0 AND spans_homes"), "unsettled-buckets")
+
+
+def _thinned_postings(
+    postings: DataFrame, buckets: DataFrame, members: DataFrame, texts: DataFrame, matcher: _Matcher
+) -> DataFrame:
+    """The postings of ``buckets``, but for documents that can't link within a crowded one."""
+    postings = postings.select("key", "doc_id")
+    crowded = postings.join(buckets.where(_CROWDED), "key", "semi")
+    others = postings.join(buckets.where(f"NOT {_CROWDED}"), "key", "semi")
+    crowd = members.join(crowded, "doc_id", "semi").select("doc_id", "label", "n_shingles")
+    contenders = _contenders(stage(crowd, "crowd"), texts, matcher)
+    return stage(others.unionByName(crowded.join(contenders, "doc_id", "semi")), "postings")
+
 
+def _contenders(crowd: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFrame:
+    """The ids in ``crowd`` that may be similar to a document of another class there.
+
+    Two similar documents have at least the threshold's share of either one's shingles in common.
+    Across classes, those are among the shingles that a class doesn't have to itself. They are
+    counted by aggregates alone, so a shingle that every document has is one row per task.
+    """
+    labelled = texts.join(broadcast_if_few(crowd.select("doc_id", "label")), "doc_id")
+    held = labelled.mapInArrow(matcher.hash_shingles, "label long, shingle long").distinct()
+    owners = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("label").alias("label"))
+    private = owners.where("n = 1").selectExpr("label", "-1 AS n")
+    counted = held.selectExpr("label", "1 AS n").union(private)
+    common = counted.groupBy("label").agg(F.sum("n").alias("common"))
+    is_enough = 100 * F.col("common") >= matcher.min_percent * F.col("n_shingles")
+    return crowd.join(common, "label").where(is_enough).select("doc_id")
+
+
+def _tiles(postings: DataFrame, buckets: DataFrame, members: DataFrame) -> DataFrame:
+    """Tiles of ``members`` that cover every pair of a bucket that isn't in one class yet.
+
+    A bucket is cut into blocks, first those of its outsiders and then those of its largest class.
+    A tile is a block of outsiders with itself or a later block. So the largest class is never
+    compared with itself.
+    """
     is_main, dice = F.col("label") == F.col("main_label"), F.xxhash64("key", "doc_id")
     outer, main, block = F.col("outer_blocks"), F.col("main_blocks"), F.col("block")
     own_block = F.when(is_main, outer + F.pmod(dice, main)).otherwise(F.pmod(dice, outer))
     partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + main) - 1)
     sides = F.expr("block <= partner AS is_left"), F.expr("block >= partner AS is_right")
     return (
-        postings.join(unsettled, "key")
+        postings.join(buckets, "key")
         .join(members, "doc_id")
         .withColumns({"block": own_block, "partner": F.explode(partners)})
         .groupBy("key", F.least(block, "partner"), F.greatest(block, "partner"))
