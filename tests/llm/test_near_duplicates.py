@@ -66,16 +66,16 @@ def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(spark, mo
     texts = [passage + prose(random, 30) for _ in range(200)]
     texts += [passage + prose(random, 5) for _ in range(4)]
     rows = list(enumerate(map(" ".join, texts)))
-    tiles, blocks = near_duplicates._tiles, []
+    tiles, compared = near_duplicates._tiles, set()
 
     def watched_tiles(postings, buckets, members):
-        blocks.extend(row.outer_blocks for row in buckets.collect())
+        compared.update(row.doc_id for row in postings.collect())
         return tiles(postings, buckets, members)
 
     monkeypatch.setattr(near_duplicates, "_tiles", watched_tiles)
     found = near_duplicate_classes(documents(spark, rows), 3, 85, block_docs=4)
     assert tuples(found) == brute_force(rows, 3, 85)
-    assert set(blocks) == {1}
+    assert compared == {200, 201, 202, 203}
 
 
 def test_contenders_are_those_with_enough_shingles_of_other_classes(spark):

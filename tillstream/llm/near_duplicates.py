@@ -288,13 +288,19 @@ def _unsettled_buckets(postings: DataFrame, members: DataFrame, block_docs: int)
 def _thinned_postings(
     postings: DataFrame, buckets: DataFrame, members: DataFrame, texts: DataFrame, matcher: _Matcher
 ) -> DataFrame:
-    """The postings of ``buckets``, but for documents that can't link within a crowded one."""
-    postings = postings.select("key", "doc_id")
+    """The postings of ``buckets``, without those that provably lead to no link.
+
+    The documents of all crowded buckets are the crowd. A bucket of any size that lies within the
+    crowd keeps only its `_contenders`; one that reaches beyond the crowd stays whole.
+    """
     crowded = postings.join(buckets.where(_CROWDED), "key", "semi")
-    others = postings.join(buckets.where(f"NOT {_CROWDED}"), "key", "semi")
     crowd = members.join(crowded, "doc_id", "semi").select("doc_id", "label", "n_shingles")
-    contenders = _contenders(stage(crowd, "crowd"), texts, matcher)
-    return stage(others.unionByName(crowded.join(contenders, "doc_id", "semi")), "postings")
+    crowd = stage(crowd, "crowd")
+    postings = postings.select("key", "doc_id").join(buckets, "key", "semi")
+    beyond = stage(postings.join(crowd, "doc_id", "anti").select("key"), "keys-beyond-crowd")
+    thinned = postings.join(_contenders(crowd, texts, matcher), "doc_id", "semi")
+    whole = postings.join(beyond, "key", "semi")
+    return stage(whole.unionByName(thinned.join(beyond, "key", "anti")), "postings")
 
 
 def _contenders(crowd: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFrame:
