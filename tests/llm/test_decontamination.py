@@ -5,6 +5,7 @@ from random import Random
 import regex
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, table, tuples, with_clashes
+from tillstream.llm import decontamination
 from tillstream.llm.decontamination import (
     bin_bits,
     contamination_report,
@@ -64,6 +65,41 @@ def test_long_items_are_found_through_coarser_signatures(spark):
     assert bin_bits(80, 80)[0][10] == 11 < bin_bits(8, 80)[0][10] < bin_bits(8, 80)[0][14]
 
 
+def test_a_document_may_hold_a_whole_benchmark(spark):
+    random = Random(9)
+    texts = [" ".join(prose(random, 20)) for _ in range(3000)]
+    found = find_contained_items(documents(spark, [(1, "\n".join(texts))]), benchmark(spark, texts))
+    assert tuples(found) == in_order((1, item_id, 1.0) for item_id in range(len(texts)))
+
+
+def test_texts_with_one_id_are_judged_apart_and_repeats_count_once(spark):
+    item = prose(Random(10), 24)
+    parts = [(1, item[:16]), (1, item[8:]), (2, item[:16] * 3), (3, item[:20]), (3, item[:22])]
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in parts])
+    items = benchmark(spark, [" ".join(item)])
+    assert tuples(find_contained_items(docs, items.union(items))) == [(3, 0, 0.9)]
+
+
+def test_a_template_pairs_no_document_with_all_its_items(spark, monkeypatch):
+    random = Random(11)
+    template = prose(random, 24)
+    items = [template + prose(random, 12) for _ in range(60)]
+    items += [template, template + prose(random, 5), template + prose(random, 6)]
+    rows, texts = planted(random, items), list(map(" ".join, items))
+    rows.append((500, " ".join(template)))
+    candidates, most_items = decontamination._candidates, []
+
+    def watched_candidates(docs, index, *settings):
+        most_items.extend(index.groupBy("hash").count().agg({"count": "max"}).first())
+        return candidates(docs, index, *settings)
+
+    monkeypatch.setattr(decontamination, "_candidates", watched_candidates)
+    found = find_contained_items(documents(spark, rows), benchmark(spark, texts))
+    assert tuples(found) == brute_force(rows, texts)
+    # Only the two items that the template alone contains are still searched for by it.
+    assert most_items == [2]
+
+
 def test_report_and_filter_leave_clean_documents_alone(spark):
     leak = " ".join(prose(Random(8), 20))
     docs = documents(spark, [(1, f"So {leak}."), (1, f"So {leak}."), (2, "clean"), (3, None)])

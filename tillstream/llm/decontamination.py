@@ -13,7 +13,7 @@ verified on the shingles themselves. Everything is built-in expressions.
 from math import ceil, log, log2
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.staging import broadcast_if_few, id_and_text, stage, whole_text
@@ -22,6 +22,8 @@ MISS_CHANCE = 1e-9
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SIZE_PARTITIONS = 32
+# A shingle that more items than this have is a stock phrase, such as their template's.
+_STOCK_ITEMS = 16
 
 
 def find_contained_items(
@@ -41,16 +43,18 @@ def find_contained_items(
         raise ValueError("the containment must be above 0 and at most 100 percent")
     docs = id_and_text(docs)
     items = stage(_item_sets(items, shingle_words, min_percent), "benchmark-items")
-    candidates = stage(_candidates(docs, items, shingle_words, min_percent), "candidates")
+    entries = _with_neighbours(items, "item", "needed").withColumnRenamed("below", "item_below")
+    entries = stage(entries.distinct(), "benchmark-hashes")
+    index = stage(_without_stock_phrases(entries), "benchmark-index")
+    candidates = stage(_candidates(docs, index, shingle_words, min_percent), "candidates")
 
     suspects = docs.join(broadcast_if_few(candidates.select("doc_id")), "doc_id", "semi")
-    pairs = _with_words(suspects.join(candidates.join(items, "item"), "doc_id"))
-    held = F.array_intersect(_shingles(shingle_words, _spelled), "shingles")
-    # Aggregating before the filter keeps the optimizer from copying the intersection into it.
     return (
-        pairs.groupBy("doc_id", "item_id")
-        .agg(F.max(F.size(held) / F.size("shingles")).alias("containment"))
+        _containments(candidates, _held_shingles(suspects, entries, shingle_words), items)
         .where(F.col("containment") >= min_percent / 100)
+        .join(broadcast_if_few(items.select("item", "item_id")), "item")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("containment").alias("containment"))
     )
 
 
@@ -142,16 +146,33 @@ def _leads_its_bin(below: str) -> Column:
     return F.expr(f"NOT shiftright({below}, shift) <=> shiftright(hash, shift)")
 
 
-def _candidates(docs: DataFrame, items: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _without_stock_phrases(entries: DataFrame) -> DataFrame:
+    """The items' ``entries`` without those that would pair a document with very many items.
+
+    An item gives up its most common shingles, but fewer than a match has ``needed``. That number
+    falls by as many, so a document that contains the item still meets it among the rest.
+    """
+    uses = entries.groupBy("hash").agg(F.count("*").alias("uses"))
+    stock = stage(uses.where(F.col("uses") > _STOCK_ITEMS), "stock-phrases")
+    of_item = Window.partitionBy("item")
+    place = F.row_number().over(of_item.orderBy(F.desc_nulls_last("uses"), "hash"))
+    return (
+        entries.join(broadcast_if_few(stock), "hash", "left")
+        .withColumn("is_spared", F.col("uses").isNotNull() & (place < F.col("needed")))
+        .withColumn("needed", F.col("needed") - F.count_if("is_spared").over(of_item))
+        .where("NOT is_spared")
+        .select(*entries.columns)
+    )
+
+
+def _candidates(docs: DataFrame, index: DataFrame, width: int, min_percent: int) -> DataFrame:
     """The pairs of ``doc_id`` and ``item`` whose signatures agree in enough bins.
 
     A hash is the minimum of its bin if the next smaller hash lies in another. So one index of the
     items' hashes and their neighbours holds their signatures for all size partitions.
     """
-    [[min_shared]] = items.agg(F.min("needed")).collect()
+    [[min_shared]] = index.agg(F.min("needed")).collect()
     bits, hidden = bin_bits(min_shared or 1, min_percent)
-    index = _with_neighbours(items, "item", "needed").withColumnRenamed("below", "item_below")
-    index = stage(index.distinct(), "benchmark-index")
 
     partition = F.ceil(F.log2(F.size("hashes"))).cast("int")
     hashed = (
@@ -172,3 +193,32 @@ def _candidates(docs: DataFrame, items: DataFrame, width: int, min_percent: int)
         .where(F.col("agreeing") >= enough)
         .select("doc_id", "item")
     )
+
+
+def _held_shingles(docs: DataFrame, entries: DataFrame, width: int) -> DataFrame:
+    """Each ``shingle`` of ``docs`` whose hash an item has, by id and ``version`` of the text."""
+    worded = _with_words(docs).withColumn("version", F.xxhash64("text"))
+    run = F.explode_outer(_shingles(width, lambda words: words))
+    return (
+        worded.select("doc_id", "version", run.alias("run"))
+        .withColumn("hash", F.xxhash64("run"))
+        .join(broadcast_if_few(entries.select("hash")), "hash", "semi")
+        .select("doc_id", "version", _spelled(F.col("run")).alias("shingle"))
+        .distinct()
+    )
+
+
+def _containments(candidates: DataFrame, held: DataFrame, items: DataFrame) -> DataFrame:
+    """The exact ``containment`` of each candidate ``item`` in each text of its ``doc_id``.
+
+    The shingles meet in a join on their words. So a document that holds a whole benchmark is read
+    once, not once for each item, and its pairs are spread over all tasks.
+    """
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    shingles = stage(items.select("item", size, shingle).distinct(), "benchmark-shingles")
+    return (
+        candidates.join(shingles, "item")
+        .join(held, ["doc_id", "shingle"])
+        .groupBy("doc_id", "version", "item", "size")
+        .agg((F.count("*") / F.col("size")).alias("containment"))
+    )
