@@ -9,6 +9,7 @@ import string
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,7 +28,7 @@ def spans_of(text: str) -> list[tuple]:
     return scan(pa.array([text]), VOCABULARY, MAX_CHARS_PER_TOKEN).get(0, [])
 
 
-def plain_reading(text: str) -> list[tuple]:
+def plain_reading(text: str, whole_matches: bool = False) -> list[tuple]:
     names = "(?i)(password|passwd|secret|token|api_?key)"
     rules = [
         ("assign", names + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -35,7 +36,7 @@ def plain_reading(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= shortest
@@ -49,6 +50,14 @@ def test_pattern_spans_follow_their_rules(text):
     assert [span for span in spans_of(text) if span[0] != "random"] == plain_reading(text)
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+def test_spans_with_names_are_the_whole_matches(text):
+    spans = scan(pa.array([text]), VOCABULARY, MAX_CHARS_PER_TOKEN, with_names=True).get(0, [])
+    expected = plain_reading(text, whole_matches=True)
+    assert [span for span in spans if span[0] != "random"] == expected
+
+
 @pytest.mark.parametrize(
     "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"]
 )
@@ -92,10 +101,25 @@ def test_odd_documents_are_scanned_and_redacted_whole(spark):
 
 def test_given_documents_report_their_secrets_and_nothing_else(spark):
     def report(row: dict) -> tuple:
-        spans = plain_reading(row["text"])
+        spans = plain_reading(row["text"], whole_matches=True)
         joined = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return row["doc_id"], *counts, hashlib.sha256(joined.encode()).hexdigest(), joined
 
     expected = map(report, given_rows("documents"))
     assert tuples(secret_spans(spark, given_folder())) == in_order(expected)
+
+
+def test_reported_assignment_starts_at_its_name(spark, tmp_path):
+    cases = [
+        (f'😀 token = "{"0a1b2c3d" * 4}"', (1, 0, 1), "assign:2:43,hex:11:43"),
+        (f"API_KEY:AKIA{'B7' * 8}", (1, 1, 0), "assign:0:28,access:8:28"),
+        ("password=short secret=enough", (1, 0, 0), "assign:15:28"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [text for text, *_ in cases]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    assert tuples(secret_spans(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest(), joined)
+        for doc_id, (_, counts, joined) in enumerate(cases)
+    ]

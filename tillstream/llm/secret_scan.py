@@ -54,7 +54,10 @@ type Span = tuple[str, int, int]
 
 
 def find_secrets(
-    docs: DataFrame, vocabulary_path: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+    docs: DataFrame,
+    vocabulary_path: str,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    with_names: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of its secrets.
 
@@ -64,6 +67,8 @@ def find_secrets(
     ``random``  20 or more characters, not within another span, that are no digest or identifier
                 and have at most ``max_chars_per_token`` under the tiktoken vocabulary
 
+    ``with_names`` makes an ``assign`` span the whole assignment, from its name to its value's end.
+
     Spans count code points, end exclusive, and are ordered by start and then as listed. A null or
     empty text has none, and texts of any length are read whole. Every row gives one row, whatever
     its id. Other columns are ignored, and no documents give no rows.
@@ -71,7 +76,7 @@ def find_secrets(
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def spans_of(texts: pa.Array) -> pa.Array:
-        found = scan(texts, vocabulary_path, max_chars_per_token)
+        found = scan(texts, vocabulary_path, max_chars_per_token, with_names)
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
     ship_library(docs.sparkSession)
@@ -108,7 +113,7 @@ def listed(spans: Column) -> Column:
 
 
 def scan(
-    texts: pa.Array, vocabulary_path: str, max_chars_per_token: float
+    texts: pa.Array, vocabulary_path: str, max_chars_per_token: float, with_names: bool = False
 ) -> dict[int, list[Span]]:
     """The ordered spans of each text that has any, by its position in ``texts``."""
     found: dict[int, list[Span]] = {}
@@ -116,10 +121,11 @@ def scan(
         # Arrow's automaton rules out most texts far faster than Python could search them.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.pattern)).to_pylist():
             text = texts[row].as_py()
-            spans = [match.span(pattern.groups) for match in pattern.finditer(text)]
+            matches = pattern.finditer(text)
             if kind == "assign":
-                spans = [(start, end) for start, end in spans if end - start >= _MIN_ASSIGNED_CHARS]
-            elif kind == "random":
+                matches = (match for match in matches if len(match[2]) >= _MIN_ASSIGNED_CHARS)
+            spans = [match.span(0 if with_names else pattern.groups) for match in matches]
+            if kind == "random":
                 spans = [
                     (start, end)
                     for start, end in _not_covered(spans, found.get(row, []), len(text))
