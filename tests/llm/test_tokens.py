@@ -31,6 +31,10 @@ def test_any_mix_of_blanks_and_letters_is_encoded_alike(pair, texts):
     assert_same_ids(*pair, texts)
 
 
+def test_blanks_that_end_a_text_are_encoded_alike_whatever_text_follows(pair):
+    assert_same_ids(*pair, ["", "\n\n", "a", "end\n\n", "", "next  ", "é", " ", "b\n\n"])
+
+
 def test_words_are_encoded_alike_when_remembered_and_when_forgotten(pair, monkeypatch):
     monkeypatch.setattr(batches, "_MEMORY_BYTES", 20_000)
     texts = [row["text"] for row in given_rows("documents")[:40]] + ODD_TEXTS[1:]

@@ -107,6 +107,8 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[_BEGINS_WORD[data[blanks + 1]]]] = True
+    # What follows a text's last byte belongs to the next text.
+    is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = Ragged(data, cuts).as_binary().dictionary_encode()
